@@ -1,0 +1,110 @@
+"""Lead jobs that load all contacts when they start, and then stream the quotes alone."""
+
+import threading
+import time
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from leadline.functions.requests import CHECK_INTERVAL_MS, HOLD_MS
+from leadline.functions.times import SECOND_MS, epoch_ms
+from leadline.operators.contacts import contact_records, contact_writes, current_contacts
+from leadline.operators.leads import (
+    QUOTE_COLUMNS,
+    USER,
+    contacts_by_user,
+    join_current_contacts,
+    quote_records,
+    user_quotes,
+)
+from leadline.operators.requests import STORED_FIELDS, request_log
+from leadline.operators.validation import drop_sound_payloads, stack_logs
+from leadline.schemas import REQUEST_V4, REQUEST_V6
+from leadline.session import cached, checkpoint
+from leadline.sources.topics import Topic
+from leadline.streaming.job import started, still_running, write_updates
+from leadline.streaming.quote_job import ValidatingJob
+from leadline.streaming.timers import HELD_STATE, combine_repeats, hold_first_on_wall_clock
+
+
+@dataclass(kw_only=True)
+class FixedContactsJob(ValidatingJob):
+    """A job that sees changes to its contacts only when it is started again."""
+
+    quotes: Topic
+    contacts: Topic
+    output: Topic
+
+    def load_contacts(self) -> DataFrame:
+        writes = contact_writes(contact_records(self.contacts.read(self.spark)))
+        return checkpoint(current_contacts(writes))
+
+    def stream_quote_records(self) -> DataFrame:
+        records = stack_logs(quotes=quote_records(self.quotes.stream(self.spark)))
+        return drop_sound_payloads(records).drop("ts", "sent_at", "event_id")
+
+
+@dataclass(kw_only=True)
+class FixedLookupLeads(FixedContactsJob):
+    """Publishes a request for every quote with a contact, named by the contact's own id."""
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        contacts = self.load_contacts()
+
+        def enrich(records: DataFrame, batch_no: int) -> None:
+            with cached(records):
+                self.reject_malformed(records, batch_no)
+                joined = join_current_contacts(user_quotes(records), contacts)
+                requests = joined.withColumn("user_id", F.col("contact_id"))
+                self.output.publish(request_log(requests, REQUEST_V4, key="record_key"), batch_no)
+
+        return {"leads": self.stream_quote_records().writeStream.foreachBatch(enrich)}
+
+
+@dataclass(kw_only=True)
+class WallClockLeads(FixedContactsJob):
+    """Holds each user's first request for ``hold_ms`` of real time, with or without more input."""
+
+    hold_ms: int = HOLD_MS
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        records = self.stream_quote_records()
+        # All of a user's quotes join the same fixed contact, so they can be combined first.
+        quotes = combine_repeats(user_quotes(records).select(*QUOTE_COLUMNS), *USER)
+        requests = quotes.join(contacts_by_user(self.load_contacts()), USER)
+        leads = hold_first_on_wall_clock(requests.drop("record_key", "contact_id"), *USER, self.hold_ms)
+        published = request_log(leads, REQUEST_V6, key="user_id", at="released_at_ms")
+        return {
+            "leads": write_updates(published, self._publish_if_any, mode="append"),
+            "validation": records.writeStream.foreachBatch(self.reject_malformed),
+        }
+
+    def drain(self, stop: threading.Event | None = None) -> None:
+        """Run until nothing is held, which is when a whole hold has passed without input."""
+        stop = stop or threading.Event()
+        last_due_ms = time.time() * SECOND_MS + self.hold_ms
+        with started([self], processingTime=f"{CHECK_INTERVAL_MS} milliseconds") as queries:
+            while still_running(queries) and not stop.wait(CHECK_INTERVAL_MS / SECOND_MS):
+                for progress in queries[0].recentProgress:
+                    began_ms = epoch_ms(progress.timestamp)
+                    if progress.numInputRows:
+                        read_by_ms = began_ms + progress.durationMs["triggerExecution"]
+                        read_by_ms -= progress.durationMs["addBatch"]
+                        last_due_ms = max(last_due_ms, read_by_ms + self.hold_ms)
+                    elif began_ms > last_due_ms:
+                        return
+
+    def stored_requests(self) -> DataFrame:
+        """The job's saved state: every user's request, held or released, with all its repeats."""
+        reader = self.spark.read.format("statestore").option("stateVarName", HELD_STATE)
+        state = reader.load(self.query_checkpoint("leads"))
+        return state.select("value.*").select(*USER, *STORED_FIELDS)
+
+    def _publish_if_any(self, records: DataFrame, batch_no: int) -> bool:
+        """Most checks find nothing due, and should not each leave an empty file."""
+        with cached(records):
+            if records.count():
+                self.output.publish(records, batch_no)
+        return True

@@ -1,0 +1,147 @@
+"""What all lead jobs share: quotes matched, batch by batch, to contacts that keep changing.
+
+A stateful operator keyed by user would pass every quote of a busy user through one Python task.
+These jobs instead treat each batch as a table, so that all work stays in the JVM and hot users are
+cut into slices. Their state lies in tables under the checkpoint. Batch N reads that state as it
+was before N and writes under the number N, so a replay after a crash gives the same result.
+"""
+
+from abc import abstractmethod
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from leadline.functions.times import HOUR_MS
+from leadline.operators.contacts import CONTACT_KEY, contact_records, contact_writes
+from leadline.operators.dedup import latest_by_key
+from leadline.operators.leads import (
+    QUOTE_COLUMNS,
+    REQUEST_COLUMNS,
+    joined_quotes,
+    match_contacts,
+    quote_records,
+)
+from leadline.operators.records import MALFORMED, VALID, union
+from leadline.operators.validation import (
+    drop_sound_payloads,
+    fail_on_malformed,
+    malformed_records,
+    stack_logs,
+)
+from leadline.session import cached
+from leadline.sources.tables import Commits, KeyedTable
+from leadline.sources.topics import Topic
+from leadline.streaming.clock import Clock
+from leadline.streaming.job import StreamJob
+
+IS_QUOTE = f"log_name = 'quotes' AND {VALID}"
+IS_CONTACT = "log_name = 'contacts'"
+
+
+@dataclass(frozen=True)
+class QuoteBatch:
+    """The valid quotes of one batch, with all the contact writes that can bear on them.
+
+    ``now_ms`` is the latest arrival in the batch's part of the quote log, or a later clock mark.
+    """
+
+    number: int
+    quotes: DataFrame
+    contact_writes: DataFrame
+    now_ms: int
+
+    def matched(self) -> DataFrame:
+        """Every quote with the contact write that was in force when it arrived."""
+        return match_contacts(self.quotes, self.contact_writes)
+
+    def requests(self) -> DataFrame:
+        """One contact request per quote that found a live contact."""
+        return joined_quotes(self.matched()).select(*REQUEST_COLUMNS)
+
+
+@dataclass(kw_only=True)
+class ValidatingJob(StreamJob):
+    """A job that sets malformed records aside or, if ``strict``, fails at the first of them.
+
+    They go to the folder ``quarantine``, which by default lies under the checkpoint.
+    """
+
+    quarantine: str | None = None
+    strict: bool = False
+
+    @cached_property
+    def quarantined(self) -> Commits:
+        return Commits(self.spark, self.quarantine or f"{self.checkpoint}/quarantine")
+
+    def reject_malformed(self, records: DataFrame, batch_no: int) -> None:
+        if self.strict:
+            fail_on_malformed(records)
+        else:
+            self.quarantined.write(malformed_records(records).hint("rebalance"), batch_no)
+
+
+@dataclass(kw_only=True)
+class QuoteJob(ValidatingJob):
+    """Reads both logs as one stream, keeps the contacts, and leaves the rest to :meth:`handle`.
+
+    Contacts may be read ahead of the quotes, but not behind them: to limit the size of batches,
+    limit the quotes alone. Replaced contacts are kept for quotes up to ``lateness_ms`` late.
+    """
+
+    quotes: Topic
+    contacts: Topic
+    output: Topic
+    lateness_ms: int = HOUR_MS
+
+    @abstractmethod
+    def handle(self, batch: QuoteBatch) -> None:
+        """Update the job's own state and publish, in a way that is safe to repeat."""
+
+    @cached_property
+    def clock(self) -> Clock:
+        return Clock(self.spark, self.checkpoint)
+
+    @cached_property
+    def contact_history(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.checkpoint}/contacts", CONTACT_KEY)
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        records = stack_logs(
+            quotes=quote_records(self.quotes.stream(self.spark)),
+            contacts=contact_records(self.contacts.stream(self.spark)),
+            clock=self.clock.stream(),
+        )
+        records = drop_sound_payloads(records).drop("ts", "sent_at", "event_id")
+        return {"leads": records.writeStream.foreachBatch(self._process)}
+
+    def _process(self, records: DataFrame, batch_no: int) -> None:
+        with cached(records):
+            found = records.selectExpr(
+                f"count_if({MALFORMED}) AS malformed",
+                f"count_if({IS_CONTACT}) AS contacts",
+                f"min(ts_ms) FILTER (WHERE NOT {IS_CONTACT}) AS from_ms",
+                f"max(ts_ms) FILTER (WHERE NOT {IS_CONTACT}) AS now_ms",
+            ).first()
+            if found.malformed:
+                self.reject_malformed(records, batch_no)
+
+            writes = contact_writes(records.where(IS_CONTACT))
+            if found.contacts:
+                self.contact_history.append(writes, batch_no)
+            if found.now_ms is None:
+                return
+
+            horizon_ms = found.from_ms - self.lateness_ms
+            self.contact_history.compact(batch_no, lambda kept: _in_force_since(kept, horizon_ms))
+            quotes = records.where(IS_QUOTE).select(*QUOTE_COLUMNS)
+            users = quotes.selectExpr("user_id AS record_key")
+            known = union(writes, self.contact_history.history(batch_no, users)).drop("_commit")
+            self.handle(QuoteBatch(batch_no, quotes, known, found.now_ms))
+
+
+def _in_force_since(writes: DataFrame, instant_ms: int) -> DataFrame:
+    """The contact writes that a quote from this instant on can still see."""
+    settled = latest_by_key(writes.where(f"ts_ms <= {instant_ms}"), CONTACT_KEY)
+    return union(writes.where(f"ts_ms > {instant_ms}"), settled)
