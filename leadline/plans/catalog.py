@@ -11,13 +11,25 @@ from leadline.plans import (
     leads,
     lookups,
     payloads,
+    predictions,
     stores,
     traffic,
     word_streams,
     words,
 )
 
-MODULES = (words, word_streams, payloads, contacts, lookups, leads, lead_streams, stores, traffic)
+MODULES = (
+    words,
+    word_streams,
+    payloads,
+    contacts,
+    lookups,
+    leads,
+    lead_streams,
+    stores,
+    traffic,
+    predictions,
+)
 
 
 def queries_by_name() -> dict[str, Callable[..., DataFrame]]:
