@@ -7,7 +7,13 @@ from leadline.functions.times import utc_day
 from leadline.operators.contacts import contact_records, contact_writes, current_contacts
 from leadline.operators.dedup import first_with_repeats
 from leadline.operators.delay import mark_released, repeats_by, stamp_due_time
-from leadline.operators.leads import QUOTE_COLUMNS, USER, contacts_by_user, quote_records, user_quotes
+from leadline.operators.leads import (
+    QUOTE_COLUMNS,
+    USER,
+    contacts_by_user,
+    quote_records,
+    user_quotes,
+)
 from leadline.operators.validation import (
     drop_sound_payloads,
     fail_on_malformed,

@@ -22,7 +22,8 @@ def erase_gone_users(
     Their records are marked ``erased`` and keep all other fields. Malformed records are left out,
     since they may hold the details of anyone. Returns the copy as written.
     """
-    last_writes = latest_by_key(contact_writes.select(*CONTACT_KEY, *ARRIVAL, "deleted"), CONTACT_KEY)
+    writes = contact_writes.select(*CONTACT_KEY, *ARRIVAL, "deleted")
+    last_writes = latest_by_key(writes, CONTACT_KEY)
     gone = last_writes.where("deleted").selectExpr("record_key AS user_id", "deleted")
     records = request_records(archive).where(f"NOT {MALFORMED}")
     marked = lookup_join(records, gone, USER, "left").withColumn("erased", F.isnotnull("deleted"))

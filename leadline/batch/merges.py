@@ -15,11 +15,10 @@ from leadline.operators.leads import (
     user_quotes,
 )
 from leadline.operators.records import union
-from leadline.operators.requests import request_log
+from leadline.operators.requests import new_leads_log
 from leadline.operators.words import count_long_words
-from leadline.schemas import REQUEST_V5
 from leadline.session import cached
-from leadline.sources.tables import Commits, KeyedTable, PartitionedTable, VersionedTable
+from leadline.sources.tables import Commits, KeyedTable, PartitionedTable, VersionedTable, or_empty
 
 LEDGER_SUMMARY = (
     "user_id STRING, seq BIGINT, reference STRING, deduplicated_number BIGINT,"
@@ -40,9 +39,10 @@ def merge_contacts(table: VersionedTable, increment: DataFrame) -> DataFrame:
 
 
 class WeeklyLedger:
-    """Lead deduplication as a weekly batch: a ``ledger`` of users, and a folder of new ``leads``."""
+    """Lead deduplication as a weekly batch: a ``ledger`` of users and a folder of ``leads``."""
 
     def __init__(self, spark: SparkSession, ledger: str, leads: str):
+        self.spark = spark
         self.ledger = KeyedTable(spark, ledger, USER)
         self.leads = Commits(spark, leads)
 
@@ -53,14 +53,11 @@ class WeeklyLedger:
         """
         if _is_new_load(self.ledger.changes, self.leads, monday_ms):
             self._update_ledger(quote_log, writes, monday_ms)
-            new = self.ledger.changed_in(monday_ms).where("is_new")
-            as_first_seen = new.withColumn("deduplicated_number", F.lit(0))
-            self.leads.write(request_log(as_first_seen, REQUEST_V5, key="record_key"), monday_ms)
+            self.leads.write(new_leads_log(self.ledger.changed_in(monday_ms)), monday_ms)
 
     def read(self) -> DataFrame:
         """Each user's first request, its repeats, and the weeks of its first and last change."""
-        empty = self.leads.spark.createDataFrame([], LEDGER_SUMMARY)
-        return (self.ledger.read() or empty).select(*empty.columns)
+        return or_empty(self.spark, self.ledger.read(), LEDGER_SUMMARY)
 
     def _update_ledger(self, quote_log: DataFrame, writes: DataFrame, monday_ms: int) -> None:
         quotes = user_quotes(quote_records(quote_log.where(arrived_in_week(monday_ms))))
@@ -76,6 +73,7 @@ class DailyWordCounts:
     """A ``table`` of long-word counts per day of sending, loaded by week of arrival."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.table = PartitionedTable(spark, path, "day")
 
     def load_week(self, line_log: DataFrame, monday_ms: int) -> None:
@@ -95,7 +93,7 @@ class DailyWordCounts:
 
     def read(self) -> DataFrame:
         """The count of each day and word, and the number of ``loads`` that added to it."""
-        return self.table.read() or self.table.loads.spark.createDataFrame([], DAILY_COUNT)
+        return or_empty(self.spark, self.table.read(), DAILY_COUNT)
 
 
 def _is_new_load(begun: Commits, finished: Commits, number: int) -> bool:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadline.functions.requests import is_due
-from leadline.operators.requests import request_log
-from leadline.schemas import REQUEST_V6
+from leadline.operators.requests import released_log
 from leadline.sources.tables import Commits, KeyedTable
 
 INITIAL_LOAD = 0
@@ -37,6 +36,5 @@ class RequestSweeper:
 
     def _publish(self, sweep_no: int) -> DataFrame:
         marked = self.table.changed_in(sweep_no)
-        records = request_log(marked, REQUEST_V6, key="user_id", at="scheduled_at_ms")
-        self.published.write(records, sweep_no)
+        self.published.write(released_log(marked), sweep_no)
         return marked

@@ -10,14 +10,14 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from leadline.batch.backfill import backfill_leads
-from leadline.functions.requests import HOLD_MS
+from leadline.functions.requests import CHECK_INTERVAL_MS, HOLD_MS
 from leadline.functions.times import epoch_ms
 from leadline.plans.catalog import queries_by_name
 from leadline.session import build_session
 from leadline.sources.topics import BrokerTopic, FolderTopic, Topic
-from leadline.streaming import contacts, fixed_contacts, floods, leads, words
+from leadline.streaming import contacts, fixed_lookup, floods, leads, wall_clock, words
 from leadline.streaming.application import application_jobs
-from leadline.streaming.job import StreamJob, drain, run
+from leadline.streaming.job import StreamJob, drain, request_stop, run
 
 BROKER_SCHEME = "kafka://"
 TOPIC_HELP = f"a Parquet file or folder, or {BROKER_SCHEME}HOST:PORT/TOPIC"
@@ -39,8 +39,8 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
     "expiring-leads": leads.ExpiringLeads,
     "debounced-leads": leads.DebouncedLeads,
     "missed-quote-recovery": leads.MissedQuoteRecovery,
-    "fixed-lookup-leads": fixed_contacts.FixedLookupLeads,
-    "wall-clock-leads": fixed_contacts.WallClockLeads,
+    "fixed-lookup-leads": fixed_lookup.FixedLookupLeads,
+    "wall-clock-leads": wall_clock.WallClockLeads,
     "flood-alerts": floods.FloodAlerts,
 }
 
@@ -63,9 +63,13 @@ def build_parser() -> argparse.ArgumentParser:
         "--topics", required=True, help=f"{BROKER_SCHEME}HOST:PORT, or a folder of topic folders"
     )
     application.add_argument("--checkpoints", help="default: spark.checkpoint.dir")
-    _add_drain_option(application)
+    _add_trigger_options(application)
     application.set_defaults(action=_run_application)
 
+    stop = commands.add_parser("stop", help="Ask a running job to finish its batch and stop.")
+    stop.add_argument("--checkpoint", required=True)
+    stop.set_defaults(action=lambda spark, options: request_stop(spark, options.checkpoint))
+
     backfill = commands.add_parser("backfill", help="Rebuild released and held leads in one batch.")
     backfill.add_argument("--quotes", required=True, help=TOPIC_HELP)
     backfill.add_argument("--contacts", required=True, help=TOPIC_HELP)
@@ -106,16 +110,21 @@ def _add_job_options(parser: argparse.ArgumentParser, kind: type[StreamJob]) ->
             parser.add_argument(flag, required=True, help=TOPIC_HELP if is_topic else "a folder")
         else:
             parse = int if setting.type is int else str
-            parser.add_argument(flag, type=parse, default=setting.default, help="default: %(default)s")
+            parser.add_argument(
+                flag, type=parse, default=setting.default, help="default: %(default)s"
+            )
     parser.add_argument(
         "--batch-limit", type=int, help="most files or broker records of the main input per batch"
     )
-    _add_drain_option(parser)
+    _add_trigger_options(parser)
     parser.set_defaults(action=_run_job, kind=kind)
 
 
-def _add_drain_option(parser: argparse.ArgumentParser) -> None:
+def _add_trigger_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--drain", action="store_true", help="stop after the present input")
+    parser.add_argument(
+        "--interval-ms", type=int, default=CHECK_INTERVAL_MS, help="time between batches"
+    )
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -125,7 +134,10 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     settings |= {name: parse_topic(settings[name]) for name in others}
     job = options.kind(spark=spark, **settings)
     with _stop_on_signal() as stop:
-        (job.drain if options.drain else job.run)(stop)
+        if options.drain:
+            job.drain(stop)
+        else:
+            job.run(stop, options.interval_ms)
 
 
 def _run_application(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -134,7 +146,10 @@ def _run_application(spark: SparkSession, options: argparse.Namespace) -> None:
 
     jobs = application_jobs(spark, options.id, topic, topic, options.checkpoints)
     with _stop_on_signal() as stop:
-        (drain if options.drain else run)(jobs, stop)
+        if options.drain:
+            drain(jobs, stop)
+        else:
+            run(jobs, stop, options.interval_ms)
 
 
 def _run_backfill(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -9,7 +9,9 @@ from leadline.functions.times import DAY_MS, HOUR_MS, WEEK_MS, utc_day, utc_hour
 OUTLIER_DEVIATIONS = 3
 
 
-def forecast_hours(counts: DataFrame, value: str, from_ms: int, span_ms: int = WEEK_MS) -> DataFrame:
+def forecast_hours(
+    counts: DataFrame, value: str, from_ms: int, span_ms: int = WEEK_MS
+) -> DataFrame:
     """One row per hour from ``from_ms``: its true ``value``, and a ``forecast`` from earlier hours.
 
     ``counts`` has one row per ``hour_ms``, and a missing hour counts as 0. The forecast is the
@@ -19,13 +21,16 @@ def forecast_hours(counts: DataFrame, value: str, from_ms: int, span_ms: int = W
     The table has one row per hour of the calendar, so all its windows are small.
     """
     first_ms = min(counts.agg(F.min("hour_ms")).first()[0] or from_ms, from_ms)
-    calendar = counts.sparkSession.range(first_ms - first_ms % DAY_MS, from_ms + span_ms, HOUR_MS, 1)
+    first_midnight_ms = first_ms - first_ms % DAY_MS
+    calendar = counts.sparkSession.range(first_midnight_ms, from_ms + span_ms, HOUR_MS, 1)
     hours = (
         calendar.toDF("hour_ms")
         .join(counts, "hour_ms", "left")
         .fillna(0, value)
         .withColumns({"day": utc_day("hour_ms"), "hour": utc_hour("hour_ms")})
-        .selectExpr("*", "weekday(day) AS weekday", f"if(hour_ms < {from_ms}, {value}, NULL) AS seen")
+        .selectExpr(
+            "*", "weekday(day) AS weekday", f"if(hour_ms < {from_ms}, {value}, NULL) AS seen"
+        )
     )
     same_day, same_weekday, same_hour = map(Window.partitionBy, ("day", "weekday", "hour"))
 

@@ -35,7 +35,7 @@ def score_users(quotes: DataFrame) -> DataFrame:
     """One row per user with a ``score`` from 0 (person) to 1 (script), and the signals behind it.
 
     The signals are long volleys, gaps that keep a steady beat, and activity in all hours of the
-    day. Any one of them can decide. Redelivered events count once, as they are not the user's doing.
+    day. Any one of them can decide. A redelivered event is not the user's doing, and counts once.
     """
     deliveries = quotes.selectExpr(
         *USER, *ARRIVAL, "event_id", "if(event_id IS NULL, seq, NULL) AS lone_seq"

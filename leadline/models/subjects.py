@@ -149,8 +149,9 @@ def _telling_words(lines: DataFrame) -> pa.Array:
             F.expr("max(if(neighbour != word, count, 0)) AS in_one_phrase"),
         )
     )
+    most_uses = MAX_OCCURRENCES_PER_LINE * lines.count()
     chosen = (
-        usage.where(F.col("uses").between(MIN_OCCURRENCES, MAX_OCCURRENCES_PER_LINE * lines.count()))
+        usage.where(F.col("uses").between(MIN_OCCURRENCES, most_uses))
         .where(f"in_one_phrase < greatest({MIN_STOCK_PHRASE_USES}, uses / 3)")
         .orderBy(F.desc("uses"), "word")
         .limit(VOCABULARY_SIZE)

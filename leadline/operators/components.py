@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadline.operators.lookup import lookup_join
-from leadline.session import checkpoint
+from leadline.session import stored
 
 # Tasks receive this module's code with their work, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,13 +30,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     links = _simplify(links)
     while not merges or not links.isEmpty():
-        merges.append(checkpoint(_choose_roots(links, seed=len(merges))))
+        merges.append(stored(_choose_roots(links, seed=len(merges))))
         links = _simplify(_contract(links, merges[-1]))
 
     roots = merges.pop()
     for earlier in reversed(merges):
         roots = lookup_join(earlier, roots.toDF("root", "_final"), ["root"], "left", "node")
-        roots = checkpoint(roots.selectExpr("node", "coalesce(_final, root) AS root"))
+        roots = stored(roots.selectExpr("node", "coalesce(_final, root) AS root"))
 
     groups = roots.groupBy("root").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
@@ -47,7 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _simplify(links: DataFrame) -> DataFrame:
     """Each link once, and none from a node to itself."""
     ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return checkpoint(ordered.distinct())
+    return stored(ordered.distinct())
 
 
 def _choose_roots(links: DataFrame, seed: int) -> DataFrame:
@@ -62,7 +62,7 @@ def _choose_roots(links: DataFrame, seed: int) -> DataFrame:
 
 def _contract(links: DataFrame, roots: DataFrame) -> DataFrame:
     """Move both ends of every link to their roots."""
-    half = checkpoint(lookup_join(links, roots.toDF("a", "a_root"), ["a"], spread_by="b"))
+    half = lookup_join(links, roots.toDF("a", "a_root"), ["a"], spread_by="b")
     both = lookup_join(half, roots.toDF("b", "b_root"), ["b"], spread_by="a")
     return both.selectExpr("a_root AS a", "b_root AS b")
 

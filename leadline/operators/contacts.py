@@ -13,7 +13,8 @@ from leadline.schemas import ARRIVAL, CONTACT
 from leadline.session import checkpoint
 
 CONTACT_KEY = ["record_key"]
-CONTACT_FIELDS = ("contact_id", "name", "telephone_number")
+DETAILS = ("name", "telephone_number")
+CONTACT_FIELDS = ("contact_id", *DETAILS)
 
 
 def contact_records(log: DataFrame) -> DataFrame:

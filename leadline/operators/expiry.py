@@ -17,7 +17,8 @@ from leadline.operators.records import union
 from leadline.schemas import ARRIVAL
 from leadline.session import checkpoint
 
-ROWS_PER_PERIOD = 256
+# The largest limit per group that Spark, by default, applies before a shuffle.
+ROWS_PER_PERIOD = 1000
 
 
 def first_until_expiry(

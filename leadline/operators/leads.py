@@ -57,16 +57,14 @@ def match_contacts(
 
 def joined_quotes(matched: DataFrame) -> DataFrame:
     """Keep the matched quotes with a live contact, and spread that contact into columns."""
-    return (
-        matched.where(JOINED)
-        .selectExpr(
-            "*",
-            "contact.seq AS contact_seq",
-            "contact.ts_ms AS contact_ms",
-            *(f"contact.{name}" for name in CONTACT_FIELDS),
-        )
-        .drop("contact")
+    fields = [name for name in matched.schema["contact"].dataType.names if name in CONTACT_FIELDS]
+    spread = matched.where(JOINED).selectExpr(
+        "*",
+        "contact.seq AS contact_seq",
+        "contact.ts_ms AS contact_ms",
+        *(f"contact.{name}" for name in fields),
     )
+    return spread.drop("contact")
 
 
 def join_current_contacts(quotes: DataFrame, contacts: DataFrame) -> DataFrame:

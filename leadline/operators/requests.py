@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from leadline.operators.dedup import first_by_key, latest_by_key
 from leadline.operators.records import MALFORMED, VALID, decode, encode
-from leadline.schemas import ARRIVAL, REQUEST_V6
+from leadline.schemas import ARRIVAL, REQUEST_V4, REQUEST_V5, REQUEST_V6
 
 STORE_KEY = ["partition_no", "record_key"]
 
@@ -66,6 +66,23 @@ def request_log(
     return encode(records)
 
 
+def enriched_log(joined: DataFrame) -> DataFrame:
+    """Joined quotes as records under the quote's key, naming the user by the contact's own id."""
+    requests = joined.withColumn("user_id", F.col("contact_id"))
+    return request_log(requests, REQUEST_V4, key="record_key")
+
+
+def new_leads_log(ledger: DataFrame) -> DataFrame:
+    """A ledger's new users as records under the quote's key, as they were before any repeat."""
+    leads = ledger.where("is_new").withColumn("deduplicated_number", F.lit(0))
+    return request_log(leads, REQUEST_V5, key="record_key")
+
+
+def released_log(leads: DataFrame, *kept: str, at: str = "scheduled_at_ms") -> DataFrame:
+    """Released requests as records under the user id."""
+    return request_log(leads, REQUEST_V6, *kept, key="user_id", at=at)
+
+
 def store_entries(changelog: DataFrame) -> DataFrame:
     """What a store of requests held in the end: one entry per ``partition_no`` and ``user_id``."""
     writes = (

@@ -17,7 +17,7 @@ KEYS_PER_BLOCK = 24
 REGISTER_BITS = 14
 
 # A percentile's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 10_000
+PERCENTILE_ACCURACY = 2_000
 
 
 def bloom_filter(rows: DataFrame, key: str) -> DataFrame:

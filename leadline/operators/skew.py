@@ -4,6 +4,7 @@ A bounded sample tells which keys are hot and where to cut them. It decides only
 sent: every row is processed, and no result depends on the cuts.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 
 SLICE = "_slice"
 
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 16
 MAX_SLICES = 8192
-SAMPLES_PER_SLICE = 16
+SAMPLES_PER_SLICE = 8
 
 # The lowest sixteenth of all 64-bit hashes. Other rows are dropped before they are decoded.
 SAMPLED_HASHES_BELOW = -(2**63) + 2**60
@@ -35,7 +36,7 @@ class KeySlices:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "KeySlices":
-        """Cut the keys of ``rows`` into slices of about a quarter of a shuffle partition.
+        """Cut the keys of ``rows`` into slices of about a sixteenth of a shuffle partition.
 
         The ``order`` columns must hold whole numbers and no nulls.
         """
@@ -67,14 +68,13 @@ class KeySlices:
 
     def _slice_at(self, position: str) -> Column:
         """Count the cuts up to a position within the row's key, by binary search."""
-        cuts = F.expr(f"array({', '.join(f'array({_longs(cut)})' for cut in self.cuts)})")
-        probe = F.expr(f"array(xxhash64({_names(self.keys)}), {position})")
-        steps = F.lit([2**bit for bit in reversed(range(len(self.cuts).bit_length()))])
-
-        def advance(count: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, count + step - 1) <= probe, count + step).otherwise(count)
-
-        return F.when(self.is_hot(), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+        # As JSON, thousands of cuts are one literal to plan, which Spark parses only once.
+        cuts = f"from_json('{json.dumps(self.cuts)}', 'ARRAY<ARRAY<BIGINT>>')"
+        probe = f"array(xxhash64({_names(self.keys)}), {position})"
+        steps = ", ".join(str(2**bit) for bit in reversed(range(len(self.cuts).bit_length())))
+        search = f"""aggregate(array({steps}), 0, (passed, step) ->
+            if(get({cuts}, passed + step - 1) <= {probe}, passed + step, passed))"""
+        return F.when(self.is_hot(), F.expr(search)).otherwise(0)
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -45,7 +45,9 @@ def contacts_merge(
     changelog = inputs.log(spark, data_dir, inputs.CONTACTS)
     in_base = arrived_before(epoch_ms(increment_from))
     table = VersionedTable(spark, f"{work_folder(spark, work_dir)}/contacts")
-    before = table.read(before=1) or merge_contacts(table, changelog.where(in_base))
+    before = table.read()
+    if before is None:
+        before = merge_contacts(table, changelog.where(in_base))
     after = merge_contacts(table, changelog.where(~in_base))
     return contact_differences(before, after)
 

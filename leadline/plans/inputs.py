@@ -1,12 +1,14 @@
 """The logs in a data folder, and the views of them that several queries share."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from leadline.operators.contacts import contact_records, contact_writes
+from leadline.operators.contacts import CONTACT_FIELDS, CONTACT_KEY, contact_records, contact_writes
 from leadline.operators.leads import joined_quotes, match_contacts, quote_records, user_quotes
 from leadline.operators.records import VALID
 from leadline.operators.requests import merge_entries, store_entries
-from leadline.schemas import COUNTER_LOG
+from leadline.schemas import ARRIVAL, COUNTER_LOG
 from leadline.sources.logs import last_arrival_ms, read_log
 from leadline.sources.topics import FolderTopic
 
@@ -38,14 +40,20 @@ def valid_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_records(log(spark, data_dir, QUOTES)).where(VALID)
 
 
-def writes_to_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return contact_writes(contact_records(log(spark, data_dir, CONTACTS)))
+def writes_to_contacts(
+    spark: SparkSession, data_dir: str, fields: Collection[str] = CONTACT_FIELDS
+) -> DataFrame:
+    """The writes in the contact log. A lookup shuffles all their ``fields``, so ask for few."""
+    writes = contact_writes(contact_records(log(spark, data_dir, CONTACTS)))
+    return writes.select(*CONTACT_KEY, *ARRIVAL, "deleted", *fields)
 
 
-def quotes_with_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each quote that had a live contact when it arrived, with that contact."""
+def quotes_with_contacts(
+    spark: SparkSession, data_dir: str, fields: Collection[str] = ()
+) -> DataFrame:
+    """Each quote that had a live contact when it arrived, with some ``fields`` of that contact."""
     quotes = user_quotes(quote_records(log(spark, data_dir, QUOTES)))
-    return joined_quotes(match_contacts(quotes, writes_to_contacts(spark, data_dir)))
+    return joined_quotes(match_contacts(quotes, writes_to_contacts(spark, data_dir, fields)))
 
 
 def end_of_quotes_ms(spark: SparkSession, data_dir: str) -> int | None:

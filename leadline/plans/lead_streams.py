@@ -12,8 +12,8 @@ from leadline.plans import inputs
 from leadline.session import work_folder
 from leadline.sources.topics import FolderTopic
 from leadline.streaming.application import application_jobs
-from leadline.streaming.fixed_contacts import FixedLookupLeads, WallClockLeads
-from leadline.streaming.job import StreamJob, drain
+from leadline.streaming.fixed_lookup import FixedLookupLeads
+from leadline.streaming.job import drain
 from leadline.streaming.leads import (
     DebouncedLeads,
     DeduplicatedLeads,
@@ -23,8 +23,10 @@ from leadline.streaming.leads import (
     LedgerUpdates,
     MissedQuoteRecovery,
 )
+from leadline.streaming.quote_job import LeadJob
+from leadline.streaming.wall_clock import WallClockLeads
 
-Job = TypeVar("Job", bound=StreamJob)
+Job = TypeVar("Job", bound=LeadJob)
 
 
 def enriched_leads(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -167,7 +169,7 @@ def _job(
     )
 
 
-def _drain(job: StreamJob, *extra_columns: str) -> DataFrame:
+def _drain(job: LeadJob, *extra_columns: str) -> DataFrame:
     """Drain a job, and decode the requests that are then in its output."""
     job.drain()
     return request_records(job.output.read(job.spark, *extra_columns))

@@ -10,7 +10,7 @@ from leadline.batch.merges import WeeklyLedger, weeks_of
 from leadline.functions.requests import is_due, is_fresh, next_check_ms
 from leadline.functions.times import utc_day
 from leadline.operators import delay
-from leadline.operators.contacts import identity_groups
+from leadline.operators.contacts import DETAILS, identity_groups
 from leadline.operators.dedup import first_by_key, first_with_conflicts, first_with_repeats
 from leadline.operators.leads import CONTENT, JOINED, USER, match_contacts, quote_records
 from leadline.operators.overlap import hourly_overlap
@@ -35,8 +35,8 @@ def dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the deduplication store holds: each user's first request and its number of repeats."""
-    requests = inputs.quotes_with_contacts(spark, data_dir).select(*USER, *ARRIVAL, *CONTENT)
-    ledger = first_with_repeats(requests, USER)
+    joined = inputs.quotes_with_contacts(spark, data_dir, DETAILS)
+    ledger = first_with_repeats(joined.select(*USER, *ARRIVAL, *CONTENT), USER)
     return ledger.select("user_id", "seq", *CONTENT, "deduplicated_number")
 
 
@@ -121,7 +121,7 @@ def held_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def lead_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every quote record by day: unreadable, missed, a repeat, or a lead."""
     records = quote_records(inputs.log(spark, data_dir, inputs.QUOTES))
-    writes = inputs.writes_to_contacts(spark, data_dir).select("record_key", *ARRIVAL, "deleted")
+    writes = inputs.writes_to_contacts(spark, data_dir, fields=())
     per_user_and_day = (
         match_contacts(records, writes)
         .groupBy(F.expr(f"if({JOINED}, user_id, NULL) AS lead"), utc_day("ts_ms").alias("day"))
@@ -133,7 +133,8 @@ def lead_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     first_day = F.min("day").over(Window.partitionBy("lead"))
-    totals = (F.sum(name).alias(name) for name in ("records", "null_payloads", "malformed", "joined"))
+    counts = ("records", "null_payloads", "malformed", "joined")
+    totals = (F.sum(name).alias(name) for name in counts)
     return (
         per_user_and_day.withColumn("first_day", first_day)
         .groupBy("day")
@@ -170,7 +171,7 @@ def partition_duplicate_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leads_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lead per group of accounts that share telephone numbers, so a person is called once."""
-    joined = inputs.quotes_with_contacts(spark, data_dir)
+    joined = inputs.quotes_with_contacts(spark, data_dir, ["telephone_number"])
     ledger = first_with_repeats(joined.select(*USER, *ARRIVAL, "telephone_number"), USER)
     groups = identity_groups(inputs.writes_to_contacts(spark, data_dir))
     people = first_by_key(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadline.operators.contacts import contact_records, contact_writes, current_contacts
+from leadline.operators.contacts import DETAILS, contact_records, contact_writes, current_contacts
 from leadline.operators.dedup import first_by_key
 from leadline.operators.delay import stamp_due_time
 from leadline.operators.leads import (
@@ -27,7 +27,7 @@ BEFORE_ALL_TIME_MS = -(2**62)
 
 def lookup_join_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every quote to the contact version that was in force when it arrived."""
-    return inputs.quotes_with_contacts(spark, data_dir).selectExpr(
+    return inputs.quotes_with_contacts(spark, data_dir, DETAILS).selectExpr(
         "seq",
         "user_id",
         "contact_seq",
@@ -56,10 +56,11 @@ def project_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_quotes(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Write the quotes that the lookup drops to a dead-letter table, raw and with the reason."""
-    writes = inputs.writes_to_contacts(spark, data_dir).select("record_key", *ARRIVAL, "deleted")
+    writes = inputs.writes_to_contacts(spark, data_dir, fields=())
     # A marker before each key's first write tells a contact still to come from an unknown one.
     markers = writes.selectExpr("record_key", f"{BEFORE_ALL_TIME_MS} AS ts_ms", "0L AS seq")
-    matched = match_contacts(inputs.valid_quotes(spark, data_dir), union(writes, markers.distinct()))
+    quotes = inputs.valid_quotes(spark, data_dir)
+    matched = match_contacts(quotes, union(writes, markers.distinct()))
     missed = matched.where(f"NOT ({JOINED})").selectExpr(
         *ARRIVAL,
         "record_key",
@@ -96,13 +97,11 @@ def replay_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leads whose contact changed or was deleted while they were on hold."""
-    joined = inputs.quotes_with_contacts(spark, data_dir)
-    leads = first_by_key(joined.select(*USER, *ARRIVAL, "name", "telephone_number"), USER)
-    at_due = stamp_due_time(leads).selectExpr(
-        *USER, "scheduled_at_ms AS ts_ms", "seq", "name", "telephone_number"
-    )
+    joined = inputs.quotes_with_contacts(spark, data_dir, DETAILS)
+    leads = first_by_key(joined.select(*USER, *ARRIVAL, *DETAILS), USER)
+    at_due = stamp_due_time(leads).selectExpr(*USER, "scheduled_at_ms AS ts_ms", "seq", *DETAILS)
     return (
-        match_contacts(checkpoint(at_due), inputs.writes_to_contacts(spark, data_dir))
+        match_contacts(checkpoint(at_due), inputs.writes_to_contacts(spark, data_dir, DETAILS))
         .where(
             "contact.deleted"
             " OR NOT (name <=> contact.name AND telephone_number <=> contact.telephone_number)"

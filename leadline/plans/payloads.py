@@ -93,7 +93,9 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         logs.lateralJoin(fields)
         .where("key IS NOT NULL")
-        .groupBy("log_name", F.col("key").alias("field_name"), json_type("value").alias("json_type"))
+        .groupBy(
+            "log_name", F.col("key").alias("field_name"), json_type("value").alias("json_type")
+        )
         .agg(
             F.count("*").alias("records"),
             F.min("ts_ms").alias("first_ms"),
@@ -161,7 +163,7 @@ def rekey_requests(spark: SparkSession, data_dir: str, *, work_dir: str | None =
     numbered = with_running(rekeyed, ["record_key"], ARRIVAL, {"place": row_count()})
     # Ranges keep a user's records adjacent, and still let a busy user span several files.
     ordered = (
-        numbered.selectExpr("seq", "ts_ms", "old_key", "record_key", "place - 1 AS user_pos", "payload")
+        numbered.selectExpr(*ARRIVAL, "old_key", "record_key", "place - 1 AS user_pos", "payload")
         .repartitionByRange("record_key", "user_pos")
         .sortWithinPartitions("record_key", "user_pos")
     )

@@ -15,6 +15,13 @@ LOG = (
 )
 COUNTER_LOG = "seq BIGINT, ts TIMESTAMP, partition_no INT, record_key STRING, stored_count INT"
 
+# What the delayed lead jobs keep for each user.
+STORED_REQUEST = (
+    "user_id STRING, seq BIGINT, quotes_number INT, reference STRING, name STRING,"
+    " telephone_number STRING, deduplicated_number BIGINT, scheduled_at_ms BIGINT,"
+    " forwarded BOOLEAN"
+)
+
 # Arrival order. Times can tie and records can be numbered late, so it takes both columns.
 ARRIVAL = ("ts_ms", "seq")
 

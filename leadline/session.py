@@ -52,6 +52,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a table, whose true size Spark then knows.
+
+    A checkpoint keeps the estimated size of its plan, which in a loop of joins grows without bound.
+    """
+    spark = rows.sparkSession
+    folder = work_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost blocks are recomputed from their lineage."""

@@ -24,6 +24,13 @@ MANIFEST = "_commit.json"
 COMPACT_EVERY = 16
 
 
+def or_empty(spark: SparkSession, rows: DataFrame | None, schema: str) -> DataFrame:
+    """The columns of ``schema`` from a table, or no rows if the table has yet to be written."""
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    return rows.select(*StructType.fromDDL(schema).names)
+
+
 class Commits:
     """A folder of numbered Parquet folders, each written once."""
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadline.schemas import LOG
+from leadline.sources.files import Location
 from leadline.sources.logs import read_log, stream_log, with_arrival_ms
 from leadline.sources.tables import Commits
 
@@ -23,6 +24,9 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """All records so far and those to come."""
 
+    def prepare(self, spark: SparkSession) -> None:
+        """Make the topic readable, as an empty one if nothing has been published yet."""
+
     def publish(self, records: DataFrame, batch_no: int) -> bool:
         """Append a batch of records with ``seq``, ``ts``, ``record_key`` and ``payload``.
 
@@ -44,6 +48,9 @@ class FolderTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         return stream_log(spark, self.path, self.files_per_batch)
 
+    def prepare(self, spark: SparkSession) -> None:
+        Location(spark, self.path).make_folder()
+
     def publish(self, records: DataFrame, batch_no: int) -> bool:
         return Commits(records.sparkSession, self.path).write(records, batch_no)
 
@@ -69,6 +76,9 @@ class BrokerTopic:
             reader = reader.option("maxOffsetsPerTrigger", self.records_per_batch)
         return from_broker(reader.load())
 
+    def prepare(self, spark: SparkSession) -> None:
+        """Creating topics is left to the broker and its administrators."""
+
     def publish(self, records: DataFrame, batch_no: int) -> bool:
         writer = to_broker(records).write.format("kafka").mode("append")
         writer.options(**self._connection(), topic=self.name).save()

@@ -22,6 +22,7 @@ class FloodAlerts(StreamJob):
     """Writes one alert for each user and sliding window with at least ``min_quotes`` quotes.
 
     An alert is written when its window closes: when a later record arrives or the clock advances.
+    Where records are read out of order, ``lateness_ms`` keeps windows open that much longer.
     """
 
     quotes: Topic
@@ -29,6 +30,7 @@ class FloodAlerts(StreamJob):
     window_ms: int = 5 * MINUTE_MS
     slide_ms: int = MINUTE_MS
     min_quotes: int = 10
+    lateness_ms: int = 0
 
     @cached_property
     def clock(self) -> Clock:
@@ -40,7 +42,7 @@ class FloodAlerts(StreamJob):
         # Rows without a user move the watermark, but are not counted.
         alerts = (
             union(quotes.select("ts", "user_id", "quotes_number"), self.clock.stream())
-            .withWatermark("ts", "0 seconds")
+            .withWatermark("ts", f"{self.lateness_ms} milliseconds")
             .groupBy("user_id", window)
             .agg(F.count("user_id").alias("quotes"), F.sum("quotes_number").alias("offers"))
             .where(F.col("quotes") >= self.min_quotes)

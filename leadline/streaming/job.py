@@ -2,6 +2,7 @@
 
 import threading
 import time
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -11,17 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from leadline.functions.requests import CHECK_INTERVAL_MS
+from leadline.sources.files import Location
+from leadline.sources.topics import Topic
 
 SHUTDOWN_SECONDS = 10
 POLL_SECONDS = 0.05
+STOP_CHECK_SECONDS = 1
+STOP_REQUESTS = "stop_requests"
 
-# State that never expires must live on disk, and timers need this provider in any case.
-STATE_STORE_DEFAULTS = {
+STREAM_DEFAULTS = {
+    # State that never expires must live on disk, and timers need this provider in any case.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A batch is cached too briefly to repay the time that compressing it takes.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 _starting = threading.Lock()
@@ -46,14 +53,26 @@ class StreamJob(ABC):
         return f"{self.checkpoint}/{name}"
 
     def drain(self, stop: threading.Event | None = None) -> None:
-        """Process all input that is there now and return, or return early once ``stop`` is set."""
+        """Process all input that is there now, unless asked to stop before."""
         drain([self], stop)
 
-    def run(self, stop: threading.Event, interval_ms: int = CHECK_INTERVAL_MS) -> None:
-        """Process input as it arrives, until ``stop`` is set."""
+    def run(
+        self, stop: threading.Event | None = None, interval_ms: int = CHECK_INTERVAL_MS
+    ) -> None:
+        """Process input as it arrives, until asked to stop."""
         run([self], stop, interval_ms)
 
 
+@dataclass(kw_only=True)
+class PublishingJob(StreamJob):
+    """A job that writes to a topic, which others can subscribe to before it has any records."""
+
+    output: Topic
+
+    def __post_init__(self) -> None:
+        self.output.prepare(self.spark)
+
+
 def write_updates(
     aggregate: DataFrame, write: Callable[[DataFrame, int], bool], mode: str = "update"
 ) -> DataStreamWriter:
@@ -70,35 +89,68 @@ def write_updates(
 
 
 def drain(jobs: Sequence[StreamJob], stop: threading.Event | None = None) -> None:
-    """Let several jobs process all present input side by side, or until ``stop`` is set."""
-    with started(jobs, availableNow=True) as queries:
-        _supervise(queries, stop or threading.Event())
+    """Let several jobs process all present input side by side."""
+    _supervise(jobs, {"availableNow": True}, stop)
 
 
 def run(
-    jobs: Sequence[StreamJob], stop: threading.Event, interval_ms: int = CHECK_INTERVAL_MS
+    jobs: Sequence[StreamJob],
+    stop: threading.Event | None = None,
+    interval_ms: int = CHECK_INTERVAL_MS,
+    until: Callable[[Sequence[StreamingQuery]], bool] | None = None,
+) -> None:
+    """Run several jobs side by side, as their input arrives.
+
+    All of them stop when one fails, ``stop`` is set, :func:`request_stop` is called for one, or
+    ``until`` is true of their queries.
+    """
+    _supervise(jobs, {"processingTime": f"{interval_ms} milliseconds"}, stop, until)
+
+
+def request_stop(spark: SparkSession, checkpoint: str) -> None:
+    """Ask the job that is now running on a checkpoint to stop, wherever on the cluster it is."""
+    (Location(spark, checkpoint) / STOP_REQUESTS / uuid.uuid4().hex).write_text("")
+
+
+def _supervise(
+    jobs: Sequence[StreamJob],
+    trigger: dict[str, str | bool],
+    stop: threading.Event | None,
+    until: Callable[[Sequence[StreamingQuery]], bool] | None = None,
 ) -> None:
-    """Run several jobs side by side until ``stop`` is set or one of them fails."""
-    with started(jobs, processingTime=f"{interval_ms} milliseconds") as queries:
-        _supervise(queries, stop)
+    stop = stop or threading.Event()
+    mailboxes = [Location(job.spark, job.checkpoint) / STOP_REQUESTS for job in jobs]
+
+    def stop_requests() -> set[str]:
+        return {name for mailbox in mailboxes for name in mailbox.names()}
+
+    to_earlier_runs, checked_at = stop_requests(), time.monotonic()
+    with _started(jobs, trigger) as queries:
+        while _still_running(queries) and not stop.wait(POLL_SECONDS):
+            if time.monotonic() - checked_at >= STOP_CHECK_SECONDS:
+                checked_at = time.monotonic()
+                if stop_requests() - to_earlier_runs or (until and until(queries)):
+                    return
 
 
 @contextmanager
-def started(jobs: Sequence[StreamJob], **trigger: str | bool) -> Iterator[list[StreamingQuery]]:
+def _started(
+    jobs: Sequence[StreamJob], trigger: dict[str, str | bool]
+) -> Iterator[list[StreamingQuery]]:
     """Start the queries of ``jobs``, and stop them all when the block ends, however it ends."""
     queries = []
     try:
         for job in jobs:
             for name, writer in job.writers().items():
                 writer = writer.option("checkpointLocation", job.query_checkpoint(name))
-                with _state_store_defaults(job.spark):
+                with _stream_defaults(job.spark):
                     queries.append(writer.trigger(**trigger).start())
         yield queries
     finally:
         _stop(queries)
 
 
-def still_running(queries: Sequence[StreamingQuery]) -> bool:
+def _still_running(queries: Sequence[StreamingQuery]) -> bool:
     """Whether any query is running. Raises the error of one that has failed."""
     running = [query.isActive for query in queries]
     for query, active in zip(queries, running):
@@ -107,12 +159,6 @@ def still_running(queries: Sequence[StreamingQuery]) -> bool:
     return any(running)
 
 
-def _supervise(queries: Sequence[StreamingQuery], stop: threading.Event) -> None:
-    while still_running(queries):
-        if stop.wait(POLL_SECONDS):
-            return
-
-
 def _stop(queries: Sequence[StreamingQuery]) -> None:
     """Give running batches a while to finish. One that is cut short is replayed on resuming."""
     deadline = time.monotonic() + SHUTDOWN_SECONDS
@@ -134,12 +180,12 @@ def _last_batch(query: StreamingQuery) -> int | None:
 
 
 @contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset state store settings while a query starts, which is when it copies them."""
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in unset settings while a query starts, which is when it copies them."""
     with _starting:
-        unset = [key for key in STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
+        unset = [key for key in STREAM_DEFAULTS if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, STATE_STORE_DEFAULTS[key])
+            spark.conf.set(key, STREAM_DEFAULTS[key])
         try:
             yield
         finally:

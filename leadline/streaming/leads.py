@@ -21,11 +21,17 @@ from leadline.operators.leads import (
     match_contacts,
 )
 from leadline.operators.records import union
-from leadline.operators.requests import STORED_FIELDS, request_log
+from leadline.operators.requests import (
+    STORED_FIELDS,
+    enriched_log,
+    new_leads_log,
+    released_log,
+    request_log,
+)
 from leadline.operators.running import Running, with_running
-from leadline.schemas import ARRIVAL, REQUEST_V4, REQUEST_V5, REQUEST_V6
+from leadline.schemas import ARRIVAL, REQUEST_V4, REQUEST_V5, STORED_REQUEST
 from leadline.session import cached
-from leadline.sources.tables import Commits, KeyedTable, VersionedTable
+from leadline.sources.tables import Commits, KeyedTable, VersionedTable, or_empty
 from leadline.streaming.quote_job import QuoteBatch, QuoteJob
 
 BEFORE_FIRST_BATCH = -1
@@ -39,8 +45,7 @@ class EnrichedLeads(QuoteJob):
     """
 
     def handle(self, batch: QuoteBatch) -> None:
-        requests = joined_quotes(batch.matched()).withColumn("user_id", F.col("contact_id"))
-        self.output.publish(request_log(requests, REQUEST_V4, key="record_key"), batch.number)
+        self.output.publish(enriched_log(joined_quotes(batch.matched())), batch.number)
 
 
 @dataclass(kw_only=True)
@@ -63,9 +68,7 @@ class DeduplicatedLeads(UserStoreJob):
     def handle(self, batch: QuoteBatch) -> None:
         ledger = first_with_repeats(batch.requests(), USER, stored=self.stored_for(batch))
         self.store.upsert(ledger, batch.number)
-        leads = self.store.changed_in(batch.number).where("is_new")
-        as_first_seen = leads.withColumn("deduplicated_number", F.lit(0))
-        self.output.publish(request_log(as_first_seen, REQUEST_V5, key="record_key"), batch.number)
+        self.output.publish(new_leads_log(self.store.changed_in(batch.number)), batch.number)
 
 
 @dataclass(kw_only=True)
@@ -127,10 +130,9 @@ class DelayedLeads(UserStoreJob):
             entries = requests.selectExpr(*USER, *ARRIVAL, *STORED_FIELDS, "true AS restored")
             self.store.upsert(mark_released(entries, None), BEFORE_FIRST_BATCH)
 
-    def stored_requests(self) -> DataFrame | None:
+    def stored_requests(self) -> DataFrame:
         """The job's saved state: every user's request, held or released, with all its repeats."""
-        stored = self.store.read()
-        return None if stored is None else stored.select(*USER, *STORED_FIELDS)
+        return or_empty(self.spark, self.store.read(), STORED_REQUEST)
 
     def handle(self, batch: QuoteBatch) -> None:
         with cached(batch.requests().drop("record_key")) as requests:
@@ -140,8 +142,7 @@ class DelayedLeads(UserStoreJob):
 
             due = self.store.changed_in(batch.number).where("released_now")
             leads = repeats_by(due, requests, USER)
-            records = request_log(leads, REQUEST_V6, "restored", key="user_id", at="scheduled_at_ms")
-            self.output.publish(records, batch.number)
+            self.output.publish(released_log(leads, "restored"), batch.number)
 
     def stored_for(self, batch: QuoteBatch) -> DataFrame | None:
         """The stored requests of the batch's users, and all those still on hold.
@@ -165,7 +166,8 @@ class ExpiringLeads(UserStoreJob):
     def handle(self, batch: QuoteBatch) -> None:
         with cached(batch.requests()) as requests:
             leads = first_until_expiry(requests, USER, self.memory_ms, self.stored_for(batch))
-        self.store.upsert(latest_by_key(leads.select(*USER, *ARRIVAL, "pass_no"), USER), batch.number)
+        last_leads = latest_by_key(leads.select(*USER, *ARRIVAL, "pass_no"), USER)
+        self.store.upsert(last_leads, batch.number)
         records = request_log(leads, REQUEST_V4, "pass_no AS lead_no", key="record_key")
         self.output.publish(records, batch.number)
 
@@ -185,11 +187,9 @@ class DebouncedLeads(QuoteJob):
         is_over = F.col("last_ms") < batch.now_ms - self.quiet_ms
         with cached(bursts(batch.requests(), USER, self.quiet_ms, carried)) as found:
             self.open_bursts.carry_over(found.where(~is_over), batch.number)
-            leads = stamp_due_time(found.where(is_over), self.quiet_ms, clock="last_ms").withColumns(
-                {"deduplicated_number": F.expr("burst_size - 1"), "forwarded": F.lit(True)}
-            )
-            records = request_log(leads, REQUEST_V6, key="user_id", at="scheduled_at_ms")
-            self.output.publish(records, batch.number)
+            leads = stamp_due_time(found.where(is_over), self.quiet_ms, clock="last_ms")
+            released = {"deduplicated_number": F.expr("burst_size - 1"), "forwarded": F.lit(True)}
+            self.output.publish(released_log(leads.withColumns(released)), batch.number)
 
 
 @dataclass(kw_only=True)

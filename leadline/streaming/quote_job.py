@@ -1,4 +1,4 @@
-"""What all lead jobs share: quotes matched, batch by batch, to contacts that keep changing.
+"""What the lead jobs share: quotes matched, batch by batch, to contacts that keep changing.
 
 A stateful operator keyed by user would pass every quote of a busy user through one Python task.
 These jobs instead treat each batch as a table, so that all work stays in the JVM and hot users are
@@ -6,6 +6,7 @@ cut into slices. Their state lies in tables under the checkpoint. Batch N reads
 was before N and writes under the number N, so a replay after a crash gives the same result.
 """
 
+import logging
 from abc import abstractmethod
 from dataclasses import dataclass
 from functools import cached_property
@@ -34,7 +35,9 @@ from leadline.session import cached
 from leadline.sources.tables import Commits, KeyedTable
 from leadline.sources.topics import Topic
 from leadline.streaming.clock import Clock
-from leadline.streaming.job import StreamJob
+from leadline.streaming.job import PublishingJob
+
+logger = logging.getLogger(__name__)
 
 IS_QUOTE = f"log_name = 'quotes' AND {VALID}"
 IS_CONTACT = "log_name = 'contacts'"
@@ -62,12 +65,15 @@ class QuoteBatch:
 
 
 @dataclass(kw_only=True)
-class ValidatingJob(StreamJob):
-    """A job that sets malformed records aside or, if ``strict``, fails at the first of them.
+class LeadJob(PublishingJob):
+    """A job from quotes and contacts to contact requests.
 
-    They go to the folder ``quarantine``, which by default lies under the checkpoint.
+    Malformed records go to the folder ``quarantine``, which by default lies under the checkpoint.
+    A ``strict`` job fails at the first of them instead.
     """
 
+    quotes: Topic
+    contacts: Topic
     quarantine: str | None = None
     strict: bool = False
 
@@ -83,16 +89,13 @@ class ValidatingJob(StreamJob):
 
 
 @dataclass(kw_only=True)
-class QuoteJob(ValidatingJob):
+class QuoteJob(LeadJob):
     """Reads both logs as one stream, keeps the contacts, and leaves the rest to :meth:`handle`.
 
     Contacts may be read ahead of the quotes, but not behind them: to limit the size of batches,
     limit the quotes alone. Replaced contacts are kept for quotes up to ``lateness_ms`` late.
     """
 
-    quotes: Topic
-    contacts: Topic
-    output: Topic
     lateness_ms: int = HOUR_MS
 
     @abstractmethod
@@ -125,6 +128,7 @@ class QuoteJob(ValidatingJob):
                 f"max(ts_ms) FILTER (WHERE NOT {IS_CONTACT}) AS now_ms",
             ).first()
             if found.malformed:
+                logger.warning("batch %d holds %d malformed records", batch_no, found.malformed)
                 self.reject_malformed(records, batch_no)
 
             writes = contact_writes(records.where(IS_CONTACT))

@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterator
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -15,90 +16,123 @@ from pyspark.sql.streaming.stateful_processor import (
 )
 from pyspark.sql.types import StructType
 
-from leadline.schemas import ARRIVAL
+from leadline.operators.records import union
+from leadline.schemas import ARRIVAL, STORED_REQUEST
 
 # Tasks receive this module's code with their work, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-HELD_STATE = "held"
+STORED_CONTACT = "ts_ms BIGINT, seq BIGINT, deleted BOOLEAN, name STRING, telephone_number STRING"
+REQUEST_VARIABLE = "request"
 
 
-def hold_first_on_wall_clock(rows: DataFrame, key: str, hold_ms: int) -> DataFrame:
-    """Release the first row of each key in a stream once, ``hold_ms`` after it was processed.
+def hold_on_wall_clock(quotes: DataFrame, contact_writes: DataFrame, hold_ms: int) -> DataFrame:
+    """A stream of each user's first request, due ``hold_ms`` after the start of its batch.
 
-    It gains its ``deduplicated_number`` by then, ``scheduled_at_ms``, ``forwarded`` and
-    ``released_at_ms``. The rows must have passed through :func:`combine_repeats`.
+    The contact writes of a batch take effect before its quotes. That makes all of a user's quotes
+    in the batch alike but for their order, so both streams can be combined before the shuffle.
     """
-    stored = StructType(list(rows.schema)).add("scheduled_at_ms", "long").add("forwarded", "boolean")
-    released = StructType(list(stored)).add("released_at_ms", "long")
-    return rows.groupBy(key).transformWithState(
-        _HoldAndRelease(stored, hold_ms), released, outputMode="Append", timeMode="ProcessingTime"
+    contact, request = StructType.fromDDL(STORED_CONTACT), StructType.fromDDL(STORED_REQUEST)
+    quotes = quotes.select("user_id", *ARRIVAL, "quotes_number", "reference")
+    writes = contact_writes.selectExpr("record_key AS user_id", *contact.names)
+    events = union(combine(quotes, "user_id", "first"), combine(writes, "user_id", "last"))
+    return events.groupBy("user_id").transformWithState(
+        _HoldAndRelease(contact, request, hold_ms),
+        StructType(list(request)).add("released_at_ms", "long"),
+        outputMode="Append",
+        timeMode="ProcessingTime",
     )
 
 
-def combine_repeats(rows: DataFrame, key: str) -> DataFrame:
-    """Reduce each Arrow batch to the first row per key, with its ``deduplicated_number``.
+def combine(rows: DataFrame, key: str, keep: Literal["first", "last"]) -> DataFrame:
+    """Reduce each Arrow batch to one row per key, with the number of rows it ``stands_for``.
 
-    A stream cannot be grouped without state, so this does for the stateful step what partial
+    A stream cannot be grouped without state, so this does for a stateful step what partial
     aggregation does for a table: a hot key crosses the shuffle once per batch, not once per row.
     """
-    combined = StructType(list(rows.schema)).add("deduplicated_number", "long")
+    order = [(name, "ascending" if keep == "first" else "descending") for name in ARRIVAL]
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ordered = batch.sort_by([(name, "ascending") for name in ARRIVAL])
+            ordered = batch.sort_by(order)
             keys = ordered[key].dictionary_encode(null_encoding="encode").indices
-            _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
-            yield ordered.take(firsts).append_column("deduplicated_number", pa.array(counts - 1))
+            _, places, counts = np.unique(keys, return_index=True, return_counts=True)
+            yield ordered.take(places).append_column("stands_for", pa.array(counts))
 
-    return rows.mapInArrow(combine, combined)
+    return rows.mapInArrow(reduce_batches, StructType(list(rows.schema)).add("stands_for", "long"))
+
+
+class _Variable:
+    """A state variable of the current key, read and written as a dict."""
+
+    def __init__(self, handle: StatefulProcessorHandle, name: str, schema: StructType):
+        self.state = handle.getValueState(name, schema)
+        self.names = schema.names
+
+    def get(self) -> dict | None:
+        values = self.state.get()
+        return None if values is None else dict(zip(self.names, values))
+
+    def set(self, fields: dict) -> None:
+        self.state.update(tuple(fields[name] for name in self.names))
 
 
 class _HoldAndRelease(StatefulProcessor):
-    """Keeps one row per key for good, and sets one timer for it."""
+    """Keeps a user's contact and first request for good, and sets one timer for the request."""
 
-    def __init__(self, schema: StructType, hold_ms: int):
-        self.schema = schema
+    def __init__(self, contact_schema: StructType, request_schema: StructType, hold_ms: int):
+        self.contact_schema = contact_schema
+        self.request_schema = request_schema
         self.hold_ms = hold_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.state = handle.getValueState(HELD_STATE, self.schema)
+        self.contact = _Variable(handle, "contact", self.contact_schema)
+        self.request = _Variable(handle, REQUEST_VARIABLE, self.request_schema)
 
     def handleInputRows(
         self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
     ) -> Iterator[Row]:
-        first, seen = None, 0
-        for row in rows:
-            seen += row.deduplicated_number + 1
-            if first is None or (row.ts_ms, row.seq) < (first.ts_ms, first.seq):
-                first = row
-
-        held = self._load()
-        if held is None:
-            due_ms = timerValues.getCurrentProcessingTimeInMs() + self.hold_ms
-            # A timer fires at its own instant, and a release comes strictly after the due time.
-            self.handle.registerTimer(due_ms + 1)
-            held = first.asDict() | {
-                "deduplicated_number": seen - 1,
-                "scheduled_at_ms": due_ms,
-                "forwarded": False,
-            }
-        else:
-            held["deduplicated_number"] += seen
-        self._save(held)
+        last_write, first_quote, quotes = None, None, 0
+        for event in map(Row.asDict, rows):
+            if event["deleted"] is None:
+                first_quote = min(first_quote or event, event, key=_arrival)
+                quotes += event["stands_for"]
+            else:
+                last_write = max(last_write or event, event, key=_arrival)
+
+        request = self.request.get()
+        if request is None:
+            contact = self._contact_after(last_write)
+            if quotes and contact and not contact["deleted"]:
+                self._hold(first_quote, contact, quotes, timerValues.getCurrentProcessingTimeInMs())
+        elif quotes:
+            request["deduplicated_number"] += quotes
+            self.request.set(request)
         return iter(())
 
     def handleExpiredTimer(
         self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
     ) -> Iterator[Row]:
-        held = self._load() | {"forwarded": True}
-        self._save(held)
-        yield Row(**held, released_at_ms=timerValues.getCurrentProcessingTimeInMs())
-
-    def _load(self) -> dict | None:
-        values = self.state.get()
-        return None if values is None else dict(zip(self.schema.names, values))
-
-    def _save(self, held: dict) -> None:
-        self.state.update(tuple(held[name] for name in self.schema.names))
+        request = self.request.get() | {"forwarded": True}
+        self.request.set(request)
+        yield Row(**request, released_at_ms=timerValues.getCurrentProcessingTimeInMs())
+
+    def _contact_after(self, write: dict | None) -> dict | None:
+        stored = self.contact.get()
+        if write is None or (stored and _arrival(stored) > _arrival(write)):
+            return stored
+        self.contact.set(write)
+        return write
+
+    def _hold(self, quote: dict, contact: dict, quotes: int, now_ms: int) -> None:
+        due_ms = now_ms + self.hold_ms
+        details = {"name": contact["name"], "telephone_number": contact["telephone_number"]}
+        hold = {"deduplicated_number": quotes - 1, "scheduled_at_ms": due_ms, "forwarded": False}
+        self.request.set(quote | details | hold)
+        # A timer fires at its own instant, and a release comes strictly after the due time.
+        self.handle.registerTimer(due_ms + 1)
+
+
+def _arrival(event: dict) -> tuple[int, int]:
+    return event["ts_ms"], event["seq"]

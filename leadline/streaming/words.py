@@ -20,7 +20,7 @@ from leadline.schemas import ARRIVAL
 from leadline.session import cached
 from leadline.sources.tables import Commits, KeyedTable, VersionedTable
 from leadline.sources.topics import Topic
-from leadline.streaming.job import StreamJob, write_updates
+from leadline.streaming.job import PublishingJob, StreamJob, write_updates
 
 WORD_ORDER = (*ARRIVAL, "pos")
 ALLOWED_LATENESS_MS = 10 * MINUTE_MS
@@ -36,11 +36,10 @@ ARCHIVED_LINE = (
 
 
 @dataclass(kw_only=True)
-class LongWords(StreamJob):
+class LongWords(PublishingJob):
     """Publishes every long word under the key of its line, with its place ``pos`` in the line."""
 
     lines: Topic
-    output: Topic
 
     def writers(self) -> dict[str, DataStreamWriter]:
         words = placed_long_words(self.lines.stream(self.spark))
@@ -89,11 +88,10 @@ class WordCounter(StreamJob):
 
 
 @dataclass(kw_only=True)
-class RunningWordCounts(StreamJob):
+class RunningWordCounts(PublishingJob):
     """Publishes, under each occurrence of a long word as key, that word's count so far."""
 
     lines: Topic
-    output: Topic
 
     def writers(self) -> dict[str, DataStreamWriter]:
         lines = self.lines.stream(self.spark)
@@ -123,11 +121,10 @@ class RunningWordCounts(StreamJob):
 
 
 @dataclass(kw_only=True)
-class FirstSeenWords(StreamJob):
+class FirstSeenWords(PublishingJob):
     """Publishes each long word once, at its first occurrence, under the key of that line."""
 
     lines: Topic
-    output: Topic
 
     def writers(self) -> dict[str, DataStreamWriter]:
         # In a stream this is the start of the batch, which a replay takes from the checkpoint.
@@ -203,7 +200,7 @@ class FrequentWords(StreamJob):
         return {"sketch": write_updates(sketch, self.summary.carry_over, mode="complete")}
 
     def frequent(self, share: float = FREQUENT_SHARE) -> DataFrame:
-        """The words whose ``estimate``, which is never too low, reaches a share of the ``total``."""
+        """The words whose ``estimate``, never too low, reaches a share of the ``total``."""
         tracked = self.summary.read().selectExpr(
             f"inline(approx_top_k_estimate(sketch, {self.tracked_words})) AS (word, estimate)",
             "total",

@@ -96,7 +96,9 @@ def _contact(chance):
 
 def _line(chance):
     tokens = [
-        "stream" if chance.random() < 1 / 3 else chance.choice([*TOKENS, f"word_{chance.randrange(99)}"])
+        "stream"
+        if chance.random() < 1 / 3
+        else chance.choice([*TOKENS, f"word_{chance.randrange(99)}"])
         for _ in range(chance.randrange(9))
     ]
     text = chance.choice([" ", "\t", ",\r\n"]).join(tokens)
@@ -130,6 +132,8 @@ def _published_request(chance):
 
 
 def _stored_count(chance):
-    word = chance.choice([None, "stream", "STREAM", "short", *(f"word_{n}" for n in range(90, 110))])
+    word = chance.choice(
+        [None, "stream", "STREAM", "short", *(f"word_{n}" for n in range(90, 110))]
+    )
     stored = chance.choice([None, 0, 5, 2**31 - 1, 2**31 - 1])
     return record(-chance.randrange(1, 9), word, None, stored_count=stored)

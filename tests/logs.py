@@ -57,9 +57,10 @@ def deliver(folder, records):
     folder = Path(folder)
     folder.mkdir(parents=True, exist_ok=True)
     place = len(list(folder.iterdir()))
-    file = folder / f"part-{place:04}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, FILE_SCHEMA), file)
-    os.utime(file, (time.time() + place,) * 2)
+    hidden = folder / "_writing"
+    pq.write_table(pa.Table.from_pylist(records, FILE_SCHEMA), hidden)
+    os.utime(hidden, (time.time() + place,) * 2)
+    hidden.rename(folder / f"part-{place:04}.parquet")
     return FolderTopic(str(folder))
 
 
