@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadline.functions.times import arrived_in_week, utc_day, week_start_ms
+from leadline.functions.times import WEEK_MS, arrived_in_week, utc_day, week_start_ms
 from leadline.operators.contacts import contact_records, contact_writes, current_contacts
 from leadline.operators.dedup import first_with_repeats
 from leadline.operators.leads import (
@@ -61,7 +61,8 @@ class WeeklyLedger:
 
     def _update_ledger(self, quote_log: DataFrame, writes: DataFrame, monday_ms: int) -> None:
         quotes = user_quotes(quote_records(quote_log.where(arrived_in_week(monday_ms))))
-        joined = joined_quotes(match_contacts(quotes, writes))
+        known = writes.where(F.col("ts_ms") < monday_ms + WEEK_MS)
+        joined = joined_quotes(match_contacts(quotes, known))
         week = utc_day(F.lit(monday_ms))
         with cached(joined.select(*REQUEST_COLUMNS, week.alias("inserted_week"))) as requests:
             stored = self.ledger.lookup(requests, before=monday_ms)

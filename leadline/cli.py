@@ -4,10 +4,10 @@ import argparse
 import dataclasses
 import signal
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from leadline.batch.backfill import backfill_leads
 from leadline.functions.requests import CHECK_INTERVAL_MS, HOLD_MS
@@ -20,6 +20,7 @@ from leadline.streaming.application import application_jobs
 from leadline.streaming.job import StreamJob, drain, request_stop, run
 
 BROKER_SCHEME = "kafka://"
+DEFAULT_HELP = "default: %(default)s"
 TOPIC_HELP = f"a Parquet file or folder, or {BROKER_SCHEME}HOST:PORT/TOPIC"
 
 STREAM_JOBS: dict[str, type[StreamJob]] = {
@@ -63,6 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--topics", required=True, help=f"{BROKER_SCHEME}HOST:PORT, or a folder of topic folders"
     )
     application.add_argument("--checkpoints", help="default: spark.checkpoint.dir")
+    application.add_argument("--wall-clock", action="store_true", help="hold leads in real time")
     _add_trigger_options(application)
     application.set_defaults(action=_run_application)
 
@@ -82,10 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run a ready-made query on a folder of logs.")
     names = query.add_subparsers(required=True, metavar="NAME")
     for name, function in queries_by_name().items():
-        named = names.add_parser(name, **_described(function))
-        named.add_argument("--data-dir", required=True)
-        named.add_argument("--output", help="a new Parquet folder; default: show the first rows")
-        named.set_defaults(action=_run_query, function=function)
+        _add_query_options(names.add_parser(name, **_described(function)), function)
     return parser
 
 
@@ -102,7 +101,7 @@ def parse_topic(address: str, batch_limit: int | None = None) -> Topic:
 def _add_job_options(parser: argparse.ArgumentParser, kind: type[StreamJob]) -> None:
     """One option for each setting of the job."""
     for setting in _settings(kind):
-        flag = "--" + setting.name.replace("_", "-")
+        flag = _flag(setting.name)
         if setting.type is bool:
             parser.add_argument(flag, action="store_true")
         elif setting.default is dataclasses.MISSING:
@@ -110,9 +109,7 @@ def _add_job_options(parser: argparse.ArgumentParser, kind: type[StreamJob]) ->
             parser.add_argument(flag, required=True, help=TOPIC_HELP if is_topic else "a folder")
         else:
             parse = int if setting.type is int else str
-            parser.add_argument(
-                flag, type=parse, default=setting.default, help="default: %(default)s"
-            )
+            parser.add_argument(flag, type=parse, default=setting.default, help=DEFAULT_HELP)
     parser.add_argument(
         "--batch-limit", type=int, help="most files or broker records of the main input per batch"
     )
@@ -120,6 +117,21 @@ def _add_job_options(parser: argparse.ArgumentParser, kind: type[StreamJob]) ->
     parser.set_defaults(action=_run_job, kind=kind)
 
 
+def _add_query_options(parser: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
+    """One option for each keyword parameter of the query."""
+    parser.add_argument("--data-dir", required=True)
+    parser.add_argument("--output", help="a new Parquet folder; default: show the first rows")
+    for name, default in (query.__kwdefaults__ or {}).items():
+        parser.add_argument(
+            _flag(name),
+            type=int if isinstance(default, int | tuple) else str,
+            nargs="+" if isinstance(default, tuple) else None,
+            default=default,
+            help=DEFAULT_HELP,
+        )
+    parser.set_defaults(action=_run_query, query=query)
+
+
 def _add_trigger_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--drain", action="store_true", help="stop after the present input")
     parser.add_argument(
@@ -129,9 +141,11 @@ def _add_trigger_options(parser: argparse.ArgumentParser) -> None:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = {setting.name: getattr(options, setting.name) for setting in _settings(options.kind)}
-    main_input, *others = [field.name for field in _settings(options.kind) if field.type is Topic]
-    settings[main_input] = parse_topic(settings[main_input], options.batch_limit)
-    settings |= {name: parse_topic(settings[name]) for name in others}
+    # Beside quotes, contacts are never limited: they must not fall behind.
+    limited = next(name for name in ("lines", "quotes", "contacts") if name in settings)
+    for name in (setting.name for setting in _settings(options.kind) if setting.type is Topic):
+        limit = options.batch_limit if name == limited else None
+        settings[name] = parse_topic(settings[name], limit)
     job = options.kind(spark=spark, **settings)
     with _stop_on_signal() as stop:
         if options.drain:
@@ -144,7 +158,11 @@ def _run_application(spark: SparkSession, options: argparse.Namespace) -> None:
     def topic(name: str) -> Topic:
         return parse_topic(f"{options.topics}/{name}")
 
-    jobs = application_jobs(spark, options.id, topic, topic, options.checkpoints)
+    if options.wall_clock and options.drain:
+        raise SystemExit("--wall-clock runs until it is stopped, and cannot be used with --drain")
+    jobs = application_jobs(
+        spark, options.id, topic, topic, options.checkpoints, options.wall_clock
+    )
     with _stop_on_signal() as stop:
         if options.drain:
             drain(jobs, stop)
@@ -158,7 +176,8 @@ def _run_backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = options.function(spark, options.data_dir)
+    keywords = {name: getattr(options, name) for name in options.query.__kwdefaults__ or ()}
+    result = options.query(spark, options.data_dir, **keywords)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -169,6 +188,10 @@ def _settings(kind: type[StreamJob]) -> list[dataclasses.Field]:
     return [field for field in dataclasses.fields(kind) if field.name != "spark"]
 
 
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
 def _described(documented: object) -> dict[str, str]:
     return {"help": documented.__doc__.splitlines()[0], "description": documented.__doc__}
 

@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from leadline.operators.contacts import CONTACT_FIELDS
-from leadline.operators.lookup import asof_join, lookup_join
+from leadline.operators.lookup import asof_join
 from leadline.operators.records import decode
 from leadline.schemas import ARRIVAL, QUOTE
 
@@ -67,11 +67,6 @@ def joined_quotes(matched: DataFrame) -> DataFrame:
     return spread.drop("contact")
 
 
-def join_current_contacts(quotes: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Join quotes to a fixed contact table, whatever their time. Misses are dropped."""
-    return lookup_join(quotes, contacts_by_user(contacts), USER)
-
-
 def contacts_by_user(contacts: DataFrame) -> DataFrame:
     """A contact table under the name by which quotes refer to its key."""
     return contacts.selectExpr("record_key AS user_id", *CONTACT_FIELDS)

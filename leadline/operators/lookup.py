@@ -91,13 +91,18 @@ def count_later(
     return counted.where("_side = 0").drop(*order).withColumn(into, F.coalesce(into, F.lit(0)))
 
 
-def narrow_to_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cut a large table of records down to the keys that occur in ``wanted``.
+def narrow_to_keys(
+    table: DataFrame, wanted: DataFrame, keys: Sequence[str], if_many: Literal["join", "keep_all"]
+) -> DataFrame:
+    """Cut a large table down to the keys that occur in ``wanted``, which should be cached.
 
     Few keys are broadcast as hashes, so the table is filtered where it lies; a key that shares
-    its hash with a wanted one then stays too. Many keys are joined by a shuffle.
+    its hash with a wanted one then stays too. Many keys take a shuffle to ``join``, so a caller
+    that is about to shuffle the table anyway does better to ``keep_all``.
     """
-    if wanted.count() > MAX_BROADCAST_KEYS:
-        return lookup_join(table, wanted.select(*keys).distinct(), keys)
-    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
-    return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    if wanted.count() <= MAX_BROADCAST_KEYS:
+        hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
+        return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    if if_many == "keep_all":
+        return table
+    return table.join(wanted.select(*keys).distinct(), list(keys), "left_semi")

@@ -10,11 +10,11 @@ from leadline.operators.leads import (
     JOINED,
     USER,
     contacts_by_user,
-    join_current_contacts,
     joined_quotes,
     match_contacts,
     user_quotes,
 )
+from leadline.operators.lookup import lookup_join
 from leadline.operators.records import union
 from leadline.operators.requests import request_log
 from leadline.plans import inputs
@@ -50,7 +50,8 @@ def lookup_join_sent_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested request that each quote would become with today's contacts, as keyed JSON."""
     contacts = current_contacts(inputs.writes_to_contacts(spark, data_dir))
-    joined = join_current_contacts(user_quotes(inputs.valid_quotes(spark, data_dir)), contacts)
+    quotes = user_quotes(inputs.valid_quotes(spark, data_dir))
+    joined = lookup_join(quotes, contacts_by_user(contacts), USER)
     return request_log(joined, REQUEST_V4, key="record_key").drop("ts")
 
 

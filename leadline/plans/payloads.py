@@ -20,7 +20,7 @@ from leadline.operators.validation import (
 )
 from leadline.plans import inputs
 from leadline.schemas import ARRIVAL, CONTACT, QUOTE, REQUEST_V5, REQUEST_V6
-from leadline.session import cached, checkpoint, work_folder
+from leadline.session import checkpoint, stored, work_folder
 from leadline.sources.tables import VersionedTable
 from leadline.sources.topics import FolderTopic
 
@@ -45,21 +45,22 @@ def event_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_json(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Load the quote log into a typed table, and its malformed records into a quarantine."""
     home = work_folder(spark, work_dir)
-    with cached(drop_sound_payloads(_decoded(spark, data_dir, inputs.QUOTES))) as records:
-        VersionedTable(spark, f"{home}/quarantine").replace(malformed_records(records))
-        quotes = records.where(VALID).select("seq", "record_key", *QUOTE_FIELDS)
-        return VersionedTable(spark, f"{home}/quotes").replace(quotes)
+    records = drop_sound_payloads(_decoded(spark, data_dir, inputs.QUOTES))
+    records = checkpoint(records.drop("ts", "sent_at"))
+    VersionedTable(spark, f"{home}/quarantine").replace(malformed_records(records))
+    quotes = records.where(VALID).select("seq", "record_key", *QUOTE_FIELDS)
+    return VersionedTable(spark, f"{home}/quotes").replace(quotes)
 
 
 def strict_decode_stop(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
     """Decode each partition up to its first malformed payload, and count what is left behind it."""
-    records = _decoded(spark, data_dir, inputs.QUOTES, inputs.CONTACTS).drop("payload", "ts")
+    records = _decoded(spark, data_dir, inputs.QUOTES, inputs.CONTACTS)
+    records = checkpoint(records.drop("payload", "ts"))
+    stops = stored(partition_stops(records))
     table = VersionedTable(spark, f"{work_folder(spark, work_dir)}/decoded")
-    with cached(records):
-        stops = checkpoint(partition_stops(records))
-        written = table.replace(before_stops(records, stops))
+    written = table.replace(before_stops(records, stops))
     return stops.join(written.groupBy(*PARTITION).count(), PARTITION, "left").selectExpr(
         *PARTITION,
         "stop.seq AS stop_seq",

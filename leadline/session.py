@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of a lead job generates more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression slows down the planning of each batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

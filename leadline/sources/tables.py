@@ -21,7 +21,13 @@ from leadline.sources.files import Location
 
 COMMIT_PREFIX = "commit="
 MANIFEST = "_commit.json"
+
+# Changes are folded into a snapshot this often, unless the snapshot is large and they are tiny
+# beside it. Then they pile up until rewriting it is worthwhile, or until there are too many.
 COMPACT_EVERY = 16
+LARGE_SNAPSHOT_BYTES = 2**30
+WORTHWHILE_SHARE = 0.25
+MAX_CHANGES = 512
 
 
 def or_empty(spark: SparkSession, rows: DataFrame | None, schema: str) -> DataFrame:
@@ -186,13 +192,17 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame | None:
         """The table now, or as it was before a number. None if nothing had been written."""
         snapshot, changes = self._parts(before)
-        if len(snapshot) + len(changes) == 1:
-            return self.history(before).drop("_commit")
-        return self._current(self.history(before))
+        if not snapshot and not changes:
+            return None
+        rows = union(self.snapshots.read(*snapshot), self.changes.read(*changes))
+        return (rows if len(snapshot + changes) == 1 else self._latest(rows)).drop("_commit")
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame | None:
         """Like :meth:`read`, without most of the keys that do not occur in ``wanted``."""
-        return self._current(self.history(before, wanted))
+        rows = self.history(before)
+        if rows is None:
+            return None
+        return self._latest(narrow_to_keys(rows, wanted, self.keys, "join")).drop("_commit")
 
     def changed_in(self, number: int) -> DataFrame:
         """The rows that were written under a number."""
@@ -207,13 +217,12 @@ class KeyedTable:
         """Add rows to the :meth:`history`."""
         return self.changes.write(rows.withColumn("_commit", F.expr(f"{number}L")), number)
 
-    def history(self, before: int | None, wanted: DataFrame | None = None) -> DataFrame | None:
-        """All rows that are still kept, superseded or not, for all keys or the ``wanted`` ones."""
+    def history(self, before: int | None = None) -> DataFrame | None:
+        """All rows that are still kept, superseded or not. None if nothing had been written."""
         snapshot, changes = self._parts(before)
         if not snapshot and not changes:
             return None
-        rows = union(self.snapshots.read(*snapshot), self.changes.read(*changes))
-        return rows if wanted is None else narrow_to_keys(rows, wanted, self.keys)
+        return union(self.snapshots.read(*snapshot), self.changes.read(*changes))
 
     def compact(self, before: int, keep: Callable[[DataFrame], DataFrame]) -> None:
         """Fold the history into a snapshot of the rows to ``keep``, once enough has piled up.
@@ -221,7 +230,7 @@ class KeyedTable:
         What the former snapshot replaced is discarded only now, so readers have time to finish.
         """
         snapshot, changes = self._parts(before)
-        if len(changes) < self.compact_every:
+        if not self._should_compact(snapshot, changes):
             return
         self.snapshots.write(keep(self.history(before)), changes[-1])
         for former in snapshot:
@@ -233,8 +242,12 @@ class KeyedTable:
         changes = self.changes.numbers(before)
         return snapshot, [number for number in changes if not snapshot or number > snapshot[0]]
 
+    def _should_compact(self, snapshot: list[int], changes: list[int]) -> bool:
+        if not changes or len(changes) % self.compact_every:
+            return len(changes) > MAX_CHANGES
+        snapshot_bytes = sum(self.snapshots.folder(number).size() for number in snapshot)
+        changed_bytes = sum(self.changes.folder(number).size() for number in changes)
+        return snapshot_bytes <= max(LARGE_SNAPSHOT_BYTES, changed_bytes / WORTHWHILE_SHARE)
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, self.keys, self.order)
-
-    def _current(self, rows: DataFrame | None) -> DataFrame | None:
-        return None if rows is None else self._latest(rows).drop("_commit")

@@ -60,6 +60,7 @@ class BrokerTopic:
     """A Kafka topic. Delivery to it is at least once: a replayed batch is sent again.
 
     It needs Spark's Kafka connector on the class path. ``options`` are passed to that connector.
+    A message's timestamp is taken as its arrival time, so the broker should be the one to set it.
     """
 
     servers: str

@@ -8,6 +8,7 @@ from leadline.session import shared_folder
 from leadline.sources.topics import Topic
 from leadline.streaming.job import StreamJob
 from leadline.streaming.leads import DelayedLeads
+from leadline.streaming.wall_clock import WallClockLeads
 from leadline.streaming.words import LongWords
 
 
@@ -17,13 +18,17 @@ def application_jobs(
     source: Callable[[str], Topic],
     sink: Callable[[str], Topic],
     checkpoints: str | None = None,
+    wall_clock: bool = False,
 ) -> list[StreamJob]:
     """The jobs of an application, to be run or drained together.
 
     ``source`` and ``sink`` find a topic by its name. The id names the application's folder under
-    ``checkpoints``, so starting the same id again resumes from the offsets stored there.
+    ``checkpoints``, so starting the same id again resumes from the offsets stored there. Leads are
+    held on the clock of their records, or with ``wall_clock`` in real time. A job on the real
+    clock always has timers to check, so it must be run and not drained.
     """
     home = f"{checkpoints or shared_folder(spark)}/{application_id}"
+    kind, name = (WallClockLeads, "wall_clock") if wall_clock else (DelayedLeads, "delayed")
     return [
         LongWords(
             spark=spark,
@@ -31,9 +36,9 @@ def application_jobs(
             lines=source("text_lines"),
             output=sink("long_words"),
         ),
-        DelayedLeads(
+        kind(
             spark=spark,
-            checkpoint=f"{home}/delayed_leads",
+            checkpoint=f"{home}/{name}_leads",
             quotes=source("quotes_created"),
             contacts=source("contact_details"),
             output=sink("contact_requests"),

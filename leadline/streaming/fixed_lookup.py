@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from leadline.operators.contacts import contact_records, contact_writes, current_contacts
-from leadline.operators.leads import join_current_contacts, quote_records, user_quotes
+from leadline.operators.leads import USER, contacts_by_user, quote_records, user_quotes
+from leadline.operators.lookup import lookup_join, narrow_to_keys
 from leadline.operators.requests import enriched_log
 from leadline.operators.validation import drop_sound_payloads, stack_logs
 from leadline.session import cached, checkpoint
@@ -19,13 +20,14 @@ class FixedLookupLeads(LeadJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         writes = contact_writes(contact_records(self.contacts.read(self.spark)))
-        contacts = checkpoint(current_contacts(writes))
+        contacts = checkpoint(contacts_by_user(current_contacts(writes)))
 
         def enrich(records: DataFrame, batch_no: int) -> None:
             with cached(records):
                 self.reject_malformed(records, batch_no)
-                joined = join_current_contacts(user_quotes(records), contacts)
-                self.output.publish(enriched_log(joined), batch_no)
+                quotes = user_quotes(records)
+                needed = narrow_to_keys(contacts, quotes, USER, "keep_all")
+                self.output.publish(enriched_log(lookup_join(quotes, needed, USER)), batch_no)
 
-        quotes = stack_logs(quotes=quote_records(self.quotes.stream(self.spark)))
-        return {"leads": drop_sound_payloads(quotes).writeStream.foreachBatch(enrich)}
+        stream = stack_logs(quotes=quote_records(self.quotes.stream(self.spark)))
+        return {"leads": drop_sound_payloads(stream).writeStream.foreachBatch(enrich)}

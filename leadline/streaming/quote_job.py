@@ -24,6 +24,7 @@ from leadline.operators.leads import (
     match_contacts,
     quote_records,
 )
+from leadline.operators.lookup import narrow_to_keys
 from leadline.operators.records import MALFORMED, VALID, union
 from leadline.operators.validation import (
     drop_sound_payloads,
@@ -133,16 +134,29 @@ class QuoteJob(LeadJob):
 
             writes = contact_writes(records.where(IS_CONTACT))
             if found.contacts:
-                self.contact_history.append(writes, batch_no)
-            if found.now_ms is None:
-                return
-
-            horizon_ms = found.from_ms - self.lateness_ms
-            self.contact_history.compact(batch_no, lambda kept: _in_force_since(kept, horizon_ms))
-            quotes = records.where(IS_QUOTE).select(*QUOTE_COLUMNS)
-            users = quotes.selectExpr("user_id AS record_key")
-            known = union(writes, self.contact_history.history(batch_no, users)).drop("_commit")
-            self.handle(QuoteBatch(batch_no, quotes, known, found.now_ms))
+                self._keep_contacts(writes, batch_no, found.from_ms)
+            if found.now_ms is not None:
+                quotes = records.where(IS_QUOTE).select(*QUOTE_COLUMNS)
+                known = union(writes, self._earlier_contacts(quotes, batch_no))
+                self.handle(QuoteBatch(batch_no, quotes, known, found.now_ms))
+
+    def _keep_contacts(self, writes: DataFrame, batch_no: int, quotes_from_ms: int | None) -> None:
+        """Store a batch's writes, and now and then drop those that no quote can see any more."""
+
+        def still_needed(kept: DataFrame) -> DataFrame:
+            if quotes_from_ms is None:
+                return kept
+            return _in_force_since(kept, quotes_from_ms - self.lateness_ms)
+
+        self.contact_history.compact(batch_no, still_needed)
+        self.contact_history.append(writes, batch_no)
+
+    def _earlier_contacts(self, quotes: DataFrame, batch_no: int) -> DataFrame | None:
+        earlier = self.contact_history.history(before=batch_no)
+        if earlier is None:
+            return None
+        users = quotes.selectExpr("user_id AS record_key")
+        return narrow_to_keys(earlier.drop("_commit"), users, CONTACT_KEY, "keep_all")
 
 
 def _in_force_since(writes: DataFrame, instant_ms: int) -> DataFrame:

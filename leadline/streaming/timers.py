@@ -16,14 +16,18 @@ from pyspark.sql.streaming.stateful_processor import (
 )
 from pyspark.sql.types import StructType
 
+from leadline.operators.contacts import DETAILS
 from leadline.operators.records import union
 from leadline.schemas import ARRIVAL, STORED_REQUEST
 
 # Tasks receive this module's code with their work, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STORED_CONTACT = "ts_ms BIGINT, seq BIGINT, deleted BOOLEAN, name STRING, telephone_number STRING"
-REQUEST_VARIABLE = "request"
+# Each access to state is a call from Python to the JVM, so a user has a single variable. It holds
+# their last contact write until a quote turns it into their request, which is then scheduled.
+USER_VARIABLE = "user"
+USER_STATE = f"{STORED_REQUEST}, ts_ms BIGINT, deleted BOOLEAN"
+RELEASED_REQUEST = f"{STORED_REQUEST}, released_at_ms BIGINT"
 
 
 def hold_on_wall_clock(quotes: DataFrame, contact_writes: DataFrame, hold_ms: int) -> DataFrame:
@@ -32,13 +36,13 @@ def hold_on_wall_clock(quotes: DataFrame, contact_writes: DataFrame, hold_ms: in
     The contact writes of a batch take effect before its quotes. That makes all of a user's quotes
     in the batch alike but for their order, so both streams can be combined before the shuffle.
     """
-    contact, request = StructType.fromDDL(STORED_CONTACT), StructType.fromDDL(STORED_REQUEST)
+    state, released = StructType.fromDDL(USER_STATE), StructType.fromDDL(RELEASED_REQUEST)
     quotes = quotes.select("user_id", *ARRIVAL, "quotes_number", "reference")
-    writes = contact_writes.selectExpr("record_key AS user_id", *contact.names)
+    writes = contact_writes.selectExpr("record_key AS user_id", *ARRIVAL, "deleted", *DETAILS)
     events = union(combine(quotes, "user_id", "first"), combine(writes, "user_id", "last"))
     return events.groupBy("user_id").transformWithState(
-        _HoldAndRelease(contact, request, hold_ms),
-        StructType(list(request)).add("released_at_ms", "long"),
+        _HoldAndRelease(state, released.names, hold_ms),
+        released,
         outputMode="Append",
         timeMode="ProcessingTime",
     )
@@ -62,76 +66,60 @@ def combine(rows: DataFrame, key: str, keep: Literal["first", "last"]) -> DataFr
     return rows.mapInArrow(reduce_batches, StructType(list(rows.schema)).add("stands_for", "long"))
 
 
-class _Variable:
-    """A state variable of the current key, read and written as a dict."""
-
-    def __init__(self, handle: StatefulProcessorHandle, name: str, schema: StructType):
-        self.state = handle.getValueState(name, schema)
-        self.names = schema.names
-
-    def get(self) -> dict | None:
-        values = self.state.get()
-        return None if values is None else dict(zip(self.names, values))
-
-    def set(self, fields: dict) -> None:
-        self.state.update(tuple(fields[name] for name in self.names))
-
-
 class _HoldAndRelease(StatefulProcessor):
-    """Keeps a user's contact and first request for good, and sets one timer for the request."""
+    """Keeps a user's first request for good, and sets one timer for it."""
 
-    def __init__(self, contact_schema: StructType, request_schema: StructType, hold_ms: int):
-        self.contact_schema = contact_schema
-        self.request_schema = request_schema
+    def __init__(self, state_schema: StructType, released_names: list[str], hold_ms: int):
+        self.state_schema = state_schema
+        self.released_names = released_names
         self.hold_ms = hold_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.contact = _Variable(handle, "contact", self.contact_schema)
-        self.request = _Variable(handle, REQUEST_VARIABLE, self.request_schema)
+        self.state = handle.getValueState(USER_VARIABLE, self.state_schema)
 
     def handleInputRows(
         self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
     ) -> Iterator[Row]:
-        last_write, first_quote, quotes = None, None, 0
+        user = stored = self._load()
+        has_request = stored is not None and stored["scheduled_at_ms"] is not None
+        first_quote, quotes = None, 0
         for event in map(Row.asDict, rows):
             if event["deleted"] is None:
                 first_quote = min(first_quote or event, event, key=_arrival)
                 quotes += event["stands_for"]
-            else:
-                last_write = max(last_write or event, event, key=_arrival)
-
-        request = self.request.get()
-        if request is None:
-            contact = self._contact_after(last_write)
-            if quotes and contact and not contact["deleted"]:
-                self._hold(first_quote, contact, quotes, timerValues.getCurrentProcessingTimeInMs())
-        elif quotes:
-            request["deduplicated_number"] += quotes
-            self.request.set(request)
+            elif not has_request:
+                user = max(user or event, event, key=_arrival)
+
+        if has_request:
+            user = stored | {"deduplicated_number": stored["deduplicated_number"] + quotes}
+        elif quotes and user and not user["deleted"]:
+            user = self._hold(first_quote, user, quotes, timerValues.getCurrentProcessingTimeInMs())
+        if user != stored:
+            self._save(user)
         return iter(())
 
     def handleExpiredTimer(
         self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
     ) -> Iterator[Row]:
-        request = self.request.get() | {"forwarded": True}
-        self.request.set(request)
-        yield Row(**request, released_at_ms=timerValues.getCurrentProcessingTimeInMs())
-
-    def _contact_after(self, write: dict | None) -> dict | None:
-        stored = self.contact.get()
-        if write is None or (stored and _arrival(stored) > _arrival(write)):
-            return stored
-        self.contact.set(write)
-        return write
-
-    def _hold(self, quote: dict, contact: dict, quotes: int, now_ms: int) -> None:
+        now_ms = timerValues.getCurrentProcessingTimeInMs()
+        request = self._load() | {"forwarded": True, "released_at_ms": now_ms}
+        self._save(request)
+        yield Row(**{name: request[name] for name in self.released_names})
+
+    def _hold(self, quote: dict, contact: dict, quotes: int, now_ms: int) -> dict:
         due_ms = now_ms + self.hold_ms
-        details = {"name": contact["name"], "telephone_number": contact["telephone_number"]}
-        hold = {"deduplicated_number": quotes - 1, "scheduled_at_ms": due_ms, "forwarded": False}
-        self.request.set(quote | details | hold)
         # A timer fires at its own instant, and a release comes strictly after the due time.
         self.handle.registerTimer(due_ms + 1)
+        hold = {"deduplicated_number": quotes - 1, "scheduled_at_ms": due_ms, "forwarded": False}
+        return quote | {name: contact[name] for name in DETAILS} | hold
+
+    def _load(self) -> dict | None:
+        values = self.state.get()
+        return None if values is None else dict(zip(self.state_schema.names, values))
+
+    def _save(self, user: dict) -> None:
+        self.state.update(tuple(user.get(name) for name in self.state_schema.names))
 
 
 def _arrival(event: dict) -> tuple[int, int]:

@@ -21,7 +21,7 @@ from leadline.operators.validation import stack_logs
 from leadline.session import cached
 from leadline.streaming.job import run
 from leadline.streaming.quote_job import LeadJob
-from leadline.streaming.timers import REQUEST_VARIABLE, hold_on_wall_clock
+from leadline.streaming.timers import USER_VARIABLE, hold_on_wall_clock
 
 
 @dataclass(kw_only=True)
@@ -64,8 +64,9 @@ class WallClockLeads(LeadJob):
 
     def stored_requests(self) -> DataFrame:
         """The job's saved state: every user's request, held or released, with all its repeats."""
-        reader = self.spark.read.format("statestore").option("stateVarName", REQUEST_VARIABLE)
-        return reader.load(self.query_checkpoint("leads")).select("value.*")
+        reader = self.spark.read.format("statestore").option("stateVarName", USER_VARIABLE)
+        users = reader.load(self.query_checkpoint("leads")).select("value.*")
+        return users.where("scheduled_at_ms IS NOT NULL").drop("ts_ms", "deleted")
 
     def _publish(self, records: DataFrame, batch_no: int) -> None:
         """Most checks find nothing due, and should not each leave an empty file."""

@@ -45,6 +45,14 @@ def test_a_job_takes_its_locations_and_settings(spark, topics):
     assert rows(spark.read.parquet(f"{topics}/out"), "record_key") == [("1",), ("2",)]
 
 
+def test_the_batch_limit_holds_back_quotes_but_not_contacts(spark, topics):
+    deliver(topics / "quotes_created", [quote(70, "1")])
+    deliver(topics / "contact_details", [contact(1, "3")])
+    places = [f"--output={topics}/out", f"--checkpoint={topics}/checkpoint"]
+    main(["enriched-leads", *lead_inputs(topics), *places, "--batch-limit=1", "--drain"])
+    assert rows(spark.read.parquet(f"{topics}/out").groupBy("commit").count()) == [(0, 3), (1, 1)]
+
+
 def test_a_job_stops_cleanly_on_a_signal(spark, topics):
     def terminate_after_first_batch():
         deadline = time.monotonic() + 120
@@ -86,7 +94,8 @@ def test_the_backfill_takes_a_delay_and_an_instant(spark, topics):
     ]
 
 
-def test_a_query_runs_by_name(spark, tmp_path):
-    deliver(tmp_path / "text_lines.parquet", [record(0, None, "a string")])
-    main(["query", "explode_words", f"--data-dir={tmp_path}", f"--output={tmp_path}/out"])
-    assert rows(spark.read.parquet(f"{tmp_path}/out"), "word") == [("a",), ("string",)]
+def test_a_query_runs_by_name_with_its_own_options(spark, tmp_path):
+    deliver(tmp_path / "text_lines.parquet", [record(0, "sender", "string filter string")])
+    places = [f"--data-dir={tmp_path}", f"--output={tmp_path}/out"]
+    main(["query", "top_words_by_sender", *places, "--top=1"])
+    assert rows(spark.read.parquet(f"{tmp_path}/out"), "word") == [("string",)]

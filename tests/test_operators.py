@@ -125,15 +125,17 @@ def test_salted_lookup_gives_each_event_once(spark, at_scale, how):
     assert rows(found, "seq", "value") == [pair for pair in matches if pair[1] or how == "left"]
 
 
+@pytest.mark.parametrize("if_many", ["join", "keep_all"])
 @pytest.mark.parametrize(("limit", "broadcasts"), [(3, True), (2, False)])
 def test_wanted_keys_are_broadcast_only_up_to_a_limit(
-    spark, at_scale, monkeypatch, capsys, limit, broadcasts
+    spark, at_scale, monkeypatch, capsys, limit, broadcasts, if_many
 ):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", limit)
     events = skewed_events(2000, 100, 5)
     wanted = spark.createDataFrame([("hot",), ("hot",), ("k1",)], "key STRING")
-    found = narrow_to_keys(spark.createDataFrame(events, EVENT), wanted, KEY)
-    assert rows(found) == sorted(event for event in events if event[0] in ("hot", "k1"))
+    found = narrow_to_keys(spark.createDataFrame(events, EVENT), wanted, KEY, if_many)
+    narrowed = [event for event in events if event[0] in ("hot", "k1")]
+    assert Counter(rows(found)) == Counter(narrowed if broadcasts or if_many == "join" else events)
     found.explain()
     assert ("Broadcast" in capsys.readouterr().out) == broadcasts
 

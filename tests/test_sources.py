@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadline.session import shared_folder, work_folder
+from leadline.sources import tables
 from leadline.sources.tables import Commits, KeyedTable, PartitionedTable, VersionedTable
 from leadline.sources.topics import BrokerTopic, FolderTopic, from_broker, to_broker
 from leadline.streaming.words import LongWords, WordCounter
@@ -67,6 +68,18 @@ def test_a_keyed_table_reads_the_same_through_its_compactions(spark, tmp_path):
     assert (table.snapshots.numbers(), table.changes.numbers()) == ([3, 5], [4, 5, 6])
 
 
+def test_a_large_snapshot_is_not_rewritten_for_tiny_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "LARGE_SNAPSHOT_BYTES", 0)
+    monkeypatch.setattr(tables, "MAX_CHANGES", 4)
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_every=2)
+    table.upsert(spark.range(50_000).selectExpr("int(id) AS key", "hash(id) AS seq"), 0)
+    for number in range(1, 8):
+        assert table.snapshots.numbers() == ([1] if number > 2 else [])
+        table.upsert(pairs(spark, (1, number)), number)
+    assert table.snapshots.numbers() == [1, 6]
+    assert rows(table.read().where("key = 1")) == [(1, 7)] and table.read().count() == 50_000
+
+
 def test_one_jobs_output_is_another_jobs_input(spark, tmp_path):
     words = FolderTopic(str(tmp_path / "words"))
     counter = WordCounter(spark=spark, checkpoint=str(tmp_path / "second"), lines=words)

@@ -87,11 +87,11 @@ def test_contacts_may_be_read_ahead_of_quotes_that_come_in_small_batches(lead_jo
 
 def test_compacting_the_contacts_keeps_the_versions_that_late_quotes_need(lead_job):
     versions = [contact(seconds, "1", f"v{seconds}") for seconds in (0, 10, 20, 90, 200)]
-    lead_job(EnrichedLeads, [quote(1, "1")], versions).drain()
-    compacting = lead_job(EnrichedLeads, [quote(100, "1")], lateness_ms=30_000)
+    lead_job(EnrichedLeads, [quote(1, "1")], versions[:-1]).drain()
+    compacting = lead_job(EnrichedLeads, [quote(100, "1")], versions[-1:], lateness_ms=30_000)
     compacting.contact_history.compact_every = 1
     compacting.drain()
-    assert rows(compacting.contact_history.history(None), "name") == [("v20",), ("v200",), ("v90",)]
+    assert rows(compacting.contact_history.history(), "name") == [("v20",), ("v200",), ("v90",)]
 
     late = lead_job(EnrichedLeads, [quote(70, "1")])
     assert published(late, "name") == [("v0",), ("v20",), ("v90",)]
