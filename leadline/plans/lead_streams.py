@@ -14,6 +14,7 @@ from leadline.sources.topics import FolderTopic
 from leadline.streaming.application import application_jobs
 from leadline.streaming.fixed_lookup import FixedLookupLeads
 from leadline.streaming.job import drain
+from leadline.streaming.lead_job import LeadJob
 from leadline.streaming.leads import (
     DebouncedLeads,
     DeduplicatedLeads,
@@ -23,7 +24,6 @@ from leadline.streaming.leads import (
     LedgerUpdates,
     MissedQuoteRecovery,
 )
-from leadline.streaming.quote_job import LeadJob
 from leadline.streaming.wall_clock import WallClockLeads
 
 Job = TypeVar("Job", bound=LeadJob)

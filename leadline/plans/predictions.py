@@ -24,6 +24,8 @@ def repeat_quote_model(
 ) -> DataFrame:
     """Learn from earlier users who quotes again during the hold, and score the later ones."""
     examples = checkpoint(repeat_examples(user_quotes(inputs.valid_quotes(spark, data_dir))))
+    if examples.isEmpty():
+        return examples.selectExpr("user_id", "repeated", "double(NULL) AS probability")
     is_earlier = F.col("ts_ms") < epoch_ms(learn_before)
     models = Location(spark, f"{work_folder(spark, work_dir)}/repeat_models")
     model = models / f"version={len(models.names())}"

@@ -11,7 +11,7 @@ from leadline.operators.lookup import lookup_join, narrow_to_keys
 from leadline.operators.requests import enriched_log
 from leadline.operators.validation import drop_sound_payloads, stack_logs
 from leadline.session import cached, checkpoint
-from leadline.streaming.quote_job import LeadJob
+from leadline.streaming.lead_job import LeadJob
 
 
 @dataclass(kw_only=True)

@@ -41,7 +41,7 @@ class FloodAlerts(StreamJob):
         window = F.window("ts", f"{self.window_ms} milliseconds", f"{self.slide_ms} milliseconds")
         # Rows without a user move the watermark, but are not counted.
         alerts = (
-            union(quotes.select("ts", "user_id", "quotes_number"), self.clock.stream())
+            union(self.clock.stream(), quotes.select("ts", "user_id", "quotes_number"))
             .withWatermark("ts", f"{self.lateness_ms} milliseconds")
             .groupBy("user_id", window)
             .agg(F.count("user_id").alias("quotes"), F.sum("quotes_number").alias("offers"))

@@ -32,13 +32,13 @@ from leadline.operators.running import Running, with_running
 from leadline.schemas import ARRIVAL, REQUEST_V4, REQUEST_V5, STORED_REQUEST
 from leadline.session import cached
 from leadline.sources.tables import Commits, KeyedTable, VersionedTable, or_empty
-from leadline.streaming.quote_job import QuoteBatch, QuoteJob
+from leadline.streaming.matching import MatchingJob, QuoteBatch
 
 BEFORE_FIRST_BATCH = -1
 
 
 @dataclass(kw_only=True)
-class EnrichedLeads(QuoteJob):
+class EnrichedLeads(MatchingJob):
     """Publishes a request for every quote with a contact, under the quote's key.
 
     The request names the user by the contact's own id, which need not be the key of the contact.
@@ -49,7 +49,7 @@ class EnrichedLeads(QuoteJob):
 
 
 @dataclass(kw_only=True)
-class UserStoreJob(QuoteJob):
+class UserStoreJob(MatchingJob):
     """A lead job that remembers one request per user."""
 
     @cached_property
@@ -173,7 +173,7 @@ class ExpiringLeads(UserStoreJob):
 
 
 @dataclass(kw_only=True)
-class DebouncedLeads(QuoteJob):
+class DebouncedLeads(MatchingJob):
     """Publishes the first request of each burst of quotes, once the user has been quiet."""
 
     quiet_ms: int = HOLD_MS
@@ -193,7 +193,7 @@ class DebouncedLeads(QuoteJob):
 
 
 @dataclass(kw_only=True)
-class MissedQuoteRecovery(QuoteJob):
+class MissedQuoteRecovery(MatchingJob):
     """Lets quotes without a contact wait, and publishes those whose contact then arrives.
 
     Quotes that have waited ``wait_ms`` in vain go to the folder ``dead_letters``.

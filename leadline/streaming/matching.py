@@ -1,4 +1,4 @@
-"""What the lead jobs share: quotes matched, batch by batch, to contacts that keep changing.
+"""Matching quotes, batch by batch, to contacts that keep changing: the base of most lead jobs.
 
 A stateful operator keyed by user would pass every quote of a busy user through one Python task.
 These jobs instead treat each batch as a table, so that all work stays in the JVM and hot users are
@@ -26,17 +26,11 @@ from leadline.operators.leads import (
 )
 from leadline.operators.lookup import narrow_to_keys
 from leadline.operators.records import MALFORMED, VALID, union
-from leadline.operators.validation import (
-    drop_sound_payloads,
-    fail_on_malformed,
-    malformed_records,
-    stack_logs,
-)
+from leadline.operators.validation import drop_sound_payloads, stack_logs
 from leadline.session import cached
-from leadline.sources.tables import Commits, KeyedTable
-from leadline.sources.topics import Topic
+from leadline.sources.tables import KeyedTable
 from leadline.streaming.clock import Clock
-from leadline.streaming.job import PublishingJob
+from leadline.streaming.lead_job import LeadJob
 
 logger = logging.getLogger(__name__)
 
@@ -66,31 +60,7 @@ class QuoteBatch:
 
 
 @dataclass(kw_only=True)
-class LeadJob(PublishingJob):
-    """A job from quotes and contacts to contact requests.
-
-    Malformed records go to the folder ``quarantine``, which by default lies under the checkpoint.
-    A ``strict`` job fails at the first of them instead.
-    """
-
-    quotes: Topic
-    contacts: Topic
-    quarantine: str | None = None
-    strict: bool = False
-
-    @cached_property
-    def quarantined(self) -> Commits:
-        return Commits(self.spark, self.quarantine or f"{self.checkpoint}/quarantine")
-
-    def reject_malformed(self, records: DataFrame, batch_no: int) -> None:
-        if self.strict:
-            fail_on_malformed(records)
-        else:
-            self.quarantined.write(malformed_records(records).hint("rebalance"), batch_no)
-
-
-@dataclass(kw_only=True)
-class QuoteJob(LeadJob):
+class MatchingJob(LeadJob):
     """Reads both logs as one stream, keeps the contacts, and leaves the rest to :meth:`handle`.
 
     Contacts may be read ahead of the quotes, but not behind them: to limit the size of batches,
@@ -112,10 +82,11 @@ class QuoteJob(LeadJob):
         return KeyedTable(self.spark, f"{self.checkpoint}/contacts", CONTACT_KEY)
 
     def writers(self) -> dict[str, DataStreamWriter]:
+        # Sources are polled in this order, so each is at least as far on as the one before it.
         records = stack_logs(
+            clock=self.clock.stream(),
             quotes=quote_records(self.quotes.stream(self.spark)),
             contacts=contact_records(self.contacts.stream(self.spark)),
-            clock=self.clock.stream(),
         )
         records = drop_sound_payloads(records).drop("ts", "sent_at", "event_id")
         return {"leads": records.writeStream.foreachBatch(self._process)}

@@ -20,7 +20,7 @@ from leadline.operators.requests import released_log
 from leadline.operators.validation import stack_logs
 from leadline.session import cached
 from leadline.streaming.job import run
-from leadline.streaming.quote_job import LeadJob
+from leadline.streaming.lead_job import LeadJob
 from leadline.streaming.timers import USER_VARIABLE, hold_on_wall_clock
 
 

@@ -233,3 +233,14 @@ class LineArchive(StreamJob):
         schema = StructType.fromDDL(ARCHIVED_LINE)
         records = self.spark.read.json(self.output, schema, mode="FAILFAST", encoding="UTF-8")
         return records.select(*schema.names)
+
+    def as_log(self) -> DataFrame:
+        """The archived records as the log that they were, to publish to a topic for replay."""
+        return self.read().selectExpr(
+            "seq",
+            "timestamp_millis(ts_ms) AS ts",
+            "timestamp_millis(sent_ms) AS sent_at",
+            "partition_no",
+            "record_key",
+            "payload",
+        )

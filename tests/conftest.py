@@ -7,9 +7,7 @@ import pytest
 
 from leadline.session import build_session
 from tests.awkward_logs import awkward_logs
-from tests.logs import deliver
-
-BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+from tests.logs import as_if_large, deliver
 
 
 @pytest.fixture(scope="session")
@@ -33,10 +31,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def at_scale(spark):
-    """Treat every table as large: nothing is broadcast by size, and hot keys are cut."""
-    spark.conf.set(BROADCAST_LIMIT, "-1")
-    yield
-    spark.conf.unset(BROADCAST_LIMIT)
+    with as_if_large(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ import json
 import os
 import time
 from collections import Counter
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 
@@ -64,6 +65,16 @@ def deliver(folder, records):
     return FolderTopic(str(folder))
 
 
+@contextmanager
+def as_if_large(spark):
+    """Treat every table as large: nothing is broadcast by size, and hot keys are cut."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def forget_last_commits(folder):
     """Leave the checkpoints as after a crash between a batch's output and its commit."""
     for commits in Path(folder).rglob("commits"):

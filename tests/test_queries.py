@@ -2,12 +2,13 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from leadline.plans.catalog import queries_by_name
 from tests.awkward_logs import DAY, awkward_logs
-from tests.logs import START_MS, assert_matches_sql, deliver, forget_last_commits
+from tests.logs import START_MS, as_if_large, assert_matches_sql, deliver, forget_last_commits
 
 QUERIES = queries_by_name()
 LIVE_LOGS = ("quotes_created", "contact_details", "text_lines")
@@ -45,37 +46,71 @@ def sql_for(name):
 
 
 EXACT = [name for name in QUERIES if sql_for(name)]
+SINGLE_RUN = [name for name in EXACT if name not in (*RESUMABLE, "document_word_counts")]
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_matches_sql_on_the_sample_logs(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sql_for(name), sample_dir)
+def side_by_side(request, compare):
+    """The outcome of a comparison for each selected test. Small jobs leave most cores idle."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [item.callspec.params["name"] for item in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
-@pytest.mark.parametrize("name", sorted({*EXACT} - {*RESUMABLE, "document_word_counts"}))
-def test_matches_sql_on_awkward_logs_with_hot_keys_cut(spark, at_scale, awkward_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_for(name), awkward_dir) > 0
+@pytest.fixture(scope="module")
+def on_samples(request, spark, sample_dir):
+    def compare(name):
+        return assert_matches_sql(QUERIES[name](spark, sample_dir), sql_for(name), sample_dir)
 
+    return side_by_side(request, compare)
 
-@pytest.mark.parametrize("name", RESUMABLE)
-def test_stream_matches_sql_across_a_crash_and_a_stop(spark, at_scale, tmp_path, name):
+
+@pytest.fixture(scope="module")
+def on_awkward_logs(request, spark, awkward_dir):
+    def compare(name):
+        return assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_for(name), awkward_dir)
+
+    with as_if_large(spark):
+        return side_by_side(request, compare)
+
+
+@pytest.fixture(scope="module")
+def in_three_runs(request, spark, tmp_path_factory):
     """The logs come in three parts, cut in the middle of holds, bursts and tied times."""
-    data_dir, work_dir = tmp_path / "logs", tmp_path / "work"
-    logs = awkward_logs()
-    for log in logs.keys() - LIVE_LOGS:
-        deliver(data_dir / f"{log}.parquet", logs[log])
+    logs, folder = awkward_logs(), tmp_path_factory.mktemp("runs")
 
     def part_of(log, record):
         position = (record["ts"], log != "contact_details", record["seq"])
         cuts = [(START_MS + seconds * 1000, True, 9_000) for seconds in (30, DAY + 100)]
         return sum(position >= cut for cut in cuts)
 
-    for part in range(3):
-        for log in LIVE_LOGS:
-            records = [record for record in logs[log] if part_of(log, record) == part]
-            deliver(data_dir / f"{log}.parquet", records)
-        result = QUERIES[name](spark, str(data_dir), work_dir=str(work_dir))
-        if part == 1:
-            forget_last_commits(work_dir)
+    def compare(name):
+        data_dir, work_dir = folder / name / "logs", folder / name / "work"
+        for log in logs.keys() - LIVE_LOGS:
+            deliver(data_dir / f"{log}.parquet", logs[log])
+        for part in range(3):
+            for log in LIVE_LOGS:
+                records = [record for record in logs[log] if part_of(log, record) == part]
+                deliver(data_dir / f"{log}.parquet", records)
+            result = QUERIES[name](spark, str(data_dir), work_dir=str(work_dir))
+            if part == 1:
+                forget_last_commits(work_dir)
+        return assert_matches_sql(result, sql_for(name), data_dir)
+
+    with as_if_large(spark):
+        return side_by_side(request, compare)
 
-    assert assert_matches_sql(result, sql_for(name), data_dir) > 0
+
+@pytest.mark.parametrize("name", EXACT)
+def test_matches_sql_on_the_sample_logs(on_samples, name):
+    on_samples[name].result()
+
+
+@pytest.mark.parametrize("name", SINGLE_RUN)
+def test_matches_sql_on_awkward_logs_with_hot_keys_cut(on_awkward_logs, name):
+    assert on_awkward_logs[name].result() > 0
+
+
+@pytest.mark.parametrize("name", RESUMABLE)
+def test_stream_matches_sql_across_a_stop_and_a_crash(in_three_runs, name):
+    assert in_three_runs[name].result() > 0

@@ -21,7 +21,7 @@ from leadline.streaming.leads import (
     MissedQuoteRecovery,
 )
 from leadline.streaming.wall_clock import WallClockLeads
-from leadline.streaming.words import HourlyWordCounts, WordCounter
+from leadline.streaming.words import HourlyWordCounts, LineArchive, WordCounter
 from tests.logs import START_MS, contact, deliver, quote, record, rows
 
 
@@ -216,6 +216,15 @@ def test_late_lines_are_set_aside_and_not_counted(spark, tmp_path):
     assert rows(job.late_lines.read(spark), "payload") == [("overdue",)]
 
 
+def test_an_archive_gives_back_the_very_same_log(spark, tmp_path):
+    texts = [None, "", " ", "null", '"\\', "a\r\nb\u2028c\x00", "\ufeffZoë 😀"]
+    lines = deliver(tmp_path / "lines", [record(n * 50_000.001, t, t) for n, t in enumerate(texts)])
+    job = LineArchive(spark=spark, checkpoint=f"{tmp_path}/c", lines=lines, output=f"{tmp_path}/o")
+    job.drain()
+    assert rows(job.as_log()) == rows(lines.read(spark).drop("ts_ms"))
+    assert len(list(tmp_path.glob("o/day=*"))) == 4
+
+
 def test_a_flood_across_a_stop_is_reported_once_when_its_window_closes(spark, tmp_path):
     deliveries = [
         ([quote(seconds, "1") for seconds in (0, 1, 2, 3, 4, 240)], []),
