@@ -49,7 +49,7 @@ class WeeklyLedger:
     def merge_week(self, quote_log: DataFrame, writes: DataFrame, monday_ms: int) -> None:
         """Merge the quotes of one week, and no others, given the ``writes`` to all contacts.
 
-        Weeks must come oldest first, and one that was merged before is left alone.
+        Weeks must be complete and come oldest first. One that was merged before is left alone.
         """
         if _is_new_load(self.ledger.changes, self.leads, monday_ms):
             self._update_ledger(quote_log, writes, monday_ms)
@@ -78,7 +78,10 @@ class DailyWordCounts:
         self.table = PartitionedTable(spark, path, "day")
 
     def load_week(self, line_log: DataFrame, monday_ms: int) -> None:
-        """Add the lines of one week, rewriting only their days. Weeks must come oldest first."""
+        """Add the lines of one week, rewriting only their days.
+
+        Weeks must be complete and come oldest first. One that was loaded before is left alone.
+        """
         if not _is_new_load(self.table.loads, self.table.loads, monday_ms):
             return
         sent_day = utc_day(F.expr("unix_millis(coalesce(sent_at, ts))"))

@@ -48,12 +48,16 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
-    spark = SparkSession.getActiveSession() or build_session(f"leadline {options.command}")
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    spark = SparkSession.getActiveSession() or build_session(options.command, settings)
     options.action(spark, options)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="leadline", description=__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, kind in STREAM_JOBS.items():
         _add_job_options(commands.add_parser(name, **_described(kind)), kind)

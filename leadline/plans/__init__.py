@@ -2,7 +2,8 @@
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that run a job put its
 output and checkpoint under ``work_dir``, by default a new folder under ``spark.checkpoint.dir``,
-and return what they read back from there. Given the same ``work_dir`` again, they resume.
+and return what they read back from there. Given the same ``work_dir`` again, a stream resumes, a
+table gets a new version, and a load that was done before is skipped.
 
 The modules ending in ``_sql`` state the same results in DuckDB's SQL, as an independent check.
 """

@@ -5,7 +5,6 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -23,8 +22,8 @@ SESSION_SETTINGS = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to the jobs. Their results do not depend on these settings."""
-    conf = SparkConf().setAll(list({**SESSION_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(f"leadline {name}")
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

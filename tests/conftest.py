@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
         # Far from UTC, to show that no result depends on it.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("leadline tests", settings)
+    session = build_session("tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -85,6 +85,11 @@ def test_an_application_resumes_under_its_id(spark, topics):
     assert rows(spark.read.parquet(f"{topics}/contact_requests"), "record_key") == [("1",)]
 
 
+def test_an_application_on_the_real_clock_cannot_be_drained(topics):
+    with pytest.raises(SystemExit, match="--drain"):
+        main(["application", "--id=one", f"--topics={topics}", "--wall-clock", "--drain"])
+
+
 def test_the_backfill_takes_a_delay_and_an_instant(spark, topics):
     settings = ["--hold-ms=5000", "--as-of=2024-01-01 00:02"]
     main(["backfill", *lead_inputs(topics), f"--output={topics}/out", *settings])

@@ -1,4 +1,4 @@
-"""Cases C1 to C5 of FIXTURES.md, through the streaming jobs. The contact is made up."""
+"""The smallest example of each of the five main jobs. The records are made up."""
 
 import pytest
 
@@ -32,30 +32,30 @@ def published(job):
     return rows(request_records(job.output.read(job.spark)), *REQUEST)
 
 
-def test_c1_long_words(spark, tmp_path):
+def test_long_words_are_published_in_order(spark, tmp_path):
     lines, words = deliver(tmp_path / "lines", LINES[:1]), FolderTopic(f"{tmp_path}/words")
     LongWords(spark=spark, checkpoint=f"{tmp_path}/checkpoint", lines=lines, output=words).drain()
     assert [row.payload for row in words.read(spark).collect()] == ["string", "filter"]
 
 
-def test_c2_word_counts(spark, tmp_path):
+def test_long_words_are_counted_in_the_state(spark, tmp_path):
     lines = deliver(tmp_path / "lines", LINES)
     counter = WordCounter(spark=spark, checkpoint=f"{tmp_path}/checkpoint", lines=lines)
     counter.drain()
     assert rows(counter.stored_counts()) == [("filter", 1), ("string", 2)]
 
 
-def test_c3_lookup_join(lead_job):
+def test_a_quote_with_a_contact_becomes_a_request(lead_job):
     assert published(lead_job(EnrichedLeads, QUOTES[:1])) == [("xx1", "1", 1, "ref1", "Ada", 0)]
 
 
-def test_c4_deduplication(lead_job):
+def test_a_second_quote_only_raises_the_stored_counter(lead_job):
     job = lead_job(DeduplicatedLeads, QUOTES)
     assert published(job) == [("xx1", "1", 1, "ref1", "Ada", 0)]
     assert rows(job.store.read(), *REQUEST) == [("xx1", "1", 1, "ref1", "Ada", 1)]
 
 
-def test_c5_delayed_release(lead_job):
+def test_a_held_request_is_released_once_as_time_passes(lead_job):
     job, lead = lead_job(DelayedLeads, QUOTES), ("1", "1", 1, "ref1", "Ada", 1)
     for seconds, expected in [(0, []), (11, []), (131, [lead]), (251, [lead])]:
         job.clock.advance_to(START_MS + seconds * 1000)
