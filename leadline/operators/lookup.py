@@ -49,9 +49,10 @@ def asof_join(
 ) -> DataFrame:
     """Add to every event one row of ``versions`` as the struct ``into``, or null if none fits.
 
-    The first ``order`` column is the time, and the others break ties between versions. Looking
-    backward finds the last version at or before the event's time. Looking forward finds the first
-    one strictly after it. Both sides are merged in one sort, so no pairs are ever formed.
+    The ``order`` columns hold whole numbers: the time, and then what breaks ties between versions.
+    Looking backward finds the last version at or before the event's time, and looking forward the
+    first one strictly after it. A null key or time matches nothing. Both sides are merged in one
+    sort, so no pairs are ever formed.
     """
     sign, nearest = (1, F.max) if direction == "backward" else (-1, F.min)
     merged_order = [f"_order{place}" for place in range(len(order) + 1)]
@@ -62,7 +63,7 @@ def asof_join(
 
     details = [name for name in versions.columns if name not in (*keys, *order)]
     packed = (
-        versions.dropna(subset=list(keys))
+        versions.dropna(subset=[*keys, order[0]])
         .selectExpr("*", *positions(side=0))
         .select(*keys, *merged_order, F.struct(*order, *details).alias(into))
     )

@@ -7,7 +7,7 @@ along the order, and each slice starts from a seed row that sums up the slices b
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leadline.operators.records import union
@@ -43,31 +43,52 @@ def with_running(
     columns: Mapping[str, Running],
     slices: KeySlices | None = None,
 ) -> DataFrame:
-    """Add running aggregates per key, in the order of whole-number, non-null columns.
+    """Add running aggregates per key, in the order of whole-number columns. Nulls come first.
 
     Large inputs are also read for a sample and for the seeds, so checkpoint or cache any that
     are costly to compute, or pass ``slices`` that were found on a cheaper table.
     """
     slices = slices or KeySlices.of(rows, keys, order)
     rows = rows.withColumns({name: running.value for name, running in columns.items()})
-    group = list(keys)
-    if slices.cuts:
-        rows = rows.withColumn(SLICE, slices.slice_of_row())
-        rows = union(rows, _seeds(rows, slices, columns))
-        group.append(SLICE)
-
-    window = Window.partitionBy(*group).orderBy(*order)
-    results = {
-        name: running.aggregate(name).over(
-            window.rowsBetween(Window.unboundedPreceding, 0 if running.inclusive else -1)
-        )
-        for name, running in columns.items()
-    }
-    return rows.withColumns(results).where(F.isnotnull(order[0])).drop(SLICE)
+    if not slices.cuts:
+        return _accumulate(rows, Window.partitionBy(*keys).orderBy(*order), columns)
+
+    sliced = rows.withColumns({SLICE: slices.slice_of_row(), "_real": F.lit(True)})
+    seeded = union(sliced, _seeds(sliced, slices, columns))
+    seed_first = Window.partitionBy(*keys, SLICE).orderBy("_real", *order)
+    return _accumulate(seeded, seed_first, columns).where("_real").drop(SLICE, "_real")
+
+
+def count_up_to(
+    rows: DataFrame, totals: DataFrame, keys: Sequence[str], order: Sequence[str], counter: str
+) -> DataFrame:
+    """Show each row its key's entry in ``totals``, with the ``counter`` as that row left it.
+
+    ``totals`` has one entry per key, whose counter has already risen by one for each of ``rows``.
+    This turns the updates of an aggregate into a changelog with one record per row.
+    """
+    backwards = ["_is_row", *(f"_minus_{name}" for name in order)]
+    entries = totals.selectExpr("*", *(f"0L AS {name}" for name in backwards))
+    latest_first = rows.selectExpr(
+        "*", "1L AS _is_row", *(f"-`{name}` AS _minus_{name}" for name in order)
+    )
+    details = (name for name in totals.columns if name not in (*keys, counter))
+    columns = {name: Running(F.max, F.col(name), inclusive=False) for name in details}
+    columns[counter] = Running(F.sum, F.coalesce(counter, F.lit(-1)), inclusive=False)
+    counted = with_running(union(latest_first, entries), keys, backwards, columns)
+    return counted.where("_is_row = 1").drop(*backwards)
+
+
+def _accumulate(rows: DataFrame, window: WindowSpec, columns: Mapping[str, Running]) -> DataFrame:
+    def so_far(name: str, running: Running) -> Column:
+        frame = window.rowsBetween(Window.unboundedPreceding, 0 if running.inclusive else -1)
+        return running.aggregate(name).over(frame)
+
+    return rows.withColumns({name: so_far(name, running) for name, running in columns.items()})
 
 
 def _seeds(rows: DataFrame, slices: KeySlices, columns: Mapping[str, Running]) -> DataFrame:
-    """One row for each slice with values before it. Its order is null, so it sorts first."""
+    """For each slice of a hot key that has values before it, one row that sums those up."""
     totals = (
         rows.where(slices.is_hot())
         .where(" OR ".join(f"`{name}` IS NOT NULL" for name in columns))

@@ -38,7 +38,7 @@ class KeySlices:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "KeySlices":
         """Cut the keys of ``rows`` into slices of about a sixteenth of a shuffle partition.
 
-        The ``order`` columns must hold whole numbers and no nulls.
+        The ``order`` columns must hold whole numbers.
         """
         if is_small(rows):
             return cls(keys, order)
@@ -60,7 +60,7 @@ class KeySlices:
 
     def first_slice(self) -> Column:
         """The first slice of the row's key."""
-        return self._slice_at(_longs([-(2**63)]))
+        return self._slice_at("NULL")
 
     def last_slice(self) -> Column:
         """The last slice of the row's key."""
@@ -95,6 +95,7 @@ def _sample(
     draws = rows.select(F.xxhash64(*keys).alias("_key"), *order, F.xxhash64(*order).alias("_draw"))
     winners = (
         draws.where(f"_draw < {SAMPLED_HASHES_BELOW}")
+        .dropna()
         .groupBy(F.pmod("_draw", F.lit(size)))
         .agg(*(F.min_by(name, "_draw") for name in ("_key", *order)))
     )

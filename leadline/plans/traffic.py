@@ -31,6 +31,7 @@ def top_repeat_users(spark: SparkSession, data_dir: str, *, top: int = 100) -> D
         )
     )
     ranking = (F.desc("quotes"), "user_id")
+    # Only the top rows reach the window that numbers them.
     return (
         per_user.orderBy(*ranking)
         .limit(top)

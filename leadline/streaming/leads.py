@@ -12,14 +12,7 @@ from leadline.operators.bursts import bursts
 from leadline.operators.dedup import first_with_repeats, latest_by_key
 from leadline.operators.delay import mark_released, repeats_by, stamp_due_time
 from leadline.operators.expiry import first_until_expiry
-from leadline.operators.leads import (
-    CONTENT,
-    JOINED,
-    REQUEST_COLUMNS,
-    USER,
-    joined_quotes,
-    match_contacts,
-)
+from leadline.operators.leads import CONTENT, JOINED, USER, joined_quotes, match_contacts
 from leadline.operators.records import union
 from leadline.operators.requests import (
     STORED_FIELDS,
@@ -28,7 +21,7 @@ from leadline.operators.requests import (
     released_log,
     request_log,
 )
-from leadline.operators.running import Running, with_running
+from leadline.operators.running import count_up_to
 from leadline.schemas import ARRIVAL, REQUEST_V4, REQUEST_V5, STORED_REQUEST
 from leadline.session import cached
 from leadline.sources.tables import Commits, KeyedTable, VersionedTable, or_empty
@@ -79,37 +72,18 @@ class LedgerUpdates(UserStoreJob):
     """
 
     def handle(self, batch: QuoteBatch) -> None:
-        stored = self.stored_for(batch)
-        with cached(batch.requests()) as requests:
-            self.store.upsert(first_with_repeats(requests, USER, stored=stored), batch.number)
-            updates = self._updates(requests, stored)
+        with cached(batch.requests().drop("record_key")) as requests:
+            ledger = first_with_repeats(requests, USER, stored=self.stored_for(batch))
+            self.store.upsert(ledger, batch.number)
+            entries = self.store.changed_in(batch.number).selectExpr(
+                *USER, "seq AS lead_seq", *CONTENT, "deduplicated_number"
+            )
+            arrivals = requests.select(*USER, *ARRIVAL)
+            updates = count_up_to(arrivals, entries, USER, ARRIVAL, "deduplicated_number")
+            updates = updates.withColumn("fresh", is_fresh())
             records = request_log(updates, REQUEST_V5, "lead_seq", "fresh", key="user_id")
             self.output.publish(records, batch.number)
 
-    @staticmethod
-    def _updates(requests: DataFrame, stored: DataFrame | None) -> DataFrame:
-        rows = requests.selectExpr("*", "1L AS unseen", "1L AS quotes")
-        if stored is not None:
-            earlier = ("0L AS unseen", "deduplicated_number + 1 AS quotes")
-            rows = union(rows, stored.selectExpr(*REQUEST_COLUMNS, *earlier))
-        order = ("unseen", *ARRIVAL)
-        so_far = {
-            "first": Running(F.min, F.struct(*order, *CONTENT)),
-            "quotes": Running(F.sum, F.col("quotes")),
-        }
-        return (
-            with_running(rows, USER, order, so_far)
-            .where("unseen = 1")
-            .selectExpr(
-                *USER,
-                *ARRIVAL,
-                "first.seq AS lead_seq",
-                *(f"first.{name}" for name in CONTENT),
-                "quotes - 1 AS deduplicated_number",
-            )
-            .withColumn("fresh", is_fresh())
-        )
-
 
 @dataclass(kw_only=True)
 class DelayedLeads(UserStoreJob):
@@ -185,7 +159,8 @@ class DebouncedLeads(MatchingJob):
     def handle(self, batch: QuoteBatch) -> None:
         carried = self.open_bursts.read(before=batch.number)
         is_over = F.col("last_ms") < batch.now_ms - self.quiet_ms
-        with cached(bursts(batch.requests(), USER, self.quiet_ms, carried)) as found:
+        requests = batch.requests().drop("record_key")
+        with cached(bursts(requests, USER, self.quiet_ms, carried)) as found:
             self.open_bursts.carry_over(found.where(~is_over), batch.number)
             leads = stamp_due_time(found.where(is_over), self.quiet_ms, clock="last_ms")
             released = {"deduplicated_number": F.expr("burst_size - 1"), "forwarded": F.lit(True)}

@@ -8,6 +8,7 @@ was before N and writes under the number N, so a replay after a crash gives the
 
 import logging
 from abc import abstractmethod
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -56,7 +57,8 @@ class QuoteBatch:
 
     def requests(self) -> DataFrame:
         """One contact request per quote that found a live contact."""
-        return joined_quotes(self.matched()).select(*REQUEST_COLUMNS)
+        matched = match_contacts(self.quotes, self.contact_writes.drop("contact_id"))
+        return joined_quotes(matched).select(*REQUEST_COLUMNS)
 
 
 @dataclass(kw_only=True)
@@ -108,8 +110,8 @@ class MatchingJob(LeadJob):
                 self._keep_contacts(writes, batch_no, found.from_ms)
             if found.now_ms is not None:
                 quotes = records.where(IS_QUOTE).select(*QUOTE_COLUMNS)
-                known = union(writes, self._earlier_contacts(quotes, batch_no))
-                self.handle(QuoteBatch(batch_no, quotes, known, found.now_ms))
+                with self._earlier_contacts(quotes, batch_no) as earlier:
+                    self.handle(QuoteBatch(batch_no, quotes, union(writes, earlier), found.now_ms))
 
     def _keep_contacts(self, writes: DataFrame, batch_no: int, quotes_from_ms: int | None) -> None:
         """Store a batch's writes, and now and then drop those that no quote can see any more."""
@@ -122,12 +124,17 @@ class MatchingJob(LeadJob):
         self.contact_history.compact(batch_no, still_needed)
         self.contact_history.append(writes, batch_no)
 
-    def _earlier_contacts(self, quotes: DataFrame, batch_no: int) -> DataFrame | None:
-        earlier = self.contact_history.history(before=batch_no)
-        if earlier is None:
-            return None
+    def _earlier_contacts(
+        self, quotes: DataFrame, batch_no: int
+    ) -> AbstractContextManager[DataFrame | None]:
+        """The stored writes that a batch needs. If they are few, the store is scanned only once."""
+        history = self.contact_history.history(before=batch_no)
+        if history is None:
+            return nullcontext()
+        stored = history.drop("_commit")
         users = quotes.selectExpr("user_id AS record_key")
-        return narrow_to_keys(earlier.drop("_commit"), users, CONTACT_KEY, "keep_all")
+        needed = narrow_to_keys(stored, users, CONTACT_KEY, "keep_all")
+        return nullcontext(stored) if needed is stored else cached(needed)
 
 
 def _in_force_since(writes: DataFrame, instant_ms: int) -> DataFrame:

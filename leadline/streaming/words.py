@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from leadline.functions.times import MINUTE_MS, utc_day
 from leadline.operators.records import union
-from leadline.operators.running import Running, with_running
+from leadline.operators.running import count_up_to
 from leadline.operators.words import each_long_word, placed_long_words
 from leadline.schemas import ARRIVAL
 from leadline.session import cached
@@ -100,21 +100,15 @@ class RunningWordCounts(PublishingJob):
         return {"counts": write_updates(both, self._publish)}
 
     def _publish(self, batch: DataFrame, batch_no: int) -> bool:
-        """Count down from each word's new total through its occurrences, latest first."""
-        backwards = {
-            "_is_occurrence": F.expr("bigint(total IS NULL)"),
-            **{f"_{name}": F.expr(f"-coalesce({name}, 0L)") for name in WORD_ORDER},
-        }
-        count = Running(F.sum, F.expr("coalesce(total, -1)"), inclusive=False)
+        """A batch holds its occurrences of words, and the new total of each of those words."""
         with cached(batch):
-            counted = with_running(
-                batch.withColumns(backwards), ["word"], list(backwards), {"so_far": count}
-            )
-            records = counted.where("total IS NULL").selectExpr(
+            occurrences = batch.where("total IS NULL").drop("total")
+            totals = batch.where("total IS NOT NULL").select("word", "total")
+            records = count_up_to(occurrences, totals, ["word"], WORD_ORDER, "total").selectExpr(
                 "seq",
                 "timestamp_millis(ts_ms) AS ts",
                 "word AS record_key",
-                "string(so_far) AS payload",
+                "string(total) AS payload",
                 "pos",
             )
             return self.output.publish(records, batch_no)
@@ -151,7 +145,8 @@ class HourlyWordCounts(StreamJob):
     """Counts long words per hour of sending time into a table, and sets late lines aside.
 
     A line is late by its own two clocks, so the counts do not depend on where batches are cut.
-    The watermark only frees the state of hours that no timely line can reach any more.
+    As long as batches come in order of arrival, the watermark drops no line. It only frees the
+    state of hours that no timely line can reach any more.
     """
 
     lines: Topic

@@ -66,13 +66,17 @@ def deliver(folder, records):
 
 
 @contextmanager
-def as_if_large(spark):
-    """Treat every table as large: nothing is broadcast by size, and hot keys are cut."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def setting(spark, key, value):
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset(key)
+
+
+def as_if_large(spark):
+    """Treat every table as large: nothing is broadcast by size, and hot keys are cut."""
+    return setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 def forget_last_commits(folder):

@@ -20,7 +20,7 @@ from leadline.operators.running import previous_row, row_count, with_running
 from leadline.operators.skew import KeySlices
 from leadline.schemas import ARRIVAL
 from leadline.streaming.timers import combine
-from tests.logs import rows
+from tests.logs import rows, setting
 
 KEY = ["key"]
 EVENT = "key STRING, ts_ms BIGINT, seq BIGINT"
@@ -37,9 +37,8 @@ def skewed_events(size, span_ms, seed):
 
 @pytest.fixture
 def tiny_arrow_batches(spark):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "3"):
+        yield
 
 
 @pytest.mark.parametrize("time", ["id", "0L", "if(id < 190000, 5L, id)"])
@@ -53,6 +52,32 @@ def test_no_slice_holds_much_of_a_hot_key_however_its_times_bunch(spark, at_scal
     assert len({cut[0] for cut in slices.cuts}) == 1
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda events: with_running(events, KEY, ARRIVAL, {"found": row_count()}),
+        lambda events: asof_join(events, events, KEY, "found"),
+        lambda events: lookup_join(events, events.groupBy("key").agg(F.expr("1 AS found")), KEY),
+    ],
+    ids=["running", "asof_join", "lookup_join"],
+)
+def test_no_task_gets_much_more_than_its_share_of_a_skewed_table(spark, at_scale, operator):
+    events = spark.range(120_000).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id % 5000)) AS key", "id AS ts_ms", "id AS seq"
+    )
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        placed = operator(events).select("found", F.spark_partition_id().alias("task"))
+        loads = [count for _, count in rows(placed.groupBy("task").agg(F.count("found")))]
+    assert sum(loads) == 120_000 and max(loads) < 120_000 / 5
+
+
+def test_an_asof_join_is_one_shuffle_and_no_join(spark, capsys):
+    events = spark.range(9).selectExpr("string(id) AS key", "id AS ts_ms", "id AS seq")
+    asof_join(events, events, KEY, "version").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_a_small_table_is_not_sampled(spark):
     events = spark.range(5_000).selectExpr("'hot' AS key", "id AS ts_ms", "id AS seq")
     assert not KeySlices.of(events, KEY, ARRIVAL).cuts
@@ -97,6 +122,19 @@ def test_asof_join_finds_the_nearest_version(spark, at_scale, direction, version
     assert rows(found, "seq", "version.seq") == sorted((s, nearest(k, t)) for k, t, s in events)
 
 
+@pytest.mark.parametrize("direction", ["backward", "forward"])
+def test_asof_join_keeps_events_without_a_time_and_matches_them_to_nothing(
+    spark, at_scale, direction
+):
+    events = spark.range(3000).selectExpr("'hot' AS key", "nullif(id % 4, 0) AS ts_ms", "id AS seq")
+    versions = spark.createDataFrame([("hot", None, 1), ("hot", 2, 2)], EVENT)
+    found = asof_join(events, versions, KEY, "version", direction=direction)
+    matching = (2, 3) if direction == "backward" else (1,)
+    assert rows(found.groupBy("ts_ms", "version.seq").count()) == [
+        (time, 2 if time in matching else None, 750) for time in (1, 2, 3, None)
+    ]
+
+
 def test_count_later_counts_events_strictly_after_each_deadline(spark, at_scale):
     events = skewed_events(3000, 100, 3)
     deadlines = [(key, at) for key in ("absent", "hot", "k1") for at in (-1, 0, 50, 99)]

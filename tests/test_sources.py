@@ -6,12 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from leadline.functions.times import arrived_in_week
 from leadline.session import shared_folder, work_folder
 from leadline.sources import tables
 from leadline.sources.tables import Commits, KeyedTable, PartitionedTable, VersionedTable
 from leadline.sources.topics import BrokerTopic, FolderTopic, from_broker, to_broker
 from leadline.streaming.words import LongWords, WordCounter
-from tests.logs import deliver, record, rows
+from tests.logs import START_MS, deliver, record, rows
 
 
 def pairs(spark, *values):
@@ -19,6 +20,14 @@ def pairs(spark, *values):
     return spark.sql(f"SELECT * FROM VALUES {listed} AS pairs(key, seq)")
 
 
+def test_a_weeks_filter_and_a_projection_reach_the_file_scan(spark, tmp_path, capsys):
+    log = deliver(tmp_path, [record(0, None, "line")]).read(spark)
+    log.where(arrived_in_week(START_MS)).select("payload").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(ts," in plan and "LessThan(ts," in plan
+    assert "ReadSchema: struct<ts:timestamp,payload:string>" in plan
+
+
 def test_a_number_is_written_only_once(spark, tmp_path):
     commits = Commits(spark, str(tmp_path))
     assert commits.write(pairs(spark, (1, 1)), 3)
