@@ -73,7 +73,9 @@ def build_parser() -> argparse.ArgumentParser:
     application.set_defaults(action=_run_application)
 
     stop = commands.add_parser("stop", help="Ask a running job to finish its batch and stop.")
-    stop.add_argument("--checkpoint", required=True)
+    stop.add_argument(
+        "--checkpoint", required=True, help="for an application: CHECKPOINTS/ID/long_words"
+    )
     stop.set_defaults(action=lambda spark, options: request_stop(spark, options.checkpoint))
 
     backfill = commands.add_parser("backfill", help="Rebuild released and held leads in one batch.")

@@ -10,8 +10,8 @@ from leadline.operators.leads import USER, contacts_by_user, quote_records, user
 from leadline.operators.lookup import lookup_join, narrow_to_keys
 from leadline.operators.requests import enriched_log
 from leadline.operators.validation import drop_sound_payloads, stack_logs
-from leadline.session import cached, checkpoint
-from leadline.streaming.lead_job import LeadJob
+from leadline.session import cached, checkpoint, stored
+from leadline.streaming.lead_job import BEFORE_FIRST_BATCH, LeadJob
 
 
 @dataclass(kw_only=True)
@@ -19,15 +19,21 @@ class FixedLookupLeads(LeadJob):
     """Publishes a request for every quote whose user was a contact when the job started."""
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        writes = contact_writes(contact_records(self.contacts.read(self.spark)))
-        contacts = checkpoint(contacts_by_user(current_contacts(writes)))
+        contacts = self._load_contacts()
 
         def enrich(records: DataFrame, batch_no: int) -> None:
             with cached(records):
-                self.reject_malformed(records, batch_no)
+                self.validate(records, batch_no)
                 quotes = user_quotes(records)
                 needed = narrow_to_keys(contacts, quotes, USER, "keep_all")
                 self.output.publish(enriched_log(lookup_join(quotes, needed, USER)), batch_no)
 
         stream = stack_logs(quotes=quote_records(self.quotes.stream(self.spark)))
-        return {"leads": drop_sound_payloads(stream).writeStream.foreachBatch(enrich)}
+        stream = drop_sound_payloads(stream).drop("ts", "sent_at", "event_id")
+        return {"leads": stream.writeStream.foreachBatch(enrich)}
+
+    def _load_contacts(self) -> DataFrame:
+        log = stack_logs(contacts=contact_records(self.contacts.read(self.spark)))
+        records = checkpoint(drop_sound_payloads(log).drop("ts", "sent_at"))
+        self.validate(records, BEFORE_FIRST_BATCH)
+        return stored(contacts_by_user(current_contacts(contact_writes(records))))

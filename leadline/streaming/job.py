@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -44,6 +45,9 @@ class StreamJob(ABC):
     spark: SparkSession
     checkpoint: str
 
+    # Spark settings that the job's queries get where the session leaves them unset.
+    defaults: ClassVar[dict[str, str]] = STREAM_DEFAULTS
+
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
         """The job's queries by name, complete but for their trigger and checkpoint."""
@@ -143,7 +147,7 @@ def _started(
         for job in jobs:
             for name, writer in job.writers().items():
                 writer = writer.option("checkpointLocation", job.query_checkpoint(name))
-                with _stream_defaults(job.spark):
+                with _defaults_applied(job.spark, job.defaults):
                     queries.append(writer.trigger(**trigger).start())
         yield queries
     finally:
@@ -180,12 +184,12 @@ def _last_batch(query: StreamingQuery) -> int | None:
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _defaults_applied(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Fill in unset settings while a query starts, which is when it copies them."""
     with _starting:
-        unset = [key for key in STREAM_DEFAULTS if spark.conf.get(key, None) is None]
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, STREAM_DEFAULTS[key])
+            spark.conf.set(key, defaults[key])
         try:
             yield
         finally:

@@ -1,15 +1,23 @@
 """The inputs of every lead job, and how it treats malformed records."""
 
+import logging
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from leadline.operators.records import MALFORMED
 from leadline.operators.validation import fail_on_malformed, malformed_records
+from leadline.session import cached
 from leadline.sources.tables import Commits
 from leadline.sources.topics import Topic
 from leadline.streaming.job import PublishingJob
 
+logger = logging.getLogger(__name__)
+
+# The number under which a job writes what it does before it streams.
+BEFORE_FIRST_BATCH = -1
+
 
 @dataclass(kw_only=True)
 class LeadJob(PublishingJob):
@@ -28,8 +36,15 @@ class LeadJob(PublishingJob):
     def quarantined(self) -> Commits:
         return Commits(self.spark, self.quarantine or f"{self.checkpoint}/quarantine")
 
+    def validate(self, records: DataFrame, batch_no: int) -> None:
+        """Reject the malformed records of a batch, without leaving a folder if there are none."""
+        with cached(records.where(MALFORMED)) as malformed:
+            if malformed.count():
+                self.reject_malformed(malformed, batch_no)
+
     def reject_malformed(self, records: DataFrame, batch_no: int) -> None:
+        """Deal with a batch that is known to hold malformed records."""
         if self.strict:
             fail_on_malformed(records)
-        else:
-            self.quarantined.write(malformed_records(records).hint("rebalance"), batch_no)
+        self.quarantined.write(malformed_records(records).hint("rebalance"), batch_no)
+        logger.warning("malformed records are in %s", self.quarantined.folder(batch_no).path)

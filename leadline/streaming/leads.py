@@ -25,10 +25,9 @@ from leadline.operators.running import count_up_to
 from leadline.schemas import ARRIVAL, REQUEST_V4, REQUEST_V5, STORED_REQUEST
 from leadline.session import cached
 from leadline.sources.tables import Commits, KeyedTable, VersionedTable, or_empty
+from leadline.streaming.lead_job import BEFORE_FIRST_BATCH
 from leadline.streaming.matching import MatchingJob, QuoteBatch
 
-BEFORE_FIRST_BATCH = -1
-
 
 @dataclass(kw_only=True)
 class EnrichedLeads(MatchingJob):

@@ -6,7 +6,6 @@ cut into slices. Their state lies in tables under the checkpoint. Batch N reads
 was before N and writes under the number N, so a replay after a crash gives the same result.
 """
 
-import logging
 from abc import abstractmethod
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
@@ -33,8 +32,6 @@ from leadline.sources.tables import KeyedTable
 from leadline.streaming.clock import Clock
 from leadline.streaming.lead_job import LeadJob
 
-logger = logging.getLogger(__name__)
-
 IS_QUOTE = f"log_name = 'quotes' AND {VALID}"
 IS_CONTACT = "log_name = 'contacts'"
 
@@ -102,7 +99,6 @@ class MatchingJob(LeadJob):
                 f"max(ts_ms) FILTER (WHERE NOT {IS_CONTACT}) AS now_ms",
             ).first()
             if found.malformed:
-                logger.warning("batch %d holds %d malformed records", batch_no, found.malformed)
                 self.reject_malformed(records, batch_no)
 
             writes = contact_writes(records.where(IS_CONTACT))

@@ -42,7 +42,7 @@ class WallClockLeads(LeadJob):
         records = stack_logs(quotes=quotes, contacts=contacts)
         return {
             "leads": released.writeStream.foreachBatch(self._publish),
-            "validation": records.writeStream.foreachBatch(self.reject_malformed),
+            "validation": records.writeStream.foreachBatch(self.validate),
         }
 
     def drain(self, stop: threading.Event | None = None) -> None:

@@ -154,6 +154,9 @@ class HourlyWordCounts(StreamJob):
     late_lines: Topic
     lateness_ms: int = ALLOWED_LATENESS_MS
 
+    # Counts are written as they change, so freeing old hours can wait for the next input.
+    defaults = StreamJob.defaults | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
     @cached_property
     def table(self) -> KeyedTable:
         return KeyedTable(self.spark, self.output, ["hour_ms", "word"])

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from leadline.plans.catalog import queries_by_name
+from leadline.plans.inputs_sql import LEADS
 from tests.awkward_logs import DAY, awkward_logs
 from tests.logs import START_MS, as_if_large, assert_matches_sql, deliver, forget_last_commits
 
@@ -114,3 +115,15 @@ def test_matches_sql_on_awkward_logs_with_hot_keys_cut(on_awkward_logs, name):
 @pytest.mark.parametrize("name", RESUMABLE)
 def test_stream_matches_sql_across_a_stop_and_a_crash(in_three_runs, name):
     assert in_three_runs[name].result() > 0
+
+
+def test_the_real_clock_releases_each_joined_user_once_after_the_hold(spark, awkward_dir):
+    released = QUERIES["delayed_leads_wall_clock"](spark, awkward_dir, hold_ms=1_000)
+    # The whole log is one batch, so every repeat is counted before the release.
+    sql = f"""WITH {LEADS}
+        SELECT user_id, quotes_number, reference, name, telephone_number, true AS forwarded,
+            count(*) OVER (PARTITION BY user_id) - 1 AS deduplicated_number
+        FROM replayed QUALIFY earlier = 0"""
+    timeless = released.drop("scheduled_at_ms", "released_at_ms")
+    assert assert_matches_sql(timeless, sql, awkward_dir) > 0
+    assert released.where("released_at_ms <= scheduled_at_ms").isEmpty()

@@ -62,7 +62,20 @@ def test_a_quote_and_its_contact_make_a_nested_request_under_the_quotes_key(lead
 def test_a_fixed_lookup_sees_only_the_last_contact(lead_job):
     quotes = [quote(0, "1"), quote(20, "1"), quote(20, "2"), quote(20, None)]
     contacts = [contact(10, "1"), contact(30, "1", "Bo"), contact(0, "2"), record(30, "2", None)]
-    assert published(lead_job(FixedLookupLeads, quotes, contacts), "name") == [("Bo",), ("Bo",)]
+    job = lead_job(FixedLookupLeads, quotes, contacts)
+    assert published(job, "name") == [("Bo",), ("Bo",)]
+    assert job.quarantined.numbers() == []
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_a_fixed_lookup_also_validates_the_contacts_that_it_loads(lead_job, strict):
+    job = lead_job(FixedLookupLeads, [quote(1, "1")], [record(0, "1", "{bad")], strict=strict)
+    if strict:
+        with pytest.raises(ValueError, match="of contacts is malformed"):
+            job.drain()
+    else:
+        job.drain()
+        assert rows(job.quarantined.read_all(), "log_name", "payload") == [("contacts", "{bad")]
 
 
 def test_contacts_may_be_read_ahead_of_quotes_that_come_in_small_batches(lead_job, tmp_path):
