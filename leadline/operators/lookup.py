@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadline.operators.records import union
 from leadline.operators.running import Running, with_running
-from leadline.operators.skew import SLICE, KeySlices
+from leadline.operators.skew import SLICE, KeySlices, is_small
 from leadline.schemas import ARRIVAL
 
 # At eight bytes each, this many key hashes make a broadcast of 8 MB.
@@ -99,9 +99,10 @@ def narrow_to_keys(
 
     Few keys are broadcast as hashes, so the table is filtered where it lies; a key that shares
     its hash with a wanted one then stays too. Many keys take a shuffle to ``join``, so a caller
-    that is about to shuffle the table anyway does better to ``keep_all``.
+    that is about to shuffle the table anyway does better to ``keep_all``. A table that is small
+    already is not worth counting the keys for, and is treated as if they were many.
     """
-    if wanted.count() <= MAX_BROADCAST_KEYS:
+    if not is_small(table) and wanted.count() <= MAX_BROADCAST_KEYS:
         hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
         return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
     if if_many == "keep_all":
