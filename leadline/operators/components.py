@@ -76,11 +76,11 @@ def _roots_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         numbers = np.empty(len(ends), dtype=np.int64)
         numbers[by_priority] = numbered.indices
         nodes = numbered.dictionary
-        roots = _least_connected(len(nodes), *np.split(numbers, 2))
+        roots = least_connected(len(nodes), *np.split(numbers, 2))
         yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
 
 
-def _least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0, the least number in each one's component."""
     roots = np.arange(size)
     while (roots[a] != roots[b]).any():
