@@ -13,7 +13,7 @@ then just one window with all its occurrences, which a partial aggregation finds
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -35,7 +35,7 @@ from leadline.llm.arrays import (
 )
 from leadline.llm.corpus import one_per_id, spread, staged, unpacked, whole_row
 from leadline.llm.segments import cut_segments
-from leadline.llm.suffix_array import maximal_repeats
+from leadline.llm.suffix_array import Occurrences, maximal_repeats
 from leadline.llm.texts import slab_bounds, slabs
 from leadline.operators.lookup import lookup_join
 
@@ -53,6 +53,7 @@ SEGMENT_SCHEMA = (
     "anchor long, bytes binary, doc_id long, starts array<long>, repeated boolean,"
     " later array<struct<doc_id: long, start: long>>"
 )
+SPAN_SCHEMA = "doc_id long, starts array<long>, shift long, length long"
 CUT_SCHEMA = "kept binary, removed array<struct<start: long, length: long>>"
 
 
@@ -70,7 +71,9 @@ def repeat_groups(
     texts = _named_bytes(one_per_id(docs.select("doc_id", "text"), "doc_id", "text"))
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0]
     segments = _shared_segments(texts, total_bytes, min_length)
-    found = staged(_repeats_in(segments, min_length, segments_per_anchor))
+    ordinary, crowded = _by_crowding(segments, segments_per_anchor)
+    scanned = _scan(ordinary, partial(_all_occurrences, width=min_length), REPEAT_SCHEMA)
+    found = staged(scanned.union(_window_groups(crowded, min_length)))
     group = ("first_doc_id", "first_start", "length")
     own = found.select(*group, "shift", "doc_id", F.explode("starts").alias("start"))
     later = found.join(segments, ["doc_id", "starts"]).select(*group, "shift", F.inline("later"))
@@ -91,7 +94,7 @@ def cut_repeats(
     """
     docs = one_per_id(docs, "doc_id", "text")
     spans = staged(
-        _later_occurrences(_named_bytes(docs), min_length, segments_per_anchor)
+        _spans_to_remove(_named_bytes(docs), min_length, segments_per_anchor)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     )
@@ -121,7 +124,7 @@ def _named_bytes(docs: DataFrame) -> DataFrame:
     return named.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
 
 
-def _later_occurrences(texts: DataFrame, min_length: int, segments_per_anchor: int) -> DataFrame:
+def _spans_to_remove(texts: DataFrame, min_length: int, segments_per_anchor: int) -> DataFrame:
     """Overlapping spans (``doc_id``, ``start``, ``length``) of all that earlier documents have."""
     digests = staged(
         texts.selectExpr("doc_id", "unhex(sha2(text, 256)) AS digest", "length(text) AS length")
@@ -132,9 +135,11 @@ def _later_occurrences(texts: DataFrame, min_length: int, segments_per_anchor: i
     )
     total_bytes = digests.agg(F.sum("length")).first()[0]
     segments = _shared_segments(texts.join(copies, "doc_id", "left_anti"), total_bytes, min_length)
+    ordinary, crowded = _by_crowding(segments, segments_per_anchor)
+    windows = _window_groups(crowded, min_length).where("doc_id > first_doc_id")
     repeats = (
-        _repeats_in(segments, min_length, segments_per_anchor)
-        .where("doc_id > first_doc_id")
+        _scan(ordinary, partial(_later_occurrences, width=min_length), SPAN_SCHEMA)
+        .union(windows.select("doc_id", "starts", "shift", "length"))
         .withColumn("start", F.explode("starts"))
         .selectExpr("doc_id", "start + shift AS start", "length")
     )
@@ -163,30 +168,36 @@ def _shared_segments(texts: DataFrame, total_bytes: int | None, width: int) -> D
     )
 
 
-def _repeats_in(segments: DataFrame, width: int, segments_per_anchor: int) -> DataFrame:
-    """For each group and each segment that it occurs in, its ``shift`` within the segment."""
-    crowded = staged(segments.groupBy("anchor").count().where(F.col("count") > segments_per_anchor))
+def _by_crowding(segments: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The segments of the anchors that have at most so many, and those of the others."""
+    crowded = staged(segments.groupBy("anchor").count().where(F.col("count") > limit))
     marked = lookup_join(segments.drop("later"), crowded, ["anchor"], "left", "doc_id")
-    scanned = (
-        spread(marked.where("count IS NULL").drop("count"), "anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(
-            lambda batches: map(partial(_scan, width=width), _whole_anchors(batches)), REPEAT_SCHEMA
-        )
-    )
+    return marked.where("count IS NULL").drop("count"), marked.where("count > 0").drop("count")
+
 
+def _scan(
+    segments: DataFrame, report: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Pass the segments to ``report`` in small batches that split no anchor."""
+    by_anchor = spread(segments, "anchor").sortWithinPartitions("anchor")
+    return by_anchor.mapInArrow(lambda batches: map(report, _whole_anchors(batches)), schema)
+
+
+def _window_groups(segments: DataFrame, width: int) -> DataFrame:
+    """What :func:`_all_occurrences` would give if each window were a segment of its own."""
     windows = (
-        marked.where("count IS NOT NULL")
+        segments.drop("anchor")
         .withColumn("shift", F.expr(f"explode(sequence(0L, length(bytes) - {width}))"))
         .withColumn("bytes", F.expr(f"substring(bytes, shift + 1, {width})"))
-        .drop("anchor", "count")
     )
     firsts = windows.groupBy("bytes").agg(
-        F.expr("min(struct(doc_id, starts[0] + shift AS start)) AS first"),
+        F.min("doc_id").alias("first_doc_id"),
+        F.expr("min(struct(doc_id, starts[0] + shift AS start)).start AS first_start"),
         F.expr("count(*) > 1 OR any(repeated) AS recurs"),
     )
-    grouped = lookup_join(windows, firsts.where("recurs"), ["bytes"], spread_by="doc_id")
-    return scanned.union(grouped.select("first.*", F.lit(width), "doc_id", "starts", "shift"))
+    return lookup_join(windows, firsts.where("recurs"), ["bytes"], spread_by="doc_id").selectExpr(
+        "first_doc_id", "first_start", f"{width}L AS length", "doc_id", "starts", "shift"
+    )
 
 
 def _deal(slab: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
@@ -270,8 +281,8 @@ def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield from held
 
 
-def _scan(segments: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """The maximal repeats among some segments, with a row for each segment that has one."""
+def _repeats_among(segments: pa.RecordBatch, width: int) -> Occurrences:
+    """The maximal repeats in some rows of segments. Equal ones enter the suffix array once."""
     encoded = segments["bytes"].dictionary_encode()
     kinds = encoded.indices.to_numpy()
     copies = np.bincount(kinds)
@@ -281,16 +292,21 @@ def _scan(segments: pa.RecordBatch, width: int) -> pa.RecordBatch:
 
     place = owners_of(copies[found.strings])
     rows = np.argsort(kinds)[ranges_of(copies[found.strings], offsets_of(copies)[found.strings])]
-    doc_ids, shifts = segments["doc_id"].to_numpy()[rows], found.starts[place]
+    return Occurrences(found.repeats[place], rows, found.starts[place], found.lengths[place])
+
+
+def _all_occurrences(segments: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """For each group and each segment that it occurs in, its ``shift`` within the segment."""
+    groups, rows, shifts, lengths = _repeats_among(segments, width)
+    doc_ids = segments["doc_id"].to_numpy()[rows]
     starts = pc.list_element(segments["starts"], 0).to_numpy()[rows] + shifts
-    group_starts, group_sizes = runs_of(found.repeats[place])
-    in_order = np.lexsort((starts, doc_ids, found.repeats[place]))
-    first = np.repeat(in_order[group_starts], group_sizes)
+    group_starts, group_sizes = runs_of(groups)
+    first = np.repeat(np.lexsort((starts, doc_ids, groups))[group_starts], group_sizes)
     return pa.record_batch(
         {
             "first_doc_id": doc_ids[first],
             "first_start": starts[first],
-            "length": found.lengths[place],
+            "length": lengths,
             "doc_id": doc_ids,
             "starts": segments["starts"].take(rows),
             "shift": shifts,
@@ -298,6 +314,21 @@ def _scan(segments: pa.RecordBatch, width: int) -> pa.RecordBatch:
     )
 
 
+def _later_occurrences(segments: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """The part of each segment that lies in groups which reach back to an earlier document.
+
+    A segment is shorter than two windows, so however many groups that is, they form one span.
+    """
+    groups, rows, shifts, lengths = _repeats_among(segments, width)
+    doc_ids = segments["doc_id"].to_numpy()[rows]
+    later = doc_ids > np.minimum.reduceat(doc_ids, runs_of(groups)[0])[groups]
+    begins, ends = np.full(len(segments), width), np.zeros(len(segments), dtype=np.int64)
+    np.minimum.at(begins, rows[later], shifts[later])
+    np.maximum.at(ends, rows[later], (shifts + lengths)[later])
+    places = {name: segments[name] for name in ("doc_id", "starts")}
+    return pa.record_batch(places | {"shift": begins, "length": ends - begins}).filter(ends > 0)
+
+
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """What remains of each text without its spans, and the spans merged into maximal runs."""
     bounds = slab_bounds(texts, SLAB_BYTES)
