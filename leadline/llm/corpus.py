@@ -1,6 +1,7 @@
 """Steps on tables of documents that several operators share."""
 
 from collections.abc import Callable, Sequence
+from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadline.operators.dedup import latest_by_key
+from leadline.operators.lookup import MAX_BROADCAST_KEYS
 from leadline.session import stored
 
 TICKETS = 2**48
@@ -45,6 +47,16 @@ def one_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     return chosen.select("row.*").union(rows.where(F.col(key).isNull()))
 
 
+def filter_by_ids(rows: DataFrame, ids: DataFrame, how: Literal["semi", "anti"]) -> DataFrame:
+    """The rows whose id is, or is not, in a stored table of ``ids``.
+
+    Up to a fixed number of ids are broadcast, which spares the rows a shuffle.
+    """
+    (key,) = ids.columns
+    side = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_KEYS else ids
+    return rows.join(side, rows[key] == ids[key], how)
+
+
 def draw(rows: DataFrame, key: str, size: int) -> DataFrame:
     """The ``size`` rows whose keys have the lowest hashes, or all rows if there are no more."""
     ticket = F.pmod(F.xxhash64(key), F.lit(TICKETS))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadline.llm.arrays import as_lists
-from leadline.llm.corpus import one_per_id, readable_text, staged
+from leadline.llm.corpus import filter_by_ids, one_per_id, readable_text, staged
 from leadline.llm.dart_minhash import band_keys, shingle_sets, similarities
 from leadline.llm.texts import slabs
 from leadline.llm.tiles import compare_in_tiles, spanning_forest
@@ -27,11 +27,12 @@ from leadline.operators.lookup import lookup_join
 
 LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
-# However short a text is, its darts and its row in a matrix cost as much as this many bytes.
+# However short a text is, its darts cost as much as this many bytes of text.
 DOCUMENT_BYTES = 2**11
 SKETCH_SLAB_BYTES = 2**16
-FOLLOWER_BLOCK_BYTES = 2**18
-FULL_BLOCK_BYTES = 2**20
+
+BLOCK_BYTES = 2**20
+BLOCK_DOCUMENTS = 2**7
 ROUNDING = 1e-9
 
 
@@ -56,7 +57,10 @@ class Likeness:
         return slab.drop_columns("text").append_column("buckets", buckets)
 
     def links(self, left: pa.RecordBatch, right: pa.RecordBatch) -> pa.Table:
-        """As few links as connect all near duplicates between two blocks of documents."""
+        """As few links as connect all near duplicates between two blocks of documents.
+
+        If the right block is one leader, each link leads from a follower ``a`` to that leader ``b``.
+        """
         sets = (shingle_sets(side["text"], self.shingle_words) for side in (left, right))
         rows, columns = np.nonzero(similarities(*sets) >= self.threshold - ROUNDING)
         a, b = left["id"].to_numpy()[rows], right["id"].to_numpy()[columns]
@@ -85,18 +89,15 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
         )
     )
     members = staged(_bucket_members(first_by_key(sketches, ["digest"], ["id"])))
-    candidates = staged(
-        texts.join(members.select("id").distinct(), "id", "left_semi").withColumn(
-            "load", F.octet_length("text") + DOCUMENT_BYTES
-        )
-    )
+    candidates = staged(filter_by_ids(texts, staged(members.select("id").distinct()), "semi"))
+    load = F.greatest(F.octet_length("text"), F.lit(BLOCK_BYTES // BLOCK_DOCUMENTS))
 
-    def check(groups: DataFrame, block_bytes: int) -> DataFrame:
-        with_texts = staged(groups.join(candidates, "id"))
-        return staged(compare_in_tiles(with_texts, block_bytes, likeness.links, LINKS))
+    def check(groups: DataFrame) -> DataFrame:
+        with_texts = staged(groups.join(candidates, "id").withColumn("load", load))
+        return staged(compare_in_tiles(with_texts, BLOCK_BYTES, likeness.links, LINKS))
 
-    to_leaders = check(_around_leaders(members), FOLLOWER_BLOCK_BYTES)
-    remaining = check(_unsettled(members, to_leaders.toDF("id", "class_id")), FULL_BLOCK_BYTES)
+    to_leaders = check(_around_leaders(members))
+    remaining = check(_unsettled(members, to_leaders.toDF("id", "class_id")))
     classes = connected_components(to_leaders.union(remaining))
 
     originals = sketches.groupBy("digest").agg(F.min("id").alias("node"))
@@ -112,8 +113,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The documents that :func:`near_duplicate_classes` keeps, with all their columns."""
     copies = near_duplicate_classes(docs, likeness).where("NOT kept").select("doc_id")
-    kept, dropped = one_per_id(docs, "doc_id", "text"), staged(copies)
-    return kept.join(dropped, kept["doc_id"] == dropped["doc_id"], "left_anti")
+    return filter_by_ids(one_per_id(docs, "doc_id", "text"), staged(copies), "anti")
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:

@@ -68,8 +68,7 @@ def test_similarities_are_exact_for_repeated_shingles():
 
 
 def test_large_families_and_chains_match_brute_force(spark, at_scale, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "FOLLOWER_BLOCK_BYTES", 2**16)
-    monkeypatch.setattr(near_duplicates, "FULL_BLOCK_BYTES", 2**17)
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 24)
     draw = random.Random(1)
     base, passage, chain = words("base", 120), words("passage", 60), [words("chain", 100)]
     for _ in range(30):
