@@ -1,4 +1,4 @@
-"""NumPy helpers for hashes and for ragged data, held as one flat array and the length of each row."""
+"""NumPy helpers for hashes and for ragged data, held as a flat array and row lengths."""
 
 import numpy as np
 import pyarrow as pa

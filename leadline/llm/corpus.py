@@ -13,7 +13,13 @@ from leadline.operators.lookup import MAX_BROADCAST_KEYS
 from leadline.session import stored
 
 TICKETS = 2**48
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+STAGING_SETTINGS = {
+    # Otherwise shuffle files stay until a garbage collection, and the steps' disk needs add up.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes at a time, so larger batches would only take up memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**23),
+}
 
 
 def readable_text() -> Column:
@@ -22,7 +28,7 @@ def readable_text() -> Column:
 
 
 def whole_row(rows: DataFrame) -> Column:
-    """All columns as one struct, which carries them past an operator's own, whatever their names."""
+    """All columns as one struct, so that no name can clash with an operator's own."""
     return F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in rows.columns))
 
 
@@ -108,14 +114,13 @@ def map_groups(
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Store ``rows`` in the shared folder, and have Spark release the shuffles behind them at once.
-
-    Otherwise their files stay until a garbage collection, and the steps' disk needs add up.
-    """
+    """Store ``rows`` in the shared folder, and have Spark release the shuffles behind them."""
     settings = rows.sparkSession.conf
-    before = settings.get(RELEASE_SHUFFLES)
-    settings.set(RELEASE_SHUFFLES, "true")
+    before = {key: settings.get(key) for key in STAGING_SETTINGS}
     try:
+        for key, value in STAGING_SETTINGS.items():
+            settings.set(key, value)
         return stored(rows)
     finally:
-        settings.set(RELEASE_SHUFFLES, before)
+        for key, value in before.items():
+            settings.set(key, value)

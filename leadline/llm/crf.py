@@ -14,7 +14,7 @@ TRAINING_STEPS = 80
 
 
 class ChainField(NamedTuple):
-    """A labelling scores ``features @ weights`` where it has label 1, plus all its ``transitions``."""
+    """A labelling scores ``features @ weights`` at each label 1, plus its ``transitions``."""
 
     weights: np.ndarray
     transitions: np.ndarray

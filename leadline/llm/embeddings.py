@@ -101,7 +101,8 @@ class _Index:
         """Add to each vector its ``list``, ``codes`` and coding ``error``, and its ``probes``."""
         lists, width = self.quantizer.centroids.shape
         step = 1 + DISTANCES_AT_ONCE // max(lists, width)
-        for rows in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
+        parts = (batch[at : at + step] for batch in batches for at in range(0, len(batch), step))
+        for rows in parts:
             vectors = _unit_vectors(rows, width)
             homes, codes, errors = self.quantizer.encode(vectors)
             askers, probed = self.quantizer.probes(vectors)
@@ -114,7 +115,7 @@ class _Index:
             yield pa.record_batch(dict(zip(rows.schema.names, rows.columns)) | added)
 
     def links(self, queries: pa.RecordBatch, filed: pa.RecordBatch) -> pa.Table:
-        """The vectors that are linked in one tile. A pair is looked for from its smaller id only."""
+        """The vectors linked in one tile. A pair is looked for from its smaller id only."""
         width, list_no = self.quantizer.centroids.shape[1], filed["group"][0].as_py()
         asking, ids = _unit_vectors(queries, width), [s["id"].to_numpy() for s in (queries, filed)]
         codes = bytes_of(filed["codes"])[0].reshape(len(filed), -1)
@@ -145,7 +146,7 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
 
 
 def _search(distinct: DataFrame, cosine: float, recall: float, sample_size: int) -> DataFrame:
-    """For each vector and each tile that links it: its links there, and a ``root`` that it reaches."""
+    """For each vector and tile: its links there, and a ``root`` that they lead to."""
     size, longest = distinct.selectExpr("count(*)", "max(size(vector))").first()
     if not size:
         return distinct.selectExpr("id", "id AS root", "copies AS n_links")

@@ -1,10 +1,10 @@
 """Document fingerprints from closed syncmers, in Spark's own functions throughout.
 
-A text is read as a string of symbols, its words or its characters. Of its *k-mers*, the runs of ``k``
-symbols, those are *anchors* whose least inner run of ``s`` symbols stands at their start or end
-(Edgar, "Syncmers are more sensitive than minimizers", 2021). That depends on the k-mer alone, so an
-edit changes no anchor that it does not touch. No more than ``k - s`` symbols pass between anchors, so
-texts that share ``2k - s - 1`` symbols in a row share an anchor.
+A text is read as a string of symbols, its words or its characters. Of its *k-mers*, the runs of
+``k`` symbols, those are *anchors* whose least inner run of ``s`` symbols stands at their start or
+end (Edgar, "Syncmers are more sensitive than minimizers", 2021). That depends on the k-mer alone,
+so an edit changes no anchor that it does not touch. No more than ``k - s`` symbols pass between
+anchors, so texts that share ``2k - s - 1`` symbols in a row share an anchor.
 
 A fingerprint lists the anchors in order, each as a hexadecimal number made of its hash and its
 distance from the anchor before.
@@ -31,7 +31,7 @@ HASHES = 2**32
 
 @dataclass(frozen=True)
 class Syncmers:
-    """``symbol`` is the pattern of one symbol. About ``2 / (k - s + 1)`` of the k-mers are anchors."""
+    """``symbol`` matches one symbol. About ``2 / (k - s + 1)`` of the k-mers are anchors."""
 
     k: int = 8
     s: int = 2
@@ -92,7 +92,7 @@ def likeness(a: ColumnOrName, b: ColumnOrName) -> Column:
         return F.transform(codes, lambda code: F.shiftleft(F.xxhash64(code), 1) + side)
 
     def share(merged: Column) -> Column:
-        """Sorted, an anchor's run from the first fingerprint stands just before that from the second."""
+        """In sorted order, an anchor's run from ``a`` stands just before its run from ``b``."""
 
         def matches(starts: Column) -> Column:
             def add_run(total: Column, run: Column) -> Column:
@@ -125,7 +125,7 @@ def shared_passages(fingerprints: DataFrame, pairs: DataFrame) -> DataFrame:
 
     def anchors(side: str, other: str) -> DataFrame:
         found = lookup_join(pairs, table.toDF(side, "fingerprint"), [side], spread_by=other)
-        codes = found.select("a", "b", F.posexplode(F.split("fingerprint", " ")).alias("no", "code"))
+        codes = found.selectExpr("a", "b", "posexplode(split(fingerprint, ' ')) AS (no, code)")
         code, of_pair = _number(F.col("code")), Window.partitionBy("a", "b").orderBy("no")
         placed = codes.withColumns(
             {"hash": code - code % DISTANCES, f"in_{side}": F.sum(code % DISTANCES).over(of_pair)}
@@ -149,5 +149,5 @@ def _number(code: Column) -> Column:
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once. Named inside a loop over an array, it would be computed every time."""
+    """Compute ``value`` once. Inside a loop over an array, it would be computed every time."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -26,7 +26,8 @@ class BinPacking:
 
     def fewest_possible(self) -> int:
         """A lower bound on the number of bins."""
-        return max(-(-self.lengths.sum() // self.capacity), (2 * self.lengths > self.capacity).sum())
+        over_half = (2 * self.lengths > self.capacity).sum()
+        return max(-(-self.lengths.sum() // self.capacity), over_half)
 
     def cost(self, packing: np.ndarray) -> tuple[int, int]:
         """Fewer bins are better, and then uneven ones, which are closer to emptying a bin."""
@@ -81,7 +82,7 @@ class BinPacking:
         return np.bincount(packing + 1, self.lengths)[1:].astype(np.int64)
 
     def _trade_down(self, packing: np.ndarray, room: np.ndarray) -> None:
-        """Swap unplaced items for shorter placed ones: bins fill up, and the rest fits more easily."""
+        """Swap unplaced items for shorter placed ones: bins fill up, and the rest fits better."""
         unplaced = packing == UNPLACED
         items = np.flatnonzero(unplaced | (room[packing] > 0))
         bins, lengths, room = packing[items], self.lengths[items], np.append(room, 0)
@@ -101,7 +102,8 @@ class BinPacking:
         """Close the gaps in the bins' numbers, and place the unplaced items, longest first."""
         numbers = np.append(np.cumsum(self._loads(packing) > 0) - 1, UNPLACED)
         rest = np.flatnonzero(packing == UNPLACED)
-        return self._best_fit(numbers[packing], rest[np.argsort(-self.lengths[rest], kind="stable")])
+        longest_first = rest[np.argsort(-self.lengths[rest], kind="stable")]
+        return self._best_fit(numbers[packing], longest_first)
 
     def _best_fit(self, packing: np.ndarray, items: np.ndarray) -> np.ndarray:
         """Put each item into the bin that it leaves the least room in, or else into a new one."""

@@ -20,9 +20,9 @@ TRAINING_STEPS = 300
 # Fitting sums over every possible ballot.
 MAX_VOTERS = 20
 
-# What is assumed until the data says otherwise, as log odds: the label is rare, a voter speaks seldom
-# without it and now and then with it, and pairs are independent. The priors have heavy tails, so
-# that most pairs stay independent and the few that are not can be as dependent as they need.
+# What is assumed until the data says otherwise, as log odds: the label is rare, a voter speaks
+# seldom without it and now and then with it, and pairs are independent. The priors have heavy
+# tails, so that most pairs stay independent and the others can be as dependent as they need.
 PRIOR_OF_LABEL = -2.5
 PRIOR_OF_VOTE = (-9.0, -2.0)
 SCALE_OF_VOTE = 3.0
@@ -46,7 +46,8 @@ def to_votes(ballots: np.ndarray, voters: int) -> np.ndarray:
 class LabelModel:
     """``weights[label]`` is upper triangular over the ``active`` voters, those who ever voted.
 
-    ``together[label]`` is how often two of them vote at once, and on the diagonal how often one does.
+    ``together[label]`` is how often two of them vote at once, and on the diagonal how often one
+    does.
     """
 
     active: np.ndarray

@@ -27,7 +27,8 @@ def host_scores(
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     arcs = _arcs(links)
-    moving = staged(seeds.select("trusted", "host").dropna().distinct().withColumn("mass", F.lit(1.0)))
+    seeds = seeds.select("trusted", "host").dropna().distinct()
+    moving = staged(seeds.withColumn("mass", F.lit(1.0)))
     received, negligible = moving, {kind: tolerance * mass for kind, mass in _totals(moving)}
     while any(mass > negligible[kind] for kind, mass in _totals(moving)):
         moving = staged(
@@ -37,7 +38,8 @@ def host_scores(
         )
         received = received.union(moving)
     return received.groupBy("host").agg(
-        F.expr("sum(if(trusted, mass, 0)) AS trust"), F.expr("sum(if(trusted, 0, mass)) AS distrust")
+        F.expr("sum(if(trusted, mass, 0)) AS trust"),
+        F.expr("sum(if(trusted, 0, mass)) AS distrust"),
     )
 
 

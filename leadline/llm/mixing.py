@@ -1,10 +1,11 @@
 """Mixing the sources of a corpus to target weights, counted in words.
 
-Documents are dealt into shards by a seeded hash. In each shard, a source's documents are laid end to
-end in seeded order and cut into blocks of equal size. Sainte-Laguë apportionment gives the blocks of
-the mix first to the sources, and then each source's to its shards, so that every shard has the
-target mix on its own. A quota takes blocks in their seeded order, and starts over if it needs more
-than there are. Repeats are therefore even, and only one document per source and shard is cut short.
+Documents are dealt into shards by a seeded hash. In each shard, a source's documents are laid end
+to end in seeded order and cut into blocks of equal size. Sainte-Laguë apportionment gives the
+blocks of the mix first to the sources, and then each source's to its shards, so that every shard
+has the target mix on its own. A quota takes blocks in their seeded order, and starts over if it
+needs more than there are. Repeats are therefore even, and only one document per source and shard is
+cut short.
 """
 
 import math

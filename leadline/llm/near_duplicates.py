@@ -59,7 +59,8 @@ class Likeness:
     def links(self, left: pa.RecordBatch, right: pa.RecordBatch) -> pa.Table:
         """As few links as connect all near duplicates between two blocks of documents.
 
-        If the right block is one leader, each link leads from a follower ``a`` to that leader ``b``.
+        If the right block is one leader, each link leads from a follower ``a`` to that leader
+        ``b``.
         """
         sets = (shingle_sets(side["text"], self.shingle_words) for side in (left, right))
         rows, columns = np.nonzero(similarities(*sets) >= self.threshold - ROUNDING)

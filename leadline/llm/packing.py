@@ -56,7 +56,7 @@ class IslandSearch:
         return _as_table(pool, items, lengths, [emigrant, *((island, each) for each in survivors)])
 
     def lay_out(self, members: pa.Table) -> pa.Table:
-        """The place of each item in a pool's best packing. A sequence is named by its first item."""
+        """Each item's place in a pool's best packing. A sequence is named by its first item."""
         pool, _, items, lengths, packings = _from_table(members)
         bins = min(packings, key=self._problem(lengths, pool).cost)
         order = np.argsort(bins, kind="stable")
@@ -105,7 +105,7 @@ def pack(pieces: DataFrame, search: IslandSearch = IslandSearch()) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Join packed token pieces up: per sequence its ``ids``, and its ``doc_ids`` and ``offsets``."""
+    """Join packed pieces into each sequence's ``ids``, with its ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

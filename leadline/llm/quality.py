@@ -29,7 +29,7 @@ LINE_FEATURES = 31
 
 
 class Lines(NamedTuple):
-    """The lines of some texts that are not blank: how many each text has, and what they are like."""
+    """The lines of some texts, without blank ones: how many each text has, and their features."""
 
     per_text: np.ndarray
     texts: pa.Array
@@ -129,7 +129,7 @@ def _with_neighbours(features: np.ndarray, per_text: np.ndarray) -> np.ndarray:
 
 
 def _describe(lines: pa.Array, words: Words, documents: np.ndarray) -> np.ndarray:
-    """The share of a line's words that have each trait and its root, and three traits of the line."""
+    """The share of a line's words with each trait, its root, and three traits of the line."""
     in_line = words.owners()
     traits = [shape[words.ids] for shape in _shapes(words.vocabulary)]
     ids = words.ids.astype(np.uint64)

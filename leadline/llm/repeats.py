@@ -1,7 +1,7 @@
 """Finding and removing passages that several documents share, exactly, with suffix arrays.
 
-One suffix array over a whole corpus would fit in no task, and nearly all of it would be unique text.
-The suffixes are therefore dealt out by content (see :mod:`leadline.llm.segments`):
+One suffix array over a whole corpus would fit in no task, and nearly all of it would be unique
+text. The suffixes are therefore dealt out by content (see :mod:`leadline.llm.segments`):
 
 1. Only anchors are shuffled, to learn which of them occur in more than one document.
 2. The segments with those anchors are cut out. Equal ones in a slab of documents become one row.
@@ -113,7 +113,7 @@ def drop_repeated_passages(docs: DataFrame, min_length: int = MIN_LENGTH) -> Dat
     """
     cut = cut_repeats(docs.select("doc_id", "text", whole_row(docs).alias("row")), min_length)
     # What is left of a character becomes U+FFFD, which untouched texts are free to hold.
-    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"))
+    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"))
     untouched = F.size("removed") == 0
     rewritten = cut.withColumn("text", F.when(untouched, F.col("text")).otherwise(rest))
     return unpacked(rewritten.where(untouched | F.col("text").rlike(r"\S")), "row", "text")
@@ -204,7 +204,8 @@ def _deal(slab: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
     """Pack a slab's distinct pairs of anchor and document into one row per bucket of anchors.
 
     An anchor that many of the slab's documents have is known to be shared. Its own bucket hears of
-    it only once, and all its pairs go to a bucket chosen by the slab, where they vouch for each other.
+    it only once, and all its pairs go to a bucket chosen by the slab, where they vouch for each
+    other.
     """
     segments = cut_segments(slab["text"], width)
     order = np.argsort(segments.anchors, kind="stable")
@@ -347,7 +348,8 @@ def _cut_slab(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
     stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
     stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     lost = np.bincount(owners, ends - starts, len(texts)).astype(np.int64)
-    runs = pa.StructArray.from_arrays([starts - offsets[owners], ends - starts], ["start", "length"])
+    places = starts - offsets[owners]
+    runs = pa.StructArray.from_arrays([places, ends - starts], ["start", "length"])
     kept = as_binaries(data[stays], np.diff(offsets) - lost)
     removed = as_lists(runs, np.bincount(owners, minlength=len(texts)))
     return pa.StructArray.from_arrays([kept, removed], ["kept", "removed"])

@@ -1,9 +1,10 @@
 """Cutting texts by content, so that equal passages can meet without a global sort.
 
-A *window* is any ``width`` consecutive bytes of a text, and its *anchor* is the least hash among its
-substrings of half that width. Equal windows have equal anchors wherever they stand. Neighbouring
-windows mostly share theirs, and a *segment* is the bytes of such a run of windows. Every window
-thus lies in exactly one segment, and all its repeats lie in segments with the same anchor.
+A *window* is any ``width`` consecutive bytes of a text, and its *anchor* is the least hash among
+its substrings of half that width. Equal windows have equal anchors wherever they stand.
+Neighbouring windows mostly share theirs, and a *segment* is the bytes of such a run of windows.
+Every window thus lies in exactly one segment, and all its repeats lie in segments with the same
+anchor.
 """
 
 from typing import NamedTuple

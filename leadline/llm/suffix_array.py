@@ -1,10 +1,10 @@
 """Maximal repeats among many short strings, from an enhanced suffix array.
 
 The suffixes that begin with one string stand together in the suffix array, and these intervals nest
-like the nodes of a suffix tree. One pass over the common-prefix lengths with a stack visits them all
-(Abouelhoda, Kurtz and Ohlebusch, "Replacing suffix trees with enhanced suffix arrays", 2004). An
-interval's string cannot be extended to the right in all its occurrences. If the bytes before them
-differ too, it is a maximal repeat, and the interval lists every one of its occurrences.
+like the nodes of a suffix tree. One pass over the common-prefix lengths with a stack visits them
+all (Abouelhoda, Kurtz and Ohlebusch, "Replacing suffix trees with enhanced suffix arrays", 2004).
+An interval's string cannot be extended to the right in all its occurrences. If the bytes before
+them differ too, it is a maximal repeat, and the interval lists every one of its occurrences.
 """
 
 from collections.abc import Iterator

@@ -4,9 +4,9 @@ An Aho-Corasick automaton lists the vocabulary's pieces in a word by where they
 recursion then carries just the best score and its number of pieces from position to position, with
 no lattice and no way back. The rules are those of the ``tokenizers`` library's unigram model:
 
-- Scores add up in double precision. Of equally good ways to a position, the longest last piece wins.
+- Scores add up in double precision. In a tie, the longest last piece wins.
 - A character that is no piece can be passed as unknown, at 10 below the lowest score.
-- With byte fallback, unknown characters count one token per UTF-8 byte. Without, each run counts one.
+- With byte fallback, unknown characters count one per UTF-8 byte. Without, each run counts one.
 """
 
 from collections.abc import Callable, Mapping
@@ -90,7 +90,7 @@ class UnigramCounter:
         return best[-1][1]
 
     def _split(self, texts: pa.Array) -> Words:
-        """Cut texts before each run of space marks, provided that no token can span such a place."""
+        """Cut texts before each run of space marks, if no token can span such a place."""
         data, offsets = bytes_of(texts)
         cuts = np.zeros(len(data) + 1, dtype=bool)
         if self._words_are_apart:
@@ -127,4 +127,4 @@ class UnigramCounter:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(lambda words: pa.array(map(self.count_word, words.to_pylist()), pa.int64()))
+        return WordCache(lambda words: pa.array(map(self.count_word, words.to_pylist()), "int64"))

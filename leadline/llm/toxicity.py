@@ -38,7 +38,7 @@ TERM_PENALTY = 1.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier with one of its ``weights`` for each voter and term, and a last for the bias."""
+    """A linear classifier with ``weights`` for the voters, the terms and the bias."""
 
     voters: Voters
     label_model: LabelModel

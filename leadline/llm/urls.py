@@ -104,7 +104,7 @@ def judge_urls(
 
 
 def _ruled(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each page as a ``row``, its ``host`` and ``path``, and the ``rule`` and ``verdict`` if any."""
+    """Each page as a ``row``, its ``host`` and ``path``, and any ``rule`` and ``verdict``."""
     host, path = F.col("host"), F.col("path")
     outcomes = [
         F.when(rule.fits(host, path), F.lit([rule.host + rule.path, rule.verdict]))

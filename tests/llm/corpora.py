@@ -25,7 +25,7 @@ def prose(seed, count):
 
 
 def odd_rows():
-    """Nulls, empty and very long texts, repeated rows and ids, and ids at both ends of the range."""
+    """Nulls, empty and very long texts, repeated rows and ids, and the extreme ids."""
     return [
         (1, None),
         (2, ""),

@@ -48,7 +48,8 @@ def test_recall_for_pairs_on_either_side_of_the_threshold(spark):
     result = embedding_duplicates(table, sample_size=1000)
     found, expected = np.array(rows(result))[:, 1], true_links(matrix).sum(axis=1)
     assert (found <= expected).all() and found.sum() >= 0.95 * expected.sum()
-    assert measure_recall(table, result, every=2) == pytest.approx(found[::2].sum() / expected[::2].sum())
+    of_even_ids = found[::2].sum() / expected[::2].sum()
+    assert measure_recall(table, result, every=2) == pytest.approx(of_even_ids)
 
 
 def test_a_crowded_list_and_exact_copies_match_brute_force(spark, at_scale, monkeypatch):

@@ -37,7 +37,7 @@ def count_gapless_sequences(placed, capacity):
 
 
 def triplets(bins):
-    """Lengths that fill so many bins of 1,000 exactly, three to a bin. Best fit does badly on them."""
+    """Lengths that fill so many bins of 1,000 exactly, three to a bin. Best fit does badly here."""
     draw = random.Random(3)
     pairs = [(draw.randint(380, 490), draw.randint(250, 255)) for _ in range(bins)]
     return [length for a, b in pairs for length in (a, b, 1000 - a - b)]
@@ -72,7 +72,8 @@ def test_islands_beat_best_fit(spark):
 
 def test_an_island_sends_its_best_packing_to_the_next():
     search, lengths = IslandSearch(1000), triplets(10)
-    founded = search.found_islands(pa.table({"pool": [0] * 30, "item": range(30), "length": lengths}))
+    pool = pa.table({"pool": [0] * 30, "item": range(30), "length": lengths})
+    founded = search.found_islands(pool)
     emigrant, best, *_ = search.run_epoch(founded[-search.population :], 0).to_pylist()
     assert emigrant == best | {"island": 0} and best["island"] == search.islands - 1
 
@@ -113,7 +114,8 @@ def test_odd_rows(spark):
 
 def test_impossible_lengths_get_no_place(spark):
     placed = pack(frame(spark, zip([None, 0, 5, 2048, 2049]), length=pa.int64()))
-    assert rows(placed, "length", "offset") == [(0, None), (5, 0), (2048, 0), (2049, None), (None, None)]
+    expected = [(0, None), (5, 0), (2048, 0), (2049, None), (None, None)]
+    assert rows(placed, "length", "offset") == expected
 
 
 def test_an_empty_table(spark):

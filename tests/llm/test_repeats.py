@@ -63,7 +63,9 @@ def test_each_window_is_in_one_segment_whose_anchor_it_decides(texts, width):
         for at, window in enumerate(windows(texts[owner][start : start + length], width), start):
             anchors[window].add(anchor)
             covered.append((owner, at))
-    assert covered == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - width + 1)]
+    assert covered == [
+        (owner, at) for owner, text in enumerate(texts) for at in range(len(text) - width + 1)
+    ]
     assert all(len(found) == 1 for found in anchors.values())
 
 
@@ -83,7 +85,8 @@ def test_the_scan_gives_every_maximal_repeat_with_all_occurrences(repeated):
         if len(set(before)) > 1 and len(set(after)) > 1
     ]
     groups = defaultdict(list)
-    for repeat, *where in zip(*maximal_repeats(pa.array(strings), np.array([*repeated.values()]), 3)):
+    found = maximal_repeats(pa.array(strings), np.array([*repeated.values()]), 3)
+    for repeat, *where in zip(*found):
         groups[repeat].append(tuple(where))
     assert sorted(map(sorted, groups.values())) == sorted(expected)
 

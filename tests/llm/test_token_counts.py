@@ -15,7 +15,8 @@ from tests.logs import rows
 def library_counts(counter, strings):
     lowest = min(counter.scores.values())
     fallback = [(f"<0x{byte:02X}>", lowest) for byte in range(256)]
-    model = Unigram([("<unk>", lowest), *counter.scores.items(), *fallback], 0, counter.byte_fallback)
+    vocabulary = [("<unk>", lowest), *counter.scores.items(), *fallback]
+    model = Unigram(vocabulary, 0, counter.byte_fallback)
     return [len(model.tokenize(counter.normalize(string or ""))) for string in strings]
 
 

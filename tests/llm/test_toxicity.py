@@ -24,7 +24,8 @@ def test_accuracies_and_correlations_are_learned_without_labels():
     ballots, counts = np.unique(votes, axis=0, return_counts=True)
 
     model = LabelModel.fit(ballots.astype(float), np.full(len(counts), UNKNOWN), counts)
-    assert model.accuracies() == pytest.approx(truth @ votes.astype(int) / votes.sum(axis=0), abs=0.08)
+    accuracies = truth @ votes.astype(int) / votes.sum(axis=0)
+    assert model.accuracies() == pytest.approx(accuracies, abs=0.08)
     assert model.correlations(1)[3, 5] > 0.7 and abs(model.correlations(1)[0, 1]) < 0.15
     assert ((model.posterior(votes) > 0.5) == truth).mean() > 0.95
 

@@ -63,13 +63,13 @@ def test_hosts_are_judged_by_where_they_link(spark):
 def test_only_links_that_name_a_host_count(spark):
     html = """<A class=x HREF = 'HTTP://One.test?q'> <a href=//two.test> <a href="/own">
         <a data-href="//no.test"> <img src="http://no.test"> <a href="mailto:me@no.test">"""
-    links = host_links(pages(spark, [("http://a.test", html), (None, html), ("http://b.test", None)]))
-    assert rows(links) == [("a.test", "one.test"), ("a.test", "two.test")]
+    table = pages(spark, [("http://a.test", html), (None, html), ("http://b.test", None)])
+    assert rows(host_links(table)) == [("a.test", "one.test"), ("a.test", "two.test")]
 
 
 def test_rules_and_odd_rows(spark):
     expected = {
-        "HTTP://WWW.Example.NET/en/A?x=/de/#y": ("www.example.net", "/en/A", "example.net/en/", "allow"),
+        "HTTP://M.Example.NET/en/A?/de/#y": ("m.example.net", "/en/A", "example.net/en/", "allow"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://example.net?/": ("example.net", "", None, "allow"),
@@ -88,7 +88,7 @@ def test_rules_and_odd_rows(spark):
 
 
 def test_seeds_come_from_majorities_and_names(spark):
-    urls = ["a.org/fr/", "a.org/fr/", "a.org/", "b.org/fr/", "b.org/", "c.net/", "my-casino.org/fr/"]
+    urls = ["a.org/fr/", "a.org/fr/", "a.org/", "b.org/fr/", "b.org/", "c.net/", "a-casino.org/fr/"]
     table = pages(spark, [(f"http://{url}", None) for url in (*urls, "roads.org/")])
     expected = [("a.org", True), ("c.net", False), ("my-casino.org", False)]
     assert rows(seeds_from_rules(table, queries.URL_RULES)) == expected
