@@ -18,7 +18,7 @@ from leadline.llm.tokens import token_pieces
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a quality model, trained on the folder's labels, rejects. That includes empty texts."""
+    """Drop empty texts, and those that a model trained on the folder's labels rejects."""
     model = queries.quality_model(spark, docs, sf_dir)
     scored = model.score(docs.select("text", whole_row(docs).alias("document")))
     return scored.where("predicted = 1").select("document.*")
@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each one's result is stored in the shared folder."""
+    """Apply the stages to the folder's documents, storing each result in the shared folder."""
     docs = queries.table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
