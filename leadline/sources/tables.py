@@ -8,7 +8,7 @@ atomically, and one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,12 @@ from leadline.operators.records import union
 from leadline.sources.files import Location
 
 COMMIT_PREFIX = "commit="
+RETIRED_PREFIX = "_retired-"
 MANIFEST = "_commit.json"
 
+# A lookup reads one page per key and column, and would read a dictionary whole.
+SMALL_PAGES = {"parquet.page.row.count.limit": "1024", "parquet.enable.dictionary": "false"}
+
 # Changes are folded into a snapshot this often, unless the snapshot is large and they are tiny
 # beside it. Then they pile up until rewriting it is worthwhile, or until there are too many.
 COMPACT_EVERY = 16
@@ -40,9 +44,10 @@ def or_empty(spark: SparkSession, rows: DataFrame | None, schema: str) -> DataFr
 class Commits:
     """A folder of numbered Parquet folders, each written once."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = Location(spark, path)
+        self._options = options or {}
         self._written: set[int] = set()
 
     def numbers(self, before: int | None = None) -> list[int]:
@@ -70,7 +75,7 @@ class Commits:
         pending = self.root / f"_pending-{uuid.uuid4().hex}"
         manifest = {"schema": rows.schema.jsonValue(), "query_id": query_id}
         try:
-            rows.write.parquet(pending.path, partitionBy=partition_by)
+            rows.write.options(**self._options).parquet(pending.path, partitionBy=partition_by)
             (pending / MANIFEST).write_text(json.dumps(manifest))
         except Exception:
             pending.remove()
@@ -126,6 +131,18 @@ class VersionedTable:
         self.versions.write(rows, version, partition_by)
         return self.versions.read(version)
 
+    def retire_older(self) -> list[str]:
+        """Leave only the latest version in sight, also for those who read the folder as Parquet.
+
+        Older versions that this object wrote are removed. Those of earlier runs are not its own
+        to remove, so they are hidden. Returns all hidden folders, which are safe to delete.
+        """
+        self.versions.discard_before(max(self.versions.numbers(), default=0))
+        root = self.versions.root
+        for number in self.versions.numbers()[:-1]:
+            self.versions.folder(number).rename(root / f"{RETIRED_PREFIX}{number}")
+        return [(root / name).path for name in root.names() if name.startswith(RETIRED_PREFIX)]
+
     def carry_over(self, rows: DataFrame, batch_no: int) -> bool:
         """Leave ``rows`` for a stream's next batch, keeping only what a replay could need."""
         self.versions.discard_before(max(self.versions.numbers(batch_no), default=batch_no))
@@ -142,9 +159,11 @@ class PartitionedTable:
         self.loads = Commits(spark, path)
         self.partition_by = partition_by
 
-    def read(self, partitions: Collection[object] | None = None) -> DataFrame | None:
+    def read(
+        self, partitions: Collection[object] | None = None, before: int | None = None
+    ) -> DataFrame | None:
         """All partitions or the chosen ones, each from its latest load. None before any load."""
-        numbers = self.loads.numbers()
+        numbers = self.loads.numbers(before)
         if not numbers:
             return None
         prefix = f"{self.partition_by}="
@@ -167,7 +186,8 @@ class KeyedTable:
     """A table that is updated by key. Each update writes only the rows that it changes.
 
     The table is its latest snapshot and the changes since, of which the last row per key counts:
-    last by ``order`` if that is given, and otherwise the one written last.
+    last by ``order`` if that is given, and otherwise the one written last. Files are sorted by
+    key, so that a lookup reads about as much as it returns, however large the table is.
     """
 
     def __init__(
@@ -178,8 +198,8 @@ class KeyedTable:
         order: Sequence[str] = ("_commit",),
         compact_every: int = COMPACT_EVERY,
     ):
-        self.changes = Commits(spark, f"{path}/changes")
-        self.snapshots = Commits(spark, f"{path}/snapshots")
+        self.changes = Commits(spark, f"{path}/changes", SMALL_PAGES)
+        self.snapshots = Commits(spark, f"{path}/snapshots", SMALL_PAGES)
         self.keys = keys
         self.order = order
         self.compact_every = compact_every
@@ -215,7 +235,8 @@ class KeyedTable:
 
     def append(self, rows: DataFrame, number: int) -> bool:
         """Add rows to the :meth:`history`."""
-        return self.changes.write(rows.withColumn("_commit", F.expr(f"{number}L")), number)
+        numbered = rows.withColumn("_commit", F.expr(f"{number}L"))
+        return self.changes.write(numbered.sortWithinPartitions(*self.keys), number)
 
     def history(self, before: int | None = None) -> DataFrame | None:
         """All rows that are still kept, superseded or not. None if nothing had been written."""
@@ -232,7 +253,7 @@ class KeyedTable:
         snapshot, changes = self._parts(before)
         if not self._should_compact(snapshot, changes):
             return
-        self.snapshots.write(keep(self.history(before)), changes[-1])
+        self.snapshots.write(keep(self.history(before)).sort(*self.keys), changes[-1])
         for former in snapshot:
             self.snapshots.discard_before(former)
             self.changes.discard_before(former + 1)
