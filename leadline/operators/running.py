@@ -65,18 +65,22 @@ def count_up_to(
     """Show each row its key's entry in ``totals``, with the ``counter`` as that row left it.
 
     ``totals`` has one entry per key, whose counter has already risen by one for each of ``rows``.
-    This turns the updates of an aggregate into a changelog with one record per row.
+    This turns the updates of an aggregate into a changelog with one record per row. Each task
+    gives its part of a key's records oldest first.
     """
-    backwards = ["_is_row", *(f"_minus_{name}" for name in order)]
-    entries = totals.selectExpr("*", *(f"0L AS {name}" for name in backwards))
-    latest_first = rows.selectExpr(
-        "*", "1L AS _is_row", *(f"-`{name}` AS _minus_{name}" for name in order)
+    details = [name for name in totals.columns if name not in (*keys, counter)]
+    before = (
+        union(totals, rows.select(*keys, F.expr("-1L").alias(counter)))
+        .groupBy(*keys)
+        .agg(F.sum(counter).alias(counter), *(F.max(name).alias(name) for name in details))
+        .selectExpr("*", "0L AS _is_row", *(f"0 AS `{name}`" for name in order))
     )
-    details = (name for name in totals.columns if name not in (*keys, counter))
-    columns = {name: Running(F.max, F.col(name), inclusive=False) for name in details}
-    columns[counter] = Running(F.sum, F.coalesce(counter, F.lit(-1)), inclusive=False)
-    counted = with_running(union(latest_first, entries), keys, backwards, columns)
-    return counted.where("_is_row = 1").drop(*backwards)
+    steps = rows.selectExpr("*", "1L AS _is_row", f"1L AS `{counter}`")
+    columns = {name: Running(F.max, F.col(name)) for name in details}
+    columns[counter] = Running(F.sum, F.col(counter))
+    slices = KeySlices.of(steps, keys, ["_is_row", *order])
+    counted = with_running(union(steps, before), keys, slices.order, columns, slices)
+    return counted.where("_is_row = 1").drop("_is_row")
 
 
 def _accumulate(rows: DataFrame, window: WindowSpec, columns: Mapping[str, Running]) -> DataFrame:

@@ -17,9 +17,9 @@ def filter_words(rows: DataFrame, longer_than: int = LONG_WORD_THRESHOLD) -> Dat
     return rows.where(F.length("word") > longer_than)
 
 
-def placed_long_words(lines: DataFrame) -> DataFrame:
+def placed_long_words(lines: DataFrame, longer_than: int = LONG_WORD_THRESHOLD) -> DataFrame:
     """One row per long word, with its place among all the words of its line."""
-    return lines.transform(explode_words).transform(filter_words)
+    return lines.transform(explode_words).transform(filter_words, longer_than)
 
 
 def each_long_word(lines: DataFrame, *kept: ColumnOrName, text: str = "payload") -> DataFrame:

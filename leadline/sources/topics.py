@@ -107,7 +107,20 @@ def from_broker(messages: DataFrame) -> DataFrame:
 
 
 def to_broker(records: DataFrame) -> DataFrame:
-    """Turn log records into UTF-8 keys and values for Spark's Kafka sink. Nulls stay null."""
+    """Turn log records into UTF-8 keys and values for Spark's Kafka sink. Nulls stay null.
+
+    A busy key is sent by several tasks at once, so each message has its place in the log as
+    headers. Sorting by ``ts_ms``, ``seq`` and, for words, ``pos`` restores the order.
+    """
+    place = {"ts_ms": F.unix_millis("ts"), "seq": F.col("seq")}
+    if "pos" in records.columns:
+        place["pos"] = F.col("pos")
+    headers = (
+        F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
+        for name, value in place.items()
+    )
     return records.select(
-        F.encode("record_key", "UTF-8").alias("key"), F.encode("payload", "UTF-8").alias("value")
+        F.encode("record_key", "UTF-8").alias("key"),
+        F.encode("payload", "UTF-8").alias("value"),
+        F.array(*headers).alias("headers"),
     )

@@ -12,7 +12,7 @@ from leadline.sources import tables
 from leadline.sources.tables import Commits, KeyedTable, PartitionedTable, VersionedTable
 from leadline.sources.topics import BrokerTopic, FolderTopic, from_broker, to_broker
 from leadline.streaming.words import LongWords, WordCounter
-from tests.logs import START_MS, deliver, record, rows
+from tests.logs import START_MS, deliver, record, rows, setting
 
 
 def pairs(spark, *values):
@@ -89,6 +89,25 @@ def test_a_large_snapshot_is_not_rewritten_for_tiny_changes(spark, tmp_path, mon
     assert rows(table.read().where("key = 1")) == [(1, 7)] and table.read().count() == 50_000
 
 
+def test_a_lookup_reads_little_more_of_a_table_ten_times_as_large(spark, tmp_path, at_scale):
+    def bytes_read_so_far():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(each.getBytesRead() for each in statistics)
+
+    def cost(size):
+        table = KeyedTable(spark, f"{tmp_path}/{size}", ["key"])
+        entries = spark.range(size).selectExpr("md5(string(id)) AS key", "id")
+        table.upsert(entries.sort("key"), 0)
+        wanted, before = entries.limit(100), bytes_read_so_far()
+        # Vectored reads would bypass the file system's counters.
+        with setting(spark, "parquet.hadoop.vectored.io.enabled", "false"):
+            assert rows(table.lookup(wanted, before=1), "id") == [(n,) for n in range(100)]
+        return bytes_read_so_far() - before
+
+    # Each seek fills a buffer of 64 kB, so 100 keys would read all of a much smaller table.
+    assert 100_000 < cost(10_000_000) < 1.75 * cost(1_000_000)
+
+
 def test_one_jobs_output_is_another_jobs_input(spark, tmp_path):
     words = FolderTopic(str(tmp_path / "words"))
     counter = WordCounter(spark=spark, checkpoint=str(tmp_path / "second"), lines=words)
@@ -116,7 +135,7 @@ def test_broker_messages_keep_their_keys_values_and_order(spark):
     records = from_broker(messages).orderBy("ts_ms", "seq")
     assert records.select(F.count_distinct("seq")).first()[0] == 3
     assert [row.payload for row in records.collect()] == ["Zoë", "", None]
-    assert [tuple(row) for row in to_broker(records).collect()] == [row[:2] for row in sent]
+    assert [row[:2] for row in to_broker(records).collect()] == [row[:2] for row in sent]
 
 
 def test_broker_options_can_be_overridden():
