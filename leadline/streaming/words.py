@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from leadline.functions.times import MINUTE_MS, utc_day
+from leadline.functions.text import LONG_WORD_THRESHOLD
+from leadline.functions.times import HOUR_MS, MINUTE_MS, floor_ms, utc_day
 from leadline.operators.records import union
 from leadline.operators.running import count_up_to
-from leadline.operators.words import each_long_word, placed_long_words
+from leadline.operators.words import count_long_words, each_long_word, placed_long_words
 from leadline.schemas import ARRIVAL
 from leadline.session import cached
 from leadline.sources.tables import Commits, KeyedTable, VersionedTable
@@ -40,9 +41,10 @@ class LongWords(PublishingJob):
     """Publishes every long word under the key of its line, with its place ``pos`` in the line."""
 
     lines: Topic
+    longer_than: int = LONG_WORD_THRESHOLD
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        words = placed_long_words(self.lines.stream(self.spark))
+        words = placed_long_words(self.lines.stream(self.spark), self.longer_than)
         records = words.selectExpr("seq", "ts", "record_key", "word AS payload", "pos")
         return {"words": records.writeStream.foreachBatch(self.output.publish)}
 
@@ -121,32 +123,31 @@ class FirstSeenWords(PublishingJob):
     lines: Topic
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        # In a stream this is the start of the batch, which a replay takes from the checkpoint.
-        batch_time = F.current_timestamp()
-        firsts = (
-            placed_long_words(self.lines.stream(self.spark))
-            .withColumn("batch_time", batch_time)
-            .groupBy("word")
-            .agg(F.min(F.struct("batch_time", *WORD_ORDER, "record_key")).alias("first"))
-            .where(F.col("first.batch_time") == batch_time)
-        )
-        records = firsts.selectExpr(
+        lines = self.lines.stream(self.spark)
+        first = F.min(F.struct(*WORD_ORDER, "record_key")).alias("first")
+        totals = placed_long_words(lines).groupBy("word").agg(first, F.count("*").alias("seen"))
+        in_batch = each_long_word(lines, F.expr("-1L AS seen"))
+        return {"words": write_updates(union(totals, in_batch), self._publish)}
+
+    def _publish(self, batch: DataFrame, batch_no: int) -> bool:
+        """A word is new if nothing is left of its all-time count without this batch."""
+        earlier = batch.groupBy("word").agg(F.max("first").alias("first"), F.expr("sum(seen) seen"))
+        records = earlier.where("seen = 0").selectExpr(
             "first.seq",
             "timestamp_millis(first.ts_ms) AS ts",
             "first.record_key",
             "word AS payload",
             "first.pos",
         )
-        return {"words": write_updates(records, self.output.publish)}
+        return self.output.publish(records, batch_no)
 
 
 @dataclass(kw_only=True)
 class HourlyWordCounts(StreamJob):
     """Counts long words per hour of sending time into a table, and sets late lines aside.
 
-    A line is late by its own two clocks, so the counts do not depend on where batches are cut.
-    As long as batches come in order of arrival, the watermark drops no line. It only frees the
-    state of hours that no timely line can reach any more.
+    A line is late by its own two clocks. Each batch adds its other lines to the counts of their
+    hours, so the result depends neither on where batches are cut nor on the order they come in.
     """
 
     lines: Topic
@@ -154,29 +155,26 @@ class HourlyWordCounts(StreamJob):
     late_lines: Topic
     lateness_ms: int = ALLOWED_LATENESS_MS
 
-    # Counts are written as they change, so freeing old hours can wait for the next input.
-    defaults = StreamJob.defaults | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
     @cached_property
     def table(self) -> KeyedTable:
         return KeyedTable(self.spark, self.output, ["hour_ms", "word"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        lines = self.lines.stream(self.spark)
-        sent = F.least("sent_at", "ts")
-        is_late = F.col("ts_ms") - F.unix_millis(sent) > self.lateness_ms
-        counts = (
-            each_long_word(lines.where(~is_late), sent.alias("sent"))
-            .withWatermark("sent", f"{self.lateness_ms} milliseconds")
-            .groupBy(F.window("sent", "1 hour"), "word")
-            .agg(F.count("*").alias("word_count"))
-            .selectExpr("unix_millis(window.start) AS hour_ms", "word", "word_count")
-        )
-        late = lines.where(is_late).drop("ts_ms")
-        return {
-            "counts": write_updates(counts, self.table.upsert),
-            "late_lines": late.writeStream.foreachBatch(self.late_lines.publish),
-        }
+        return {"counts": self.lines.stream(self.spark).writeStream.foreachBatch(self._add)}
+
+    def _add(self, lines: DataFrame, batch_no: int) -> None:
+        sent_ms = F.unix_millis(F.least("sent_at", "ts"))
+        is_late = F.col("ts_ms") - sent_ms > self.lateness_ms
+        timely = lines.where(~is_late).withColumn("hour_ms", floor_ms(sent_ms, HOUR_MS))
+        with cached(lines), cached(count_long_words(timely, "hour_ms")) as added:
+            self.late_lines.publish(lines.where(is_late).drop("ts_ms"), batch_no)
+            stored = self.table.lookup(added, before=batch_no)
+            totals = (
+                union(added.withColumn("changed", F.lit(True)), stored)
+                .groupBy(*self.table.keys)
+                .agg(F.expr("sum(word_count) AS word_count"), F.expr("any(changed) AS changed"))
+            )
+            self.table.upsert(totals.where("changed").drop("changed"), batch_no)
 
 
 @dataclass(kw_only=True)
