@@ -51,7 +51,7 @@ def quote_flood_alerts(
 ) -> DataFrame:
     """Alert on each user with ten or more quotes in a sliding window of five minutes.
 
-    The log is taken to be complete, so the clock is moved past its last windows to close them.
+    The last windows are included as they stand, and go on counting if the log grows.
     """
     home = work_folder(spark, work_dir)
     job = FloodAlerts(
@@ -60,11 +60,8 @@ def quote_flood_alerts(
         quotes=inputs.topic(data_dir, inputs.QUOTES),
         output=f"{home}/alerts",
     )
-    end_ms = inputs.end_of_quotes_ms(spark, data_dir)
-    if end_ms is not None:
-        job.clock.advance_to(end_ms + job.window_ms)
     job.drain()
-    return job.read()
+    return job.read(with_open=True)
 
 
 def approx_store_growth(

@@ -1,5 +1,6 @@
 """Alerts about users who send too many quotes."""
 
+import threading
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -7,22 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from leadline.functions.times import MINUTE_MS
+from leadline.functions.times import MINUTE_MS, floor_ms
 from leadline.operators.leads import quote_records
 from leadline.operators.records import union
+from leadline.session import cached
+from leadline.sources.tables import Commits, VersionedTable, or_empty
 from leadline.sources.topics import Topic
 from leadline.streaming.clock import Clock
 from leadline.streaming.job import StreamJob
 
 ALERT = "user_id STRING, window_ms BIGINT, quotes BIGINT, offers BIGINT"
+ALERT_COLUMNS = ("user_id", "window_ms", "quotes", "offers")
 
 
 @dataclass(kw_only=True)
 class FloodAlerts(StreamJob):
     """Writes one alert for each user and sliding window with at least ``min_quotes`` quotes.
 
-    An alert is written when its window closes: when a later record arrives or the clock advances.
-    Where records are read out of order, ``lateness_ms`` keeps windows open that much longer.
+    An alert goes to the folder ``closed`` under ``output`` when its window closes: when a later
+    record arrives or the clock advances. A drain also lists those of unfinished windows in
+    ``open``. Where records are read out of order, ``lateness_ms`` keeps windows open that much
+    longer. Quotes that come later still may be missing from some counts, and are listed in
+    ``late``.
     """
 
     quotes: Topic
@@ -36,20 +43,70 @@ class FloodAlerts(StreamJob):
     def clock(self) -> Clock:
         return Clock(self.spark, self.checkpoint)
 
+    @cached_property
+    def closed(self) -> Commits:
+        return Commits(self.spark, f"{self.output}/closed")
+
+    @cached_property
+    def open(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.output}/open")
+
+    @cached_property
+    def late(self) -> Commits:
+        return Commits(self.spark, f"{self.output}/late")
+
+    @cached_property
+    def _latest_arrival(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.checkpoint}/latest_arrival")
+
     def writers(self) -> dict[str, DataStreamWriter]:
         quotes = quote_records(self.quotes.stream(self.spark))
         window = F.window("ts", f"{self.window_ms} milliseconds", f"{self.slide_ms} milliseconds")
         # Rows without a user move the watermark, but are not counted.
-        alerts = (
-            union(self.clock.stream(), quotes.select("ts", "user_id", "quotes_number"))
-            .withWatermark("ts", f"{self.lateness_ms} milliseconds")
+        events = union(self.clock.stream(), quotes.select("seq", "ts", "user_id", "quotes_number"))
+        windows = (
+            events.withWatermark("ts", f"{self.lateness_ms} milliseconds")
             .groupBy("user_id", window)
             .agg(F.count("user_id").alias("quotes"), F.sum("quotes_number").alias("offers"))
-            .where(F.col("quotes") >= self.min_quotes)
-            .selectExpr("user_id", "unix_millis(window.start) AS window_ms", "quotes", "offers")
         )
-        return {"alerts": alerts.writeStream.format("parquet").option("path", self.output)}
+        both = union(self._alerts(windows), events.drop("ts_ms"))
+        return {"alerts": both.writeStream.foreachBatch(self._write)}
+
+    def drain(self, stop: threading.Event | None = None) -> None:
+        """Process the present input, and then list the alerts of unfinished windows."""
+        super().drain(stop)
+        if self._latest_arrival.versions.numbers():
+            state = self.spark.read.format("statestore").load(self.query_checkpoint("alerts"))
+            windows = state.select("key.*", "value.*").toDF("user_id", "window", "quotes", "offers")
+            self.open.replace(self._alerts(windows))
+            self.open.retire_older()
+
+    def read(self, with_open: bool = False) -> DataFrame:
+        """The final alerts so far, and on request those that the last drain left open."""
+        final = or_empty(self.spark, self.closed.read_all(), ALERT)
+        if not with_open:
+            return final
+        unfinished = or_empty(self.spark, self.open.read(), ALERT)
+        return union(final, unfinished.join(final, ["user_id", "window_ms"], "left_anti"))
+
+    def _alerts(self, windows: DataFrame) -> DataFrame:
+        return windows.where(F.col("quotes") >= self.min_quotes).selectExpr(
+            "user_id", "unix_millis(window.start) AS window_ms", "quotes", "offers"
+        )
 
-    def read(self) -> DataFrame:
-        """The alerts written so far."""
-        return self.spark.read.schema(ALERT).parquet(self.output)
+    def _write(self, batch: DataFrame, batch_no: int) -> None:
+        """A batch holds the alerts that it closes, and its own records."""
+        earlier = self._latest_arrival.read(before=batch_no)
+        seen_ms = F.lit(earlier.first()[0] if earlier else None).cast("long")
+        first_end_ms = floor_ms(F.unix_millis("ts") - self.window_ms, self.slide_ms) + (
+            self.slide_ms + self.window_ms
+        )
+        is_late = F.isnotnull("user_id") & (first_end_ms <= seen_ms - self.lateness_ms)
+        with cached(batch):
+            alerts, late = batch.select(F.count("quotes"), F.count_if(is_late)).first()
+            if alerts:
+                self.closed.write(batch.dropna(subset="quotes").select(*ALERT_COLUMNS), batch_no)
+            if late:
+                self.late.write(batch.where(is_late).drop(*ALERT_COLUMNS[1:]), batch_no)
+            latest = F.greatest(F.max(F.unix_millis("ts")), seen_ms).alias("ts_ms")
+            self._latest_arrival.carry_over(batch.select(latest), batch_no)
