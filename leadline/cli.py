@@ -69,6 +69,9 @@ def build_parser() -> argparse.ArgumentParser:
     )
     application.add_argument("--checkpoints", help="default: spark.checkpoint.dir")
     application.add_argument("--wall-clock", action="store_true", help="hold leads in real time")
+    application.add_argument("--hold-ms", type=int, default=HOLD_MS, help=DEFAULT_HELP)
+    application.add_argument("--quarantine", help="a folder for malformed records")
+    application.add_argument("--strict", action="store_true", help="fail on a malformed record")
     _add_trigger_options(application)
     application.set_defaults(action=_run_application)
 
@@ -116,9 +119,6 @@ def _add_job_options(parser: argparse.ArgumentParser, kind: type[StreamJob]) ->
         else:
             parse = int if setting.type is int else str
             parser.add_argument(flag, type=parse, default=setting.default, help=DEFAULT_HELP)
-    parser.add_argument(
-        "--batch-limit", type=int, help="most files or broker records of the main input per batch"
-    )
     _add_trigger_options(parser)
     parser.set_defaults(action=_run_job, kind=kind)
 
@@ -139,6 +139,9 @@ def _add_query_options(parser: argparse.ArgumentParser, query: Callable[..., Dat
 
 
 def _add_trigger_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--batch-limit", type=int, help="most files or broker records of the main input per batch"
+    )
     parser.add_argument("--drain", action="store_true", help="stop after the present input")
     parser.add_argument(
         "--interval-ms", type=int, default=CHECK_INTERVAL_MS, help="time between batches"
@@ -162,12 +165,14 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_application(spark: SparkSession, options: argparse.Namespace) -> None:
     def topic(name: str) -> Topic:
-        return parse_topic(f"{options.topics}/{name}")
+        limit = None if name == "contact_details" else options.batch_limit
+        return parse_topic(f"{options.topics}/{name}", limit)
 
     if options.wall_clock and options.drain:
         raise SystemExit("--wall-clock runs until it is stopped, and cannot be used with --drain")
+    settings = {name: getattr(options, name) for name in ("hold_ms", "quarantine", "strict")}
     jobs = application_jobs(
-        spark, options.id, topic, topic, options.checkpoints, options.wall_clock
+        spark, options.id, topic, topic, options.checkpoints, options.wall_clock, **settings
     )
     with _stop_on_signal() as stop:
         if options.drain:

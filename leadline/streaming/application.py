@@ -19,13 +19,15 @@ def application_jobs(
     sink: Callable[[str], Topic],
     checkpoints: str | None = None,
     wall_clock: bool = False,
+    **lead_settings: object,
 ) -> list[StreamJob]:
     """The jobs of an application, to be run or drained together.
 
     ``source`` and ``sink`` find a topic by its name. The id names the application's folder under
     ``checkpoints``, so starting the same id again resumes from the offsets stored there. Leads are
     held on the clock of their records, or with ``wall_clock`` in real time. A job on the real
-    clock always has timers to check, so it must be run and not drained.
+    clock always has timers to check, so it must be run and not drained. The ``lead_settings``
+    are passed on to the lead job.
     """
     home = f"{checkpoints or shared_folder(spark)}/{application_id}"
     kind, name = (WallClockLeads, "wall_clock") if wall_clock else (DelayedLeads, "delayed")
@@ -42,5 +44,6 @@ def application_jobs(
             quotes=source("quotes_created"),
             contacts=source("contact_details"),
             output=sink("contact_requests"),
+            **lead_settings,
         ),
     ]

@@ -21,6 +21,10 @@ class Clock:
         mark = self._marks.spark.sql("SELECT timestamp_millis(:ms) AS ts", {"ms": instant_ms})
         self._marks.write(mark, instant_ms)
 
+    def marks(self) -> list[int]:
+        """The instants declared so far."""
+        return self._marks.numbers()
+
     def stream(self) -> DataFrame:
         """The declared instants, as ``ts`` and ``ts_ms``."""
         self._marks.root.make_folder()

@@ -7,18 +7,21 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from leadline.functions.requests import CHECK_INTERVAL_MS
+from leadline.functions.times import SECOND_MS
 from leadline.sources.files import Location
 from leadline.sources.topics import Topic
 
 SHUTDOWN_SECONDS = 10
 POLL_SECONDS = 0.05
 STOP_CHECK_SECONDS = 1
+IDLE_CHECK_SECONDS = 1
 STOP_REQUESTS = "stop_requests"
 
 STREAM_DEFAULTS = {
@@ -52,6 +55,10 @@ class StreamJob(ABC):
     def writers(self) -> dict[str, DataStreamWriter]:
         """The job's queries by name, complete but for their trigger and checkpoint."""
 
+    def on_idle(self, idle_ms: int) -> bool:
+        """Act on the time that the running job has been without input, and say if it did."""
+        return False
+
     def query_checkpoint(self, name: str) -> str:
         """Where Spark keeps the progress and state of one of the job's queries."""
         return f"{self.checkpoint}/{name}"
@@ -129,29 +136,52 @@ def _supervise(
         return {name for mailbox in mailboxes for name in mailbox.names()}
 
     to_earlier_runs, checked_at = stop_requests(), time.monotonic()
-    with _started(jobs, trigger) as queries:
+    with _started(jobs, trigger) as by_job:
+        queries = list(chain(*by_job))
+        watches = [] if "availableNow" in trigger else list(map(_IdleWatch, jobs, by_job))
         while _still_running(queries) and not stop.wait(POLL_SECONDS):
+            for watch in watches:
+                watch.poll()
             if time.monotonic() - checked_at >= STOP_CHECK_SECONDS:
                 checked_at = time.monotonic()
                 if stop_requests() - to_earlier_runs or (until and until(queries)):
                     return
 
 
+class _IdleWatch:
+    """Tells a running job, once a second, for how long its queries have found no input."""
+
+    def __init__(self, job: StreamJob, queries: Sequence[StreamingQuery]):
+        self.job = job
+        self.queries = queries
+        self.busy_at = self.told_at = time.monotonic()
+
+    def poll(self) -> None:
+        now, states = time.monotonic(), [query.status for query in self.queries]
+        waiting = all(state["message"].startswith("Waiting") for state in states)
+        if any(state["isDataAvailable"] for state in states):
+            self.busy_at = self.told_at = now
+        elif waiting and now - self.told_at >= IDLE_CHECK_SECONDS:
+            if self.job.on_idle(round((now - self.busy_at) * SECOND_MS)):
+                self.busy_at = time.monotonic()
+            self.told_at = time.monotonic()
+
+
 @contextmanager
 def _started(
     jobs: Sequence[StreamJob], trigger: dict[str, str | bool]
-) -> Iterator[list[StreamingQuery]]:
-    """Start the queries of ``jobs``, and stop them all when the block ends, however it ends."""
-    queries = []
+) -> Iterator[list[list[StreamingQuery]]]:
+    """Start the queries of each job, and stop them all when the block ends, however it ends."""
+    by_job = [[] for _ in jobs]
     try:
-        for job in jobs:
+        for job, queries in zip(jobs, by_job):
             for name, writer in job.writers().items():
                 writer = writer.option("checkpointLocation", job.query_checkpoint(name))
                 with _defaults_applied(job.spark, job.defaults):
                     queries.append(writer.trigger(**trigger).start())
-        yield queries
+        yield by_job
     finally:
-        _stop(queries)
+        _stop(list(chain(*by_job)))
 
 
 def _still_running(queries: Sequence[StreamingQuery]) -> bool:

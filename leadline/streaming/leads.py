@@ -1,9 +1,10 @@
 """The streaming jobs that turn quotes into contact requests, on the clock of their records."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from leadline.functions.requests import HOLD_MS, is_fresh, is_held
@@ -89,10 +90,14 @@ class DelayedLeads(UserStoreJob):
     """Holds each user's first request for ``hold_ms``, then publishes it once under the user id.
 
     It goes out with the number of repeats that came while it was held. Repeats never extend the
-    hold, and after the release they only raise the stored counter.
+    hold, and after the release they only raise the stored counter. ``hold_rule`` replaces the fixed
+    hold by an SQL expression over the request, such as ``"1000 * quotes_number"``.
+
+    While the job runs and its input is idle, its clock goes on in real time.
     """
 
     hold_ms: int = HOLD_MS
+    hold_rule: str | None = None
 
     def start_from(self, requests: DataFrame) -> None:
         """Take over the store of another deployment, with one request per user.
@@ -109,7 +114,8 @@ class DelayedLeads(UserStoreJob):
 
     def handle(self, batch: QuoteBatch) -> None:
         with cached(batch.requests().drop("record_key")) as requests:
-            arrivals = stamp_due_time(requests, self.hold_ms).withColumn("restored", F.lit(False))
+            hold = F.expr(f"bigint({self.hold_rule or self.hold_ms})")
+            arrivals = stamp_due_time(requests, hold).withColumn("restored", F.lit(False))
             ledger = first_with_repeats(arrivals, USER, stored=self.stored_for(batch))
             self.store.upsert(mark_released(ledger.drop("is_new"), batch.now_ms), batch.number)
 
@@ -129,6 +135,28 @@ class DelayedLeads(UserStoreJob):
         users = union(batch.quotes.select(*USER), last_write.where(is_held()).select(*USER))
         return self.store.lookup(users, before=batch.number)
 
+    def on_idle(self, idle_ms: int) -> bool:
+        """Once a held request is due, advance the clock by the time that has passed."""
+        for number in self.store.changes.numbers()[-1:]:
+            next_due_ms, last_arrival_ms = self._held_times(number)
+            if next_due_ms is not None:
+                now_ms = max([last_arrival_ms, *self.clock.marks()]) + idle_ms
+                if next_due_ms < now_ms:
+                    self.clock.advance_to(now_ms)
+                    return True
+        return False
+
+    @cached_property
+    def _held_times(self) -> Callable[[int], Row]:
+        """The first due time and the last arrival among the requests that a batch left on hold."""
+
+        @lru_cache(maxsize=1)
+        def look_up(batch_no: int) -> Row:
+            held = self.store.changed_in(batch_no).where(is_held())
+            return held.selectExpr("min(scheduled_at_ms)", "max(ts_ms)").first()
+
+        return look_up
+
 
 @dataclass(kw_only=True)
 class ExpiringLeads(UserStoreJob):
@@ -180,13 +208,16 @@ class MissedQuoteRecovery(MatchingJob):
     def waiting(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.checkpoint}/waiting")
 
+    def waiting_for_contacts(self, batch_no: int) -> DataFrame | None:
+        return self.waiting.read(before=batch_no)
+
     def handle(self, batch: QuoteBatch) -> None:
         missed = batch.matched().where(f"NOT ({JOINED})").drop("contact")
         upserts = batch.contact_writes.where("NOT deleted")
         is_recovered = F.expr(f"coalesce(contact.ts_ms - ts_ms <= {self.wait_ms}, false)")
-        has_run_out = F.col("ts_ms") < batch.now_ms - self.wait_ms
+        has_run_out = (F.col("ts_ms") + self.wait_ms < batch.now_ms).eqNullSafe(True)
         with (
-            cached(union(missed, self.waiting.read(before=batch.number))) as waiting,
+            cached(union(missed, self.waiting_for_contacts(batch.number))) as waiting,
             cached(match_contacts(waiting, upserts, direction="forward")) as matched,
         ):
             unmatched = matched.where(~is_recovered).drop("contact")

@@ -14,9 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from leadline.functions.times import HOUR_MS
 from leadline.operators.contacts import CONTACT_KEY, contact_records, contact_writes
-from leadline.operators.dedup import latest_by_key
 from leadline.operators.leads import (
     QUOTE_COLUMNS,
     REQUEST_COLUMNS,
@@ -41,12 +39,13 @@ class QuoteBatch:
     """The valid quotes of one batch, with all the contact writes that can bear on them.
 
     ``now_ms`` is the latest arrival in the batch's part of the quote log, or a later clock mark.
+    It is None in a batch of contacts alone, which only a job with waiting quotes gets to see.
     """
 
     number: int
     quotes: DataFrame
     contact_writes: DataFrame
-    now_ms: int
+    now_ms: int | None
 
     def matched(self) -> DataFrame:
         """Every quote with the contact write that was in force when it arrived."""
@@ -63,15 +62,17 @@ class MatchingJob(LeadJob):
     """Reads both logs as one stream, keeps the contacts, and leaves the rest to :meth:`handle`.
 
     Contacts may be read ahead of the quotes, but not behind them: to limit the size of batches,
-    limit the quotes alone. Replaced contacts are kept for quotes up to ``lateness_ms`` late.
+    limit the quotes alone. Every version of a contact is kept, so no quote is too late for its own.
     """
 
-    lateness_ms: int = HOUR_MS
-
     @abstractmethod
     def handle(self, batch: QuoteBatch) -> None:
         """Update the job's own state and publish, in a way that is safe to repeat."""
 
+    def waiting_for_contacts(self, batch_no: int) -> DataFrame | None:
+        """The quotes of earlier batches that the job still wants to match, if it keeps any."""
+        return None
+
     @cached_property
     def clock(self) -> Clock:
         return Clock(self.spark, self.checkpoint)
@@ -95,7 +96,6 @@ class MatchingJob(LeadJob):
             found = records.selectExpr(
                 f"count_if({MALFORMED}) AS malformed",
                 f"count_if({IS_CONTACT}) AS contacts",
-                f"min(ts_ms) FILTER (WHERE NOT {IS_CONTACT}) AS from_ms",
                 f"max(ts_ms) FILTER (WHERE NOT {IS_CONTACT}) AS now_ms",
             ).first()
             if found.malformed:
@@ -103,27 +103,18 @@ class MatchingJob(LeadJob):
 
             writes = contact_writes(records.where(IS_CONTACT))
             if found.contacts:
-                self._keep_contacts(writes, batch_no, found.from_ms)
-            if found.now_ms is not None:
-                quotes = records.where(IS_QUOTE).select(*QUOTE_COLUMNS)
-                with self._earlier_contacts(quotes, batch_no) as earlier:
+                self.contact_history.compact(batch_no, keep=lambda versions: versions)
+                self.contact_history.append(writes, batch_no)
+            quotes = records.where(IS_QUOTE).select(*QUOTE_COLUMNS)
+            waiting = self.waiting_for_contacts(batch_no)
+            if found.now_ms is not None or waiting is not None:
+                with self._earlier_contacts(union(quotes, waiting), batch_no) as earlier:
                     self.handle(QuoteBatch(batch_no, quotes, union(writes, earlier), found.now_ms))
 
-    def _keep_contacts(self, writes: DataFrame, batch_no: int, quotes_from_ms: int | None) -> None:
-        """Store a batch's writes, and now and then drop those that no quote can see any more."""
-
-        def still_needed(kept: DataFrame) -> DataFrame:
-            if quotes_from_ms is None:
-                return kept
-            return _in_force_since(kept, quotes_from_ms - self.lateness_ms)
-
-        self.contact_history.compact(batch_no, still_needed)
-        self.contact_history.append(writes, batch_no)
-
     def _earlier_contacts(
         self, quotes: DataFrame, batch_no: int
     ) -> AbstractContextManager[DataFrame | None]:
-        """The stored writes that a batch needs. If they are few, the store is scanned only once."""
+        """The stored writes that some quotes need. If they are few, the store is read only once."""
         history = self.contact_history.history(before=batch_no)
         if history is None:
             return nullcontext()
@@ -131,9 +122,3 @@ class MatchingJob(LeadJob):
         users = quotes.selectExpr("user_id AS record_key")
         needed = narrow_to_keys(stored, users, CONTACT_KEY, "keep_all")
         return nullcontext(stored) if needed is stored else cached(needed)
-
-
-def _in_force_since(writes: DataFrame, instant_ms: int) -> DataFrame:
-    """The contact writes that a quote from this instant on can still see."""
-    settled = latest_by_key(writes.where(f"ts_ms <= {instant_ms}"), CONTACT_KEY)
-    return union(writes.where(f"ts_ms > {instant_ms}"), settled)

@@ -10,6 +10,7 @@ import pytest
 from leadline.cli import STREAM_JOBS, main, parse_topic
 from leadline.sources.tables import VersionedTable
 from leadline.sources.topics import BrokerTopic, FolderTopic
+from leadline.streaming.job import request_stop
 from tests.logs import contact, deliver, quote, record, rows
 
 
@@ -85,6 +86,23 @@ def test_an_application_resumes_under_its_id(spark, topics):
     assert rows(spark.read.parquet(f"{topics}/contact_requests"), "record_key") == [("1",)]
 
 
+def test_an_application_releases_a_lone_lead_without_further_input(spark, tmp_path):
+    deliver(tmp_path / "text_lines", [])
+    deliver(tmp_path / "quotes_created", [quote(0, "1")])
+    deliver(tmp_path / "contact_details", [contact(0, "1")])
+
+    def stop_after_release():
+        deadline = time.monotonic() + 90
+        while not (tmp_path / "contact_requests/commit=1").exists() and time.monotonic() < deadline:
+            time.sleep(0.1)
+        request_stop(spark, f"{tmp_path}/one/long_words")
+
+    threading.Thread(target=stop_after_release, daemon=True).start()
+    places = [f"--topics={tmp_path}", f"--checkpoints={tmp_path}"]
+    main(["application", "--id=one", *places, "--hold-ms=1500", "--batch-limit=1", "--strict"])
+    assert rows(spark.read.parquet(f"{tmp_path}/contact_requests"), "record_key") == [("1",)]
+
+
 def test_an_application_on_the_real_clock_cannot_be_drained(topics):
     with pytest.raises(SystemExit, match="--drain"):
         main(["application", "--id=one", f"--topics={topics}", "--wall-clock", "--drain"])

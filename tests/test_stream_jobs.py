@@ -4,12 +4,13 @@ import json
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from leadline.operators.requests import request_records
 from leadline.sources.tables import Commits
-from leadline.sources.topics import FolderTopic
+from leadline.sources.topics import FolderTopic, to_broker
 from leadline.streaming.contacts import ContactChangeFeed, ContactUpserts
 from leadline.streaming.fixed_lookup import FixedLookupLeads
 from leadline.streaming.floods import FloodAlerts
@@ -18,11 +19,18 @@ from leadline.streaming.leads import (
     DeduplicatedLeads,
     DelayedLeads,
     EnrichedLeads,
+    LedgerUpdates,
     MissedQuoteRecovery,
 )
 from leadline.streaming.wall_clock import WallClockLeads
-from leadline.streaming.words import HourlyWordCounts, LineArchive, WordCounter
-from tests.logs import START_MS, contact, deliver, quote, record, rows
+from leadline.streaming.words import (
+    FirstSeenWords,
+    HourlyWordCounts,
+    LineArchive,
+    RunningWordCounts,
+    WordCounter,
+)
+from tests.logs import START_MS, as_if_large, contact, deliver, quote, record, rows
 
 
 @pytest.fixture
@@ -87,7 +95,7 @@ def test_contacts_may_be_read_ahead_of_quotes_that_come_in_small_batches(lead_jo
     ]
     for seconds in (5, 15, 22, 25, 35, 40):
         deliver(tmp_path / "quotes", [quote(seconds, "1", offers=seconds)])
-    job = lead_job(EnrichedLeads, contacts=versions, lateness_ms=0)
+    job = lead_job(EnrichedLeads, contacts=versions)
     job.quotes = FolderTopic(job.quotes.path, files_per_batch=1)
     assert published(job, "quotes_number", "name") == [
         (15, "Ada"),
@@ -98,18 +106,70 @@ def test_contacts_may_be_read_ahead_of_quotes_that_come_in_small_batches(lead_jo
     assert len(Commits(job.spark, job.output.path).numbers()) == 6
 
 
-def test_compacting_the_contacts_keeps_the_versions_that_late_quotes_need(lead_job):
-    versions = [contact(seconds, "1", f"v{seconds}") for seconds in (0, 10, 20, 90, 200)]
+@pytest.mark.parametrize("compact_every", [1, 16])
+def test_a_quote_finds_its_contact_however_late_it_is_read(lead_job, at_scale, compact_every):
+    versions = [contact(seconds, "1", f"v{seconds}") for seconds in (0, 10, 20, 90, 30_000)]
     lead_job(EnrichedLeads, [quote(1, "1")], versions[:-1]).drain()
-    compacting = lead_job(EnrichedLeads, [quote(100, "1")], versions[-1:], lateness_ms=30_000)
-    compacting.contact_history.compact_every = 1
+    compacting = lead_job(EnrichedLeads, [quote(20_000, "1")], versions[-1:])
+    compacting.contact_history.compact_every = compact_every
     compacting.drain()
-    assert rows(compacting.contact_history.history(), "name") == [("v20",), ("v200",), ("v90",)]
+    assert bool(compacting.contact_history.snapshots.numbers()) == (compact_every == 1)
 
     late = lead_job(EnrichedLeads, [quote(70, "1")])
     assert published(late, "name") == [("v0",), ("v20",), ("v90",)]
 
 
+@pytest.mark.parametrize("size", [nullcontext, as_if_large])
+def test_a_batch_of_contacts_alone_recovers_a_waiting_quote(spark, lead_job, tmp_path, size):
+    settings = {"dead_letters": str(tmp_path / "dead")}
+    with size(spark):
+        lead_job(MissedQuoteRecovery, [quote(0, "1"), quote(0, "2")], **settings).drain()
+        job = lead_job(MissedQuoteRecovery, contacts=[contact(10, "1")], **settings)
+        assert published(job, "user_id") == [("1",)]
+        job = lead_job(MissedQuoteRecovery, [quote(100, "9")], **settings)
+        assert published(job, "user_id") == [("1",)]
+    assert rows(Commits(spark, job.dead_letters).read_all(), "user_id") == [("2",)]
+
+
+def test_a_rule_can_set_each_requests_hold(lead_job):
+    quotes = [quote(0, "1", offers=2), quote(0, "2", offers=9), quote(5, "3")]
+    contacts = [contact(0, "1"), contact(0, "2")]
+    job = lead_job(DelayedLeads, quotes, contacts, hold_rule="1000 * quotes_number")
+    assert published(job, "user_id", "scheduled_at_ms") == [("1", START_MS + 2000)]
+
+
+def test_the_ledgers_changelog_is_sent_oldest_first(spark, lead_job):
+    job = lead_job(LedgerUpdates, [quote(seconds, "1") for seconds in (3, 1, 2)], [contact(0, "1")])
+    job.drain()
+    messages = to_broker(job.output.read(spark)).collect()
+    assert [json.loads(each.value)["deduplicatedNumber"] for each in messages] == [0, 1, 2]
+
+
+def test_running_counts_are_sent_oldest_first_with_their_place(spark, tmp_path):
+    lines = [record(1, None, "string", seq=1), record(0, None, "string a string", seq=2)]
+    output = FolderTopic(f"{tmp_path}/out")
+    wiring = {"checkpoint": f"{tmp_path}/c", "lines": deliver(tmp_path / "lines", lines)}
+    RunningWordCounts(spark=spark, output=output, **wiring).drain()
+    messages = to_broker(output.read(spark, "pos INT")).collect()
+    assert [each.value for each in messages] == [b"1", b"2", b"3"]
+    places = [tuple(int(value) for _, value in each.headers) for each in messages]
+    assert places == [(START_MS, 2, 0), (START_MS, 2, 2), (START_MS + 1000, 1, 0)]
+
+
+def test_lines_that_land_out_of_order_are_counted_and_repeat_no_word(spark, tmp_path):
+    for line in (record(86_400, None, "string"), record(0, None, "string filter")) * 2:
+        deliver(tmp_path / "lines", [line])
+    wiring = {"spark": spark, "lines": FolderTopic(f"{tmp_path}/lines", files_per_batch=1)}
+    late, firsts = FolderTopic(f"{tmp_path}/late"), FolderTopic(f"{tmp_path}/firsts")
+    hourly = HourlyWordCounts(
+        **wiring, checkpoint=f"{tmp_path}/a", output=f"{tmp_path}/counts", late_lines=late
+    )
+    hourly.drain()
+    FirstSeenWords(**wiring, checkpoint=f"{tmp_path}/b", output=firsts).drain()
+    assert rows(hourly.table.read(), "word", "word_count") == [("filter", 2), *[("string", 2)] * 2]
+    assert rows(firsts.read(spark), "payload") == [("filter",), ("string",)]
+
+
 def test_a_repeat_is_counted_in_the_store_but_not_published(lead_job):
     quotes = [quote(0, "1", "missed"), quote(2, "1", "ref1", key="e1"), quote(3, "1", "ref2", 3)]
     job = lead_job(DeduplicatedLeads, quotes, [contact(1, "1", id="9")])
@@ -239,13 +299,14 @@ def test_an_archive_gives_back_the_very_same_log(spark, tmp_path):
 
 
 def test_a_flood_across_a_stop_is_reported_once_when_its_window_closes(spark, tmp_path):
+    alert = [("1", START_MS, 11, 15)]
     deliveries = [
-        ([quote(seconds, "1") for seconds in (0, 1, 2, 3, 4, 240)], []),
-        ([quote(299.999, "1", offers=2) for _ in range(4)], []),
-        ([quote(300, "2")], [("1", START_MS, 10, 14)]),
-        ([quote(900, "1")], [("1", START_MS, 10, 14)]),
+        ([quote(seconds, "1") for seconds in (0, 1, 2, 3, 4, 240)], [], []),
+        ([quote(299, "1", offers=2) for _ in range(4)], [], [("1", START_MS, 10, 14)]),
+        ([quote(299.999, "1"), quote(300, "2")], alert, alert),
+        ([quote(900, "1"), quote(299, "late")], alert, alert),
     ]
-    for records, expected in deliveries:
+    for records, closed, with_open in deliveries:
         job = FloodAlerts(
             spark=spark,
             checkpoint=f"{tmp_path}/checkpoint",
@@ -253,7 +314,8 @@ def test_a_flood_across_a_stop_is_reported_once_when_its_window_closes(spark, tm
             output=f"{tmp_path}/alerts",
         )
         job.drain()
-        assert rows(job.read()) == expected
+        assert (rows(job.read()), rows(job.read(with_open=True))) == (closed, with_open)
+    assert rows(job.late.read_all(), "user_id") == [("late",)]
 
 
 def test_a_running_job_takes_up_new_input_and_stops_on_request(spark, tmp_path):
