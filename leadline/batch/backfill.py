@@ -38,7 +38,6 @@ def backfill_leads(
     As on a cold start, all contacts are loaded before the first quote. Quotes are read up to
     ``as_of_ms``, by default the end of their log. Returns the released leads as written.
     """
-    spark = quote_log.sparkSession
     if as_of_ms is None:
         as_of_ms = last_arrival_ms(quote_log)
     else:
@@ -48,7 +47,7 @@ def backfill_leads(
     records = checkpoint(drop_sound_payloads(records).drop("ts", "sent_at", "event_id"))
     if strict:
         fail_on_malformed(records)
-    VersionedTable(spark, f"{output}/quarantine").replace(malformed_records(records))
+    _replace(f"{output}/quarantine", malformed_records(records))
 
     quotes = user_quotes(records).select(*QUOTE_COLUMNS).drop("record_key")
     contacts = current_contacts(contact_writes(records.where("log_name = 'contacts'")))
@@ -57,6 +56,12 @@ def backfill_leads(
     leads = mark_released(firsts.join(contacts_by_user(contacts), USER), as_of_ms)
     leads = checkpoint(leads.drop("released_now").withColumn("due_day", utc_day("scheduled_at_ms")))
 
-    VersionedTable(spark, f"{output}/held").replace(leads.where("NOT forwarded"))
-    released = VersionedTable(spark, f"{output}/released")
-    return released.replace(leads.where("forwarded"), partition_by="due_day")
+    _replace(f"{output}/held", leads.where("NOT forwarded"))
+    return _replace(f"{output}/released", leads.where("forwarded"), partition_by="due_day")
+
+
+def _replace(path: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    table = VersionedTable(rows.sparkSession, path)
+    written = table.replace(rows, partition_by)
+    table.retire_older()
+    return written

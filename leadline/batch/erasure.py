@@ -1,5 +1,7 @@
 """Carrying the deletion of contacts through to the archive of published requests."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from leadline.operators.requests import request_records
 from leadline.schemas import ARRIVAL
 from leadline.sources.tables import VersionedTable
 
+logger = logging.getLogger(__name__)
+
 
 def erase_gone_users(
     archive: DataFrame, contact_writes: DataFrame, cleaned: VersionedTable
@@ -21,6 +25,9 @@ def erase_gone_users(
 
     Their records are marked ``erased`` and keep all other fields. Malformed records are left out,
     since they may hold the details of anyone. Returns the copy as written.
+
+    Older copies that ``cleaned`` itself wrote are removed. Those of earlier runs are hidden from
+    readers but stay on disk, and a warning names each until its owner deletes it.
     """
     writes = contact_writes.select(*CONTACT_KEY, *ARRIVAL, "deleted")
     last_writes = latest_by_key(writes, CONTACT_KEY)
@@ -29,4 +36,7 @@ def erase_gone_users(
     marked = lookup_join(records, gone, USER, "left").withColumn("erased", F.isnotnull("deleted"))
     scrubbed = F.when(F.col("erased"), without_field("payload", "contactDetails"))
     copy = marked.withColumn("payload", scrubbed.otherwise(F.col("payload")))
-    return cleaned.replace(copy.select(*archive.drop("erased").columns, "erased"))
+    written = cleaned.replace(copy.select(*archive.drop("erased").columns, "erased"))
+    for folder in cleaned.retire_older():
+        logger.warning("the erasure is not complete until %s is deleted", folder)
+    return written

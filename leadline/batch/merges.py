@@ -1,5 +1,7 @@
 """Merging increments of the logs into stored tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from leadline.operators.leads import (
     user_quotes,
 )
 from leadline.operators.records import union
-from leadline.operators.requests import new_leads_log
+from leadline.operators.requests import new_leads_log, request_records
 from leadline.operators.words import count_long_words
 from leadline.session import cached
 from leadline.sources.tables import Commits, KeyedTable, PartitionedTable, VersionedTable, or_empty
@@ -38,6 +40,30 @@ def merge_contacts(table: VersionedTable, increment: DataFrame) -> DataFrame:
     return table.replace(current_contacts(union(writes, table.read())))
 
 
+class WeeklyLoads:
+    """Remembers how many records each week had when it was loaded into a ``target``.
+
+    A week that has as many now is left alone. The latest week may still have been open, and is
+    loaded afresh if it has grown. Growth in an older week is an error rather than a silent loss.
+    """
+
+    def __init__(self, target: Commits):
+        self.target = target
+        self.sizes = Commits(target.spark, f"{target.root.path}/_sizes")
+
+    def run(self, week: DataFrame, monday_ms: int, load: Callable[[int], None]) -> None:
+        """Call ``load`` if need be, with a new number from ``monday_ms`` on to write under."""
+        size = week.count()
+        done = [number for number in self.sizes.numbers(monday_ms + WEEK_MS) if number >= monday_ms]
+        if done and self.sizes.read(done[-1]).first().records >= size:
+            return
+        number = max([monday_ms, *(begun + 1 for begun in self.target.numbers())])
+        if number >= monday_ms + WEEK_MS:
+            raise ValueError(f"{self.target.root.path} already holds a later load than {monday_ms}")
+        load(number)
+        self.sizes.write(week.sparkSession.sql(f"SELECT {size}L AS records"), number)
+
+
 class WeeklyLedger:
     """Lead deduplication as a weekly batch: a ``ledger`` of users and a folder of ``leads``."""
 
@@ -45,29 +71,43 @@ class WeeklyLedger:
         self.spark = spark
         self.ledger = KeyedTable(spark, ledger, USER)
         self.leads = Commits(spark, leads)
+        self.loads = WeeklyLoads(self.ledger.changes)
 
     def merge_week(self, quote_log: DataFrame, writes: DataFrame, monday_ms: int) -> None:
         """Merge the quotes of one week, and no others, given the ``writes`` to all contacts.
 
-        Weeks must be complete and come oldest first. One that was merged before is left alone.
+        Weeks must come oldest first. See :class:`WeeklyLoads` for merging one again.
         """
-        if _is_new_load(self.ledger.changes, self.leads, monday_ms):
-            self._update_ledger(quote_log, writes, monday_ms)
-            self.leads.write(new_leads_log(self.ledger.changed_in(monday_ms)), monday_ms)
+        week = quote_log.where(arrived_in_week(monday_ms))
+
+        def load(number: int) -> None:
+            self._update_ledger(week, writes, monday_ms, number)
+            changed = self.ledger.changed_in(number)
+            published = [each for each in self.leads.numbers() if each >= monday_ms]
+            if published:
+                users = request_records(self.leads.read(*published)).select(*USER)
+                changed = changed.join(users, USER, "left_anti")
+            self.leads.write(new_leads_log(changed), number)
+
+        self.loads.run(week, monday_ms, load)
 
     def read(self) -> DataFrame:
         """Each user's first request, its repeats, and the weeks of its first and last change."""
         return or_empty(self.spark, self.ledger.read(), LEDGER_SUMMARY)
 
-    def _update_ledger(self, quote_log: DataFrame, writes: DataFrame, monday_ms: int) -> None:
-        quotes = user_quotes(quote_records(quote_log.where(arrived_in_week(monday_ms))))
+    def _update_ledger(
+        self, quote_log: DataFrame, writes: DataFrame, monday_ms: int, number: int
+    ) -> None:
+        quotes = user_quotes(quote_records(quote_log))
         known = writes.where(F.col("ts_ms") < monday_ms + WEEK_MS)
         joined = joined_quotes(match_contacts(quotes, known))
         week = utc_day(F.lit(monday_ms))
         with cached(joined.select(*REQUEST_COLUMNS, week.alias("inserted_week"))) as requests:
             stored = self.ledger.lookup(requests, before=monday_ms)
             merged = first_with_repeats(requests, USER, stored=stored)
-            self.ledger.upsert(merged.withColumn("updated_week", week), monday_ms)
+            # Reloading must not compact the ledger, which has to stay readable as of Monday.
+            write = self.ledger.upsert if number == monday_ms else self.ledger.append
+            write(merged.withColumn("updated_week", week), number)
 
 
 class DailyWordCounts:
@@ -76,34 +116,27 @@ class DailyWordCounts:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.table = PartitionedTable(spark, path, "day")
+        self.loads = WeeklyLoads(self.table.loads)
 
     def load_week(self, line_log: DataFrame, monday_ms: int) -> None:
         """Add the lines of one week, rewriting only their days.
 
-        Weeks must be complete and come oldest first. One that was loaded before is left alone.
+        Weeks must come oldest first. See :class:`WeeklyLoads` for loading one again.
         """
-        if not _is_new_load(self.table.loads, self.table.loads, monday_ms):
-            return
-        sent_day = utc_day(F.expr("unix_millis(coalesce(sent_at, ts))"))
-        lines = line_log.where(arrived_in_week(monday_ms)).withColumn("day", sent_day)
+        week = line_log.where(arrived_in_week(monday_ms))
+        self.loads.run(week, monday_ms, lambda number: self._add(week, monday_ms, number))
+
+    def _add(self, week: DataFrame, monday_ms: int, number: int) -> None:
+        lines = week.withColumn("day", utc_day(F.expr("unix_millis(coalesce(sent_at, ts))")))
         days = [row.day for row in lines.select("day").distinct().collect()]
         added = count_long_words(lines, "day").withColumn("loads", F.expr("1L"))
         merged = (
-            union(added, self.table.read(days))
+            union(added, self.table.read(days, before=monday_ms))
             .groupBy("day", "word")
             .agg(F.sum("word_count").alias("word_count"), F.sum("loads").alias("loads"))
         )
-        self.table.replace_partitions(merged, monday_ms)
+        self.table.replace_partitions(merged, number)
 
     def read(self) -> DataFrame:
         """The count of each day and word, and the number of ``loads`` that added to it."""
         return or_empty(self.spark, self.table.read(), DAILY_COUNT)
-
-
-def _is_new_load(begun: Commits, finished: Commits, number: int) -> bool:
-    """Whether a load is still to be done. Raises if a later one has been begun."""
-    if finished.folder(number).exists():
-        return False
-    if number < max(begun.numbers(), default=number):
-        raise ValueError(f"{begun.root.path} already holds a later load than {number}")
-    return True

@@ -21,7 +21,7 @@ from leadline.operators.validation import (
 from leadline.plans import inputs
 from leadline.schemas import ARRIVAL, CONTACT, QUOTE, REQUEST_V5, REQUEST_V6
 from leadline.session import checkpoint, stored, work_folder
-from leadline.sources.tables import VersionedTable
+from leadline.sources.tables import Commits, VersionedTable
 from leadline.sources.topics import FolderTopic
 
 QUOTE_FIELDS = ("event_id", "reference", "user_id", "quotes_number")
@@ -177,6 +177,11 @@ def _decoded(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
 
 
 def _publish(records: DataFrame, path: str) -> DataFrame:
-    topic = FolderTopic(path)
-    topic.publish(records.select("seq", "ts", "record_key", "payload"), batch_no=0)
-    return topic.read(records.sparkSession).select("seq", "record_key", "payload")
+    """Append the records that a topic does not have yet, and read all of it back."""
+    spark, topic = records.sparkSession, FolderTopic(path)
+    earlier = Commits(spark, path).numbers()
+    if earlier:
+        records = records.join(topic.read(spark), "seq", "left_anti")
+    batch_no = max(earlier, default=-1) + 1
+    topic.publish(records.select("seq", "ts", "record_key", "payload"), batch_no)
+    return topic.read(spark).select("seq", "record_key", "payload")

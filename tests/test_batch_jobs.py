@@ -40,6 +40,7 @@ def test_a_backfill_parts_released_from_held_and_a_rerun_replaces_both(spark, lo
     backfill_leads(quotes, contacts, str(tmp_path), as_of_ms=START_MS + 20_000)
     assert rows(released.read()) == []
     assert rows(held.read(), "user_id", "deduplicated_number") == [("1", 1)]
+    assert rows(spark.read.parquet(f"{tmp_path}/held"), "user_id") == [("1",)]
 
     with pytest.raises(MalformedRecordError):
         backfill_leads(quotes, contacts, str(tmp_path), strict=True)
@@ -68,6 +69,16 @@ def test_a_week_is_merged_into_the_ledger_once_and_in_order(spark, log, tmp_path
         weekly.merge_week(quotes, writes, START_MS + WEEK_MS)
 
 
+def test_a_week_that_has_grown_is_merged_again_without_repeating_a_lead(spark, log, tmp_path):
+    quotes = [quote(0, "1"), quote(DAY, "1"), quote(DAY, "2")]
+    writes = contact_writes(contact_records(log(contact(0, "1"), contact(0, "2"))))
+    weekly = WeeklyLedger(spark, f"{tmp_path}/ledger", f"{tmp_path}/leads")
+    for so_far in (quotes[:1], quotes):
+        weekly.merge_week(log(*so_far), writes, START_MS)
+    assert rows(weekly.read(), "user_id", "deduplicated_number") == [("1", 1), ("2", 0)]
+    assert rows(request_records(weekly.leads.read_all()), "user_id") == [("1",), ("2",)]
+
+
 def test_a_late_line_corrects_its_own_day_alone(spark, log, tmp_path):
     lines = log(
         record(0, None, "string"),
@@ -109,7 +120,7 @@ def test_a_sweep_publishes_each_due_request_once_even_after_a_crash(
     assert rows(sweeper.published.read_all(), "record_key") == [("1",), ("2",)]
 
 
-def test_erasure_removes_only_the_details_of_users_who_stay_deleted(spark, log, tmp_path):
+def test_erasure_removes_only_the_details_of_users_who_stay_deleted(spark, log, tmp_path, caplog):
     def request(user):
         return {"userId": user, "contactDetails": {"name": "Ada"}, "fresh": True}
 
@@ -127,7 +138,12 @@ def test_erasure_removes_only_the_details_of_users_who_stay_deleted(spark, log,
         {"userId": "gone", "fresh": True},
         request("unknown"),
     ]
-    assert rows(erase_gone_users(once, writes, cleaned)) == rows(once)
+    assert rows(once) == rows(erase_gone_users(once, writes, cleaned))
+    assert [folder.name for folder in tmp_path.iterdir()] == ["commit=1"]
+
+    erase_gone_users(archive, writes, VersionedTable(spark, str(tmp_path)))
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+    assert f"{tmp_path}/_retired-1 is deleted" in caplog.text
 
 
 def test_rekeyed_files_hold_each_users_records_together_and_in_order(

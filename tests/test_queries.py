@@ -36,6 +36,11 @@ RESUMABLE = (
     "debounced_leads",
     "missed_quote_recovery",
     "broker_topic_jobs",
+    "quote_flood_alerts",
+    "text_sink",
+    "event_sink",
+    "word_counts_merge",
+    "ledger_merge",
 )
 
 
