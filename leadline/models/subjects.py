@@ -4,6 +4,9 @@ Lines are short and keep to one subject, so the model is a mixture of word distr
 words, one per subject, are read off the co-occurrence of the most frequent words (Arora et al.,
 "A practical algorithm for topic modeling with provable guarantees", 2013), and a few passes of
 expectation maximisation refine them. Each pass sums a matrix of fixed size over all lines.
+
+All words are hashed into a fixed number of features, so none is left out for being rare and the
+model does not grow with the vocabulary.
 """
 
 import sys
@@ -14,15 +17,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Tasks receive this module's code with their work, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-VOCABULARY_SIZE = 20_000
-MIN_OCCURRENCES = 3
+FEATURES = 2**18
 MAX_OCCURRENCES_PER_LINE = 0.25
 SEED_WORDS_PER_SUBJECT = 24
 ANCHOR_CANDIDATES_PER_SUBJECT = 3
@@ -31,21 +33,22 @@ SMOOTHING = 0.1
 # A word that has the same neighbour this often, and in a third of its uses, is boilerplate.
 MIN_STOCK_PHRASE_USES = 5
 
-# A longer line is read in full, but weighs no more than one of this many words.
-FULL_WEIGHT_WORDS = 20
-
 
 @dataclass(frozen=True)
 class SubjectModel:
-    """How often each word of the ``vocabulary`` (rows) is used for each subject (columns)."""
+    """How often each feature of the ``vocabulary`` (rows) is used for each subject (columns).
+
+    ``names`` has the most frequent word of each feature.
+    """
 
     vocabulary: pa.Array
+    names: pa.Array
     counts: np.ndarray
 
     def assign(self, lines: DataFrame) -> DataFrame:
         """Replace ``words`` by the likeliest ``subject``, its ``confidence`` and ``subject_words``.
 
-        All three are null for a line without any word of the vocabulary.
+        A line without any telling word gets the commonest subject.
         """
         schema = StructType(list(lines.drop("words").schema))
         schema.add("subject", "integer").add("confidence", "double").add("subject_words", "string")
@@ -54,22 +57,22 @@ class SubjectModel:
         def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 bag = _Bag.of(batch["words"], self.vocabulary)
-                chances, unknown = self.chances(bag), bag.sizes() == 0
-                best = pa.array(chances.argmax(axis=1), pa.int32(), mask=unknown)
+                chances = self.chances(bag)
+                best = pa.array(chances.argmax(axis=1), pa.int32())
                 yield (
                     batch.drop_columns("words")
                     .append_column("subject", best)
-                    .append_column("confidence", pa.array(chances.max(axis=1), mask=unknown))
+                    .append_column("confidence", pa.array(chances.max(axis=1)))
                     .append_column("subject_words", labels.take(best))
                 )
 
-        return lines.mapInArrow(label, schema)
+        return _hashed(lines).mapInArrow(label, schema)
 
     def labels(self, words: int = 5) -> list[str]:
         """For each subject, the words that it uses most beyond the average subject."""
         surplus = self.counts - self.counts.mean(axis=1, keepdims=True)
         typical = np.argsort(-surplus, axis=0, kind="stable")[:words].T
-        return [" ".join(self.vocabulary.take(row).to_pylist()) for row in typical]
+        return [" ".join(self.names.take(row).to_pylist()) for row in typical]
 
     def chances(self, bag: "_Bag") -> np.ndarray:
         """The probability of each subject (columns) for each line (rows)."""
@@ -82,10 +85,10 @@ class SubjectModel:
 
 def learn_subjects(lines: DataFrame, subjects: int, passes: int = 6) -> SubjectModel:
     """Learn from the array column ``words``, which is read once per pass and three times more."""
-    vocabulary = _telling_words(lines)
+    vocabulary, names = _telling_features(lines)
     size, subjects = len(vocabulary), max(1, min(subjects, len(vocabulary)))
     if size == 0:
-        return SubjectModel(vocabulary, np.zeros((0, subjects)))
+        return SubjectModel(vocabulary, names, np.zeros((0, subjects)))
 
     seeds = min(size, subjects * SEED_WORDS_PER_SUBJECT)
     together = _sum_over(lines, vocabulary[:seeds], (seeds, seeds), _Bag.co_occurrence)
@@ -93,7 +96,7 @@ def learn_subjects(lines: DataFrame, subjects: int, passes: int = 6) -> SubjectM
     counts = np.zeros((size, subjects))
     counts[:seeds] = together[:, anchors]
 
-    model = SubjectModel(vocabulary, counts)
+    model = SubjectModel(vocabulary, names, counts)
     for _ in range(passes):
         model = _refine(model, lines)
     return model
@@ -127,14 +130,13 @@ class _Bag:
 
     def counts_by(self, chances: np.ndarray) -> np.ndarray:
         """Each word's uses per subject, when lines are shared out among subjects by ``chances``."""
-        weights = FULL_WEIGHT_WORDS / np.maximum(self.sizes(), FULL_WEIGHT_WORDS)
         counts = np.zeros((self.words, chances.shape[1]))
-        np.add.at(counts, self.word, (chances * weights[:, None])[self.line])
+        np.add.at(counts, self.word, chances[self.line])
         return counts
 
 
-def _telling_words(lines: DataFrame) -> pa.Array:
-    """The most frequent words, less those that are in most lines or belong to stock phrases."""
+def _telling_features(lines: DataFrame) -> tuple[pa.Array, pa.Array]:
+    """The features by frequency and their names, less those of stop words and stock phrases."""
     neighbours = lines.selectExpr(
         """inline(flatten(transform(words, (word, place) -> array(
             struct(word, 0 AS side, get(words, place - 1) AS neighbour),
@@ -150,13 +152,24 @@ def _telling_words(lines: DataFrame) -> pa.Array:
         )
     )
     most_uses = MAX_OCCURRENCES_PER_LINE * lines.count()
-    chosen = (
-        usage.where(F.col("uses").between(MIN_OCCURRENCES, most_uses))
-        .where(f"in_one_phrase < greatest({MIN_STOCK_PHRASE_USES}, uses / 3)")
-        .orderBy(F.desc("uses"), "word")
-        .limit(VOCABULARY_SIZE)
+    is_telling = f"""uses <= {most_uses}
+        AND in_one_phrase < greatest({MIN_STOCK_PHRASE_USES}, uses / 3)"""
+    by_feature = usage.groupBy(_feature(F.col("word")).alias("feature")).agg(
+        F.expr("max(struct(uses, word)).word AS word"),
+        F.expr("sum(uses) AS all_uses"),
+        F.expr(f"sum(uses) FILTER (WHERE {is_telling}) AS telling_uses"),
     )
-    return pa.array([row.word for row in chosen.collect()], pa.string())
+    chosen = by_feature.where("2 * telling_uses > all_uses").toArrow()
+    chosen = chosen.sort_by([("all_uses", "descending"), ("word", "ascending")])
+    return chosen["feature"].combine_chunks(), chosen["word"].combine_chunks()
+
+
+def _feature(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(FEATURES))
+
+
+def _hashed(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("words", F.transform("words", _feature))
 
 
 def _anchor_words(together: np.ndarray, subjects: int) -> list[int]:
@@ -178,7 +191,7 @@ def _refine(model: SubjectModel, lines: DataFrame) -> SubjectModel:
         return bag.counts_by(model.chances(bag))
 
     counts = _sum_over(lines, model.vocabulary, model.counts.shape, expected_counts)
-    return SubjectModel(model.vocabulary, counts)
+    return SubjectModel(model.vocabulary, model.names, counts)
 
 
 def _sum_over(
@@ -195,7 +208,7 @@ def _sum_over(
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "amount": total[cells]})
 
-    partial = lines.select("words").mapInArrow(task_sums, "cell BIGINT, amount DOUBLE")
+    partial = _hashed(lines.select("words")).mapInArrow(task_sums, "cell BIGINT, amount DOUBLE")
     sums = partial.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
     matrix = np.zeros(shape)
     matrix.flat[sums["cell"].to_numpy()] = sums["amount"].to_numpy()

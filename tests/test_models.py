@@ -107,18 +107,20 @@ def test_planted_subjects_are_found_despite_common_words_and_a_footer(spark):
         own = chance.choices(range(40), [1 / (rank + 2) for rank in range(40)], k=4)
         words = [f"subject{subject}_{n}" for n in own]
         words += ["everywhere", *(f"filler{chance.randrange(300)}" for _ in range(3))]
+        words += [f"rare{chance.randrange(10**9)}" for _ in range(2)]
         footer = ["posted", "through", "example", "mailer"] * (chance.random() < 0.15)
         return subject, chance.sample(words, len(words)) + footer
 
     def table(lines):
         return checkpoint(spark.createDataFrame(lines, "planted INT, words ARRAY<STRING>"))
 
-    model = learn_subjects(table([line(n % 5) for n in range(2000)] + [(0, None), (0, [])]), 5)
+    model = learn_subjects(table([line(n % 5) for n in range(12_000)] + [(0, None), (0, [])]), 5)
+    assert len(model.vocabulary) > 22_000
     unseen = [line(n % 5) for n in range(500)] + [(-1, None), (-1, []), (-1, ["unheard"])]
     found = model.assign(table(unseen)).toPandas()
 
-    assert found.subject[found.planted < 0].isna().tolist() == [True] * 3
-    confusion = pd.crosstab(found.planted, found.subject)
+    assert found.subject.notna().all() and found.confidence[found.planted < 0].max() < 0.3
+    confusion = pd.crosstab(found.planted, found.subject).drop(-1)
     assert confusion.idxmax(axis=1).nunique() == 5 and confusion.max(axis=1).sum() >= 490
     assert all(len({word[:8] for word in label.split()}) == 1 for label in model.labels())
 
@@ -128,6 +130,6 @@ def test_every_line_of_the_sample_is_assigned_and_no_subject_swallows_the_rest(
 ):
     found = predictions.line_subjects(spark, larger_sample_dir).toPandas()
     lines = run_sql("SELECT seq FROM text_lines", larger_sample_dir)["seq"].to_pylist()
-    assert sorted(found.seq) == sorted(lines)
+    assert sorted(found.seq) == sorted(lines) and found.subject.notna().all()
     shares = found.subject.value_counts(normalize=True)
     assert len(shares) == 12 and shares.between(0.04, 0.15).all()
