@@ -1,4 +1,4 @@
-"""The smallest example of each of the five main jobs. The records are made up."""
+"""The smallest example of each of the five main jobs. Names and numbers are made up."""
 
 import pytest
 
