@@ -89,7 +89,9 @@ def test_a_large_snapshot_is_not_rewritten_for_tiny_changes(spark, tmp_path, mon
     assert rows(table.read().where("key = 1")) == [(1, 7)] and table.read().count() == 50_000
 
 
-def test_a_lookup_reads_little_more_of_a_table_ten_times_as_large(spark, tmp_path, at_scale):
+def test_a_lookup_reads_little_more_of_a_table_ten_times_as_large(
+    spark, tmp_path, at_scale, record_property
+):
     def bytes_read_so_far():
         statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
         return sum(each.getBytesRead() for each in statistics)
@@ -99,13 +101,18 @@ def test_a_lookup_reads_little_more_of_a_table_ten_times_as_large(spark, tmp_pat
         entries = spark.range(size).selectExpr("md5(string(id)) AS key", "id")
         table.upsert(entries.sort("key"), 0)
         wanted, before = entries.limit(100), bytes_read_so_far()
-        # Vectored reads would bypass the file system's counters.
-        with setting(spark, "parquet.hadoop.vectored.io.enabled", "false"):
+        # Vectored reads bypass the counters, and plain ones would add 64 kB of read-ahead each.
+        with (
+            setting(spark, "parquet.hadoop.vectored.io.enabled", "false"),
+            setting(spark, "fs.file.impl.disable.cache", "true"),
+            setting(spark, "io.file.buffer.size", "4096"),
+        ):
             assert rows(table.lookup(wanted, before=1), "id") == [(n,) for n in range(100)]
         return bytes_read_so_far() - before
 
-    # Each seek fills a buffer of 64 kB, so 100 keys would read all of a much smaller table.
-    assert 100_000 < cost(10_000_000) < 1.75 * cost(1_000_000)
+    small, large = cost(1_000_000), cost(10_000_000)
+    record_property("bytes_read", (small, large))
+    assert 100_000 < large < 1.75 * small
 
 
 def test_one_jobs_output_is_another_jobs_input(spark, tmp_path):
