@@ -119,8 +119,10 @@ def _add_job_options(parser: argparse.ArgumentParser, kind: type[StreamJob]) ->
         else:
             parse = int if setting.type is int else str
             parser.add_argument(flag, type=parse, default=setting.default, help=DEFAULT_HELP)
+    if hasattr(kind, "restore"):
+        parser.add_argument("--restore-from", help=f"a changelog to start from: {TOPIC_HELP}")
     _add_trigger_options(parser)
-    parser.set_defaults(action=_run_job, kind=kind)
+    parser.set_defaults(action=_run_job, kind=kind, restore_from=None)
 
 
 def _add_query_options(parser: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
@@ -156,6 +158,8 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         limit = options.batch_limit if name == limited else None
         settings[name] = parse_topic(settings[name], limit)
     job = options.kind(spark=spark, **settings)
+    if options.restore_from:
+        job.restore(parse_topic(options.restore_from).read(spark))
     with _stop_on_signal() as stop:
         if options.drain:
             job.drain(stop)

@@ -1,10 +1,12 @@
 """Rules about a single contact request."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leadline.functions.columns import ColumnOrName, column
-from leadline.functions.times import SECOND_MS, floor_ms
+from leadline.functions.times import DAY_MS, HOUR_MS, SECOND_MS, floor_ms
 
 # How long a user's first request is held, and how often a live job looks for due ones.
 HOLD_MS = 50 * SECOND_MS
@@ -12,6 +14,9 @@ CHECK_INTERVAL_MS = 1 * SECOND_MS
 
 SHORTEST_TELEPHONE_NUMBER = 7
 
+# The hours of the day, in UTC, at which calling begins and ends.
+CALLING_HOURS = (8, 20)
+
 
 def is_fresh() -> Column:
     """Whether no duplicate of a stored request has been seen."""
@@ -33,6 +38,21 @@ def next_check_ms(due_ms: ColumnOrName, interval_ms: Column | int) -> Column:
     return floor_ms(due_ms, interval_ms) + interval_ms
 
 
+def within_calling_hours(due_ms: ColumnOrName, hours: Sequence[int] = CALLING_HOURS) -> Column:
+    """The first instant from ``due_ms`` on that lies between two hours of a day, in UTC."""
+    opens_ms, closes_ms = (hour * HOUR_MS for hour in hours)
+    if not 0 <= opens_ms < closes_ms <= DAY_MS:
+        raise ValueError(f"calling hours must rise within one day, got {hours}")
+    next_opening_ms = floor_ms(column(due_ms) - closes_ms, DAY_MS) + DAY_MS + opens_ms
+    return F.greatest(due_ms, next_opening_ms)
+
+
+def calling_hours_rule(hold_ms: int = HOLD_MS, hours: Sequence[int] = CALLING_HOURS) -> Column:
+    """A request's due time: after its hold and in calling hours, or never without a number."""
+    due_ms = within_calling_hours(F.col("ts_ms") + hold_ms, hours)
+    return F.when(F.isnotnull("telephone_number"), due_ms)
+
+
 def dialled_digits(telephone_number: ColumnOrName) -> Column:
     """The digits of a telephone number, or null for a placeholder: too short, or all alike."""
     digits = F.regexp_replace(column(telephone_number), "[^0-9]", "")

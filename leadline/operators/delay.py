@@ -10,12 +10,18 @@ from leadline.functions.requests import HOLD_MS, is_due
 from leadline.operators.lookup import count_later
 
 
+def schedule(rows: DataFrame, due_ms: ColumnOrName) -> DataFrame:
+    """Put rows on hold until ``due_ms``. A row for which that is null never falls due."""
+    held = {"scheduled_at_ms": column(due_ms).cast("long"), "forwarded": F.lit(False)}
+    return rows.withColumns(held)
+
+
 def stamp_due_time(
     rows: DataFrame, hold_ms: ColumnOrName | int = HOLD_MS, clock: ColumnOrName = "ts_ms"
 ) -> DataFrame:
     """Put rows on hold: not ``forwarded``, and scheduled ``hold_ms`` after their ``clock``."""
     hold = hold_ms if isinstance(hold_ms, int) else column(hold_ms)
-    return rows.withColumns({"scheduled_at_ms": column(clock) + hold, "forwarded": F.lit(False)})
+    return schedule(rows, column(clock) + hold)
 
 
 def mark_released(ledger: DataFrame, now_ms: int | None) -> DataFrame:

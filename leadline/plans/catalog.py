@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from leadline.plans import (
+    changelogs,
     contacts,
     lead_streams,
     leads,
@@ -26,6 +27,7 @@ MODULES = (
     lookups,
     leads,
     lead_streams,
+    changelogs,
     stores,
     traffic,
     predictions,

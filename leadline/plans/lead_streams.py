@@ -1,10 +1,11 @@
 """Queries that drain the quote and contact logs through a lead job and read back what it wrote."""
 
+from collections.abc import Sequence
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadline.functions.requests import HOLD_MS
+from leadline.functions.requests import CALLING_HOURS, HOLD_MS, calling_hours_rule
 from leadline.operators.leads import CONTENT
 from leadline.operators.requests import request_records
 from leadline.operators.validation import stack_logs
@@ -65,6 +66,25 @@ def delayed_leads(spark: SparkSession, data_dir: str, *, work_dir: str | None =
     )
 
 
+def calling_hours_leads(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    work_dir: str | None = None,
+    hours: Sequence[int] = CALLING_HOURS,
+) -> DataFrame:
+    """Release leads only in calling hours, and those of the night in the morning.
+
+    A user without a telephone number is never released. When the log ends, the clock runs on until
+    all the others are.
+    """
+    job = _job(DelayedLeads, spark, data_dir, work_dir, due_rule=calling_hours_rule(hours=hours))
+    job.finish()
+    return request_records(job.output.read(spark, "released_idle BOOLEAN")).select(
+        "user_id", *CONTENT, "scheduled_at_ms", "deduplicated_number", "released_idle"
+    )
+
+
 def delayed_leads_takeover(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:

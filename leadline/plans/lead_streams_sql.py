@@ -26,6 +26,20 @@ SELECT user_id, {CONTENT}, caught AS deduplicated_number, due_ms AS scheduled_at
     true AS forwarded
 FROM released"""
 
+CALLING_HOURS_LEADS = f"""
+WITH {LEADS},
+scheduled AS (
+    SELECT user_id, {CONTENT}, epoch_ms(due_ms) AS plain, epoch_ms(
+        CASE WHEN hour(plain) < 8 THEN plain::DATE + INTERVAL 8 HOUR
+            WHEN hour(plain) >= 20 THEN plain::DATE + INTERVAL 32 HOUR
+            ELSE plain END) AS scheduled_at_ms
+    FROM leads WHERE telephone_number IS NOT NULL)
+SELECT user_id, {CONTENT}, scheduled_at_ms,
+    (SELECT count(*) - 1 FROM joined j WHERE j.user_id = s.user_id AND j.ts_ms <= scheduled_at_ms)
+        AS deduplicated_number,
+    scheduled_at_ms >= (FROM clock) AS released_idle
+FROM scheduled s"""
+
 DELAYED_LEADS_TAKEOVER = f"""
 WITH {LEADS}, {STORE}
 SELECT r.user_id, r.reference, r.scheduled_at_ms,

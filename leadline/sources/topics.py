@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadline.functions.times import arrived_before
 from leadline.schemas import LOG
 from leadline.sources.files import Location
 from leadline.sources.logs import read_log, stream_log, with_arrival_ms
@@ -93,6 +94,34 @@ class BrokerTopic:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
+@dataclass(frozen=True)
+class TopicPeriod:
+    """A topic of which only the records from ``since_ms`` and before ``until_ms`` are read."""
+
+    topic: Topic
+    since_ms: int | None = None
+    until_ms: int | None = None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._within(self.topic.read(spark))
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return self._within(self.topic.stream(spark))
+
+    def prepare(self, spark: SparkSession) -> None:
+        self.topic.prepare(spark)
+
+    def publish(self, records: DataFrame, batch_no: int) -> bool:
+        return self.topic.publish(records, batch_no)
+
+    def _within(self, records: DataFrame) -> DataFrame:
+        if self.since_ms is not None:
+            records = records.where(~arrived_before(self.since_ms))
+        if self.until_ms is not None:
+            records = records.where(arrived_before(self.until_ms))
+        return records
+
+
 def from_broker(messages: DataFrame) -> DataFrame:
     """Turn the rows of Spark's Kafka source into log records."""
     records = messages.selectExpr(

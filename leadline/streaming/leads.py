@@ -4,23 +4,24 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from leadline.functions.requests import HOLD_MS, is_fresh, is_held
 from leadline.functions.times import DAY_MS
 from leadline.operators.bursts import bursts
 from leadline.operators.dedup import first_with_repeats, latest_by_key
-from leadline.operators.delay import mark_released, repeats_by, stamp_due_time
+from leadline.operators.delay import mark_released, repeats_by, schedule, stamp_due_time
 from leadline.operators.expiry import first_until_expiry
 from leadline.operators.leads import CONTENT, JOINED, USER, joined_quotes, match_contacts
-from leadline.operators.records import union
+from leadline.operators.records import VALID, union
 from leadline.operators.requests import (
     STORED_FIELDS,
     enriched_log,
     new_leads_log,
     released_log,
     request_log,
+    request_records,
 )
 from leadline.operators.running import count_up_to
 from leadline.schemas import ARRIVAL, REQUEST_V4, REQUEST_V5, STORED_REQUEST
@@ -71,6 +72,23 @@ class LedgerUpdates(UserStoreJob):
     Each record has the ``seq`` of the quote that caused it and the ``lead_seq`` of the first one.
     """
 
+    def restore(self, changelog: DataFrame) -> DataFrame:
+        """Start from what a job like this one published, after its checkpoint is lost.
+
+        Counters only rise, so a user's last record is their highest, however often and in whatever
+        order the records were delivered. Gives back those records, decoded. The ``lead_seq`` is
+        null if the changelog was read without it. Only the first call on a checkpoint has an effect.
+        """
+        lead_seq = "lead_seq" if "lead_seq" in changelog.columns else "bigint(NULL) AS lead_seq"
+        writes = request_records(changelog).where(VALID)
+        writes = writes.selectExpr(*USER, *ARRIVAL, lead_seq, *CONTENT, "deduplicated_number")
+        restored = Commits(self.spark, f"{self.checkpoint}/restored")
+        restored.write(latest_by_key(writes, USER, ["deduplicated_number"]), 0)
+        if self.store.read() is None:
+            entries = restored.read(0).drop("seq").withColumnRenamed("lead_seq", "seq")
+            self.store.upsert(entries, BEFORE_FIRST_BATCH)
+        return restored.read(0)
+
     def handle(self, batch: QuoteBatch) -> None:
         with cached(batch.requests().drop("record_key")) as requests:
             ledger = first_with_repeats(requests, USER, stored=self.stored_for(batch))
@@ -90,14 +108,18 @@ class DelayedLeads(UserStoreJob):
     """Holds each user's first request for ``hold_ms``, then publishes it once under the user id.
 
     It goes out with the number of repeats that came while it was held. Repeats never extend the
-    hold, and after the release they only raise the stored counter. ``hold_rule`` replaces the fixed
-    hold by an SQL expression over the request, such as ``"1000 * quotes_number"``.
+    hold, and after the release they only raise the stored counter.
+
+    A ``due_rule`` replaces the fixed hold. It is a column or an SQL expression over the request and
+    its arrival, such as ``"ts_ms + 1000 * quotes_number"``, and gives the due time in epoch
+    milliseconds. A request for which it gives null is stored, but never released.
 
-    While the job runs and its input is idle, its clock goes on in real time.
+    While the job runs and its input is idle, its clock goes on in real time. What the clock alone
+    has released, with no later quote to show that it was due, is marked as ``released_idle``.
     """
 
     hold_ms: int = HOLD_MS
-    hold_rule: str | None = None
+    due_rule: Column | str | None = None
 
     def start_from(self, requests: DataFrame) -> None:
         """Take over the store of another deployment, with one request per user.
@@ -105,23 +127,38 @@ class DelayedLeads(UserStoreJob):
         Only the first call on a checkpoint has an effect, so a resumed job can repeat it.
         """
         if self.store.read() is None:
-            entries = requests.selectExpr(*USER, *ARRIVAL, *STORED_FIELDS, "true AS restored")
+            entries = requests.selectExpr(
+                *USER, *ARRIVAL, *STORED_FIELDS, "true AS restored", "ts_ms AS clock_ms"
+            )
             self.store.upsert(mark_released(entries, None), BEFORE_FIRST_BATCH)
 
     def stored_requests(self) -> DataFrame:
         """The job's saved state: every user's request, held or released, with all its repeats."""
         return or_empty(self.spark, self.store.read(), STORED_REQUEST)
 
+    def finish(self) -> None:
+        """Drain an input that has ended, and then let the clock run on until nothing is held."""
+        self.drain()
+        for number in self.store.changes.numbers()[-1:]:
+            last_due_ms = self._held_times(number).last_due_ms
+            if last_due_ms is not None:
+                self.clock.advance_to(max([last_due_ms, *self.clock.marks()]) + 1)
+                self.drain()
+
     def handle(self, batch: QuoteBatch) -> None:
         with cached(batch.requests().drop("record_key")) as requests:
-            hold = F.expr(f"bigint({self.hold_rule or self.hold_ms})")
-            arrivals = stamp_due_time(requests, hold).withColumn("restored", F.lit(False))
+            arrivals = schedule(requests, self._due_ms()).withColumn("restored", F.lit(False))
             ledger = first_with_repeats(arrivals, USER, stored=self.stored_for(batch))
-            self.store.upsert(mark_released(ledger.drop("is_new"), batch.now_ms), batch.number)
+            ledger = ledger.drop("is_new").withColumn("clock_ms", F.lit(batch.now_ms).cast("long"))
+            self.store.upsert(mark_released(ledger, batch.now_ms), batch.number)
 
             due = self.store.changed_in(batch.number).where("released_now")
-            leads = repeats_by(due, requests, USER)
-            self.output.publish(released_log(leads, "restored"), batch.number)
+            # A rule may name a time before the request arrived, but cannot release it before then.
+            held_until = F.expr("if(restored, scheduled_at_ms, greatest(scheduled_at_ms, ts_ms))")
+            leads = repeats_by(due.withColumn("until_ms", held_until), requests, USER, "until_ms")
+            by_input = (F.col("scheduled_at_ms") < batch.last_arrival_ms).eqNullSafe(True)
+            leads = leads.withColumn("released_idle", ~by_input)
+            self.output.publish(released_log(leads, "restored", "released_idle"), batch.number)
 
     def stored_for(self, batch: QuoteBatch) -> DataFrame | None:
         """The stored requests of the batch's users, and all those still on hold.
@@ -138,22 +175,31 @@ class DelayedLeads(UserStoreJob):
     def on_idle(self, idle_ms: int) -> bool:
         """Once a held request is due, advance the clock by the time that has passed."""
         for number in self.store.changes.numbers()[-1:]:
-            next_due_ms, last_arrival_ms = self._held_times(number)
-            if next_due_ms is not None:
-                now_ms = max([last_arrival_ms, *self.clock.marks()]) + idle_ms
-                if next_due_ms < now_ms:
+            held = self._held_times(number)
+            if held.first_due_ms is not None:
+                now_ms = max([held.clock_ms, *self.clock.marks()]) + idle_ms
+                if held.first_due_ms < now_ms:
                     self.clock.advance_to(now_ms)
                     return True
         return False
 
+    def _due_ms(self) -> Column:
+        if self.due_rule is None:
+            return F.col("ts_ms") + self.hold_ms
+        return F.expr(self.due_rule) if isinstance(self.due_rule, str) else self.due_rule
+
     @cached_property
     def _held_times(self) -> Callable[[int], Row]:
-        """The first due time and the last arrival among the requests that a batch left on hold."""
+        """When the requests that a batch left on hold are due, and where it left the clock."""
 
         @lru_cache(maxsize=1)
         def look_up(batch_no: int) -> Row:
             held = self.store.changed_in(batch_no).where(is_held())
-            return held.selectExpr("min(scheduled_at_ms)", "max(ts_ms)").first()
+            return held.selectExpr(
+                "min(scheduled_at_ms) AS first_due_ms",
+                "max(scheduled_at_ms) AS last_due_ms",
+                "max(clock_ms) AS clock_ms",
+            ).first()
 
         return look_up
 

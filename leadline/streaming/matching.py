@@ -40,12 +40,14 @@ class QuoteBatch:
 
     ``now_ms`` is the latest arrival in the batch's part of the quote log, or a later clock mark.
     It is None in a batch of contacts alone, which only a job with waiting quotes gets to see.
+    ``last_arrival_ms`` leaves the marks out, and so is None if the quote log was idle.
     """
 
     number: int
     quotes: DataFrame
     contact_writes: DataFrame
     now_ms: int | None
+    last_arrival_ms: int | None
 
     def matched(self) -> DataFrame:
         """Every quote with the contact write that was in force when it arrived."""
@@ -97,6 +99,7 @@ class MatchingJob(LeadJob):
                 f"count_if({MALFORMED}) AS malformed",
                 f"count_if({IS_CONTACT}) AS contacts",
                 f"max(ts_ms) FILTER (WHERE NOT {IS_CONTACT}) AS now_ms",
+                "max(ts_ms) FILTER (WHERE log_name = 'quotes') AS last_arrival_ms",
             ).first()
             if found.malformed:
                 self.reject_malformed(records, batch_no)
@@ -109,7 +112,8 @@ class MatchingJob(LeadJob):
             waiting = self.waiting_for_contacts(batch_no)
             if found.now_ms is not None or waiting is not None:
                 with self._earlier_contacts(union(quotes, waiting), batch_no) as earlier:
-                    self.handle(QuoteBatch(batch_no, quotes, union(writes, earlier), found.now_ms))
+                    times = (found.now_ms, found.last_arrival_ms)
+                    self.handle(QuoteBatch(batch_no, quotes, union(writes, earlier), *times))
 
     def _earlier_contacts(
         self, quotes: DataFrame, batch_no: int

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from leadline.functions.text import LONG_WORD_THRESHOLD
 from leadline.functions.times import HOUR_MS, MINUTE_MS, floor_ms, utc_day
+from leadline.operators.dedup import latest_by_key
 from leadline.operators.records import union
 from leadline.operators.running import count_up_to
 from leadline.operators.words import count_long_words, each_long_word, placed_long_words
@@ -50,26 +51,21 @@ class LongWords(PublishingJob):
 
 
 @dataclass(kw_only=True)
-class WordCounter(StreamJob):
-    """Keeps an all-time count of every long word, and mirrors it to a table at ``output``."""
+class CountingJob(StreamJob):
+    """A job whose query ``counts`` keeps an all-time count of every long word."""
 
     lines: Topic
-    output: str | None = None
-
-    @cached_property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.output, ["word"])
 
     @cached_property
     def _starting_counts(self) -> Commits:
         return Commits(self.spark, f"{self.checkpoint}/starting_counts")
 
-    def start_from(self, counts: DataFrame) -> DataFrame:
-        """Add each ``word_count`` of another counter, and give back what was added.
+    def start_from(self, counts: DataFrame, *kept: str) -> DataFrame:
+        """Add each ``word_count`` of another counter, and give it back with the ``kept`` columns.
 
         Only the first call on a checkpoint has an effect, so a resumed job can repeat it.
         """
-        self._starting_counts.write(counts.select("word", "word_count"), 0)
+        self._starting_counts.write(counts.select("word", "word_count", *kept), 0)
         return self._starting_counts.read(0)
 
     def stored_counts(self) -> DataFrame:
@@ -77,27 +73,49 @@ class WordCounter(StreamJob):
         state = self.spark.read.format("statestore").load(self.query_checkpoint("counts"))
         return state.select("key.word", "value.*").toDF("word", "word_count")
 
-    def writers(self) -> dict[str, DataStreamWriter]:
+    def _counts(self, lines: DataFrame) -> DataFrame:
         self._starting_counts.root.make_folder()
         starting = self.spark.readStream.schema("word STRING, word_count BIGINT").parquet(
             self._starting_counts.root.path, recursiveFileLookup=True
         )
-        words = each_long_word(self.lines.stream(self.spark), F.expr("1L AS word_count"))
-        counts = union(words, starting).groupBy("word").agg(F.sum("word_count").alias("word_count"))
+        words = each_long_word(lines, F.expr("1L AS word_count"))
+        return union(words, starting).groupBy("word").agg(F.sum("word_count").alias("word_count"))
+
+
+@dataclass(kw_only=True)
+class WordCounter(CountingJob):
+    """Keeps an all-time count of every long word, and mirrors it to a table at ``output``."""
+
+    output: str | None = None
+
+    @cached_property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.output, ["word"])
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        counts = self._counts(self.lines.stream(self.spark))
         if self.output is None:
             return {"counts": counts.writeStream.outputMode("update").format("noop")}
         return {"counts": write_updates(counts, self.table.upsert)}
 
 
 @dataclass(kw_only=True)
-class RunningWordCounts(PublishingJob):
+class RunningWordCounts(CountingJob, PublishingJob):
     """Publishes, under each occurrence of a long word as key, that word's count so far."""
 
-    lines: Topic
+    def restore(self, changelog: DataFrame) -> DataFrame:
+        """Start from what a job like this one published, after its checkpoint is lost.
+
+        Counts only rise, so a word's last record is its highest, however often and in whatever
+        order the records were delivered. Gives back each ``word``, ``word_count`` and ``seq``.
+        Only the first call on a checkpoint has an effect.
+        """
+        writes = changelog.selectExpr("record_key AS word", "bigint(payload) AS word_count", "seq")
+        return self.start_from(latest_by_key(writes, ["word"], ["word_count"]), "seq")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         lines = self.lines.stream(self.spark)
-        totals = each_long_word(lines).groupBy("word").agg(F.count("*").alias("total"))
+        totals = self._counts(lines).toDF("word", "total")
         both = union(placed_long_words(lines).select("word", *WORD_ORDER), totals)
         return {"counts": write_updates(both, self._publish)}
 

@@ -8,7 +8,10 @@ from contextlib import nullcontext
 
 import pytest
 
+from leadline.functions.requests import calling_hours_rule, within_calling_hours
+from leadline.functions.times import HOUR_MS
 from leadline.operators.requests import request_records
+from leadline.plans.changelogs import changelog_failover
 from leadline.sources.tables import Commits
 from leadline.sources.topics import FolderTopic, to_broker
 from leadline.streaming.contacts import ContactChangeFeed, ContactUpserts
@@ -134,10 +137,60 @@ def test_a_batch_of_contacts_alone_recovers_a_waiting_quote(spark, lead_job, tmp
 def test_a_rule_can_set_each_requests_hold(lead_job):
     quotes = [quote(0, "1", offers=2), quote(0, "2", offers=9), quote(5, "3")]
     contacts = [contact(0, "1"), contact(0, "2")]
-    job = lead_job(DelayedLeads, quotes, contacts, hold_rule="1000 * quotes_number")
+    job = lead_job(DelayedLeads, quotes, contacts, due_rule="ts_ms + 1000 * quotes_number")
     assert published(job, "user_id", "scheduled_at_ms") == [("1", START_MS + 2000)]
 
 
+def test_a_request_that_is_due_before_it_arrives_is_no_repeat_of_itself(lead_job):
+    quotes = [quote(5, "1"), quote(6, "1")]
+    job = lead_job(DelayedLeads, quotes, [contact(0, "1")], due_rule="ts_ms - 1000")
+    assert published(job, "scheduled_at_ms", "deduplicated_number") == [(START_MS + 4000, 0)]
+
+
+def test_calling_hours_include_their_start_and_not_their_end(spark):
+    opens, closes, next_day = (hours * HOUR_MS for hours in (8, 20, 32))
+    moved = {-1: opens, opens - 1: opens, opens: opens, closes - 1: closes - 1, closes: next_day}
+    times = spark.createDataFrame([(ms,) for ms in (*moved, None)], "ms BIGINT")
+    assert dict(rows(times, "ms", within_calling_hours("ms"))) == moved | {None: None}
+
+
+def test_the_nights_leads_outlast_a_stop_and_go_out_once_in_the_morning(spark, lead_job):
+    contacts = [contact(0, "night"), contact(0, "day", number=""), contact(0, "mute", number=None)]
+    evening = [quote(12 * 3600, "day"), quote(12 * 3600, "mute"), quote(21 * 3600, "night")]
+    job = lead_job(DelayedLeads, evening, contacts, due_rule=calling_hours_rule())
+    assert published(job, "user_id") == [("day",)]
+
+    dawn = [quote(31 * 3600, "night"), quote(31 * 3600, "mute")]
+    job = lead_job(DelayedLeads, dawn, [contact(30 * 3600, "mute")], due_rule=calling_hours_rule())
+    assert published(job, "user_id") == [("day",)]
+    # The last quote came at seven, so the morning is an hour away.
+    assert not job.on_idle(HOUR_MS) and job.on_idle(HOUR_MS + 1)
+    job.finish()
+    leads = request_records(job.output.read(spark, "released_idle BOOLEAN"))
+    assert rows(leads, "user_id", "scheduled_at_ms", "deduplicated_number", "released_idle") == [
+        ("day", START_MS + 12 * HOUR_MS + 50_000, 0, False),
+        ("night", START_MS + 32 * HOUR_MS, 1, True),
+    ]
+
+
+def test_a_failover_continues_the_changelogs_without_a_gap_or_a_repeat(spark, tmp_path):
+    quotes = [quote(seconds, "1", reference=f"at {seconds}") for seconds in (1, 59, 60, 61)]
+    deliver(tmp_path / "quotes_created.parquet", quotes)
+    deliver(tmp_path / "contact_details.parquet", [contact(0, "1")])
+    lines = [record(59, None, "string string"), record(60, None, "string")]
+    deliver(tmp_path / "text_lines.parquet", lines)
+    stores = changelog_failover(spark, str(tmp_path), work_dir=str(tmp_path), at="2024-01-01 00:01")
+    assert rows(stores, "record_key", "restored_seq", "restored_count", "final_count") == [
+        ("1", quotes[1]["seq"], 1, 3),
+        ("string", lines[0]["seq"], 2, 3),
+    ]
+    assert rows(FolderTopic(f"{tmp_path}/words").read(spark), "payload") == [("1",), ("2",), ("3",)]
+    updates = request_records(FolderTopic(f"{tmp_path}/requests").read(spark, "lead_seq BIGINT"))
+    assert rows(updates, "deduplicated_number", "lead_seq", "reference") == [
+        (repeats, quotes[0]["seq"], "at 1") for repeats in range(4)
+    ]
+
+
 def test_the_ledgers_changelog_is_sent_oldest_first(spark, lead_job):
     job = lead_job(LedgerUpdates, [quote(seconds, "1") for seconds in (3, 1, 2)], [contact(0, "1")])
     job.drain()
