@@ -164,13 +164,12 @@ class DelayedLeads(UserStoreJob):
         """The stored requests of the batch's users, and all those still on hold.
 
         Every batch writes the held requests again, so the due ones are found in the last write
-        alone, however many users have been released before.
+        alone. Only the batch's own users are looked up, however many are held or released.
         """
         last_write = self.store.last_changed(before=batch.number)
         if last_write is None:
             return None
-        users = union(batch.quotes.select(*USER), last_write.where(is_held()).select(*USER))
-        return self.store.lookup(users, before=batch.number)
+        return union(super().stored_for(batch).where(~is_held()), last_write.where(is_held()))
 
     def on_idle(self, idle_ms: int) -> bool:
         """Once a held request is due, advance the clock by the time that has passed."""
