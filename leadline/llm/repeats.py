@@ -92,17 +92,7 @@ def cut_repeats(
     A row without an id is compared with nothing. Other columns stay, unless they are named like the
     two that are added. An empty table gives no rows.
     """
-    docs = one_per_id(docs, "doc_id", "text")
-    spans = staged(
-        _spans_to_remove(_named_bytes(docs), min_length, segments_per_anchor)
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    )
-    rows = docs.select(whole_row(docs).alias("row"), "doc_id").join(spans, "doc_id", "left")
-    text = F.coalesce("row.text", F.lit("")).cast("binary")
-    cut = F.arrow_udf(_cut_out, CUT_SCHEMA)(text, F.coalesce("spans", F.array()))
-    results = rows.select("row", cut.alias("cut")).select("row", "cut.*")
-    return unpacked(results, "row", "kept", "removed")
+    return unpacked(_cut(docs, min_length, segments_per_anchor), "row", "kept", "removed")
 
 
 def drop_repeated_passages(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -111,14 +101,35 @@ def drop_repeated_passages(docs: DataFrame, min_length: int = MIN_LENGTH) -> Dat
     A character that lost some of its bytes goes altogether, and so does a document that was cut
     down to white space. Documents that lost nothing stay as they are, even empty ones.
     """
-    cut = cut_repeats(docs.select("doc_id", "text", whole_row(docs).alias("row")), min_length)
-    # What is left of a character becomes U+FFFD, which untouched texts are free to hold.
-    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"))
+    rows = docs.select("doc_id", "text", whole_row(docs).alias("row"))
+    cut = _cut(rows, min_length, SEGMENTS_PER_ANCHOR, whole_characters=True)
+    cut, rest = unpacked(cut, "row", "kept", "removed"), F.col("kept").cast("string")
     untouched = F.size("removed") == 0
     rewritten = cut.withColumn("text", F.when(untouched, F.col("text")).otherwise(rest))
     return unpacked(rewritten.where(untouched | F.col("text").rlike(r"\S")), "row", "text")
 
 
+def _cut(
+    docs: DataFrame, min_length: int, segments_per_anchor: int, whole_characters: bool = False
+) -> DataFrame:
+    """Each document as a ``row``, with the bytes that are ``kept`` and the runs ``removed``."""
+    docs = one_per_id(docs, "doc_id", "text")
+    spans = staged(
+        _spans_to_remove(_named_bytes(docs), min_length, segments_per_anchor)
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    )
+    rows = docs.select(whole_row(docs).alias("row"), "doc_id").join(spans, "doc_id", "left")
+
+    def cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        parts = ((texts.slice(*at), spans.slice(*at)) for at in slab_bounds(texts, SLAB_BYTES))
+        return pa.concat_arrays([_cut_slab(*part, whole_characters) for part in parts])
+
+    text = F.coalesce("row.text", F.lit("")).cast("binary")
+    cut = F.arrow_udf(cut_out, CUT_SCHEMA)(text, F.coalesce("spans", F.array()))
+    return rows.select("row", cut.alias("cut")).select("row", "cut.*")
+
+
 def _named_bytes(docs: DataFrame) -> DataFrame:
     named = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     return named.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
@@ -330,17 +341,19 @@ def _later_occurrences(segments: pa.RecordBatch, width: int) -> pa.RecordBatch:
     return pa.record_batch(places | {"shift": begins, "length": ends - begins}).filter(ends > 0)
 
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut_slab(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.StructArray:
     """What remains of each text without its spans, and the spans merged into maximal runs."""
-    bounds = slab_bounds(texts, SLAB_BYTES)
-    return pa.concat_arrays([_cut_slab(texts.slice(*at), spans.slice(*at)) for at in bounds])
-
-
-def _cut_slab(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
     data, offsets = bytes_of(texts)
     owners, flat = owners_of(spans.value_lengths().to_numpy()), spans.flatten()
     starts = offsets[owners] + flat.field("start").to_numpy()
-    starts, ends = np.sort(starts), np.sort(starts + flat.field("length").to_numpy())
+    ends = starts + flat.field("length").to_numpy()
+    if whole_characters:
+        # In UTF-8, up to three bytes of the form 10xxxxxx continue a character.
+        continues = np.append(data >> 6 == 0b10, False)
+        continues[offsets] = False
+        for _ in range(3):
+            starts, ends = starts - continues[starts], ends + continues[ends]
+    starts, ends = np.sort(starts), np.sort(ends)
     gaps_so_far = offsets_of(starts[1:] > ends[:-1])[: len(starts)]
     firsts, merged = runs_of(owners, gaps_so_far)
     owners, starts, ends = owners[firsts], starts[firsts], ends[firsts + merged - 1]

@@ -142,3 +142,11 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert cut_repeats(documents(spark, [])).collect() == []
+
+
+def test_cutting_neither_invents_a_character_nor_drops_one_elsewhere(spark):
+    # Made up for the test: the letters around the passage agree in only the byte that touches it,
+    # and the two bytes that would remain of them spell another letter.
+    passage = "a passage that is long enough to count as one that is repeated"
+    texts = [(1, f"\u0129{passage}\u00e0"), (2, f"\ufffd x\u00e9{passage}\u00fcy")]
+    assert rows(drop_repeated_passages(documents(spark, texts))) == [texts[0], (2, "\ufffd xy")]
