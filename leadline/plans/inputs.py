@@ -5,10 +5,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from leadline.operators.contacts import CONTACT_FIELDS, CONTACT_KEY, contact_records, contact_writes
-from leadline.operators.leads import joined_quotes, match_contacts, quote_records, user_quotes
+from leadline.operators.leads import USER, joined_quotes, match_contacts, quote_records, user_quotes
 from leadline.operators.records import VALID
 from leadline.operators.requests import merge_entries, store_entries
+from leadline.operators.skew import is_small
 from leadline.schemas import ARRIVAL, COUNTER_LOG
+from leadline.session import stored
 from leadline.sources.logs import last_arrival_ms, read_log
 from leadline.sources.topics import FolderTopic
 
@@ -36,6 +38,11 @@ def log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return records.distinct() if name == REQUEST_ARCHIVE else records
 
 
+def decoded_once(rows: DataFrame) -> DataFrame:
+    """Store a few decoded columns of a large log, since cutting hot keys reads them three times."""
+    return rows if is_small(rows) else stored(rows)
+
+
 def valid_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_records(log(spark, data_dir, QUOTES)).where(VALID)
 
@@ -51,9 +58,13 @@ def writes_to_contacts(
 def quotes_with_contacts(
     spark: SparkSession, data_dir: str, fields: Collection[str] = ()
 ) -> DataFrame:
-    """Each quote that had a live contact when it arrived, with some ``fields`` of that contact."""
+    """Each quote that had a live contact when it arrived, with some ``fields`` of the two."""
+    of_contact = [name for name in fields if name in CONTACT_FIELDS]
+    of_quote = [name for name in fields if name not in CONTACT_FIELDS]
     quotes = user_quotes(quote_records(log(spark, data_dir, QUOTES)))
-    return joined_quotes(match_contacts(quotes, writes_to_contacts(spark, data_dir, fields)))
+    quotes = decoded_once(quotes.select(*USER, *ARRIVAL, *of_quote))
+    writes = decoded_once(writes_to_contacts(spark, data_dir, of_contact))
+    return joined_quotes(match_contacts(quotes, writes))
 
 
 def end_of_quotes_ms(spark: SparkSession, data_dir: str) -> int | None:

@@ -10,7 +10,7 @@ from leadline.batch.merges import WeeklyLedger, weeks_of
 from leadline.functions.requests import is_due, is_fresh, next_check_ms
 from leadline.functions.times import utc_day
 from leadline.operators import delay
-from leadline.operators.contacts import DETAILS, identity_groups
+from leadline.operators.contacts import identity_groups
 from leadline.operators.dedup import first_by_key, first_with_conflicts, first_with_repeats
 from leadline.operators.leads import CONTENT, JOINED, USER, match_contacts, quote_records
 from leadline.operators.overlap import hourly_overlap
@@ -35,7 +35,7 @@ def dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the deduplication store holds: each user's first request and its number of repeats."""
-    joined = inputs.quotes_with_contacts(spark, data_dir, DETAILS)
+    joined = inputs.quotes_with_contacts(spark, data_dir, CONTENT)
     ledger = first_with_repeats(joined.select(*USER, *ARRIVAL, *CONTENT), USER)
     return ledger.select("user_id", "seq", *CONTENT, "deduplicated_number")
 
@@ -153,8 +153,9 @@ def lead_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_duplicate_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surplus leads that a separate store for each input partition would publish."""
-    joined = inputs.quotes_with_contacts(spark, data_dir).select(*USER, "partition_no", *ARRIVAL)
-    local_leads = first_by_key(joined, [*USER, "partition_no"])
+    joined = inputs.quotes_with_contacts(spark, data_dir, ["partition_no"])
+    store_key = [*USER, "partition_no"]
+    local_leads = first_by_key(joined.select(*store_key, *ARRIVAL), store_key)
     overall = F.min(F.struct(*ARRIVAL)).over(Window.partitionBy(*USER))
     return (
         local_leads.withColumn("overall", overall)

@@ -42,7 +42,8 @@ def lookup_join_sent_time(spark: SparkSession, data_dir: str) -> DataFrame:
     sent_ms = F.expr("unix_millis(coalesce(sent_at, ts))")
     quotes = user_quotes(inputs.valid_quotes(spark, data_dir)).withColumn("sent_ms", sent_ms)
     contacts = inputs.log(spark, data_dir, inputs.CONTACTS).withColumn("sent_ms", sent_ms)
-    writes = contact_writes(contact_records(contacts), "sent_ms")
+    quotes = inputs.decoded_once(quotes.select(*USER, "sent_ms", *ARRIVAL))
+    writes = inputs.decoded_once(contact_writes(contact_records(contacts), "sent_ms"))
     joined = joined_quotes(match_contacts(quotes, writes, order=("sent_ms", *ARRIVAL)))
     return joined.select("seq", "user_id", "contact_seq", "name", "telephone_number")
 

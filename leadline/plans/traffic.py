@@ -15,6 +15,7 @@ from leadline.operators.words import each_long_word
 from leadline.plans import inputs
 from leadline.schemas import ARRIVAL
 from leadline.session import checkpoint, work_folder
+from leadline.sources.logs import read_log
 from leadline.sources.tables import VersionedTable
 from leadline.streaming.floods import FloodAlerts
 
@@ -85,7 +86,7 @@ def repeat_gap_quantiles(
     """Percentiles of the time between a user's successive quotes, for choosing the hold time."""
     quotes = user_quotes(inputs.valid_quotes(spark, data_dir)).select(*USER, *ARRIVAL)
     previous = Running(F.max, F.col("ts_ms"), inclusive=False)
-    paired = with_running(quotes, USER, ARRIVAL, {"previous_ms": previous})
+    paired = with_running(inputs.decoded_once(quotes), USER, ARRIVAL, {"previous_ms": previous})
     gaps = paired.selectExpr("ts_ms - previous_ms AS gap_ms")
     return sketches.percentiles(gaps, [], "gap_ms", percents, count_as="gaps")
 
@@ -106,7 +107,8 @@ def seen_user_filter(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
     """Screen quoting users against a saved Bloom filter of all users already published."""
-    published = request_records(inputs.log(spark, data_dir, inputs.REQUEST_ARCHIVE))
+    # Copies of a record set the same bits, so they are not worth a shuffle to remove.
+    published = request_records(read_log(spark, inputs.path(data_dir, inputs.REQUEST_ARCHIVE)))
     table = VersionedTable(spark, f"{work_folder(spark, work_dir)}/seen_users")
     seen = table.replace(sketches.bloom_filter(published, "user_id"))
     quotes = user_quotes(inputs.valid_quotes(spark, data_dir))

@@ -46,6 +46,17 @@ def test_a_job_takes_its_locations_and_settings(spark, topics):
     assert rows(spark.read.parquet(f"{topics}/out"), "record_key") == [("1",), ("2",)]
 
 
+def test_a_job_with_a_new_checkpoint_restores_its_store_from_a_changelog(spark, topics):
+    first = [f"--output={topics}/log/run=1", f"--checkpoint={topics}/lost"]
+    main(["ledger-updates", *lead_inputs(topics), *first, "--drain"])
+    deliver(topics / "later", [quote(70, "1")])
+    later = [f"--quotes={topics}/later", f"--contacts={topics}/contact_details"]
+    second = [f"--output={topics}/log/run=2", f"--checkpoint={topics}/new"]
+    main(["ledger-updates", *later, *second, f"--restore-from={topics}/log", "--drain"])
+    changelog = rows(spark.read.parquet(f"{topics}/log"), "run", "record_key", "fresh")
+    assert changelog == [(1, "1", True), (1, "2", True), (2, "1", False)]
+
+
 def test_the_batch_limit_holds_back_quotes_but_not_contacts(spark, topics):
     deliver(topics / "quotes_created", [quote(70, "1")])
     deliver(topics / "contact_details", [contact(1, "3")])

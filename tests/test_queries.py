@@ -122,6 +122,15 @@ def test_stream_matches_sql_across_a_stop_and_a_crash(in_three_runs, name):
     assert in_three_runs[name].result() > 0
 
 
+@pytest.mark.parametrize(
+    "query", ["lookup_join_asof", "lookup_join_sent_time", "repeat_gap_quantiles"]
+)
+def test_cutting_hot_keys_decodes_no_log_again(spark, at_scale, awkward_dir, capsys, query):
+    QUERIES[query](spark, awkward_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "_slice" in plan and "payload" not in plan
+
+
 def test_the_real_clock_releases_each_joined_user_once_after_the_hold(spark, awkward_dir):
     released = QUERIES["delayed_leads_wall_clock"](spark, awkward_dir, hold_ms=1_000)
     # The whole log is one batch, so every repeat is counted before the release.
