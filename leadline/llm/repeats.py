@@ -101,11 +101,9 @@ def drop_repeated_passages(docs: DataFrame, min_length: int = MIN_LENGTH) -> Dat
     A character that lost some of its bytes goes altogether, and so does a document that was cut
     down to white space. Documents that lost nothing stay as they are, even empty ones.
     """
-    rows = docs.select("doc_id", "text", whole_row(docs).alias("row"))
-    cut = _cut(rows, min_length, SEGMENTS_PER_ANCHOR, whole_characters=True)
-    cut, rest = unpacked(cut, "row", "kept", "removed"), F.col("kept").cast("string")
-    untouched = F.size("removed") == 0
-    rewritten = cut.withColumn("text", F.when(untouched, F.col("text")).otherwise(rest))
+    cut = _cut(docs, min_length, SEGMENTS_PER_ANCHOR, whole_characters=True)
+    untouched, rest = F.size("removed") == 0, F.col("kept").cast("string")
+    rewritten = cut.withColumn("text", F.when(untouched, F.col("row.text")).otherwise(rest))
     return unpacked(rewritten.where(untouched | F.col("text").rlike(r"\S")), "row", "text")
 
 
@@ -127,7 +125,8 @@ def _cut(
 
     text = F.coalesce("row.text", F.lit("")).cast("binary")
     cut = F.arrow_udf(cut_out, CUT_SCHEMA)(text, F.coalesce("spans", F.array()))
-    return rows.select("row", cut.alias("cut")).select("row", "cut.*")
+    # Filters cannot be pushed through a generator, so each text is cut only once.
+    return rows.select("row", F.inline(F.array(cut)))
 
 
 def _named_bytes(docs: DataFrame) -> DataFrame:

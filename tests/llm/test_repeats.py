@@ -150,3 +150,8 @@ def test_cutting_neither_invents_a_character_nor_drops_one_elsewhere(spark):
     passage = "a passage that is long enough to count as one that is repeated"
     texts = [(1, f"\u0129{passage}\u00e0"), (2, f"\ufffd x\u00e9{passage}\u00fcy")]
     assert rows(drop_repeated_passages(documents(spark, texts))) == [texts[0], (2, "\ufffd xy")]
+
+
+def test_each_text_is_cut_once(spark, capsys):
+    drop_repeated_passages(documents(spark, [(1, "a text")])).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
