@@ -77,7 +77,7 @@ class LedgerUpdates(UserStoreJob):
 
         Counters only rise, so a user's last record is their highest, however often and in whatever
         order the records were delivered. Gives back those records, decoded. The ``lead_seq`` is
-        null if the changelog was read without it. Only the first call on a checkpoint has an effect.
+        null if the changelog lacks it. Only the first call on a checkpoint has an effect.
         """
         lead_seq = "lead_seq" if "lead_seq" in changelog.columns else "bigint(NULL) AS lead_seq"
         writes = request_records(changelog).where(VALID)
