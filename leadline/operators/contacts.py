@@ -16,6 +16,9 @@ CONTACT_KEY = ["record_key"]
 DETAILS = ("name", "telephone_number")
 CONTACT_FIELDS = ("contact_id", *DETAILS)
 
+# Whether a decoded record deletes its key.
+DELETED = "status = 'null_payload'"
+
 
 def contact_records(log: DataFrame) -> DataFrame:
     """Every record of a contact log, with its ``status`` and its fields as columns."""
@@ -34,7 +37,7 @@ def contact_records(log: DataFrame) -> DataFrame:
 def contact_writes(records: DataFrame, *kept: str) -> DataFrame:
     """The contact records that take effect: each replaces its key's contact, or has ``deleted``."""
     return records.where(f"record_key IS NOT NULL AND NOT {MALFORMED}").selectExpr(
-        *CONTACT_KEY, *ARRIVAL, "status = 'null_payload' AS deleted", *CONTACT_FIELDS, *kept
+        *CONTACT_KEY, *ARRIVAL, f"{DELETED} AS deleted", *CONTACT_FIELDS, *kept
     )
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import (
     ExpiredTimerInfo,
     StatefulProcessor,
@@ -16,8 +17,8 @@ from pyspark.sql.streaming.stateful_processor import (
 )
 from pyspark.sql.types import StructType
 
-from leadline.operators.contacts import DETAILS
-from leadline.operators.records import union
+from leadline.operators.contacts import DELETED, DETAILS
+from leadline.operators.records import MALFORMED, union
 from leadline.schemas import ARRIVAL, STORED_REQUEST
 
 # Tasks receive this module's code with their work, so executors need not have the package.
@@ -29,25 +30,43 @@ USER_VARIABLE = "user"
 USER_STATE = f"{STORED_REQUEST}, ts_ms BIGINT, deleted BOOLEAN"
 RELEASED_REQUEST = f"{STORED_REQUEST}, released_at_ms BIGINT"
 
+# A malformed record need not be valid UTF-8, so its text passes through Python as bytes.
+RAW_RECORD = (
+    "STRUCT<log_name: STRING, partition_no: INT, ts_ms: BIGINT, seq: BIGINT,"
+    " record_key: BINARY, payload: BINARY, status: STRING>"
+)
+MALFORMED_PER_KEY = 1024
+
 
-def hold_on_wall_clock(quotes: DataFrame, contact_writes: DataFrame, hold_ms: int) -> DataFrame:
+def hold_on_wall_clock(quotes: DataFrame, contacts: DataFrame, hold_ms: int) -> DataFrame:
     """A stream of each user's first request, due ``hold_ms`` after the start of its batch.
 
     The contact writes of a batch take effect before its quotes. That makes all of a user's quotes
     in the batch alike but for their order, so both streams can be combined before the shuffle.
+
+    The inputs are all decoded records of the two logs. The malformed ones come out as rows of their
+    own with only ``malformed`` set (see :func:`passed_through`), so that each log is read once.
     """
     state, released = StructType.fromDDL(USER_STATE), StructType.fromDDL(RELEASED_REQUEST)
-    quotes = quotes.select("user_id", *ARRIVAL, "quotes_number", "reference")
-    writes = contact_writes.selectExpr("record_key AS user_id", *ARRIVAL, "deleted", *DETAILS)
-    events = union(combine(quotes, "user_id", "first"), combine(writes, "user_id", "last"))
-    return events.groupBy("user_id").transformWithState(
+    quotes = _events(quotes, "quotes", "user_id", "quotes_number", "reference")
+    writes = _events(contacts, "contacts", "record_key", f"{DELETED} AS deleted", *DETAILS)
+    events = union(combine(quotes, "alike", "first"), combine(writes, "alike", "last"))
+    by_user = events.drop("alike").groupBy("user_id")
+    return by_user.transformWithState(
         _HoldAndRelease(state, released.names, hold_ms),
-        released,
+        StructType.fromDDL(f"{RELEASED_REQUEST}, malformed {RAW_RECORD}"),
         outputMode="Append",
         timeMode="ProcessingTime",
     )
 
 
+def passed_through(outcomes: DataFrame) -> DataFrame:
+    """The malformed records among the rows of :func:`hold_on_wall_clock`, as they went in."""
+    records = outcomes.where("malformed IS NOT NULL").select("malformed.*")
+    as_text = {name: F.col(name).cast("string") for name in ("record_key", "payload")}
+    return records.withColumns(as_text)
+
+
 def combine(rows: DataFrame, key: str, keep: Literal["first", "last"]) -> DataFrame:
     """Reduce each Arrow batch to one row per key, with the number of rows it ``stands_for``.
 
@@ -66,6 +85,25 @@ def combine(rows: DataFrame, key: str, keep: Literal["first", "last"]) -> DataFr
     return rows.mapInArrow(reduce_batches, StructType(list(rows.schema)).add("stands_for", "long"))
 
 
+def _events(records: DataFrame, log_name: str, user: str, *fields: str) -> DataFrame:
+    """The records that name a ``user`` or are malformed. Those that are ``alike`` may be combined.
+
+    A malformed record borrows a user id made of its ``seq``, which spreads a flood of them over the
+    tasks. It has no effect on a real user with that id.
+    """
+    raw = (
+        f"struct('{log_name}' AS log_name, partition_no, ts_ms, seq,"
+        " binary(record_key) AS record_key, binary(payload) AS payload, status)"
+    )
+    return records.where(f"{user} IS NOT NULL OR {MALFORMED}").selectExpr(
+        f"if({MALFORMED}, string(seq div {MALFORMED_PER_KEY}), {user}) AS user_id",
+        f"if({MALFORMED}, concat_ws(' ', 'record', partition_no, seq), 'user ' || {user}) AS alike",
+        f"if({MALFORMED}, {raw}, NULL) AS malformed",
+        *ARRIVAL,
+        *fields,
+    )
+
+
 class _HoldAndRelease(StatefulProcessor):
     """Keeps a user's first request for good, and sets one timer for it."""
 
@@ -85,7 +123,9 @@ class _HoldAndRelease(StatefulProcessor):
         has_request = stored is not None and stored["scheduled_at_ms"] is not None
         first_quote, quotes = None, 0
         for event in map(Row.asDict, rows):
-            if event["deleted"] is None:
+            if event["malformed"] is not None:
+                yield Row(**dict.fromkeys(self.released_names), malformed=event["malformed"])
+            elif event["deleted"] is None:
                 first_quote = min(first_quote or event, event, key=_arrival)
                 quotes += event["stands_for"]
             elif not has_request:
@@ -97,7 +137,6 @@ class _HoldAndRelease(StatefulProcessor):
             user = self._hold(first_quote, user, quotes, timerValues.getCurrentProcessingTimeInMs())
         if user != stored:
             self._save(user)
-        return iter(())
 
     def handleExpiredTimer(
         self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
@@ -105,7 +144,7 @@ class _HoldAndRelease(StatefulProcessor):
         now_ms = timerValues.getCurrentProcessingTimeInMs()
         request = self._load() | {"forwarded": True, "released_at_ms": now_ms}
         self._save(request)
-        yield Row(**{name: request[name] for name in self.released_names})
+        yield Row(**{name: request[name] for name in self.released_names}, malformed=None)
 
     def _hold(self, quote: dict, contact: dict, quotes: int, now_ms: int) -> dict:
         due_ms = now_ms + self.hold_ms

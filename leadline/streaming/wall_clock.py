@@ -14,14 +14,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from leadline.functions.requests import HOLD_MS
 from leadline.functions.times import SECOND_MS, epoch_ms
-from leadline.operators.contacts import contact_records, contact_writes
-from leadline.operators.leads import quote_records, user_quotes
+from leadline.operators.contacts import contact_records
+from leadline.operators.leads import quote_records
 from leadline.operators.requests import released_log
-from leadline.operators.validation import stack_logs
 from leadline.session import cached
 from leadline.streaming.job import run
 from leadline.streaming.lead_job import LeadJob
-from leadline.streaming.timers import USER_VARIABLE, hold_on_wall_clock
+from leadline.streaming.timers import USER_VARIABLE, hold_on_wall_clock, passed_through
 
 
 @dataclass(kw_only=True)
@@ -37,13 +36,8 @@ class WallClockLeads(LeadJob):
     def writers(self) -> dict[str, DataStreamWriter]:
         quotes = quote_records(self.quotes.stream(self.spark))
         contacts = contact_records(self.contacts.stream(self.spark))
-        leads = hold_on_wall_clock(user_quotes(quotes), contact_writes(contacts), self.hold_ms)
-        released = released_log(leads, at="released_at_ms")
-        records = stack_logs(quotes=quotes, contacts=contacts)
-        return {
-            "leads": released.writeStream.foreachBatch(self._publish),
-            "validation": records.writeStream.foreachBatch(self.validate),
-        }
+        outcomes = hold_on_wall_clock(quotes, contacts, self.hold_ms)
+        return {"leads": outcomes.writeStream.foreachBatch(self._publish)}
 
     def drain(self, stop: threading.Event | None = None) -> None:
         """Run until nothing is held, which is when a whole hold has passed without input."""
@@ -68,8 +62,12 @@ class WallClockLeads(LeadJob):
         users = reader.load(self.query_checkpoint("leads")).select("value.*")
         return users.where("scheduled_at_ms IS NOT NULL").drop("ts_ms", "deleted")
 
-    def _publish(self, records: DataFrame, batch_no: int) -> None:
+    def _publish(self, outcomes: DataFrame, batch_no: int) -> None:
         """Most checks find nothing due, and should not each leave an empty file."""
-        with cached(records):
-            if records.count():
-                self.output.publish(records, batch_no)
+        with cached(outcomes):
+            malformed, due = outcomes.selectExpr("count(malformed)", "count(forwarded)").first()
+            if malformed:
+                self.reject_malformed(passed_through(outcomes), batch_no)
+            if due:
+                leads = outcomes.where("malformed IS NULL").drop("malformed")
+                self.output.publish(released_log(leads, at="released_at_ms"), batch_no)

@@ -11,13 +11,14 @@ import pytest
 from leadline.functions.requests import calling_hours_rule, within_calling_hours
 from leadline.functions.times import HOUR_MS
 from leadline.operators.requests import request_records
+from leadline.operators.validation import MalformedRecordError
 from leadline.plans.changelogs import changelog_failover
 from leadline.sources.tables import Commits
 from leadline.sources.topics import FolderTopic, to_broker
 from leadline.streaming.contacts import ContactChangeFeed, ContactUpserts
 from leadline.streaming.fixed_lookup import FixedLookupLeads
 from leadline.streaming.floods import FloodAlerts
-from leadline.streaming.job import request_stop
+from leadline.streaming.job import request_stop, run
 from leadline.streaming.leads import (
     DeduplicatedLeads,
     DelayedLeads,
@@ -307,6 +308,35 @@ def test_the_real_clock_releases_without_input_and_never_twice(lead_job):
     assert rows(resumed.stored_requests(), "user_id", "deduplicated_number") == [("1", 2), ("3", 0)]
 
 
+def test_the_real_clock_reads_each_record_once_and_quarantines_all_malformed_ones(lead_job):
+    # Deliberately corrupted payloads, with record numbers that send them to the task of user "0".
+    broken = [record(1, None, "{bad", seq=-number) for number in (1, 2, 3)]
+    quotes, contacts = [quote(0, "0"), *broken], [contact(0, "0"), record(1, "0", "[]", seq=-1)]
+    job, rows_read = lead_job(WallClockLeads, quotes, contacts), []
+
+    def past_first_batch(queries):
+        progress = [query.recentProgress for query in queries]
+        rows_read[:] = [batch.numInputRows for batches in progress for batch in batches]
+        return all(progress)
+
+    run([job], until=past_first_batch)
+    assert sum(rows_read) == len(quotes) + len(contacts)
+    stored = rows(job.stored_requests(), "user_id", "name", "deduplicated_number")
+    assert stored == [("0", "Ada", 0)]
+    assert rows(job.quarantined.read_all(), "log_name", "seq", "record_key", "payload") == [
+        ("contacts", -1, "0", "[]"),
+        *(("quotes", seq, None, "{bad") for seq in (-3, -2, -1)),
+    ]
+
+
+def test_a_strict_job_on_the_real_clock_fails_before_it_releases_anything(lead_job, tmp_path):
+    quotes = [quote(0, "1"), record(1, "event", "{bad")]
+    job = lead_job(WallClockLeads, quotes, [contact(0, "1")], hold_ms=1, strict=True)
+    with pytest.raises(Exception, match=MalformedRecordError.__name__):
+        job.drain()
+    assert not list((tmp_path / "output").rglob("*.parquet"))
+
+
 def test_an_older_contact_write_that_lands_later_changes_nothing(spark, tmp_path):
     newer = [contact(20, "1", "New"), record(20, "2", None)]
     older = [contact(10, "1", "Old"), contact(10, "2"), contact(10, "3")]
