@@ -16,6 +16,10 @@ CODEBOOK_ROWS = 2**13
 CALIBRATION_PAIRS = 2**12
 DISTANCES_AT_ONCE = 2**21
 
+# One sampled vector in so many is kept from k-means, and it takes so many of them to set a margin.
+HOLD_OUT_EVERY = 5
+MIN_HELD_OUT = 100
+
 # Covers the rounding of distances in single precision.
 SLACK = 2e-3
 
@@ -35,15 +39,21 @@ class ProductQuantizer:
         """Fit to a sample whose width is a multiple of :data:`PART_WIDTH`.
 
         The margin is set so that the probes find the share ``recall`` of the neighbours at just the
-        given ``cosine``, which are the hardest to find.
+        given ``cosine``, which are the hardest to find. It is measured on vectors that k-means has
+        not seen, since the others have drawn a centroid to themselves and need less of a margin. If
+        the sample is too small for that, all lists are probed.
         """
-        random, sample = np.random.default_rng(0), sample.astype(np.float32)
-        centroids = _kmeans(sample, lists, random)
-        some = sample[:CODEBOOK_ROWS]
+        random = np.random.default_rng(0)
+        shuffled = random.permutation(sample.astype(np.float32))
+        held_out, training = np.split(shuffled, [len(sample) // HOLD_OUT_EVERY])
+        centroids = _kmeans(training, lists, random)
+        some = training[:CODEBOOK_ROWS]
         residuals = _parts(some - centroids[_nearest(some, centroids)])
         codebooks = np.array([_kmeans(part, CODEWORDS, random) for part in residuals])
+        if len(held_out) < MIN_HELD_OUT:
+            return cls(centroids, codebooks, np.inf)
 
-        queries, neighbours = _pairs_at(cosine, sample, random)
+        queries, neighbours = _pairs_at(cosine, held_out, random)
         own, wanted = (
             ((queries - centroids[_nearest(vectors, centroids)]) ** 2).sum(axis=1)
             for vectors in (queries, neighbours)

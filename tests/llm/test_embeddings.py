@@ -40,6 +40,16 @@ def test_table_distances_are_off_by_at_most_the_coding_error():
     assert (np.abs(estimated - exact) <= errors[lists == 3] + SLACK).all() and errors.mean() < 0.6
 
 
+@pytest.mark.parametrize("sampled, lists", [(3000, 1000), (3000, 3000), (30, 10)])
+def test_probes_find_neighbours_outside_a_sample_that_barely_fills_the_lists(sampled, lists):
+    random = np.random.default_rng(3)
+    quantizer = ProductQuantizer.fit(unit(random.normal(size=(sampled, 64))), lists, 0.95, 0.99)
+    unseen = unit(random.normal(size=(2000, 64)))
+    homes, _, _ = quantizer.encode(turned(unseen, 0.95, random))
+    askers, probed = quantizer.probes(unseen)
+    assert (probed == homes[askers]).sum() >= 0.97 * len(unseen)
+
+
 def test_recall_for_pairs_on_either_side_of_the_threshold(spark):
     random = np.random.default_rng(1)
     starts = unit(random.normal(size=(1500, 60)))
