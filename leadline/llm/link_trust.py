@@ -20,17 +20,20 @@ def host_scores(
     ``links`` lead from a ``host`` to a ``target``, and ``seeds`` say of a ``host`` whether it is
     ``trusted`` or blocked. Each seed starts with a score of 1, so that scores do not shrink as the
     graph grows. At every step a host passes the share ``damping`` of what it has just received on
-    to its neighbours in equal parts, until less than ``tolerance`` per seed is still moving.
+    to its neighbours in equal parts. This goes on until no score can rise by more than
+    ``tolerance``, however many seeds there are, even if all that still moves should reach one host.
 
     Links to the same host and rows with a null are ignored, and repeated rows count once.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
+    if not tolerance > 0:
+        raise ValueError("tolerance must be above 0")
     arcs = _arcs(links)
     seeds = seeds.select("trusted", "host").dropna().distinct()
     moving = staged(seeds.withColumn("mass", F.lit(1.0)))
-    received, negligible = moving, {kind: tolerance * mass for kind, mass in _totals(moving)}
-    while any(mass > negligible[kind] for kind, mass in _totals(moving)):
+    received = moving
+    while any(mass * damping / (1 - damping) > tolerance for _, mass in _totals(moving)):
         moving = staged(
             lookup_join(arcs, moving, ["trusted", "host"], spread_by="target")
             .groupBy("trusted", F.col("target").alias("host"))

@@ -84,17 +84,19 @@ def judge_urls(
     seeds: DataFrame,
     threshold: float = 0.05,
     damping: float = 0.85,
+    tolerance: float = 1e-3,
 ) -> DataFrame:
     """Add each page's ``host``, ``path``, ``rule``, ``verdict``, and its host's two scores.
 
     The longest rule that fits gives the verdict, or the first of equally long ones. Without one, a
     page is blocked if its host's ``distrust`` reaches the threshold and is at least its ``trust``
-    (see :func:`~leadline.llm.link_trust.host_scores`), and is allowed otherwise.
+    (see :func:`~leadline.llm.link_trust.host_scores`), and is allowed otherwise. The scores are
+    right to within ``tolerance``, which should be far below the threshold.
 
     A page with a null or unreadable ``url`` is allowed, and a null ``html`` has no links. Every row
     is judged, repeated or not. Other columns stay, unless they are named like those that are added.
     """
-    scores = staged(host_scores(host_links(pages), seeds, damping))
+    scores = staged(host_scores(host_links(pages), seeds, damping, tolerance))
     scored = lookup_join(_ruled(pages, rules), scores, ["host"], "left", spread_by="path")
     by_links = f"if(distrust >= greatest({threshold}, trust), 'block', 'allow')"
     judged = scored.fillna(0.0, ["trust", "distrust"]).withColumn(

@@ -60,6 +60,25 @@ def test_hosts_are_judged_by_where_they_link(spark):
     assert blocked == [(f"{name}.test",) for name in ("bad", "booster", "farm", "feeder")]
 
 
+def test_thousands_of_unlinked_seeds_change_nothing_for_other_hosts(spark):
+    chain = [("farm", "feeder"), ("feeder", "bad")]
+    table = pages(spark, [(f"http://{n}.test/", f'<a href="//{to}.test">') for n, to in chain])
+    unlinked = [(f"unlinked{n}.test", n % 2 == 0) for n in range(4000)]
+    for others in ([], unlinked):
+        judged = judge_urls(table, [], seeds(spark, [("bad.test", False), *others]))
+        assert rows(judged, "host", "verdict", "distrust") == [
+            ("farm.test", "block", pytest.approx(0.85**2)),
+            ("feeder.test", "block", pytest.approx(0.85)),
+        ]
+
+
+def test_tiny_shares_that_meet_again_are_passed_on(spark):
+    fan = [link for n in range(10_000) for link in (("seed", f"via{n}"), (f"via{n}", "hub"))]
+    links = frame(spark, fan, host=pa.string(), target=pa.string())
+    scores = host_scores(links, seeds(spark, [("seed", True)]))
+    assert scores.where("host = 'hub'").first().trust == pytest.approx(0.85**2)
+
+
 def test_only_links_that_name_a_host_count(spark):
     html = """<A class=x HREF = 'HTTP://One.test?q'> <a href=//two.test> <a href="/own">
         <a data-href="//no.test"> <img src="http://no.test"> <a href="mailto:me@no.test">"""
