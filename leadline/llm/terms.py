@@ -4,6 +4,7 @@ A *term* is a lower-case word, or a stem with ``*`` after it for all words that
 distinct word of a text that falls under a term is one *hit*.
 """
 
+import heapq
 import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadline.llm.arrays import as_binaries, bytes_of, runs_of
+from leadline.llm.arrays import as_binaries, bytes_of, offsets_of, runs_of
 from leadline.llm.texts import Words, slabs
 
 STEM_LENGTHS = range(3, 9)
@@ -30,6 +31,18 @@ OTHER_MARKS = "¡¿«»‘’“”„–—…"
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
+class Cells(NamedTuple):
+    """The cells other than 0 of a matrix, in order of their rows."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def times(self, weights: np.ndarray, height: int) -> np.ndarray:
+        """The weighted sum of each of the matrix's ``height`` rows."""
+        return np.bincount(self.rows, self.values * weights[self.columns], height)
+
+
 class WordSets(NamedTuple):
     """The distinct words of each of ``size`` texts, as pairs of ``owners`` and ``ids``."""
 
@@ -46,18 +59,18 @@ class WordSets(NamedTuple):
         vocabulary = pc.utf8_trim(words.vocabulary, OTHER_MARKS)
         return cls(len(texts), vocabulary, *_distinct_pairs(words.owners(), words.ids)[:2])
 
-    def count(self, terms: Sequence[str]) -> np.ndarray:
+    def count(self, terms: Sequence[str]) -> Cells:
         """The hits of each text, in a column for each of the distinct ``terms``."""
         by_length = defaultdict(list)
         for number, term in enumerate(terms):
             by_length[len(term) - 1 if term.endswith("*") else None].append(number)
-        counts = np.zeros((self.size, len(terms)), dtype=np.float32)
+        pairs = [np.empty((2, 0), dtype=np.int64)]
         for length, numbers in by_length.items():
             wanted = pa.array([terms[number].removesuffix("*") for number in numbers])
             found = pc.index_in(self._cut(length), wanted).fill_null(-1).to_numpy()[self.ids]
             hits = np.flatnonzero(found >= 0)
-            np.add.at(counts, (self.owners[hits], np.take(numbers, found[hits])), 1)
-        return counts
+            pairs.append(np.stack([self.owners[hits], np.take(numbers, found[hits])]))
+        return Cells(*_distinct_pairs(*np.hstack(pairs)))
 
     def tally(self, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
         """For each term: its ``hits``, and its hits and its texts weighted by their labels."""
@@ -79,8 +92,8 @@ class WordSets(NamedTuple):
         return pc.utf8_slice_codeunits(self.vocabulary, 0, length) if length else self.vocabulary
 
 
-def telling_terms(sample: DataFrame, limit: int) -> list[str]:
-    """Up to ``limit`` terms that rarely occur in a ``text`` unless its ``label`` is near 1."""
+def telling_terms(sample: DataFrame) -> list[str]:
+    """All terms of a bounded sample that are rare in a ``text`` unless its ``label`` is near 1."""
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, COUNTING_SLAB_BYTES):
@@ -94,33 +107,46 @@ def telling_terms(sample: DataFrame, limit: int) -> list[str]:
         .agg(*(F.round(F.sum(name)).alias(name) for name in ("hits", "marked", "texts")))
         .where(f"marked >= greatest({MIN_HITS}, {MIN_PRECISION} * hits) AND texts >= {MIN_TEXTS}")
         .orderBy(F.expr("marked - (hits - marked)").desc(), "term")
-        .limit(limit)
     )
     return [row.term for row in best.collect()]
 
 
-def covering_terms(terms: Sequence[str], wanted: np.ndarray, unwanted: np.ndarray) -> list[str]:
-    """A few terms that hit each wanted text several times, given the hits of both kinds of text.
+def covering_terms(
+    terms: Sequence[str], hits: Cells, wanted: np.ndarray, unwanted: np.ndarray
+) -> list[str]:
+    """Terms that hit each wanted text several times, given all hits and which texts are which.
 
-    Terms are chosen greedily. One gains for each hit on a wanted text that is not yet convincing,
-    and pays for each on an unwanted one. No word falls under two of the chosen terms.
+    Terms are chosen greedily until none gains. One gains for each hit on a wanted text that is not
+    yet convincing, and pays for each on an unwanted one. No word falls under two chosen terms.
     """
-    chosen, costs = [], unwanted.sum(axis=0)
-    lacking = np.full((len(wanted), 1), CONVINCING_HITS, dtype=wanted.dtype)
-    while terms:
-        useful = np.minimum(wanted, lacking)
-        gains = np.where((useful > 0).sum(axis=0) >= MIN_TEXTS, useful.sum(axis=0) - costs, 0)
-        best = gains.argmax()
-        if gains[best] < MIN_HITS:
-            break
-        chosen.append(terms[best])
-        lacking -= useful[:, [best]]
-        costs[[_overlap(term, terms[best]) for term in terms]] = np.inf
-    return chosen
-
-
-def _overlap(a: str, b: str) -> bool:
-    return a == b or any(x.endswith("*") and y.startswith(x[:-1]) for x, y in ((a, b), (b, a)))
+    costs = np.bincount(hits.columns, hits.values * unwanted[hits.rows], len(terms))
+    by_term = np.argsort(hits.columns)
+    starts = offsets_of(np.bincount(hits.columns, minlength=len(terms)))
+    lacking = np.where(wanted, CONVINCING_HITS, 0.0)
+    chosen, too_wide = set(), set()
+    # Gains only fall, so it is enough to bring the highest one up to date.
+    claims = [(-np.inf, number) for number in range(len(terms))]
+    while claims:
+        claim, number = heapq.heappop(claims)
+        term, cells = terms[number], by_term[starts[number] : starts[number + 1]]
+        useful = np.minimum(hits.values[cells], lacking[hits.rows[cells]])
+        gain = useful.sum() - costs[number]
+        overlaps = term in too_wide or chosen & _stems(term)
+        if overlaps or gain < MIN_HITS or np.count_nonzero(useful) < MIN_TEXTS:
+            continue
+        if gain < -claim:
+            heapq.heappush(claims, (-gain, number))
+        else:
+            chosen.add(term)
+            too_wide |= _stems(term)
+            lacking[hits.rows[cells]] -= useful
+    return sorted(chosen)
+
+
+def _stems(term: str) -> set[str]:
+    """The stems under which all words of a term fall."""
+    word = term.removesuffix("*")
+    return {f"{word[:length]}*" for length in STEM_LENGTHS if length <= len(word)}
 
 
 def _distinct_pairs(

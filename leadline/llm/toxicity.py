@@ -20,11 +20,10 @@ from leadline.llm.arrays import as_lists, owners_of, sigmoid
 from leadline.llm.corpus import clear_labels, draw_documents, readable_text, staged
 from leadline.llm.label_model import MAX_VOTERS, UNKNOWN, LabelModel, to_ballots, to_votes
 from leadline.llm.optimize import minimize
-from leadline.llm.terms import WordSets, covering_terms, telling_terms
+from leadline.llm.terms import Cells, WordSets, covering_terms, telling_terms
 from leadline.llm.texts import map_texts
 from leadline.llm.voters import COMMON_VOTERS, Lexicon, Voters
 
-MAX_TERMS = 512
 TRAINING_STEPS = 200
 
 # The hits at which the mined lexicon votes, and those put down to chance per distinct word.
@@ -53,7 +52,7 @@ class ToxicityModel:
         """
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(self.features(texts) @ self.weights))
+            return pa.array(sigmoid(self.features(texts).times(self.weights, len(texts))))
 
         scored = docs.withColumn("score", map_texts(probabilities, readable_text(), "double"))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -63,11 +62,16 @@ class ToxicityModel:
         names = np.take(self.voters.names, self.label_model.active).tolist()
         return dict(zip(names, self.label_model.accuracies().tolist()))
 
-    def features(self, texts: pa.Array) -> np.ndarray:
+    def features(self, texts: pa.Array) -> Cells:
         """For each text its votes, the logarithms of its hits, and a constant."""
         words = WordSets.of(texts)
-        votes, hits = self.voters.votes(texts, words), np.log1p(words.count(self.terms))
-        return np.column_stack([votes, hits, np.ones(len(texts), dtype=hits.dtype)])
+        votes, hits = self.voters.votes(texts, words), words.count(self.terms)
+        everyone, first_term = np.arange(len(texts)), votes.shape[1]
+        return _combined(
+            (*np.nonzero(votes), 1),
+            (hits.rows, first_term + hits.columns, np.log1p(hits.values)),
+            (everyone, first_term + len(self.terms), 1),
+        )
 
 
 def train_toxicity_model(
@@ -79,8 +83,9 @@ def train_toxicity_model(
     """Learn from a corpus, and from hand ``labels`` (``doc_id``, ``label``) if there are any.
 
     The label model counts the votes on all documents. The lexicon is mined from, and the classifier
-    is fitted to, samples of at most ``max_documents`` each. Null and contradictory labels are
-    ignored. With no documents to learn from, every text scores 0.5.
+    is fitted to, samples of at most ``max_documents`` each. Both use every term that is telling
+    in their sample, however many there are. Null and contradictory labels are ignored. With no
+    documents to learn from, every text scores 0.5.
     """
     if labels is None:
         labels = docs.sparkSession.createDataFrame([], "doc_id long, label int")
@@ -97,10 +102,10 @@ def train_toxicity_model(
             "label", F.coalesce("label", map_texts(posterior, F.col("text"), "double"))
         )
     )
-    model = ToxicityModel(voters, label_model, telling_terms(sample, MAX_TERMS), np.empty(0))
+    model = ToxicityModel(voters, label_model, telling_terms(sample), np.empty(0))
     penalties = np.full(len(voters.names) + len(model.terms) + 1, VOTE_PENALTY)
     penalties[len(voters.names) : -1] = TERM_PENALTY
-    features, targets = _collect_features(sample, model.features, len(penalties))
+    features, targets = _collect_features(sample, model.features)
     return replace(model, weights=_fit_logistic(features, targets, penalties))
 
 
@@ -110,16 +115,18 @@ def _with_mined_lexicon(voters: Voters, labelled: DataFrame) -> Voters:
     Such terms may have harmless uses too. They vote at several quorums, and the label model finds
     out how many hits it takes.
     """
-    terms, given = telling_terms(labelled, MAX_TERMS), len(voters.lexicons)
+    terms, given = telling_terms(labelled), len(voters.lexicons)
 
-    def evidence(texts: pa.Array) -> np.ndarray:
+    def evidence(texts: pa.Array) -> Cells:
         words = WordSets.of(texts)
         found = voters.votes(texts, words)[:, :given].any(axis=1)
-        return np.column_stack([words.count(terms), found])
+        return _combined(words.count(terms), (np.flatnonzero(found), len(terms), 1))
 
-    table, labels = _collect_features(labelled, evidence, len(terms) + 1)
-    hits, found = table[:, :-1], table[:, -1] > 0
-    mined = covering_terms(terms, hits[(labels == 1) & ~found], hits[labels == 0])
+    cells, labels = _collect_features(labelled, evidence)
+    is_hit = cells.columns < len(terms)
+    hits = Cells(*(part[is_hit] for part in cells))
+    found = np.isin(np.arange(len(labels)), cells.rows[~is_hit])
+    mined = covering_terms(terms, hits, (labels == 1) & ~found, labels == 0)
     added = {f"mined_{quorum}": Lexicon(mined, quorum, CHANCE_HITS) for quorum in QUORUMS if mined}
     return replace(voters, lexicons={**voters.lexicons, **added})
 
@@ -139,15 +146,21 @@ def _fit_label_model(docs: DataFrame, labels: DataFrame, voters: Voters) -> Labe
     return LabelModel.fit(to_votes(ballots, len(voters.names)), hand_labels, counts)
 
 
+def _combined(*parts: tuple) -> Cells:
+    """One matrix from triples of rows, columns and values, where one number may stand for all."""
+    rows, columns, values = map(np.concatenate, zip(*(np.broadcast_arrays(*p) for p in parts)))
+    order = np.argsort(rows, kind="stable")
+    return Cells(rows[order], columns[order], values[order].astype(np.float32))
+
+
 def _collect_features(
-    sample: DataFrame, describe: Callable[[pa.Array], np.ndarray], width: int
-) -> tuple[np.ndarray, np.ndarray]:
+    sample: DataFrame, describe: Callable[[pa.Array], Cells]
+) -> tuple[Cells, np.ndarray]:
     """The features and labels of a bounded sample. Only cells other than 0 leave the tasks."""
 
     def filled_cells(texts: pa.Array) -> pa.Array:
-        matrix = describe(texts).astype(np.float32)
-        rows, columns = np.nonzero(matrix)
-        cells = pa.StructArray.from_arrays([columns, matrix[rows, columns]], ["column", "value"])
+        rows, columns, values = describe(texts)
+        cells = pa.StructArray.from_arrays([columns, values], ["column", "value"])
         return as_lists(cells, np.bincount(rows, minlength=len(texts)))
 
     kind = "array<struct<column: long, value: float>>"
@@ -155,18 +168,16 @@ def _collect_features(
     rows = described.drop("text").toArrow().sort_by("doc_id")
     cells = rows["cells"].combine_chunks()
     columns, values = (field.to_numpy() for field in cells.flatten().flatten())
-    matrix = np.zeros((len(rows), width), dtype=np.float32)
-    matrix[owners_of(cells.value_lengths().to_numpy()), columns] = values
-    return matrix, rows["label"].to_numpy()
+    owners = owners_of(cells.value_lengths().to_numpy())
+    return Cells(owners, columns, values), rows["label"].to_numpy()
 
 
-def _fit_logistic(features: np.ndarray, targets: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+def _fit_logistic(features: Cells, targets: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """Logistic regression of probabilities on features that are mostly 0."""
-    rows, columns = np.nonzero(features)
-    values = features[rows, columns]
+    rows, columns, values = features
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        log_odds = np.bincount(rows, values * weights[columns], len(targets))
+        log_odds = features.times(weights, len(targets))
         loss = np.logaddexp(0, log_odds).sum() - targets @ log_odds + penalties @ weights**2 / 2
         errors = (sigmoid(log_odds) - targets)[rows]
         return loss, np.bincount(columns, values * errors, len(weights)) + penalties * weights

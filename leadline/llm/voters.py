@@ -55,7 +55,7 @@ class Voters:
         terms = sorted({term for lexicon in self.lexicons.values() for term in lexicon.terms})
         hits, sizes = words.count(terms), np.bincount(words.owners, minlength=words.size)
         votes = [
-            hits[:, np.isin(terms, own)].sum(axis=1) >= quorum + np.floor(per_word * sizes)
+            hits.times(np.isin(terms, own), words.size) >= quorum + np.floor(per_word * sizes)
             for own, quorum, per_word in self.lexicons.values()
         ]
         for pattern in self.patterns.values():

@@ -42,6 +42,20 @@ def test_unknown_abuse_is_mined_and_a_misleading_voter_is_discounted(spark):
     assert model.voter_accuracies()["shouting"] < 0.2 < 0.8 < model.voter_accuracies()["mined_2"]
 
 
+def test_a_rare_language_is_learned_beside_one_with_many_abusive_words(spark):
+    def text(n):
+        common = " ".join(f"{100 + (n // 4 * 7 + k) % 150}wretch" for k in range(30))
+        rare = " ".join(f"quorx{ending}" for ending in "abc")
+        insert = f"You idiot, scum. {common}" if n % 4 == 0 else rare if n % 100 == 1 else ""
+        return f"{prose(n, 40)} {insert} {prose(-n, 40)}"
+
+    truth = [(n, int(n % 4 == 0 or n % 100 == 1)) for n in range(1000)]
+    docs = documents(spark, [(n, text(n)) for n, _ in truth])
+    model = train_toxicity_model(docs, labelled(spark, truth[:600]))
+    assert rows(model.score(docs), "doc_id", "predicted") == truth
+    assert "quo*" in model.terms and "quo*" in model.voters.lexicons["mined_1"].terms
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, larger_sample_dir):
     scores = queries.toxicity_scores(spark, larger_sample_dir).where("held_out")
     judged = scores.join(queries.table(spark, larger_sample_dir, "labels"), "doc_id")
