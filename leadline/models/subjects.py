@@ -1,7 +1,7 @@
 """Learning the subjects of text lines from their long words.
 
 Lines are short and keep to one subject, so the model is a mixture of word distributions. Anchor
-words, one per subject, are read off the co-occurrence of the most frequent words (Arora et al.,
+words, one per subject, are read off the co-occurrence of all telling words (Arora et al.,
 "A practical algorithm for topic modeling with provable guarantees", 2013), and a few passes of
 expectation maximisation refine them. Each pass sums a matrix of fixed size over all lines.
 
@@ -26,8 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FEATURES = 2**18
 MAX_OCCURRENCES_PER_LINE = 0.25
-SEED_WORDS_PER_SUBJECT = 24
-ANCHOR_CANDIDATES_PER_SUBJECT = 3
+SUBSPACE_PASSES = 6
+SPARE_DIRECTIONS = 8
 SMOOTHING = 0.1
 
 # A word that has the same neighbour this often, and in a third of its uses, is boilerplate.
@@ -84,17 +84,17 @@ class SubjectModel:
 
 
 def learn_subjects(lines: DataFrame, subjects: int, passes: int = 6) -> SubjectModel:
-    """Learn from the array column ``words``, which is read once per pass and three times more."""
+    """Learn from the array column ``words``, which is read once per pass and ten times more."""
     vocabulary, names = _telling_features(lines)
     size, subjects = len(vocabulary), max(1, min(subjects, len(vocabulary)))
     if size == 0:
         return SubjectModel(vocabulary, names, np.zeros((0, subjects)))
 
-    seeds = min(size, subjects * SEED_WORDS_PER_SUBJECT)
-    together = _sum_over(lines, vocabulary[:seeds], (seeds, seeds), _Bag.co_occurrence)
-    anchors = _anchor_words(together, subjects)
-    counts = np.zeros((size, subjects))
-    counts[:seeds] = together[:, anchors]
+    anchors = np.zeros((size, subjects))
+    anchors[_anchor_words(_leading_directions(lines, vocabulary, subjects)), range(subjects)] = 1
+    counts = _sum_over(
+        lines, vocabulary, anchors.shape, lambda bag: bag.co_occurrence(anchors, with_itself=True)
+    )
 
     model = SubjectModel(vocabulary, names, counts)
     for _ in range(passes):
@@ -122,11 +122,18 @@ class _Bag:
     def sizes(self) -> np.ndarray:
         return np.bincount(self.line, minlength=self.lines)
 
-    def co_occurrence(self) -> np.ndarray:
-        """How often two words share a line, with every line spreading one unit per word."""
-        present = np.zeros((self.lines, self.words))
-        present[self.line, self.word] = 1
-        return present.T @ (present / np.maximum(self.sizes(), 1)[:, None])
+    def co_occurrence(self, factor: np.ndarray, with_itself: bool = False) -> np.ndarray:
+        """The matrix of how often two words share a line, times ``factor``, without forming it.
+
+        Every line spreads one unit per word.
+        """
+        shares, product = 1 / self.sizes()[self.line], np.empty(factor.shape[::-1])
+        for number, column in enumerate(factor.T):
+            given = column[self.word] * shares
+            pooled = np.bincount(self.line, given, self.lines)[self.line]
+            received = pooled if with_itself else pooled - given
+            product[number] = np.bincount(self.word, received, self.words)
+        return product.T
 
     def counts_by(self, chances: np.ndarray) -> np.ndarray:
         """Each word's uses per subject, when lines are shared out among subjects by ``chances``."""
@@ -172,14 +179,30 @@ def _hashed(lines: DataFrame) -> DataFrame:
     return lines.withColumn("words", F.transform("words", _feature))
 
 
-def _anchor_words(together: np.ndarray, subjects: int) -> list[int]:
-    """Frequent words that point in the most different directions of the leading eigenvectors."""
-    links = together - np.diag(np.diag(together))
-    degrees = np.sqrt(links.sum(axis=1) + SMOOTHING)
-    _, vectors = np.linalg.eigh(links / np.outer(degrees, degrees))
-    points = vectors[: subjects * ANCHOR_CANDIDATES_PER_SUBJECT, -subjects:]
+def _leading_directions(lines: DataFrame, vocabulary: pa.Array, count: int) -> np.ndarray:
+    """The leading eigenvectors of the normalised co-occurrence of all words, by subspace iteration.
+
+    The degree of a typical word in running text is added to each word's, so that a few rare words
+    cannot pass for a subject. Rows are scaled back at the end, as frequent words anchor best.
+    """
+
+    def linked(factor: np.ndarray) -> np.ndarray:
+        return _sum_over(lines, vocabulary, factor.shape, lambda bag: bag.co_occurrence(factor))
+
+    degrees = linked(np.ones((len(vocabulary), 1))) + SMOOTHING
+    scales = np.sqrt(degrees + np.average(degrees, weights=degrees))
+    image = scales * np.random.default_rng(0).normal(size=(len(scales), count + SPARE_DIRECTIONS))
+    for _ in range(SUBSPACE_PASSES):
+        basis, _ = np.linalg.qr(image)
+        image = linked(basis / scales) / scales
+    _, turns = np.linalg.eigh(basis.T @ image)
+    return scales * (basis @ turns[:, -count:])
+
+
+def _anchor_words(points: np.ndarray) -> list[int]:
+    """The words (rows) that point furthest in different directions, one for each column."""
     anchors = []
-    for _ in range(subjects):
+    for _ in range(points.shape[1]):
         anchors.append(int(np.linalg.norm(points, axis=1).argmax()))
         chosen = points[anchors[-1]][None, :]
         points = points - points @ np.linalg.pinv(chosen) @ chosen

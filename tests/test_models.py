@@ -125,6 +125,25 @@ def test_planted_subjects_are_found_despite_common_words_and_a_footer(spark):
     assert all(len({word[:8] for word in label.split()}) == 1 for label in model.labels())
 
 
+@pytest.mark.parametrize("large_vocabulary, small_vocabulary", [(60, 40), (300, 100)])
+def test_small_subjects_are_found_beside_one_with_all_the_frequent_words(
+    spark, large_vocabulary, small_vocabulary
+):
+    chance = random.Random(3)
+
+    def line(subject):
+        own = chance.sample(range(small_vocabulary if subject else large_vocabulary), 5)
+        return subject, [*(f"subject{subject}_{n}" for n in own), f"filler{chance.randrange(2000)}"]
+
+    planted = [line(1 + n % 11 if n % 3 else 0) for n in range(12_000)]
+    lines = checkpoint(spark.createDataFrame(planted, "planted INT, words ARRAY<STRING>"))
+    found = learn_subjects(lines, 12).assign(lines).toPandas()
+
+    confusion = pd.crosstab(found.planted, found.subject)
+    assert confusion.max().sum() >= 0.98 * len(planted)
+    assert confusion.idxmax(axis=1).nunique() == 12
+
+
 def test_every_line_of_the_sample_is_assigned_and_no_subject_swallows_the_rest(
     spark, larger_sample_dir
 ):
