@@ -4,8 +4,8 @@ Documents are dealt into shards by a seeded hash. In each shard, a source's docu
 to end in seeded order and cut into blocks of equal size. Sainte-Laguë apportionment gives the
 blocks of the mix first to the sources, and then each source's to its shards, so that every shard
 has the target mix on its own. A quota takes blocks in their seeded order, and starts over if it
-needs more than there are. Repeats are therefore even, and only one document per source and shard is
-cut short.
+needs more than there are, so repeats are even. Last, each quota is moved to the start or the end of
+the document in which it stops, keeping the source's total. Only one document per source is cut.
 """
 
 import math
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leadline.llm.apportion import capped_shares, sainte_lague
@@ -83,7 +83,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
         F.xxhash64(F.lit(mix.seed), "doc_id", "size").alias("draw"),
     ).withColumn("shard", F.pmod("draw", F.lit(shards)))
 
-    stock = staged(rows.groupBy("key", "shard").agg(F.sum("size").alias("shard_size")))
+    sizes = staged(rows.drop("row"))
+    stock = staged(sizes.groupBy("key", "shard").agg(F.sum("size").alias("shard_size")))
     weighed = weights.groupBy(_source_key().alias("key")).agg(F.sum("weight").alias("weight"))
     sources = (
         stock.groupBy("key")
@@ -94,16 +95,11 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     by_source = "key string, source_size long, target double, blocks long"
     targets = staged(map_groups(sources, ["corpus"], mix.among_sources, by_source))
     by_shard = f"{by_source}, shard long, shard_size long"
-    quotas = staged(map_groups(stock.join(targets, "key"), ["key"], mix.among_shards, by_shard))
-
-    in_order = Window.partitionBy("key", "shard").orderBy("draw")
-    end = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    placed = rows.join(quotas, ["key", "shard"]).withColumns(
-        {
-            "start": end - F.col("size"),
-            "words": F.expr(f"least(blocks * {mix.block_words}, shard_size * {mix.max_repeats})"),
-        }
-    )
+    words = F.expr(f"least(blocks * {mix.block_words}, shard_size * {mix.max_repeats})")
+    in_blocks = staged(map_groups(stock.join(targets, "key"), ["key"], mix.among_shards, by_shard))
+    quotas = staged(_at_document_ends(in_blocks.withColumn("words", words), sizes))
+
+    placed = rows.join(quotas, ["key", "shard"]).withColumn("start", _start())
     taken = F.expr("""if(size = 0, 0,
         words DIV shard_size * size + least(size, greatest(0, words % shard_size - start)))""")
     added = ("source_size", "target", "taken", "shard")
@@ -113,7 +109,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The mixed corpus: each document as often as :func:`plan_mix` takes it, under its own id.
 
-    A document that is taken in part ends after its last taken word. Wordless ones are left out.
+    At most one document per source is taken in part, and ends after its last taken word. Wordless
+    ones are left out.
     """
     sized = docs.select(
         whole_row(docs).alias("document"), "doc_id", "source", word_count("text").alias("size")
@@ -129,6 +126,36 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFr
     return unpacked(copies.withColumn("text", text), "document", "text")
 
 
+def _start() -> Column:
+    """The words that come before a document in its source and shard."""
+    return _sum_before("size", Window.partitionBy("key", "shard").orderBy("draw"))
+
+
+def _sum_before(name: str, window: WindowSpec) -> Column:
+    return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(name)
+
+
+def _at_document_ends(quotas: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Change the ``words`` of a source's quotas so that all but one stop between two documents.
+
+    The parts that they would take of a document are pooled, and the pool goes to those same
+    documents in seeded order, to each in full while it lasts.
+    """
+    cut = (
+        sizes.withColumn("start", _start())
+        .join(quotas, ["key", "shard"])
+        .withColumn("part", F.expr("try_mod(words, shard_size) - start"))
+        .where("part > 0 AND part < size")
+    )
+    source = Window.partitionBy("key")
+    left = F.sum("part").over(source) - _sum_before("size", source.orderBy(F.xxhash64("draw")))
+    moves = cut.withColumn("left", left).selectExpr(
+        "key", "shard", "least(size, greatest(0, left)) - part AS move"
+    )
+    moved = quotas.join(moves, ["key", "shard"], "left")
+    return moved.withColumn("words", F.expr("words + coalesce(move, 0)")).drop("move")
+
+
 def _source_key() -> Column:
     """The source as a text that is never null. Keys sort as their sources do, with null last."""
     return F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit("-"))

@@ -75,6 +75,18 @@ def test_the_mixed_texts_have_the_taken_words(spark):
     assert part.text.split() == texts[part.doc_id].split()[:32]
 
 
+def test_a_source_with_few_documents_per_shard_gives_whole_texts(spark):
+    texts = {n: prose(n, 100) for n in range(2000)}
+    docs = sourced(spark, [(n, text, "big" if n % 50 else "small") for n, text in texts.items()])
+    wanted = weights(spark, [("big", 99), ("small", 1)])
+    totals, cut = Counter(), Counter()
+    for doc_id, text, source in mix_sources(docs, wanted, Mix(shard_documents=16)).collect():
+        totals[source] += len(text.split())
+        cut[source] += text != texts[doc_id]
+    assert totals == {"big": 198_000, "small": 2000}
+    assert cut == {"big": 0, "small": 0}
+
+
 def test_the_sample_corpus(spark, sample_dir):
     plan = queries.source_mix(spark, sample_dir)
     sizes = plan.select("doc_id", "size", "source_size")
