@@ -1,13 +1,13 @@
 """Ready-made runs of the corpus operators over the tables in a data folder.
 
-The tables are ``documents``, ``labels`` (``doc_id``, ``quality``, ``toxic``), ``embeddings`` and
-``pages``, each as ``<name>.parquet``. Tokenizer files are looked for in the folder that the
-environment variable ``TOKENIZER_DIR`` names, unless another is given.
+The tables are ``documents``, ``labels`` (``doc_id``, ``quality``, ``toxic``), ``embeddings``,
+``benchmark`` and ``pages``, each as ``<name>.parquet``. Tokenizer files are looked for in the
+folder that the environment variable ``TOKENIZER_DIR`` names, unless another is given.
 """
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadline.llm.corpus import staged
@@ -17,10 +17,21 @@ from leadline.llm.near_duplicates import near_duplicate_classes
 from leadline.llm.packing import pack
 from leadline.llm.quality import QualityModel, train_quality_model
 from leadline.llm.repeats import cut_repeats
+from leadline.llm.search import SearchIndex
 from leadline.llm.token_counts import UnigramCounter
 from leadline.llm.tokens import token_pieces
 from leadline.llm.toxicity import train_toxicity_model
 from leadline.llm.urls import Rule, judge_urls, seeds_from_rules
+from leadline.llm.warc import (
+    PAGE_ID_FIELD,
+    base32_sha1,
+    header,
+    read_warc,
+    resolve_revisits,
+    write_warc,
+)
+from leadline.llm.whitening import fit_whitening, usable_vectors
+from leadline.session import work_folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
@@ -29,6 +40,9 @@ COUNTING_VOCABULARY = "piece_bpe_32k.model"
 HELD_OUT_FOR_TOXICITY = "crc32(string(doc_id)) % 3 <=> 1"
 HELD_OUT_FOR_QUALITY = "crc32(string(doc_id)) % 5 <=> 0"
 
+# An entry as a whole number far from 0. Beyond this limit, a double could not hold it exactly.
+ON_GRID = "if(abs(double(entry)) < pow(2, 46), floor(64 * double(entry)) + 1000000, NULL)"
+
 URL_RULES = (
     Rule("block", "net", "/"),
     Rule("allow", "example.net", "/en/"),
@@ -122,6 +136,67 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, URL_RULES, seeds_from_rules(pages, URL_RULES)).drop("url", "html")
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable vector, put on a grid of whole numbers, along each of the whitened components.
+
+    Beside it are the number ``n`` of vectors, its exact ``deviation`` (n² times its squared
+    distance from the mean, or null beyond 64 bits), and two measures of the fit.
+    """
+    embeddings = table(spark, data_dir, "embeddings")
+    grid = embeddings.selectExpr("vec_id", f"transform(embedding, entry -> {ON_GRID}) AS x")
+    grid = staged(usable_vectors(staged(grid), "x"))
+    whitening = fit_whitening(grid, "x")
+    deviation = _deviation(grid, whitening.count).alias("deviation")
+    whitened = staged(whitening.apply(grid, "x").select("vec_id", deviation, "whitened"))
+    explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(whitening.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(explained, "pos").alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents with the highest BM25 scores for each benchmark item."""
+    index = SearchIndex.build(table(spark, data_dir, "documents"))
+    return index.search(table(spark, data_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the pages to WARC archives, and describe each page by what is read back from them."""
+    folder = f"{work_folder(spark, work_dir)}/warc"
+    write_warc(table(spark, data_dir, "pages"), folder)
+    records = read_warc(spark, folder).select(
+        "record_id",
+        "record_type",
+        "refers_to",
+        header(PAGE_ID_FIELD).cast("long").alias("page_id"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        base32_sha1("payload").alias("payload_digest"),
+    )
+    resolved = resolve_revisits(staged(records), "page_id", "payload_bytes", "payload_digest")
+    return resolved.selectExpr(
+        "page_id",
+        "original.payload_bytes",
+        "original.payload_digest",
+        "record_type",
+        "if(record_type = 'revisit', original.page_id, NULL) AS refers_to",
+    )
+
+
+def _deviation(grid: DataFrame, count: int) -> Column:
+    """The sum of the squares of ``count`` times ``x`` less the sum of all ``x``."""
+    by_dimension = grid.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col"))
+    sums = F.lit([total for _, total in sorted(by_dimension.collect())]).cast("array<long>")
+    gaps = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(count)), s))
+    nothing = F.lit(0).cast("long")
+    return F.aggregate(gaps, nothing, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
 def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: str) -> DataFrame:
     labels = table(spark, data_dir, "labels").where(f"NOT ({held_out})")
     return labels.select("doc_id", F.col(name).alias("label"))
