@@ -15,7 +15,7 @@ from leadline.functions.times import epoch_ms
 from leadline.plans.catalog import queries_by_name
 from leadline.session import build_session
 from leadline.sources.topics import BrokerTopic, FolderTopic, Topic
-from leadline.streaming import contacts, fixed_lookup, floods, leads, wall_clock, words
+from leadline.streaming import contacts, fixed_lookup, floods, leads, waiting, wall_clock, words
 from leadline.streaming.application import application_jobs
 from leadline.streaming.job import StreamJob, drain, request_stop, run
 
@@ -38,8 +38,8 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
     "ledger-updates": leads.LedgerUpdates,
     "delayed-leads": leads.DelayedLeads,
     "expiring-leads": leads.ExpiringLeads,
-    "debounced-leads": leads.DebouncedLeads,
-    "missed-quote-recovery": leads.MissedQuoteRecovery,
+    "debounced-leads": waiting.DebouncedLeads,
+    "missed-quote-recovery": waiting.MissedQuoteRecovery,
     "fixed-lookup-leads": fixed_lookup.FixedLookupLeads,
     "wall-clock-leads": wall_clock.WallClockLeads,
     "flood-alerts": floods.FloodAlerts,
@@ -70,6 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
     application.add_argument("--checkpoints", help="default: spark.checkpoint.dir")
     application.add_argument("--wall-clock", action="store_true", help="hold leads in real time")
     application.add_argument("--hold-ms", type=int, default=HOLD_MS, help=DEFAULT_HELP)
+    application.add_argument("--due-rule", help="SQL for the due time, in place of the hold")
     application.add_argument("--quarantine", help="a folder for malformed records")
     application.add_argument("--strict", action="store_true", help="fail on a malformed record")
     _add_trigger_options(application)
@@ -159,7 +160,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         settings[name] = parse_topic(settings[name], limit)
     job = options.kind(spark=spark, **settings)
     if options.restore_from:
-        job.restore(parse_topic(options.restore_from).read(spark))
+        job.restore(parse_topic(options.restore_from))
     with _stop_on_signal() as stop:
         if options.drain:
             job.drain(stop)
@@ -174,7 +175,8 @@ def _run_application(spark: SparkSession, options: argparse.Namespace) -> None:
 
     if options.wall_clock and options.drain:
         raise SystemExit("--wall-clock runs until it is stopped, and cannot be used with --drain")
-    settings = {name: getattr(options, name) for name in ("hold_ms", "quarantine", "strict")}
+    names = ("hold_ms", "due_rule", "quarantine", "strict")
+    settings = {name: getattr(options, name) for name in names}
     jobs = application_jobs(
         spark, options.id, topic, topic, options.checkpoints, options.wall_clock, **settings
     )

@@ -1,62 +1,130 @@
-"""Reading and writing JSON payloads with Spark's own parser."""
+"""Reading and writing JSON payloads with Spark's own parser.
 
-from collections.abc import Iterator
-from functools import reduce
-from operator import or_
+Text and bytes are parsed into a variant, and all reading is done on that tree. A payload therefore
+decodes alike in all three forms, and one that is a tree already is never turned back into text.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    BooleanType,
+    DataType,
+    IntegralType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+    VariantType,
+)
 
 from leadline.functions.columns import ColumnOrName, column
-from leadline.schemas import IF_MISSING
+from leadline.functions.conversion import (
+    Instant,
+    conform,
+    from_epoch_ms,
+    or_default,
+    with_epoch_ms,
+)
 
-UNPARSED = "_unparsed"
 WHOLE_NUMBER = r"\A-?[0-9]+\z"
-
-# Spark accepts some text that is not JSON unless it is told otherwise.
-STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": UNPARSED,
-}
-
-
-def parse_fields(payload: ColumnOrName, schema: StructType) -> Column:
-    """Parse a payload (text, UTF-8 bytes or a variant) into the fields of ``schema``, as text.
-
-    Reading scalars as text lets ``3`` and ``"3"`` mean the same, whichever type is declared.
+TRUTH_VALUES = ("true", "false")
+
+
+class Node(NamedTuple):
+    """A place in a parsed JSON tree."""
+
+    tree: Column
+    path: str = "$"
+
+    def is_object(self) -> Column:
+        return self._get("struct<>").isNotNull()
+
+    def read(self, kind: DataType) -> Column:
+        """The value here, if it has no :meth:`fault`. A scalar may be bare or quoted."""
+        if isinstance(kind, StructType):
+            fields = (
+                or_default(self._member(field.name).read(field.dataType), field).alias(field.name)
+                for field in kind
+            )
+            return F.when(self.is_object(), F.struct(*fields))
+        if isinstance(kind, ArrayType):
+            return F.transform(self._elements(), lambda each: Node(each).read(kind.elementType))
+        if isinstance(kind, MapType):
+            entries = self._entries(kind)
+            return F.transform_values(entries, lambda _, each: Node(each).read(kind.valueType))
+        if isinstance(kind, Instant):
+            return from_epoch_ms(self._get("bigint"), kind)
+        if isinstance(kind, BinaryType):
+            return F.try_to_binary(self._get("string"), F.lit("base64"))
+        return self._get(kind.simpleString())
+
+    def fault(self, kind: DataType) -> Column:
+        """``bad_number`` or ``bad_type`` if anything here does not fit its type, or else null."""
+        text = self._get("string")
+        inner = F.lit(None).cast("string")
+        if isinstance(kind, StructType):
+            faults = (self._member(field.name).fault(field.dataType) for field in kind)
+            fits, inner = self.is_object(), F.array_min(F.array(inner, *faults))
+        elif isinstance(kind, ArrayType):
+            fits, inner = self._elements().isNotNull(), _worst(self._elements(), kind.elementType)
+        elif isinstance(kind, MapType):
+            entries = self._entries(kind)
+            fits, inner = entries.isNotNull(), _worst(F.map_values(entries), kind.valueType)
+        else:
+            fits = self._holds(kind, text)
+        misfit = "bad_number" if isinstance(kind, NumericType | Instant) else "bad_type"
+        return F.when(fits, inner).when(text.isNotNull(), misfit)
+
+    def _holds(self, scalar: DataType, text: Column) -> Column:
+        """Spark's casts are more lenient: they round fractions, and take 2 or "yes" as true."""
+        if isinstance(scalar, VariantType):
+            return F.lit(True)
+        if isinstance(scalar, BooleanType):
+            return text.isin(*TRUTH_VALUES)
+        if isinstance(scalar, StringType):
+            is_quoted = F.schema_of_variant(self._get("variant")) == "STRING"
+            return ~F.substring(text, 1, 1).isin("{", "[") | is_quoted
+        if isinstance(scalar, IntegralType | Instant):
+            return text.rlike(WHOLE_NUMBER) & self.read(scalar).isNotNull()
+        if isinstance(scalar, NumericType):
+            return ~text.isin(*TRUTH_VALUES) & self.read(scalar).isNotNull()
+        return self.read(scalar).isNotNull()
+
+    def _member(self, name: str) -> "Node":
+        quote = "'" if '"' in name else '"'
+        return Node(self.tree, f"{self.path}[{quote}{name}{quote}]")
+
+    def _elements(self) -> Column:
+        return self._get("array<variant>")
+
+    def _entries(self, kind: MapType) -> Column:
+        if not isinstance(kind.keyType, StringType):
+            raise TypeError(f"the keys of a JSON object are text, not {kind.keyType}")
+        return self._get("map<string, variant>")
+
+    def _get(self, kind: str) -> Column:
+        return F.try_variant_get(self.tree, self.path, kind)
+
+
+def parse(payload: ColumnOrName, form: DataType) -> Column:
+    """A payload of text, UTF-8 bytes or a variant as a variant, or null if it is not JSON."""
+    if isinstance(form, VariantType):
+        return column(payload)
+    return F.try_parse_json(column(payload).cast("string"))
+
+
+def to_payload(record: ColumnOrName, schema: DataType) -> Column:
+    """Compact JSON in field order, without null fields. A null record gives a null payload.
+
+    Timestamps at any depth are written as epoch milliseconds.
     """
-    fields = _as_text(schema).add(UNPARSED, StringType())
-    return F.from_json(column(payload).cast("string"), fields, STRICT_JSON)
-
-
-def is_not_object(parsed: Column) -> Column:
-    """Whether the payload given to :func:`parse_fields` was no well-formed JSON object."""
-    return parsed.isNull() | parsed[UNPARSED].isNotNull()
-
-
-def has_bad_number(parsed: Column, schema: StructType) -> Column:
-    """Whether an integer field holds anything but a whole number in the range of its type."""
-    faults = [
-        text.isNotNull() & (~text.rlike(WHOLE_NUMBER) | text.try_cast(kind).isNull())
-        for text, kind in _integer_fields(parsed, schema)
-    ]
-    return reduce(or_, faults, F.lit(False))
-
-
-def conform(record: Column, source: StructType, target: StructType) -> Column:
-    """Rebuild a struct as ``target`` by exact field name, at every depth.
-
-    Extra fields are dropped. A field that is missing, null or cannot be cast takes its declared
-    default, or else null. A null struct stays null.
-    """
-    fields = [_conform_field(record, source, field).alias(field.name) for field in target]
-    return F.when(record.isNotNull(), F.struct(*fields))
-
-
-def to_payload(record: ColumnOrName) -> Column:
-    """Compact JSON in field order, without null fields. A null record gives a null payload."""
+    on_wire = with_epoch_ms(schema)
+    if on_wire.simpleString() != schema.simpleString():
+        record = conform(column(record), schema, on_wire)
     return F.to_json(record, {"ignoreNullFields": "true"})
 
 
@@ -80,31 +148,5 @@ def json_type(value: ColumnOrName) -> Column:
     return F.coalesce(F.try_element_at(by_spark_type, spark_type), F.lit("number"))
 
 
-def _as_text(schema: StructType) -> StructType:
-    text = StructType()
-    for field in schema:
-        nested = isinstance(field.dataType, StructType)
-        text.add(field.name, _as_text(field.dataType) if nested else StringType())
-    return text
-
-
-def _integer_fields(record: Column, schema: StructType) -> Iterator[tuple[Column, IntegralType]]:
-    for field in schema:
-        if isinstance(field.dataType, StructType):
-            yield from _integer_fields(record[field.name], field.dataType)
-        elif isinstance(field.dataType, IntegralType):
-            yield record[field.name], field.dataType
-
-
-def _conform_field(record: Column, source: StructType, field: StructField) -> Column:
-    if field.name not in source.names:
-        value = F.lit(None).cast(field.dataType)
-    elif isinstance(field.dataType, StructType):
-        value = conform(record[field.name], source[field.name].dataType, field.dataType)
-    elif source[field.name].dataType == field.dataType:
-        value = record[field.name]
-    else:
-        value = record[field.name].try_cast(field.dataType)
-    if IF_MISSING in field.metadata:
-        return F.coalesce(value, F.lit(field.metadata[IF_MISSING]).cast(field.dataType))
-    return value
+def _worst(trees: Column, kind: DataType) -> Column:
+    return F.array_min(F.transform(trees, lambda each: Node(each).fault(kind)))

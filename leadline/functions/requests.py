@@ -49,7 +49,7 @@ def within_calling_hours(due_ms: ColumnOrName, hours: Sequence[int] = CALLING_HO
 
 def calling_hours_rule(hold_ms: int = HOLD_MS, hours: Sequence[int] = CALLING_HOURS) -> Column:
     """A request's due time: after its hold and in calling hours, or never without a number."""
-    due_ms = within_calling_hours(F.col("ts_ms") + hold_ms, hours)
+    due_ms = within_calling_hours(F.col("now_ms") + hold_ms, hours)
     return F.when(F.isnotnull("telephone_number"), due_ms)
 
 

@@ -43,6 +43,12 @@ def utc_hour(ms: ColumnOrName) -> Column:
     return (F.pmod(ms, F.lit(DAY_MS)) / HOUR_MS).cast("int")
 
 
+def utc_text(instant: ColumnOrName) -> Column:
+    """A timestamp as text like ``2024-01-01T00:00:10.000Z``."""
+    in_utc = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
+    return F.when(F.isnotnull(instant), F.to_csv(F.struct(instant), in_utc))
+
+
 def arrived_before(instant_ms: int) -> Column:
     """Whether a log record arrived before an instant, in a form that reaches the file scan."""
     return F.col("ts") < F.timestamp_millis(F.lit(instant_ms))

@@ -7,44 +7,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadline.functions.columns import ColumnOrName, column
-from leadline.functions.payloads import (
-    conform,
-    has_bad_number,
-    is_not_object,
-    parse_fields,
-    to_payload,
-)
+from leadline.functions.conversion import conform
+from leadline.functions.payloads import Node, parse, to_payload
 
 # Conditions on the status that decoding gives each record. A null payload is neither.
 VALID = "status = 'valid'"
-MALFORMED = "status IN ('not_object', 'bad_number')"
+MALFORMED = "status IN ('not_object', 'bad_number', 'bad_type')"
 
 
 def decode(log: DataFrame, schema: StructType, payload: str = "payload") -> DataFrame:
     """Add each record's ``status`` and its typed ``value``, which is null unless it is valid.
 
-    The status is ``valid``, ``null_payload``, ``not_object`` or ``bad_number``.
+    The payload may be text, UTF-8 bytes or a variant, and timestamps are epoch milliseconds. The
+    status is ``valid``, ``null_payload``, ``not_object``, or for a field at any depth that does
+    not fit its type, ``bad_number`` or ``bad_type``.
     """
     # Filters cannot be pushed through a generator, so each payload is parsed only once.
-    rows = log.withColumn("_parsed", F.explode(F.array(parse_fields(payload, schema))))
-    parsed = F.col("_parsed")
+    tree = parse(payload, log.schema[payload].dataType)
+    rows = log.withColumn("_tree", F.explode(F.array(tree)))
+    root = Node(F.col("_tree"))
     status = (
         F.when(F.isnull(payload), "null_payload")
-        .when(is_not_object(parsed), "not_object")
-        .when(has_bad_number(parsed, schema), "bad_number")
-        .otherwise("valid")
+        .when(~root.is_object(), "not_object")
+        .otherwise(F.coalesce(root.fault(schema), F.lit("valid")))
     )
-    value = F.when(F.expr(VALID), conform(parsed, rows.schema["_parsed"].dataType, schema))
-    return rows.withColumn("status", status).withColumn("value", value).drop("_parsed")
+    value = F.when(F.expr(VALID), root.read(schema))
+    return rows.withColumn("status", status).withColumn("value", value).drop("_tree")
 
 
 def encode(records: DataFrame, value: str = "value") -> DataFrame:
     """Replace the typed ``value`` of each record by its JSON ``payload``."""
-    return records.withColumn("payload", to_payload(value)).drop(value)
+    payload = to_payload(value, records.schema[value].dataType)
+    return records.withColumn("payload", payload).drop(value)
 
 
 def convert(records: DataFrame, target: StructType, value: str = "value") -> DataFrame:
-    """Convert each record's ``value`` to another schema by field name."""
+    """Convert each record's ``value`` to another schema by field name, at every depth."""
     return records.withColumn(value, conform(F.col(value), records.schema[value].dataType, target))
 
 

@@ -26,8 +26,8 @@ def changelog_failover(
     drain(_jobs(spark, data_dir, home, run_no=1, until_ms=at_ms))
 
     counter, ledger = _jobs(spark, data_dir, home, run_no=2, since_ms=at_ms)
-    words = counter.restore(FolderTopic(f"{home}/words").read(spark))
-    requests = ledger.restore(FolderTopic(f"{home}/requests").read(spark, "lead_seq BIGINT"))
+    words = counter.restore(FolderTopic(f"{home}/words"))
+    requests = ledger.restore(FolderTopic(f"{home}/requests"))
     drain([counter, ledger])
 
     origin = ("record_key", "restored_seq", "restored_count")

@@ -17,14 +17,13 @@ from leadline.streaming.fixed_lookup import FixedLookupLeads
 from leadline.streaming.job import drain
 from leadline.streaming.lead_job import LeadJob
 from leadline.streaming.leads import (
-    DebouncedLeads,
     DeduplicatedLeads,
     DelayedLeads,
     EnrichedLeads,
     ExpiringLeads,
     LedgerUpdates,
-    MissedQuoteRecovery,
 )
+from leadline.streaming.waiting import DebouncedLeads, MissedQuoteRecovery
 from leadline.streaming.wall_clock import WallClockLeads
 
 Job = TypeVar("Job", bound=LeadJob)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadline.functions.payloads import json_type
+from leadline.functions.times import utc_text
 from leadline.operators import records as operators
 from leadline.operators.contacts import contact_records
 from leadline.operators.leads import quote_records
@@ -19,7 +20,7 @@ from leadline.operators.validation import (
     stack_logs,
 )
 from leadline.plans import inputs
-from leadline.schemas import ARRIVAL, CONTACT, QUOTE, REQUEST_V5, REQUEST_V6
+from leadline.schemas import ARRIVAL, CONTACT, QUOTE, REQUEST_V5, REQUEST_V6, TYPED_REQUEST
 from leadline.session import checkpoint, stored, work_folder
 from leadline.sources.tables import Commits, VersionedTable
 from leadline.sources.topics import FolderTopic
@@ -124,6 +125,18 @@ def encode_json(spark: SparkSession, data_dir: str, *, work_dir: str | None = No
     return _publish(requests, f"{work_folder(spark, work_dir)}/requests")
 
 
+def typed_request_archive(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
+    """Archive the lead store's changelog with real due timestamps, and encode the archive again."""
+    writes = operators.decode(inputs.log(spark, data_dir, inputs.REQUEST_STORE), TYPED_REQUEST)
+    table = VersionedTable(spark, f"{work_folder(spark, work_dir)}/typed_requests")
+    archive = table.replace(drop_sound_payloads(writes).drop("ts_ms", "sent_at"))
+    records = operators.encode(archive.withColumn("scheduled_utc", utc_text("value.scheduledAt")))
+    status = f"if({MALFORMED}, 'malformed', status) AS status"
+    return records.selectExpr("seq", "record_key", status, "scheduled_utc", "payload")
+
+
 def convert_schema(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Convert the archived requests of all forms to a nested table in the deduplicated form."""
     archive = operators.decode(inputs.log(spark, data_dir, inputs.REQUEST_ARCHIVE), REQUEST_V6)

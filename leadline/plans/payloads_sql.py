@@ -1,5 +1,6 @@
 """The queries that decode, validate, convert and re-encode whole logs, in DuckDB's SQL."""
 
+from leadline.functions.conversion import FIRST_MS, LAST_MS
 from leadline.plans.inputs_sql import ARCHIVE, CONTACTS, QUOTES, STORE, json_text
 
 ALL_LOGS = f"""{QUOTES}, {CONTACTS}, {STORE}, {ARCHIVE},
@@ -80,6 +81,20 @@ WITH {ARCHIVE}
 SELECT seq, record_key, if(status = 'valid', {REQUEST_PAYLOAD}, NULL) AS payload
 FROM archive WHERE status IN ('valid', 'null_payload')"""
 
+TYPED_REQUEST_ARCHIVE = f"""
+WITH {STORE},
+typed AS (
+    SELECT * REPLACE (
+        CASE WHEN status IN ('not_object', 'bad_number') THEN 'malformed'
+            WHEN scheduled_at_ms NOT BETWEEN {FIRST_MS} AND {LAST_MS} THEN 'malformed'
+            ELSE status END AS status)
+    FROM store_records)
+SELECT seq, record_key, status,
+    strftime(epoch_ms(if(status = 'valid', scheduled_at_ms, NULL)), '%Y-%m-%dT%H:%M:%S.%gZ')
+        AS scheduled_utc,
+    if(status = 'valid', {REQUEST_PAYLOAD}, NULL) AS payload
+FROM typed"""
+
 CONVERT_SCHEMA = f"""
 WITH {ARCHIVE}
 SELECT seq, user_id, quotes_number, reference, name, telephone_number, has_contact_details,

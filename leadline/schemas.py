@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
 LOG = (
@@ -15,11 +16,14 @@ LOG = (
 )
 COUNTER_LOG = "seq BIGINT, ts TIMESTAMP, partition_no INT, record_key STRING, stored_count INT"
 
-# What the delayed lead jobs keep for each user.
-STORED_REQUEST = (
-    "user_id STRING, seq BIGINT, quotes_number INT, reference STRING, name STRING,"
-    " telephone_number STRING, deduplicated_number BIGINT, scheduled_at_ms BIGINT,"
-    " forwarded BOOLEAN"
+# One version of a contact, and a quote that has been joined to one.
+CONTACT_WRITE = (
+    "record_key STRING, ts_ms BIGINT, seq BIGINT, deleted BOOLEAN,"
+    " contact_id STRING, name STRING, telephone_number STRING"
+)
+JOINED_REQUEST = (
+    "user_id STRING, ts_ms BIGINT, seq BIGINT, record_key STRING,"
+    " quotes_number INT, reference STRING, name STRING, telephone_number STRING"
 )
 
 # Arrival order. Times can tie and records can be numbered late, so it takes both columns.
@@ -62,3 +66,8 @@ REQUEST_V6 = StructType(
         StructField("forwarded", BooleanType(), metadata={IF_MISSING: False}),
     ]
 )
+
+# The scheduled form as a table holds it, with a real timestamp for the due time.
+TYPED_REQUEST = StructType(
+    [*REQUEST_V5, StructField("scheduledAt", TimestampType()), REQUEST_V6["forwarded"]]
+)

@@ -8,7 +8,7 @@ atomically, and one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +59,9 @@ class Commits:
     def folder(self, number: int) -> Location:
         return self.root / f"{COMMIT_PREFIX}{number}"
 
-    def write(self, rows: DataFrame, number: int, partition_by: str | None = None) -> bool:
+    def write(
+        self, rows: DataFrame, number: int, partition_by: str | None = None, note: object = None
+    ) -> bool:
         """Write ``rows`` under a number unless that has been done before, and say if it was now."""
         target = self.folder(number)
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -73,7 +75,7 @@ class Commits:
         if partition_by:
             rows = rows.hint("rebalance", partition_by)
         pending = self.root / f"_pending-{uuid.uuid4().hex}"
-        manifest = {"schema": rows.schema.jsonValue(), "query_id": query_id}
+        manifest = {"schema": rows.schema.jsonValue(), "query_id": query_id, "note": note}
         try:
             rows.write.options(**self._options).parquet(pending.path, partitionBy=partition_by)
             (pending / MANIFEST).write_text(json.dumps(manifest))
@@ -100,9 +102,19 @@ class Commits:
         reader = self.spark.read.schema(schema).option("basePath", self.root.path)
         return reader.parquet(*paths).select(*schema.names)
 
+    def stream(self, schema: StructType | str) -> DataFrame:
+        """The rows under all numbers, present and to come. A batch never splits a commit."""
+        self.root.make_folder()
+        reader = self.spark.readStream.schema(schema)
+        return reader.parquet(self.root.path, recursiveFileLookup=True)
+
+    def note(self, number: int) -> object:
+        """The JSON value that was written along with some rows."""
+        return self._manifest(number)["note"]
+
     def discard_before(self, number: int) -> None:
         """Remove the older commits that this object wrote. Those of earlier runs stay."""
-        for old in [written for written in self._written if written < number]:
+        for old in [written for written in sorted(self._written) if written < number]:
             self.folder(old).remove()
             self._written.remove(old)
 
@@ -183,7 +195,7 @@ class PartitionedTable:
 
 
 class KeyedTable:
-    """A table that is updated by key. Each update writes only the rows that it changes.
+    """An output table that is updated by key. Each update writes only the rows that it changes.
 
     The table is its latest snapshot and the changes since, of which the last row per key counts:
     last by ``order`` if that is given, and otherwise the one written last. Files are sorted by
@@ -206,8 +218,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, number: int) -> bool:
         """Insert or update ``rows``, which have distinct keys. Numbers must rise."""
-        self.compact(number, self._latest)
-        return self.append(rows, number)
+        self._compact(number)
+        numbered = rows.withColumn("_commit", F.expr(f"{number}L"))
+        return self.changes.write(numbered.sortWithinPartitions(*self.keys), number)
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The table now, or as it was before a number. None if nothing had been written."""
@@ -219,7 +232,7 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame | None:
         """Like :meth:`read`, without most of the keys that do not occur in ``wanted``."""
-        rows = self.history(before)
+        rows = self._history(before)
         if rows is None:
             return None
         return self._latest(narrow_to_keys(rows, wanted, self.keys, "join")).drop("_commit")
@@ -228,32 +241,22 @@ class KeyedTable:
         """The rows that were written under a number."""
         return self.changes.read(number).drop("_commit")
 
-    def last_changed(self, before: int) -> DataFrame | None:
-        """The rows of the last write before a number, or None if there was none."""
-        numbers = self.changes.numbers(before)
-        return self.changed_in(numbers[-1]) if numbers else None
-
-    def append(self, rows: DataFrame, number: int) -> bool:
-        """Add rows to the :meth:`history`."""
-        numbered = rows.withColumn("_commit", F.expr(f"{number}L"))
-        return self.changes.write(numbered.sortWithinPartitions(*self.keys), number)
-
-    def history(self, before: int | None = None) -> DataFrame | None:
+    def _history(self, before: int) -> DataFrame | None:
         """All rows that are still kept, superseded or not. None if nothing had been written."""
         snapshot, changes = self._parts(before)
         if not snapshot and not changes:
             return None
         return union(self.snapshots.read(*snapshot), self.changes.read(*changes))
 
-    def compact(self, before: int, keep: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold the history into a snapshot of the rows to ``keep``, once enough has piled up.
+    def _compact(self, before: int) -> None:
+        """Fold the history into a snapshot, once enough has piled up.
 
         What the former snapshot replaced is discarded only now, so readers have time to finish.
         """
         snapshot, changes = self._parts(before)
         if not self._should_compact(snapshot, changes):
             return
-        self.snapshots.write(keep(self.history(before)).sort(*self.keys), changes[-1])
+        self.snapshots.write(self._latest(self._history(before)).sort(*self.keys), changes[-1])
         for former in snapshot:
             self.snapshots.discard_before(former)
             self.changes.discard_before(former + 1)

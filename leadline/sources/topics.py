@@ -5,6 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadline.functions.times import arrived_before
 from leadline.schemas import LOG
@@ -19,8 +20,8 @@ MAX_BROKER_PARTITIONS = 2**16
 class Topic(Protocol):
     """A keyed log with the columns of :data:`leadline.schemas.LOG`."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All records so far."""
+    def read(self, spark: SparkSession, *extra_columns: str) -> DataFrame:
+        """All records, with any further columns (``"pos INT"``) that were published with them."""
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All records so far and those to come."""
@@ -43,7 +44,6 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession, *extra_columns: str) -> DataFrame:
-        """All records, with any further columns (``"pos INT"``) that were published with them."""
         return read_log(spark, self.path, ", ".join([LOG, *extra_columns]))
 
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -69,8 +69,9 @@ class BrokerTopic:
     records_per_batch: int | None = None
     options: dict[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return from_broker(spark.read.format("kafka").options(**self.source_options()).load())
+    def read(self, spark: SparkSession, *extra_columns: str) -> DataFrame:
+        reader = spark.read.format("kafka").options(**self.source_options())
+        return from_broker(reader.option("includeHeaders", True).load(), *extra_columns)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.source_options())
@@ -102,8 +103,8 @@ class TopicPeriod:
     since_ms: int | None = None
     until_ms: int | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._within(self.topic.read(spark))
+    def read(self, spark: SparkSession, *extra_columns: str) -> DataFrame:
+        return self._within(self.topic.read(spark, *extra_columns))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return self._within(self.topic.stream(spark))
@@ -122,8 +123,14 @@ class TopicPeriod:
         return records
 
 
-def from_broker(messages: DataFrame) -> DataFrame:
-    """Turn the rows of Spark's Kafka source into log records."""
+def from_broker(messages: DataFrame, *extra_columns: str) -> DataFrame:
+    """Turn the rows of Spark's Kafka source into log records. Further columns come from headers."""
+    extras = (
+        f"CAST(string(get(filter(headers, header -> header.key = '{extra.name}'), 0).value)"
+        f" AS {extra.dataType.simpleString()}) AS `{extra.name}`"
+        for columns in extra_columns
+        for extra in StructType.fromDDL(columns)
+    )
     records = messages.selectExpr(
         f"`offset` * {MAX_BROKER_PARTITIONS} + `partition` AS seq",
         "`timestamp` AS ts",
@@ -131,6 +138,7 @@ def from_broker(messages: DataFrame) -> DataFrame:
         "`partition` AS partition_no",
         "CAST(key AS STRING) AS record_key",
         "CAST(value AS STRING) AS payload",
+        *extras,
     )
     return with_arrival_ms(records)
 
@@ -139,14 +147,15 @@ def to_broker(records: DataFrame) -> DataFrame:
     """Turn log records into UTF-8 keys and values for Spark's Kafka sink. Nulls stay null.
 
     A busy key is sent by several tasks at once, so each message has its place in the log as
-    headers. Sorting by ``ts_ms``, ``seq`` and, for words, ``pos`` restores the order.
+    headers. Sorting by ``ts_ms``, ``seq`` and, for words, ``pos`` restores the order. Every column
+    beyond those of a log becomes a header too.
     """
-    place = {"ts_ms": F.unix_millis("ts"), "seq": F.col("seq")}
-    if "pos" in records.columns:
-        place["pos"] = F.col("pos")
+    standard = {*StructType.fromDDL(LOG).names, "ts_ms"}
+    values = {"ts_ms": F.unix_millis("ts"), "seq": F.col("seq")}
+    values |= {name: F.col(name) for name in records.columns if name not in standard}
     headers = (
         F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
-        for name, value in place.items()
+        for name, value in values.items()
     )
     return records.select(
         F.encode("record_key", "UTF-8").alias("key"),

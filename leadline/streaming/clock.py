@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadline.sources.logs import stream_log
 from leadline.sources.tables import Commits
 
 
 class Clock:
     """A log of instants that a job reads beside its input.
 
-    Jobs take the time from the arrival times of their records, so their clock stands still when
-    the input does. Being part of the stream, an advance is replayed with its batch after a crash.
+    A drained job takes the time from the arrival times of its records, so its clock stands still
+    at the last one. Being part of the stream, an advance is replayed with its batch after a crash.
     """
 
     def __init__(self, spark: SparkSession, job_checkpoint: str):
@@ -18,14 +17,15 @@ class Clock:
 
     def advance_to(self, instant_ms: int) -> None:
         """Declare that the job's next batch will have read every record before an instant."""
-        mark = self._marks.spark.sql("SELECT timestamp_millis(:ms) AS ts", {"ms": instant_ms})
+        mark = self._marks.spark.sql("SELECT bigint(:ms) AS ts_ms", {"ms": instant_ms})
         self._marks.write(mark, instant_ms)
 
-    def marks(self) -> list[int]:
-        """The instants declared so far."""
-        return self._marks.numbers()
-
     def stream(self) -> DataFrame:
-        """The declared instants, as ``ts`` and ``ts_ms``."""
-        self._marks.root.make_folder()
-        return stream_log(self._marks.spark, self._marks.root.path).select("ts", "ts_ms")
+        """The declared instants, as ``ts_ms``."""
+        return self._marks.stream("ts_ms BIGINT")
+
+
+def heartbeat(spark: SparkSession) -> DataFrame:
+    """A stream that starts a batch at every trigger, with one row that has its real ``ts_ms``."""
+    beats = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return beats.load().selectExpr("unix_millis(current_timestamp()) AS ts_ms")

@@ -8,10 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from leadline.operators.contacts import CONTACT_KEY, contact_records, contact_writes, real_changes
 from leadline.operators.dedup import latest_by_key
-from leadline.schemas import ARRIVAL
-from leadline.session import cached
+from leadline.schemas import ARRIVAL, CONTACT_WRITE
 from leadline.sources.tables import Commits, KeyedTable
 from leadline.sources.topics import Topic
+from leadline.streaming.handoff import Handoff, LastRows, Step
 from leadline.streaming.job import StreamJob
 
 
@@ -39,7 +39,10 @@ class ContactUpserts(StreamJob):
 
 @dataclass(kw_only=True)
 class ContactChangeFeed(StreamJob):
-    """Appends each real insert, update and delete to ``output``, with old and new values."""
+    """Appends each real insert, update and delete to ``output``, with old and new values.
+
+    Each key's last write is kept in Spark's state store.
+    """
 
     contacts: Topic
     output: str
@@ -49,25 +52,34 @@ class ContactChangeFeed(StreamJob):
         return Commits(self.spark, self.output)
 
     @cached_property
-    def last_writes(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.checkpoint}/contacts", CONTACT_KEY, ARRIVAL)
+    def _writes(self) -> Handoff:
+        return Handoff(self.spark, f"{self.checkpoint}/handoff", CONTACT_WRITE)
+
+    @cached_property
+    def _last_writes(self) -> LastRows:
+        return LastRows(self.spark, f"{self.checkpoint}/feedback", CONTACT_WRITE, CONTACT_KEY)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         writes = contact_writes(contact_records(self.contacts.stream(self.spark)))
-        return {"changes": writes.writeStream.foreachBatch(self._compare)}
-
-    def _compare(self, writes: DataFrame, batch_no: int) -> None:
-        with cached(writes):
-            changes = real_changes(writes, self.last_writes.lookup(writes, before=batch_no))
-            described = changes.selectExpr(
-                "seq",
-                "record_key",
-                """CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete'
-                    ELSE 'update' END AS action""",
-                "old.name AS old_name",
-                "old.telephone_number AS old_telephone_number",
-                "new.name AS new_name",
-                "new.telephone_number AS new_telephone_number",
-            )
-            self.feed.write(described, batch_no)
-            self.last_writes.upsert(latest_by_key(writes, CONTACT_KEY), batch_no)
+        return {"intake": writes.writeStream.foreachBatch(self._writes.send)}
+
+    def followers(self) -> dict[str, DataStreamWriter]:
+        stored = self._last_writes.look_up(self._writes.rows)
+        return {"state": self._writes.follow(stored, self._compare)}
+
+    def _compare(self, step: Step) -> None:
+        if not step.received:
+            return
+        writes = self._writes.read(step.received)
+        described = real_changes(writes, step.outcomes).selectExpr(
+            "seq",
+            "record_key",
+            """CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete'
+                ELSE 'update' END AS action""",
+            "old.name AS old_name",
+            "old.telephone_number AS old_telephone_number",
+            "new.name AS new_name",
+            "new.telephone_number AS new_telephone_number",
+        )
+        self.feed.write(described, step.number)
+        self._last_writes.save(latest_by_key(writes, CONTACT_KEY), step.number)

@@ -5,23 +5,21 @@ import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
-from itertools import chain
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from leadline.functions.requests import CHECK_INTERVAL_MS
-from leadline.functions.times import SECOND_MS
+from leadline.session import cached
 from leadline.sources.files import Location
 from leadline.sources.topics import Topic
 
 SHUTDOWN_SECONDS = 10
 POLL_SECONDS = 0.05
 STOP_CHECK_SECONDS = 1
-IDLE_CHECK_SECONDS = 1
 STOP_REQUESTS = "stop_requests"
 
 STREAM_DEFAULTS = {
@@ -33,6 +31,7 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A batch is cached too briefly to repay the time that compressing it takes.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.streaming.pollingDelay": "50ms",
 }
 
 _starting = threading.Lock()
@@ -53,11 +52,15 @@ class StreamJob(ABC):
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
-        """The job's queries by name, complete but for their trigger and checkpoint."""
+        """The queries on the job's input by name, complete but for trigger and checkpoint."""
 
-    def on_idle(self, idle_ms: int) -> bool:
-        """Act on the time that the running job has been without input, and say if it did."""
-        return False
+    def live_writers(self) -> dict[str, DataStreamWriter]:
+        """The same queries for a job that runs in real time, if that makes a difference to them."""
+        return self.writers()
+
+    def followers(self) -> dict[str, DataStreamWriter]:
+        """The queries that read only what the job itself writes."""
+        return {}
 
     def query_checkpoint(self, name: str) -> str:
         """Where Spark keeps the progress and state of one of the job's queries."""
@@ -99,9 +102,59 @@ def write_updates(
     return aggregate.writeStream.outputMode(mode).foreachBatch(write_or_compute)
 
 
+def cached_batch(batch: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Cache a batch of a stateful query for the length of a block, so its state is updated once.
+
+    Coalescing merges no partitions here. It hides the sort order that an aggregation leaves on the
+    batch, which Spark's cache fails on when that order names a column that has been renamed since.
+    """
+    return cached(batch.coalesce(2**31 - 1))
+
+
+class Run:
+    """The started queries of some jobs."""
+
+    def __init__(self, jobs: Sequence[StreamJob], stop: threading.Event | None):
+        self.readers: list[StreamingQuery] = []
+        self.followers: list[StreamingQuery] = []
+        self._stop = stop or threading.Event()
+        self._mailboxes = [Location(job.spark, job.checkpoint) / STOP_REQUESTS for job in jobs]
+        self._to_earlier_runs = self._stop_requests()
+
+    @property
+    def queries(self) -> list[StreamingQuery]:
+        return self.readers + self.followers
+
+    def wait(self, condition: Callable[[], bool]) -> bool:
+        """Wait for a condition, or return false when asked to stop. Raises if a query fails."""
+        checked_at = time.monotonic()
+        while not self._stop.wait(POLL_SECONDS):
+            is_met = condition()
+            self.raise_failure()
+            if is_met:
+                return True
+            if time.monotonic() - checked_at >= STOP_CHECK_SECONDS:
+                checked_at = time.monotonic()
+                if self._stop_requests() - self._to_earlier_runs or _have_ended(self.queries):
+                    break
+        return False
+
+    def raise_failure(self) -> None:
+        for query in self.queries:
+            if not query.isActive:
+                query.awaitTermination()
+
+    def _stop_requests(self) -> set[str]:
+        return {name for mailbox in self._mailboxes for name in mailbox.names()}
+
+
 def drain(jobs: Sequence[StreamJob], stop: threading.Event | None = None) -> None:
     """Let several jobs process all present input side by side."""
-    _supervise(jobs, {"availableNow": True}, stop)
+    with started(jobs, stop, interval_ms=None) as running:
+        if running.wait(lambda: _have_ended(running.readers)):
+            # The first call may be answered by a look for input that began before the last write.
+            for query in running.followers * 2:
+                query.processAllAvailable()
 
 
 def run(
@@ -115,7 +168,8 @@ def run(
     All of them stop when one fails, ``stop`` is set, :func:`request_stop` is called for one, or
     ``until`` is true of their queries.
     """
-    _supervise(jobs, {"processingTime": f"{interval_ms} milliseconds"}, stop, until)
+    with started(jobs, stop, interval_ms) as running:
+        running.wait(lambda: until is not None and until(running.queries))
 
 
 def request_stop(spark: SparkSession, checkpoint: str) -> None:
@@ -123,74 +177,40 @@ def request_stop(spark: SparkSession, checkpoint: str) -> None:
     (Location(spark, checkpoint) / STOP_REQUESTS / uuid.uuid4().hex).write_text("")
 
 
-def _supervise(
+@contextmanager
+def started(
     jobs: Sequence[StreamJob],
-    trigger: dict[str, str | bool],
-    stop: threading.Event | None,
-    until: Callable[[Sequence[StreamingQuery]], bool] | None = None,
-) -> None:
-    stop = stop or threading.Event()
-    mailboxes = [Location(job.spark, job.checkpoint) / STOP_REQUESTS for job in jobs]
-
-    def stop_requests() -> set[str]:
-        return {name for mailbox in mailboxes for name in mailbox.names()}
-
-    to_earlier_runs, checked_at = stop_requests(), time.monotonic()
-    with _started(jobs, trigger) as by_job:
-        queries = list(chain(*by_job))
-        watches = [] if "availableNow" in trigger else list(map(_IdleWatch, jobs, by_job))
-        while _still_running(queries) and not stop.wait(POLL_SECONDS):
-            for watch in watches:
-                watch.poll()
-            if time.monotonic() - checked_at >= STOP_CHECK_SECONDS:
-                checked_at = time.monotonic()
-                if stop_requests() - to_earlier_runs or (until and until(queries)):
-                    return
-
-
-class _IdleWatch:
-    """Tells a running job, once a second, for how long its queries have found no input."""
-
-    def __init__(self, job: StreamJob, queries: Sequence[StreamingQuery]):
-        self.job = job
-        self.queries = queries
-        self.busy_at = self.told_at = time.monotonic()
-
-    def poll(self) -> None:
-        now, states = time.monotonic(), [query.status for query in self.queries]
-        waiting = all(state["message"].startswith("Waiting") for state in states)
-        if any(state["isDataAvailable"] for state in states):
-            self.busy_at = self.told_at = now
-        elif waiting and now - self.told_at >= IDLE_CHECK_SECONDS:
-            if self.job.on_idle(round((now - self.busy_at) * SECOND_MS)):
-                self.busy_at = time.monotonic()
-            self.told_at = time.monotonic()
-
+    stop: threading.Event | None = None,
+    interval_ms: int | None = CHECK_INTERVAL_MS,
+) -> Iterator[Run]:
+    """Start the queries of some jobs, and stop them all when the block ends, however it ends.
 
-@contextmanager
-def _started(
-    jobs: Sequence[StreamJob], trigger: dict[str, str | bool]
-) -> Iterator[list[list[StreamingQuery]]]:
-    """Start the queries of each job, and stop them all when the block ends, however it ends."""
-    by_job = [[] for _ in jobs]
+    Without an interval, the queries on the input end by themselves once they have read all of it.
+    """
+    running, periodic = Run(jobs, stop), {"processingTime": f"{interval_ms or 0} milliseconds"}
     try:
-        for job, queries in zip(jobs, by_job):
-            for name, writer in job.writers().items():
-                writer = writer.option("checkpointLocation", job.query_checkpoint(name))
-                with _defaults_applied(job.spark, job.defaults):
-                    queries.append(writer.trigger(**trigger).start())
-        yield by_job
+        for job in jobs:
+            if interval_ms is None:
+                writers, trigger = job.writers(), {"availableNow": True}
+            else:
+                writers, trigger = job.live_writers(), periodic
+            for name, writer in writers.items():
+                running.readers.append(_start(job, name, writer.trigger(**trigger)))
+            for name, writer in job.followers().items():
+                running.followers.append(_start(job, name, writer.trigger(**periodic)))
+        yield running
+        running.raise_failure()
     finally:
-        _stop(list(chain(*by_job)))
+        _stop(running.queries)
+
+
+def _start(job: StreamJob, name: str, writer: DataStreamWriter) -> StreamingQuery:
+    with _defaults_applied(job.spark, job.defaults):
+        return writer.option("checkpointLocation", job.query_checkpoint(name)).start()
 
 
-def _still_running(queries: Sequence[StreamingQuery]) -> bool:
-    """Whether any query is running. Raises the error of one that has failed."""
-    running = [query.isActive for query in queries]
-    for query, active in zip(queries, running):
-        if not active:
-            query.awaitTermination()
-    return any(running)
+def _have_ended(queries: Sequence[StreamingQuery]) -> bool:
+    return not any(query.isActive for query in queries)
 
 
 def _stop(queries: Sequence[StreamingQuery]) -> None:

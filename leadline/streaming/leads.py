@@ -1,20 +1,20 @@
 """The streaming jobs that turn quotes into contact requests, on the clock of their records."""
 
-from collections.abc import Callable
+from abc import abstractmethod
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadline.functions.requests import HOLD_MS, is_fresh, is_held
+from leadline.functions.requests import HOLD_MS, is_due, is_fresh, is_held
 from leadline.functions.times import DAY_MS
-from leadline.operators.bursts import bursts
-from leadline.operators.dedup import first_with_repeats, latest_by_key
-from leadline.operators.delay import mark_released, repeats_by, schedule, stamp_due_time
+from leadline.operators.dedup import latest_by_key
+from leadline.operators.delay import repeats_by, schedule
 from leadline.operators.expiry import first_until_expiry
-from leadline.operators.leads import CONTENT, JOINED, USER, joined_quotes, match_contacts
-from leadline.operators.records import VALID, union
+from leadline.operators.leads import CONTENT, USER, joined_quotes
+from leadline.operators.records import VALID
 from leadline.operators.requests import (
     STORED_FIELDS,
     enriched_log,
@@ -24,11 +24,19 @@ from leadline.operators.requests import (
     request_records,
 )
 from leadline.operators.running import count_up_to
-from leadline.schemas import ARRIVAL, REQUEST_V4, REQUEST_V5, STORED_REQUEST
+from leadline.schemas import ARRIVAL, JOINED_REQUEST, REQUEST_V4, REQUEST_V5
 from leadline.session import cached
-from leadline.sources.tables import Commits, KeyedTable, VersionedTable, or_empty
+from leadline.sources.tables import Commits
+from leadline.sources.topics import Topic
+from leadline.streaming.handoff import Feedback, LastRows, Progress, Step
 from leadline.streaming.lead_job import BEFORE_FIRST_BATCH
-from leadline.streaming.matching import MatchingJob, QuoteBatch
+from leadline.streaming.ledger import ENTERING_REQUEST, SavedLedger, keep_ledger
+from leadline.streaming.matching import STATE, MatchingJob, QuoteBatch, StatefulJob, TimedJob
+from leadline.streaming.timers import ALARM, ring_when_due
+
+# What a stored request has of its first quote beyond its payload, as a changelog names it.
+LEAD_ORIGIN = {"ts_ms": "lead_ms", "seq": "lead_seq", "record_key": "lead_key"}
+LEAD_ORIGIN_COLUMNS = "lead_ms BIGINT, lead_seq BIGINT, lead_key STRING"
 
 
 @dataclass(kw_only=True)
@@ -39,237 +47,229 @@ class EnrichedLeads(MatchingJob):
     """
 
     def handle(self, batch: QuoteBatch) -> None:
-        self.output.publish(enriched_log(joined_quotes(batch.matched())), batch.number)
+        if batch.has_quotes:
+            self.output.publish(enriched_log(joined_quotes(batch.matched())), batch.number)
 
 
 @dataclass(kw_only=True)
-class UserStoreJob(MatchingJob):
-    """A lead job that remembers one request per user."""
+class LedgerJob(StatefulJob):
+    """A lead job that remembers each user's first request, and counts their repeats."""
+
+    handed_on: ClassVar[str] = ENTERING_REQUEST
 
     @cached_property
-    def store(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.checkpoint}/requests", USER)
+    def store(self) -> SavedLedger:
+        return SavedLedger(self.spark, self.query_checkpoint(STATE))
+
+    def stored_requests(self, batch_no: int | None = None) -> DataFrame:
+        """The saved state, now or at a batch: every user's request with all its repeats."""
+        return self.store.read(batch_no)
 
-    def stored_for(self, batch: QuoteBatch) -> DataFrame | None:
-        """What was stored for the users of a batch before it began."""
-        return self.store.lookup(batch.quotes, before=batch.number)
+    def prepare(self, batch: QuoteBatch, before: Progress, now: Progress) -> DataFrame:
+        return batch.requests()
+
+    def remember(self, rows: DataFrame) -> DataFrame:
+        return keep_ledger(rows)
 
 
 @dataclass(kw_only=True)
-class DeduplicatedLeads(UserStoreJob):
+class DeduplicatedLeads(LedgerJob):
     """Publishes each user's first request at once, and from then on only counts their repeats."""
 
-    def handle(self, batch: QuoteBatch) -> None:
-        ledger = first_with_repeats(batch.requests(), USER, stored=self.stored_for(batch))
-        self.store.upsert(ledger, batch.number)
-        self.output.publish(new_leads_log(self.store.changed_in(batch.number)), batch.number)
+    def publish(self, step: Step) -> None:
+        entries = step.outcomes.withColumn("is_new", _is_new(step))
+        self.output.publish(new_leads_log(entries), step.number)
 
 
 @dataclass(kw_only=True)
-class LedgerUpdates(UserStoreJob):
+class LedgerUpdates(LedgerJob):
     """Publishes the user's stored request after every joined quote, as a changelog by user id.
 
-    Each record has the ``seq`` of the quote that caused it and the ``lead_seq`` of the first one.
+    Each record has the ``seq`` and time of the quote that caused it, and as ``lead_seq``,
+    ``lead_ms`` and ``lead_key`` those of the first one, so that it holds the whole stored value.
     """
 
-    def restore(self, changelog: DataFrame) -> DataFrame:
+    def restore(self, changelog: Topic) -> DataFrame:
         """Start from what a job like this one published, after its checkpoint is lost.
 
         Counters only rise, so a user's last record is their highest, however often and in whatever
-        order the records were delivered. Gives back those records, decoded. The ``lead_seq`` is
-        null if the changelog lacks it. Only the first call on a checkpoint has an effect.
+        order the records were delivered. Gives back those records, decoded. Only the first call on
+        a checkpoint has an effect.
         """
-        lead_seq = "lead_seq" if "lead_seq" in changelog.columns else "bigint(NULL) AS lead_seq"
-        writes = request_records(changelog).where(VALID)
-        writes = writes.selectExpr(*USER, *ARRIVAL, lead_seq, *CONTENT, "deduplicated_number")
+        records = request_records(changelog.read(self.spark, LEAD_ORIGIN_COLUMNS)).where(VALID)
+        writes = records.select(
+            *USER, "seq", *LEAD_ORIGIN.values(), *CONTENT, "deduplicated_number"
+        )
         restored = Commits(self.spark, f"{self.checkpoint}/restored")
         restored.write(latest_by_key(writes, USER, ["deduplicated_number"]), 0)
-        if self.store.read() is None:
-            entries = restored.read(0).drop("seq").withColumnRenamed("lead_seq", "seq")
-            self.store.upsert(entries, BEFORE_FIRST_BATCH)
+        if self.handoff.is_unused():
+            origin = {name: F.col(published) for name, published in LEAD_ORIGIN.items()}
+            entries = restored.read(0).withColumns({**origin, "restored": F.lit(True)})
+            self.handoff.send(entries, BEFORE_FIRST_BATCH)
         return restored.read(0)
 
-    def handle(self, batch: QuoteBatch) -> None:
-        with cached(batch.requests().drop("record_key")) as requests:
-            ledger = first_with_repeats(requests, USER, stored=self.stored_for(batch))
-            self.store.upsert(ledger, batch.number)
-            entries = self.store.changed_in(batch.number).selectExpr(
-                *USER, "seq AS lead_seq", *CONTENT, "deduplicated_number"
-            )
-            arrivals = requests.select(*USER, *ARRIVAL)
-            updates = count_up_to(arrivals, entries, USER, ARRIVAL, "deduplicated_number")
-            updates = updates.withColumn("fresh", is_fresh())
-            records = request_log(updates, REQUEST_V5, "lead_seq", "fresh", key="user_id")
-            self.output.publish(records, batch.number)
+    def publish(self, step: Step) -> None:
+        streamed = [number for number in step.received if number != BEFORE_FIRST_BATCH]
+        if not streamed:
+            return
+        entries = step.outcomes.withColumnsRenamed(LEAD_ORIGIN).select(
+            *USER, *LEAD_ORIGIN.values(), *CONTENT, "deduplicated_number"
+        )
+        arrivals = self.handoff.read(streamed).select(*USER, *ARRIVAL)
+        updates = count_up_to(arrivals, entries, USER, ARRIVAL, "deduplicated_number")
+        updates = updates.withColumn("fresh", is_fresh())
+        records = request_log(updates, REQUEST_V5, *LEAD_ORIGIN.values(), "fresh", key="user_id")
+        self.output.publish(records, step.number)
 
 
 @dataclass(kw_only=True)
-class DelayedLeads(UserStoreJob):
-    """Holds each user's first request for ``hold_ms``, then publishes it once under the user id.
-
-    It goes out with the number of repeats that came while it was held. Repeats never extend the
-    hold, and after the release they only raise the stored counter.
-
-    A ``due_rule`` replaces the fixed hold. It is a column or an SQL expression over the request and
-    its arrival, such as ``"ts_ms + 1000 * quotes_number"``, and gives the due time in epoch
-    milliseconds. A request for which it gives null is stored, but never released.
+class HoldingJob(LedgerJob):
+    """A ledger whose first requests go out once, when they are due.
 
-    While the job runs and its input is idle, its clock goes on in real time. What the clock alone
-    has released, with no later quote to show that it was due, is marked as ``released_idle``.
+    A request that is not yet due when it enters the ledger sets an alarm on one of Spark's timers.
+    The alarm goes back into the ledger, which so releases the request with its repeats. Repeats
+    never reach the timers, and a held request costs nothing until it is due.
     """
 
     hold_ms: int = HOLD_MS
     due_rule: Column | str | None = None
 
+    @abstractmethod
+    def alarm_clock(self) -> DataFrame | None:
+        """The stream of instants by which alarms ring, or None for the real time."""
+
+    @abstractmethod
+    def release(self, due: DataFrame) -> DataFrame:
+        """The log records for the entries that have just fallen due."""
+
     def start_from(self, requests: DataFrame) -> None:
         """Take over the store of another deployment, with one request per user.
 
         Only the first call on a checkpoint has an effect, so a resumed job can repeat it.
         """
-        if self.store.read() is None:
-            entries = requests.selectExpr(
-                *USER, *ARRIVAL, *STORED_FIELDS, "true AS restored", "ts_ms AS clock_ms"
-            )
-            self.store.upsert(mark_released(entries, None), BEFORE_FIRST_BATCH)
-
-    def stored_requests(self) -> DataFrame:
-        """The job's saved state: every user's request, held or released, with all its repeats."""
-        return or_empty(self.spark, self.store.read(), STORED_REQUEST)
+        if self.handoff.is_unused():
+            entries = requests.selectExpr(*USER, *ARRIVAL, *STORED_FIELDS, "true AS restored")
+            with cached(entries):
+                self._initial_alarms.write(_alarms(entries), BEFORE_FIRST_BATCH)
+                self.handoff.send(entries, BEFORE_FIRST_BATCH)
+
+    def last_due_ms(self) -> int | None:
+        """When the last of the held requests is due, or None if none is held."""
+        return self.store.read().where(is_held()).agg(F.max("scheduled_at_ms")).first()[0]
+
+    def stamp(self, requests: DataFrame, now_ms: Column) -> DataFrame:
+        """Give each request the due time that it would have as its user's first."""
+        rule = F.col("now_ms") + self.hold_ms if self.due_rule is None else self.due_rule
+        due_ms = F.expr(rule) if isinstance(rule, str) else rule
+        return schedule(requests.withColumn("now_ms", now_ms), due_ms).drop("now_ms")
+
+    def remember(self, rows: DataFrame) -> DataFrame:
+        initial = self._initial_alarms.read_all()
+        return keep_ledger(rows, ring_when_due(self._alarms.stream(), self.alarm_clock(), initial))
+
+    def publish(self, step: Step) -> None:
+        if not step.has_outcomes:
+            return
+        is_first = _is_new(step) & ~F.col("restored")
+        goes_out = F.col("rung_now") | (is_first & F.col("forwarded"))
+        counts = F.count_if(is_first & is_held()), F.count_if(goes_out)
+        held, due = step.outcomes.agg(*counts).first()
+        if held:
+            self._alarms.send(_alarms(step.outcomes.where(is_first)), step.number)
+        if due:
+            self.output.publish(self.release(step.outcomes.where(goes_out)), step.number)
 
-    def finish(self) -> None:
-        """Drain an input that has ended, and then let the clock run on until nothing is held."""
-        self.drain()
-        for number in self.store.changes.numbers()[-1:]:
-            last_due_ms = self._held_times(number).last_due_ms
-            if last_due_ms is not None:
-                self.clock.advance_to(max([last_due_ms, *self.clock.marks()]) + 1)
-                self.drain()
-
-    def handle(self, batch: QuoteBatch) -> None:
-        with cached(batch.requests().drop("record_key")) as requests:
-            arrivals = schedule(requests, self._due_ms()).withColumn("restored", F.lit(False))
-            ledger = first_with_repeats(arrivals, USER, stored=self.stored_for(batch))
-            ledger = ledger.drop("is_new").withColumn("clock_ms", F.lit(batch.now_ms).cast("long"))
-            self.store.upsert(mark_released(ledger, batch.now_ms), batch.number)
-
-            due = self.store.changed_in(batch.number).where("released_now")
-            # A rule may name a time before the request arrived, but cannot release it before then.
-            held_until = F.expr("if(restored, scheduled_at_ms, greatest(scheduled_at_ms, ts_ms))")
-            leads = repeats_by(due.withColumn("until_ms", held_until), requests, USER, "until_ms")
-            by_input = (F.col("scheduled_at_ms") < batch.last_arrival_ms).eqNullSafe(True)
-            leads = leads.withColumn("released_idle", ~by_input)
-            self.output.publish(released_log(leads, "restored", "released_idle"), batch.number)
-
-    def stored_for(self, batch: QuoteBatch) -> DataFrame | None:
-        """The stored requests of the batch's users, and all those still on hold.
-
-        Every batch writes the held requests again, so the due ones are found in the last write
-        alone. Only the batch's own users are looked up, however many are held or released.
-        """
-        last_write = self.store.last_changed(before=batch.number)
-        if last_write is None:
-            return None
-        return union(super().stored_for(batch).where(~is_held()), last_write.where(is_held()))
-
-    def on_idle(self, idle_ms: int) -> bool:
-        """Once a held request is due, advance the clock by the time that has passed."""
-        for number in self.store.changes.numbers()[-1:]:
-            held = self._held_times(number)
-            if held.first_due_ms is not None:
-                now_ms = max([held.clock_ms, *self.clock.marks()]) + idle_ms
-                if held.first_due_ms < now_ms:
-                    self.clock.advance_to(now_ms)
-                    return True
-        return False
-
-    def _due_ms(self) -> Column:
-        if self.due_rule is None:
-            return F.col("ts_ms") + self.hold_ms
-        return F.expr(self.due_rule) if isinstance(self.due_rule, str) else self.due_rule
+    @cached_property
+    def _alarms(self) -> Feedback:
+        return Feedback(self.spark, f"{self.checkpoint}/feedback", ALARM)
 
     @cached_property
-    def _held_times(self) -> Callable[[int], Row]:
-        """When the requests that a batch left on hold are due, and where it left the clock."""
+    def _initial_alarms(self) -> Commits:
+        return Commits(self.spark, f"{self.checkpoint}/restored")
 
-        @lru_cache(maxsize=1)
-        def look_up(batch_no: int) -> Row:
-            held = self.store.changed_in(batch_no).where(is_held())
-            return held.selectExpr(
-                "min(scheduled_at_ms) AS first_due_ms",
-                "max(scheduled_at_ms) AS last_due_ms",
-                "max(clock_ms) AS clock_ms",
-            ).first()
 
-        return look_up
+@dataclass(kw_only=True)
+class DelayedLeads(HoldingJob, TimedJob):
+    """Holds each user's first request for ``hold_ms``, then publishes it once under the user id.
 
+    It goes out with the number of repeats that came while it was held. Repeats never extend the
+    hold, and after the release they only raise the stored counter.
 
-@dataclass(kw_only=True)
-class ExpiringLeads(UserStoreJob):
-    """Publishes a user's request unless their last lead is at most ``memory_ms`` old."""
+    A ``due_rule`` replaces the fixed hold. It is a column or an SQL expression over the request and
+    its arrival ``now_ms``, such as ``"now_ms + 1000 * quotes_number"``, and gives the due time in
+    epoch milliseconds. A request for which it gives null is stored, but never released.
 
-    memory_ms: int = DAY_MS
+    What the clock alone has released, with no later quote to show that it was due, is marked as
+    ``released_idle``.
+    """
 
-    def handle(self, batch: QuoteBatch) -> None:
-        with cached(batch.requests()) as requests:
-            leads = first_until_expiry(requests, USER, self.memory_ms, self.stored_for(batch))
-        last_leads = latest_by_key(leads.select(*USER, *ARRIVAL, "pass_no"), USER)
-        self.store.upsert(last_leads, batch.number)
-        records = request_log(leads, REQUEST_V4, "pass_no AS lead_no", key="record_key")
-        self.output.publish(records, batch.number)
+    def finish(self) -> None:
+        """Drain an input that has ended, and then let the clock run on until nothing is held."""
+        self.drain()
+        last_due_ms = self.last_due_ms()
+        if last_due_ms is not None:
+            self.clock.advance_to(last_due_ms + 1)
+            self.drain()
+
+    def prepare(self, batch: QuoteBatch, before: Progress, now: Progress) -> DataFrame:
+        stamped = self.stamp(batch.requests(), F.col("ts_ms"))
+        return stamped.withColumn("forwarded", is_due(now.clock_ms))
+
+    def alarm_clock(self) -> DataFrame:
+        return self.handoff.clock
+
+    def release(self, due: DataFrame) -> DataFrame:
+        # A rule may name a time before the request arrived, but cannot release it before then.
+        held_until = F.expr("if(restored, scheduled_at_ms, greatest(scheduled_at_ms, ts_ms))")
+        leads = self._without_later_repeats(due.withColumn("until_ms", held_until))
+        by_input = F.col("scheduled_at_ms") < self.handoff.progress().arrival_ms
+        leads = leads.withColumn("released_idle", ~by_input.eqNullSafe(True))
+        return released_log(leads, "restored", "released_idle")
+
+    def _without_later_repeats(self, leads: DataFrame) -> DataFrame:
+        """The batch that took the clock past a due time was counted whole, later repeats too."""
+        overtaken = leads.where("last_ms > until_ms")
+        span = overtaken.selectExpr("min(until_ms)", "min(first_batch_no)", "max(last_batch_no)")
+        since_ms, first, last = span.first()
+        if since_ms is None:
+            return leads
+        later = self.handoff.arrived_after(since_ms, first, last)
+        return repeats_by(leads, later, USER, "until_ms")
 
 
 @dataclass(kw_only=True)
-class DebouncedLeads(MatchingJob):
-    """Publishes the first request of each burst of quotes, once the user has been quiet."""
+class ExpiringLeads(StatefulJob):
+    """Publishes a user's request unless their last lead is at most ``memory_ms`` old."""
 
-    quiet_ms: int = HOLD_MS
+    memory_ms: int = DAY_MS
 
-    @cached_property
-    def open_bursts(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.checkpoint}/open_bursts")
+    handed_on: ClassVar[str] = JOINED_REQUEST
 
-    def handle(self, batch: QuoteBatch) -> None:
-        carried = self.open_bursts.read(before=batch.number)
-        is_over = F.col("last_ms") < batch.now_ms - self.quiet_ms
-        requests = batch.requests().drop("record_key")
-        with cached(bursts(requests, USER, self.quiet_ms, carried)) as found:
-            self.open_bursts.carry_over(found.where(~is_over), batch.number)
-            leads = stamp_due_time(found.where(is_over), self.quiet_ms, clock="last_ms")
-            released = {"deduplicated_number": F.expr("burst_size - 1"), "forwarded": F.lit(True)}
-            self.output.publish(released_log(leads.withColumns(released)), batch.number)
+    def prepare(self, batch: QuoteBatch, before: Progress, now: Progress) -> DataFrame:
+        return batch.requests()
 
+    def remember(self, rows: DataFrame) -> DataFrame:
+        return self._last_leads.look_up(rows)
 
-@dataclass(kw_only=True)
-class MissedQuoteRecovery(MatchingJob):
-    """Lets quotes without a contact wait, and publishes those whose contact then arrives.
+    def publish(self, step: Step) -> None:
+        if not step.received:
+            return
+        requests = self.handoff.read(step.received).drop("batch_no")
+        leads = first_until_expiry(requests, USER, self.memory_ms, step.outcomes)
+        self._last_leads.save(leads, step.number)
+        records = request_log(leads, REQUEST_V4, "pass_no AS lead_no", key="record_key")
+        self.output.publish(records, step.number)
 
-    Quotes that have waited ``wait_ms`` in vain go to the folder ``dead_letters``.
-    """
+    @cached_property
+    def _last_leads(self) -> LastRows:
+        columns = "user_id STRING, pass_no BIGINT, ts_ms BIGINT"
+        return LastRows(self.spark, f"{self.checkpoint}/feedback", columns, USER)
 
-    dead_letters: str
-    wait_ms: int = HOLD_MS
 
-    @cached_property
-    def waiting(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.checkpoint}/waiting")
+def _is_new(step: Step) -> Column:
+    """Whether the first request of a ledger entry came with this step."""
+    return F.col("first_batch_no") >= step.received[0] if step.received else F.lit(False)
 
-    def waiting_for_contacts(self, batch_no: int) -> DataFrame | None:
-        return self.waiting.read(before=batch_no)
 
-    def handle(self, batch: QuoteBatch) -> None:
-        missed = batch.matched().where(f"NOT ({JOINED})").drop("contact")
-        upserts = batch.contact_writes.where("NOT deleted")
-        is_recovered = F.expr(f"coalesce(contact.ts_ms - ts_ms <= {self.wait_ms}, false)")
-        has_run_out = (F.col("ts_ms") + self.wait_ms < batch.now_ms).eqNullSafe(True)
-        with (
-            cached(union(missed, self.waiting_for_contacts(batch.number))) as waiting,
-            cached(match_contacts(waiting, upserts, direction="forward")) as matched,
-        ):
-            unmatched = matched.where(~is_recovered).drop("contact")
-            self.waiting.carry_over(unmatched.where(~has_run_out), batch.number)
-            Commits(self.spark, self.dead_letters).write(unmatched.where(has_run_out), batch.number)
-
-            recovered = joined_quotes(matched.where(is_recovered))
-            traced = ("contact_seq", "contact_ms - ts_ms AS wait_ms")
-            records = request_log(recovered, REQUEST_V4, *traced, key="record_key")
-            self.output.publish(records, batch.number)
+def _alarms(entries: DataFrame) -> DataFrame:
+    return entries.where(is_held()).selectExpr(*USER, "scheduled_at_ms AS due_ms")

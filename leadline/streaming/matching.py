@@ -1,19 +1,22 @@
-"""Matching quotes, batch by batch, to contacts that keep changing: the base of most lead jobs.
+"""Matching quotes, batch by batch, to contacts that keep changing: the base of the lead jobs.
 
-A stateful operator keyed by user would pass every quote of a busy user through one Python task.
-These jobs instead treat each batch as a table, so that all work stays in the JVM and hot users are
-cut into slices. Their state lies in tables under the checkpoint. Batch N reads that state as it
-was before N and writes under the number N, so a replay after a crash gives the same result.
+Each user's latest contact is in Spark's state store, which answers nearly every live quote at a
+cost that does not grow with the number of users. A quote that is older than that contact needs an
+earlier version, and finds it in a bucketed table. The batch is then joined as a table, so that all
+work stays in the JVM and hot users are cut into slices.
 """
 
 from abc import abstractmethod
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from leadline.functions.times import SECOND_MS
 from leadline.operators.contacts import CONTACT_KEY, contact_records, contact_writes
 from leadline.operators.leads import (
     QUOTE_COLUMNS,
@@ -21,33 +24,42 @@ from leadline.operators.leads import (
     joined_quotes,
     match_contacts,
     quote_records,
+    user_quotes,
 )
-from leadline.operators.lookup import narrow_to_keys
 from leadline.operators.records import MALFORMED, VALID, union
 from leadline.operators.validation import drop_sound_payloads, stack_logs
+from leadline.schemas import CONTACT_WRITE
 from leadline.session import cached
-from leadline.sources.tables import KeyedTable
-from leadline.streaming.clock import Clock
+from leadline.sources.versions import VersionTable
+from leadline.streaming.clock import Clock, heartbeat
+from leadline.streaming.handoff import Handoff, Progress, Step
+from leadline.streaming.job import cached_batch
 from leadline.streaming.lead_job import LeadJob
 
+# The names of a job's two queries, and so of their checkpoints.
+INTAKE = "intake"
+STATE = "state"
+
 IS_QUOTE = f"log_name = 'quotes' AND {VALID}"
 IS_CONTACT = "log_name = 'contacts'"
 
 
 @dataclass(frozen=True)
 class QuoteBatch:
-    """The valid quotes of one batch, with all the contact writes that can bear on them.
+    """The valid quotes and the ``new_writes`` to contacts of one batch.
 
-    ``now_ms`` is the latest arrival in the batch's part of the quote log, or a later clock mark.
-    It is None in a batch of contacts alone, which only a job with waiting quotes gets to see.
-    ``last_arrival_ms`` leaves the marks out, and so is None if the quote log was idle.
+    ``latest_writes`` has the last write so far of each user in the batch, and ``contact_writes``
+    all the writes that can bear on its quotes. The ``progress`` is that of this batch alone.
     """
 
     number: int
+    progress: Progress
     quotes: DataFrame
+    new_writes: DataFrame
+    latest_writes: DataFrame
     contact_writes: DataFrame
-    now_ms: int | None
-    last_arrival_ms: int | None
+    has_quotes: bool
+    has_writes: bool
 
     def matched(self) -> DataFrame:
         """Every quote with the contact write that was in force when it arrived."""
@@ -67,62 +79,169 @@ class MatchingJob(LeadJob):
     limit the quotes alone. Every version of a contact is kept, so no quote is too late for its own.
     """
 
+    keeps_history: ClassVar[bool] = True
+
     @abstractmethod
     def handle(self, batch: QuoteBatch) -> None:
-        """Update the job's own state and publish, in a way that is safe to repeat."""
+        """Pass on what becomes of a batch, in a way that is safe to repeat."""
 
-    def waiting_for_contacts(self, batch_no: int) -> DataFrame | None:
-        """The quotes of earlier batches that the job still wants to match, if it keeps any."""
-        return None
+    def look_ahead_ms(self) -> int:
+        """How long after a quote a contact write can still bear on it."""
+        return 0
 
     @cached_property
-    def clock(self) -> Clock:
-        return Clock(self.spark, self.checkpoint)
-
-    @cached_property
-    def contact_history(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.checkpoint}/contacts", CONTACT_KEY)
+    def contact_history(self) -> VersionTable:
+        path = f"{self.checkpoint}/contact_history"
+        return VersionTable(self.spark, path, CONTACT_WRITE, "record_key")
 
     def writers(self) -> dict[str, DataStreamWriter]:
+        return self._intake()
+
+    def _intake(self, **time_sources: DataFrame) -> dict[str, DataStreamWriter]:
         # Sources are polled in this order, so each is at least as far on as the one before it.
         records = stack_logs(
-            clock=self.clock.stream(),
+            **time_sources,
             quotes=quote_records(self.quotes.stream(self.spark)),
             contacts=contact_records(self.contacts.stream(self.spark)),
         )
-        records = drop_sound_payloads(records).drop("ts", "sent_at", "event_id")
-        return {"leads": records.writeStream.foreachBatch(self._process)}
+        records = _read_once(drop_sound_payloads(records).drop("ts", "sent_at", "event_id"))
+        both = union(records, _latest_writes(records))
+        return {INTAKE: both.writeStream.outputMode("update").foreachBatch(self._process)}
 
-    def _process(self, records: DataFrame, batch_no: int) -> None:
-        with cached(records):
+    def _process(self, computed: DataFrame, batch_no: int) -> None:
+        with cached_batch(computed) as records:
             found = records.selectExpr(
                 f"count_if({MALFORMED}) AS malformed",
+                f"count_if({IS_QUOTE}) AS quotes",
                 f"count_if({IS_CONTACT}) AS contacts",
-                f"max(ts_ms) FILTER (WHERE NOT {IS_CONTACT}) AS now_ms",
-                "max(ts_ms) FILTER (WHERE log_name = 'quotes') AS last_arrival_ms",
+                "max(ts_ms) FILTER (WHERE log_name = 'quotes') AS arrival_ms",
+                # While quotes keep coming, older ones than the heartbeat may still be unread.
+                """greatest(
+                    coalesce(arrival_ms, max(ts_ms) FILTER (WHERE log_name = 'heartbeat')),
+                    max(ts_ms) FILTER (WHERE log_name = 'clock')) AS clock_ms""",
             ).first()
             if found.malformed:
                 self.reject_malformed(records, batch_no)
 
-            writes = contact_writes(records.where(IS_CONTACT))
-            if found.contacts:
-                self.contact_history.compact(batch_no, keep=lambda versions: versions)
-                self.contact_history.append(writes, batch_no)
             quotes = records.where(IS_QUOTE).select(*QUOTE_COLUMNS)
-            waiting = self.waiting_for_contacts(batch_no)
-            if found.now_ms is not None or waiting is not None:
-                with self._earlier_contacts(union(quotes, waiting), batch_no) as earlier:
-                    times = (found.now_ms, found.last_arrival_ms)
-                    self.handle(QuoteBatch(batch_no, quotes, union(writes, earlier), *times))
-
-    def _earlier_contacts(
-        self, quotes: DataFrame, batch_no: int
-    ) -> AbstractContextManager[DataFrame | None]:
-        """The stored writes that some quotes need. If they are few, the store is read only once."""
-        history = self.contact_history.history(before=batch_no)
-        if history is None:
-            return nullcontext()
-        stored = history.drop("_commit")
-        users = quotes.selectExpr("user_id AS record_key")
-        needed = narrow_to_keys(stored, users, CONTACT_KEY, "keep_all")
-        return nullcontext(stored) if needed is stored else cached(needed)
+            writes = contact_writes(records.where(IS_CONTACT))
+            stored = records.where("latest IS NOT NULL").select(*CONTACT_KEY, "latest.*", "writes")
+            latest = stored.drop("writes")
+            if found.contacts and self.keeps_history:
+                self.contact_history.append(writes)
+            looks_back = batch_no > 0 and found.quotes and self.keeps_history
+            with self._replaced(quotes, writes, stored) if looks_back else nullcontext() as older:
+                batch = QuoteBatch(
+                    number=batch_no,
+                    progress=Progress(found.clock_ms, found.arrival_ms),
+                    quotes=quotes,
+                    new_writes=writes,
+                    latest_writes=latest,
+                    contact_writes=union(writes, latest, older) if looks_back else writes,
+                    has_quotes=found.quotes > 0,
+                    has_writes=found.contacts > 0,
+                )
+                self.handle(batch)
+
+    def _replaced(
+        self, quotes: DataFrame, writes: DataFrame, stored: DataFrame
+    ) -> AbstractContextManager[DataFrame]:
+        """The writes of earlier batches for the users with a quote older than their last write."""
+        facts = union(
+            user_quotes(quotes).selectExpr("user_id AS record_key", "ts_ms AS quote_ms"),
+            writes.selectExpr(*CONTACT_KEY, "-1L AS writes"),
+            stored.select(*CONTACT_KEY, "ts_ms", "writes"),
+        )
+        periods = facts.groupBy(*CONTACT_KEY).agg(
+            F.expr("min(quote_ms) AS from_ms"),
+            F.expr(f"max(quote_ms) + {self.look_ahead_ms()} AS to_ms"),
+            F.expr("sum(writes) > 0 AND max(ts_ms) > min(quote_ms) AS is_needed"),
+        )
+        return cached(self.contact_history.in_force(periods.where("is_needed").drop("is_needed")))
+
+
+@dataclass(kw_only=True)
+class StatefulJob(MatchingJob):
+    """A lead job whose matches go on to a second query, which has the job's own state."""
+
+    # The columns of the rows that go from the one query to the other.
+    handed_on: ClassVar[str]
+
+    @abstractmethod
+    def prepare(self, batch: QuoteBatch, before: Progress, now: Progress) -> DataFrame:
+        """The rows that a batch of input hands on."""
+
+    @abstractmethod
+    def remember(self, rows: DataFrame) -> DataFrame:
+        """The stateful steps on the stream of those rows."""
+
+    @abstractmethod
+    def publish(self, step: Step) -> None:
+        """Act on one batch of their outcomes, in a way that is safe to repeat."""
+
+    def is_concerned(self, batch: QuoteBatch) -> bool:
+        """Whether a batch can have rows to hand on."""
+        return batch.has_quotes
+
+    @cached_property
+    def handoff(self) -> Handoff:
+        return Handoff(self.spark, f"{self.checkpoint}/handoff", self.handed_on)
+
+    def handle(self, batch: QuoteBatch) -> None:
+        if self.is_concerned(batch):
+            self._hand_on(batch)
+
+    def followers(self) -> dict[str, DataStreamWriter]:
+        return {STATE: self.handoff.follow(self.remember(self.handoff.rows), self.publish)}
+
+    def _hand_on(self, batch: QuoteBatch) -> None:
+        before = self.handoff.progress(before=batch.number)
+        now = before.advanced(batch.progress)
+        rows = self.prepare(batch, before, now) if self.is_concerned(batch) else None
+        self.handoff.send(rows, batch.number, now)
+
+
+@dataclass(kw_only=True)
+class TimedJob(StatefulJob):
+    """A stateful job with event-time timers, on the clock by which its quotes arrive.
+
+    The clock follows the quotes while there are any, so a backlog gives what it would have given
+    live. A running job that finds no quote takes the real time less ``transit_ms``, the longest
+    that a quote may need to become readable. Contact writes have no bearing on the clock.
+    """
+
+    transit_ms: int = SECOND_MS
+
+    @cached_property
+    def clock(self) -> Clock:
+        return Clock(self.spark, self.checkpoint)
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        # A silent heartbeat still makes one batch, which fires the timers that a crash left due.
+        silent = heartbeat(self.spark).where(F.lit(False))
+        return self._intake(heartbeat=silent, clock=self.clock.stream())
+
+    def live_writers(self) -> dict[str, DataStreamWriter]:
+        beats = heartbeat(self.spark).selectExpr(f"ts_ms - {self.transit_ms} AS ts_ms")
+        return self._intake(heartbeat=beats, clock=self.clock.stream())
+
+    def handle(self, batch: QuoteBatch) -> None:
+        self._hand_on(batch)
+
+
+def _read_once(records: DataFrame) -> DataFrame:
+    """Let all branches of a query share one shuffle, in place of each reading and decoding anew.
+
+    No filter or projection is pushed through the generator, so their shuffles stay the same.
+    """
+    packed = records.select(F.struct("*").alias("record")).repartition("record.seq")
+    return packed.select(F.inline(F.array("record")))
+
+
+def _latest_writes(records: DataFrame) -> DataFrame:
+    """For each user in a batch, the ``latest`` of all ``writes`` to their contact so far."""
+    writes = contact_writes(records.where(IS_CONTACT))
+    version = F.struct(*writes.drop(*CONTACT_KEY).columns).alias("version")
+    asked_for = user_quotes(records).selectExpr("user_id AS record_key")
+    by_user = union(writes.select(*CONTACT_KEY, version), asked_for).groupBy(*CONTACT_KEY)
+    return by_user.agg(F.max("version").alias("latest"), F.count("version").alias("writes"))

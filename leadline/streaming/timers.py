@@ -1,13 +1,18 @@
-"""Holding each user's first request on the real clock, with Spark's keyed state and timers."""
+"""Stateful steps that emit rows when their time has come, on Spark's keyed state and timers.
+
+A call from Python to the state store costs far more than a row of an Arrow batch. The jobs
+therefore settle in the JVM all that a batch can settle alone, and bring here only what must wait.
+Columns that a step does not look at pass through it as JSON, since pandas would alter their nulls.
+"""
 
 import sys
-from collections.abc import Iterator
-from typing import Literal
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import (
     ExpiredTimerInfo,
@@ -17,149 +22,250 @@ from pyspark.sql.streaming.stateful_processor import (
 )
 from pyspark.sql.types import StructType
 
-from leadline.operators.contacts import DELETED, DETAILS
-from leadline.operators.records import MALFORMED, union
-from leadline.schemas import ARRIVAL, STORED_REQUEST
+from leadline.functions.requests import CHECK_INTERVAL_MS
+from leadline.functions.times import floor_ms
+from leadline.operators.records import union
+from leadline.streaming.clock import heartbeat
 
 # Tasks receive this module's code with their work, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Each access to state is a call from Python to the JVM, so a user has a single variable. It holds
-# their last contact write until a quote turns it into their request, which is then scheduled.
-USER_VARIABLE = "user"
-USER_STATE = f"{STORED_REQUEST}, ts_ms BIGINT, deleted BOOLEAN"
-RELEASED_REQUEST = f"{STORED_REQUEST}, released_at_ms BIGINT"
+# The state variable of every step, and what each keeps in it.
+HELD = "held"
+ALARM = "user_id STRING, due_ms BIGINT"
+BURST = "ts_ms BIGINT, seq BIGINT, last_ms BIGINT, burst_size BIGINT, content STRING"
+WAITING = "event STRING, due_ms BIGINT"
 
-# A malformed record need not be valid UTF-8, so its text passes through Python as bytes.
-RAW_RECORD = (
-    "STRUCT<log_name: STRING, partition_no: INT, ts_ms: BIGINT, seq: BIGINT,"
-    " record_key: BINARY, payload: BINARY, status: STRING>"
-)
-MALFORMED_PER_KEY = 1024
+LAST_INSTANT_MS = 2**63 - 1
 
+Frames = Iterator[pd.DataFrame]
 
-def hold_on_wall_clock(quotes: DataFrame, contacts: DataFrame, hold_ms: int) -> DataFrame:
-    """A stream of each user's first request, due ``hold_ms`` after the start of its batch.
 
-    The contact writes of a batch take effect before its quotes. That makes all of a user's quotes
-    in the batch alike but for their order, so both streams can be combined before the shuffle.
+def ring_when_due(
+    alarms: DataFrame, clock: DataFrame | None, initial: DataFrame | None = None
+) -> DataFrame:
+    """Give back each ``user_id`` once its ``due_ms`` has passed, with the time then as ``rung_ms``.
 
-    The inputs are all decoded records of the two logs. The malformed ones come out as rows of their
-    own with only ``malformed`` set (see :func:`passed_through`), so that each log is read once.
+    Time is that of a stream of ``clock`` instants, or without one the real time. The table
+    ``initial`` has more alarms, which Spark loads with the query's first batch only.
+
+    Alarms of the same second share a list and a timer. They are dealt over as many lists as there
+    are partitions, so that an instant at which very many are due is not left to one task.
     """
-    state, released = StructType.fromDDL(USER_STATE), StructType.fromDDL(RELEASED_REQUEST)
-    quotes = _events(quotes, "quotes", "user_id", "quotes_number", "reference")
-    writes = _events(contacts, "contacts", "record_key", f"{DELETED} AS deleted", *DETAILS)
-    events = union(combine(quotes, "alike", "first"), combine(writes, "alike", "last"))
-    by_user = events.drop("alike").groupBy("user_id")
-    return by_user.transformWithState(
-        _HoldAndRelease(state, released.names, hold_ms),
-        StructType.fromDDL(f"{RELEASED_REQUEST}, malformed {RAW_RECORD}"),
-        outputMode="Append",
-        timeMode="ProcessingTime",
+    spark = alarms.sparkSession
+    lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def by_second(rows: DataFrame) -> GroupedData:
+        second = floor_ms("due_ms", CHECK_INTERVAL_MS).alias("second_ms")
+        lane = F.pmod(F.xxhash64("user_id"), F.lit(lanes)).alias("lane")
+        return rows.select(second, lane, "user_id", "due_ms").groupBy("second_ms", "lane")
+
+    if clock is None:
+        # After a restart, Spark looks at no timer until some source has given it a batch.
+        timed = union(alarms, heartbeat(spark).where(F.lit(False)))
+    else:
+        timed = _on_clock(alarms, clock)
+    return by_second(timed).transformWithStateInPandas(
+        _Alarms(StructType.fromDDL(ALARM), in_real_time=clock is None),
+        StructType.fromDDL(f"{ALARM}, rung_ms BIGINT"),
+        outputMode="Update",
+        timeMode="ProcessingTime" if clock is None else "EventTime",
+        initialState=None if initial is None else by_second(initial),
     )
 
 
-def passed_through(outcomes: DataFrame) -> DataFrame:
-    """The malformed records among the rows of :func:`hold_on_wall_clock`, as they went in."""
-    records = outcomes.where("malformed IS NOT NULL").select("malformed.*")
-    as_text = {name: F.col(name).cast("string") for name in ("record_key", "payload")}
-    return records.withColumns(as_text)
+def close_bursts(pieces: DataFrame, clock: DataFrame, quiet_ms: int) -> DataFrame:
+    """Join the pieces of each ``user_id``'s bursts, and emit a burst after ``quiet_ms`` of silence.
 
+    Pieces and bursts have the columns of :data:`BURST`. Each piece puts off its user's timer.
+    """
+    by_user = _on_clock(pieces, clock).groupBy("user_id")
+    return by_user.transformWithStateInPandas(
+        _Debounce(StructType.fromDDL(BURST), quiet_ms),
+        StructType.fromDDL(f"user_id STRING, {BURST}"),
+        outputMode="Update",
+        timeMode="EventTime",
+    )
 
-def combine(rows: DataFrame, key: str, keep: Literal["first", "last"]) -> DataFrame:
-    """Reduce each Arrow batch to one row per key, with the number of rows it ``stands_for``.
 
-    A stream cannot be grouped without state, so this does for a stateful step what partial
-    aggregation does for a table: a hot key crosses the shuffle once per batch, not once per row.
-    """
-    order = [(name, "ascending" if keep == "first" else "descending") for name in ARRIVAL]
+def await_answers(
+    events: DataFrame, answers: DataFrame, clock: DataFrame, wait_ms: int, lanes: int
+) -> DataFrame:
+    """Emit each ``event`` with its user's first ``answer`` within ``wait_ms``, or else with null.
 
-    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ordered = batch.sort_by(order)
-            keys = ordered[key].dictionary_encode(null_encoding="encode").indices
-            _, places, counts = np.unique(keys, return_index=True, return_counts=True)
-            yield ordered.take(places).append_column("stands_for", pa.array(counts))
+    Both streams have ``user_id``, ``ts_ms`` and ``seq``. An answer must be strictly later than the
+    event, and is not kept for the events of later batches. A user's events are dealt over ``lanes``
+    that all get the answers; their number must stay the same for the life of a checkpoint.
+    """
+    dealt = events.withColumn("lane", F.pmod(F.hash("event"), F.lit(lanes)))
+    copied = answers.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    by_user = _on_clock(union(dealt, copied), clock).groupBy("user_id", "lane")
+    return by_user.transformWithStateInPandas(
+        _AwaitAnswers(StructType.fromDDL(WAITING), wait_ms),
+        StructType.fromDDL("event STRING, answer STRING"),
+        outputMode="Update",
+        timeMode="EventTime",
+    )
 
-    return rows.mapInArrow(reduce_batches, StructType(list(rows.schema)).add("stands_for", "long"))
 
+def _on_clock(rows: DataFrame, clock: DataFrame) -> DataFrame:
+    """Let a clock set the watermark. The rows have no event time, so none is dropped as late."""
+    both = union(rows, clock).withWatermark("clock", "0 seconds")
+    return both.where("clock IS NULL").drop("clock")
 
-def _events(records: DataFrame, log_name: str, user: str, *fields: str) -> DataFrame:
-    """The records that name a ``user`` or are malformed. Those that are ``alike`` may be combined.
 
-    A malformed record borrows a user id made of its ``seq``, which spreads a flood of them over the
-    tasks. It has no effect on a real user with that id.
-    """
-    raw = (
-        f"struct('{log_name}' AS log_name, partition_no, ts_ms, seq,"
-        " binary(record_key) AS record_key, binary(payload) AS payload, status)"
-    )
-    return records.where(f"{user} IS NOT NULL OR {MALFORMED}").selectExpr(
-        f"if({MALFORMED}, string(seq div {MALFORMED_PER_KEY}), {user}) AS user_id",
-        f"if({MALFORMED}, concat_ws(' ', 'record', partition_no, seq), 'user ' || {user}) AS alike",
-        f"if({MALFORMED}, {raw}, NULL) AS malformed",
-        *ARRIVAL,
-        *fields,
-    )
+def _just_after(due_ms: int) -> int:
+    """A timer fires at its own instant, and a row is due only once its time has passed."""
+    return min(int(due_ms) + 1, LAST_INSTANT_MS)
 
 
-class _HoldAndRelease(StatefulProcessor):
-    """Keeps a user's first request for good, and sets one timer for it."""
+class _HeldRows(StatefulProcessor):
+    """Keeps a list of rows per key, and a timer for the earliest ``due_ms`` among them."""
 
-    def __init__(self, state_schema: StructType, released_names: list[str], hold_ms: int):
-        self.state_schema = state_schema
-        self.released_names = released_names
-        self.hold_ms = hold_ms
+    def __init__(self, schema: StructType):
+        self.schema = schema
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.state = handle.getValueState(USER_VARIABLE, self.state_schema)
-
-    def handleInputRows(
-        self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
-    ) -> Iterator[Row]:
-        user = stored = self._load()
-        has_request = stored is not None and stored["scheduled_at_ms"] is not None
-        first_quote, quotes = None, 0
-        for event in map(Row.asDict, rows):
-            if event["malformed"] is not None:
-                yield Row(**dict.fromkeys(self.released_names), malformed=event["malformed"])
-            elif event["deleted"] is None:
-                first_quote = min(first_quote or event, event, key=_arrival)
-                quotes += event["stands_for"]
-            elif not has_request:
-                user = max(user or event, event, key=_arrival)
-
-        if has_request:
-            user = stored | {"deduplicated_number": stored["deduplicated_number"] + quotes}
-        elif quotes and user and not user["deleted"]:
-            user = self._hold(first_quote, user, quotes, timerValues.getCurrentProcessingTimeInMs())
-        if user != stored:
-            self._save(user)
+        self.held = handle.getListState(HELD, self.schema)
 
-    def handleExpiredTimer(
-        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
-    ) -> Iterator[Row]:
-        now_ms = timerValues.getCurrentProcessingTimeInMs()
-        request = self._load() | {"forwarded": True, "released_at_ms": now_ms}
-        self._save(request)
-        yield Row(**{name: request[name] for name in self.released_names}, malformed=None)
+    def hold(self, rows: pd.DataFrame) -> None:
+        if len(rows):
+            self.held.appendList(list(zip(*(rows[name].tolist() for name in self.schema.names))))
+            self.handle.registerTimer(_just_after(rows["due_ms"].min()))
 
-    def _hold(self, quote: dict, contact: dict, quotes: int, now_ms: int) -> dict:
-        due_ms = now_ms + self.hold_ms
-        # A timer fires at its own instant, and a release comes strictly after the due time.
-        self.handle.registerTimer(due_ms + 1)
-        hold = {"deduplicated_number": quotes - 1, "scheduled_at_ms": due_ms, "forwarded": False}
-        return quote | {name: contact[name] for name in DETAILS} | hold
+    def stored(self) -> pd.DataFrame:
+        return pd.DataFrame(list(self.held.get()), columns=self.schema.names)
 
-    def _load(self) -> dict | None:
-        values = self.state.get()
-        return None if values is None else dict(zip(self.state_schema.names, values))
+    def take_due(self, now_ms: int) -> pd.DataFrame:
+        rows = self.stored()
+        is_due = rows["due_ms"].to_numpy() < now_ms
+        if is_due.any():
+            self.held.clear()
+            self.hold(rows[~is_due])
+        return rows[is_due]
 
-    def _save(self, user: dict) -> None:
-        self.state.update(tuple(user.get(name) for name in self.state_schema.names))
 
+class _Alarms(_HeldRows):
+    def __init__(self, schema: StructType, in_real_time: bool):
+        super().__init__(schema)
+        self.in_real_time = in_real_time
 
-def _arrival(event: dict) -> tuple[int, int]:
-    return event["ts_ms"], event["seq"]
+    def handleInitialState(
+        self, key: tuple, initialState: pd.DataFrame, timerValues: TimerValues
+    ) -> None:
+        self.hold(initialState)
+
+    def handleInputRows(self, key: tuple, rows: Frames, timerValues: TimerValues) -> Frames:
+        for frame in rows:
+            self.hold(frame)
+        return iter(())
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Frames:
+        if self.in_real_time:
+            now_ms = timerValues.getCurrentProcessingTimeInMs()
+        else:
+            now_ms = timerValues.getCurrentWatermarkInMs()
+        due = self.take_due(now_ms)
+        if len(due):
+            yield due.assign(rung_ms=now_ms)
+
+
+class _AwaitAnswers(_HeldRows):
+    def __init__(self, schema: StructType, wait_ms: int):
+        super().__init__(schema)
+        self.wait_ms = wait_ms
+
+    def handleInputRows(self, key: tuple, rows: Frames, timerValues: TimerValues) -> Frames:
+        answers = []
+        for frame in rows:
+            is_answer = frame["answer"].notna().to_numpy()
+            if is_answer.any():
+                answers.append(frame[is_answer])
+            if not is_answer.all():
+                self.hold(frame.assign(due_ms=frame["ts_ms"] + self.wait_ms)[~is_answer])
+        if answers and self.held.exists():
+            yield from self._answer(pd.concat(answers).sort_values(["ts_ms", "seq"]))
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Frames:
+        given_up = self.take_due(timerValues.getCurrentWatermarkInMs())
+        if len(given_up):
+            yield pd.DataFrame({"event": given_up["event"], "answer": None})
+
+    def _answer(self, answers: pd.DataFrame) -> Frames:
+        waiting = self.stored()
+        due_ms = waiting["due_ms"].to_numpy()
+        answer_ms = np.append(answers["ts_ms"].to_numpy(), LAST_INSTANT_MS)
+        following = answer_ms.searchsorted(due_ms - self.wait_ms, side="right")
+        in_time = answer_ms[following] <= due_ms
+        if in_time.any():
+            for timer_ms in list(self.handle.listTimers()):
+                self.handle.deleteTimer(timer_ms)
+            self.held.clear()
+            self.hold(waiting[~in_time])
+            found = answers["answer"].to_numpy()[following[in_time]]
+            yield pd.DataFrame({"event": waiting["event"][in_time], "answer": found})
+
+
+class _Burst(NamedTuple):
+    ts_ms: int
+    seq: int
+    last_ms: int
+    burst_size: int
+    content: str
+
+
+class _Debounce(StatefulProcessor):
+    """Keeps a user's open burst, and one timer for its end."""
+
+    def __init__(self, schema: StructType, quiet_ms: int):
+        self.schema = schema
+        self.quiet_ms = quiet_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.open = handle.getValueState(HELD, self.schema)
+
+    def handleInputRows(self, key: tuple, rows: Frames, timerValues: TimerValues) -> Frames:
+        pieces = []
+        for frame in rows:
+            pieces += map(_Burst, *(frame[name].tolist() for name in _Burst._fields))
+        if (stored := self.open.get()) is not None:
+            pieces.append(_Burst(*stored))
+            self.handle.deleteTimer(self._end_ms(pieces[-1]))
+        # That a later burst has begun shows that the time of those before it has passed.
+        *closed, last = self._joined(pieces)
+        self.open.update(tuple(last))
+        self.handle.registerTimer(self._end_ms(last))
+        if closed:
+            yield self._frame(key, closed)
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Frames:
+        burst = self.open.get()
+        self.open.clear()
+        yield self._frame(key, [burst])
+
+    def _joined(self, pieces: list[_Burst]) -> list[_Burst]:
+        bursts = []
+        for piece in sorted(pieces):
+            if bursts and piece.ts_ms < self._end_ms(bursts[-1]):
+                bursts[-1] = bursts[-1]._replace(
+                    last_ms=max(bursts[-1].last_ms, piece.last_ms),
+                    burst_size=bursts[-1].burst_size + piece.burst_size,
+                )
+            else:
+                bursts.append(piece)
+        return bursts
+
+    def _end_ms(self, burst: _Burst) -> int:
+        return _just_after(burst.last_ms + self.quiet_ms)
+
+    def _frame(self, key: tuple, bursts: Iterable[tuple]) -> pd.DataFrame:
+        rows = [(*key, *burst) for burst in bursts]
+        return pd.DataFrame(rows, columns=["user_id", *_Burst._fields])

@@ -1,73 +1,91 @@
 """The delayed lead job on the real clock, for live use.
 
-Its state is in Spark's state store, so a batch costs as much as the users in it and the timers that
-expire, however many users are stored. What it publishes depends on when it runs.
+Its alarms are processing-time timers in a query of their own, which looks at them at every trigger
+whatever the input does. What it publishes depends on when it runs.
 """
 
 import threading
 import time
-from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from leadline.functions.requests import HOLD_MS
-from leadline.functions.times import SECOND_MS, epoch_ms
-from leadline.operators.contacts import contact_records
-from leadline.operators.leads import quote_records
+from leadline.functions.times import epoch_ms
+from leadline.operators.leads import REQUEST_COLUMNS, USER, contacts_by_user
+from leadline.operators.lookup import lookup_join
 from leadline.operators.requests import released_log
-from leadline.session import cached
-from leadline.streaming.job import run
-from leadline.streaming.lead_job import LeadJob
-from leadline.streaming.timers import USER_VARIABLE, hold_on_wall_clock, passed_through
+from leadline.streaming.handoff import Progress
+from leadline.streaming.job import Run, started
+from leadline.streaming.leads import HoldingJob
+from leadline.streaming.matching import QuoteBatch
 
 
 @dataclass(kw_only=True)
-class WallClockLeads(LeadJob):
+class WallClockLeads(HoldingJob):
     """Holds each user's first request for ``hold_ms`` of real time, with or without more input.
 
-    All contacts that exist at the start are loaded before the first quote, and later changes to
-    them are applied as they come. A published record's ``ts`` is the time of its release.
+    A ``due_rule`` replaces the fixed hold. It is a column or an SQL expression over the request and
+    the real time ``now_ms`` at which it is processed, and gives the due time in epoch milliseconds,
+    or null for never. Due times outlast a stop, and what is overdue goes out on resuming.
+
+    A quote joins the latest contact that has been read, whatever its time. All contacts that exist
+    at the start are read with the first quotes. A published record's ``ts`` is that of its release.
     """
 
-    hold_ms: int = HOLD_MS
+    keeps_history: ClassVar[bool] = False
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        quotes = quote_records(self.quotes.stream(self.spark))
-        contacts = contact_records(self.contacts.stream(self.spark))
-        outcomes = hold_on_wall_clock(quotes, contacts, self.hold_ms)
-        return {"leads": outcomes.writeStream.foreachBatch(self._publish)}
+    def catch_up(self, stop: threading.Event | None = None) -> None:
+        """Run until all present quotes are in the ledger, without waiting for their release."""
+        with started([self], stop) as running:
+            _catch_up(running)
 
     def drain(self, stop: threading.Event | None = None) -> None:
-        """Run until nothing is held, which is when a whole hold has passed without input."""
-        last_due_ms = time.time() * SECOND_MS + self.hold_ms
-
-        def nothing_is_held(queries: Sequence[StreamingQuery]) -> bool:
-            nonlocal last_due_ms
-            began_ms = 0
-            for batch in queries[0].recentProgress:
-                began_ms = epoch_ms(batch.timestamp)
-                if batch.numInputRows:
-                    # A batch reads its clock at some point before it starts on the data.
-                    setup_ms = batch.durationMs["triggerExecution"] - batch.durationMs["addBatch"]
-                    last_due_ms = max(last_due_ms, began_ms + setup_ms + self.hold_ms)
-            return began_ms > last_due_ms
-
-        run([self], stop, until=nothing_is_held)
-
-    def stored_requests(self) -> DataFrame:
-        """The job's saved state: every user's request, held or released, with all its repeats."""
-        reader = self.spark.read.format("statestore").option("stateVarName", USER_VARIABLE)
-        users = reader.load(self.query_checkpoint("leads")).select("value.*")
-        return users.where("scheduled_at_ms IS NOT NULL").drop("ts_ms", "deleted")
-
-    def _publish(self, outcomes: DataFrame, batch_no: int) -> None:
-        """Most checks find nothing due, and should not each leave an empty file."""
-        with cached(outcomes):
-            malformed, due = outcomes.selectExpr("count(malformed)", "count(forwarded)").first()
-            if malformed:
-                self.reject_malformed(passed_through(outcomes), batch_no)
-            if due:
-                leads = outcomes.where("malformed IS NULL").drop("malformed")
-                self.output.publish(released_log(leads, at="released_at_ms"), batch_no)
+        """Run until all present quotes are in the ledger, and then until none of them is held."""
+        with started([self], stop) as running:
+            if _catch_up(running) and (last_due_ms := self.last_due_ms()) is not None:
+                _await_step(running, last_due_ms)
+
+    def prepare(self, batch: QuoteBatch, before: Progress, now: Progress) -> DataFrame:
+        contacts = contacts_by_user(batch.latest_writes.where("NOT deleted"))
+        requests = lookup_join(batch.quotes, contacts, USER).select(*REQUEST_COLUMNS)
+        return self.stamp(requests, F.lit(real_time_ms()))
+
+    def alarm_clock(self) -> None:
+        return None
+
+    def release(self, due: DataFrame) -> DataFrame:
+        return released_log(due, at="rung_ms")
+
+
+def real_time_ms() -> int:
+    return time.time_ns() // 1_000_000
+
+
+def _catch_up(running: Run) -> bool:
+    """Wait for the quotes to be read, then to be counted, and then for their alarms to be set."""
+    return (
+        running.wait(lambda: _finds_no_quotes(running.readers[0]))
+        and _await_step(running, real_time_ms())
+        and _await_step(running, real_time_ms())
+    )
+
+
+def _finds_no_quotes(intake: StreamingQuery) -> bool:
+    status, last = intake.status, intake.lastProgress
+    if status["message"].startswith("Waiting") and not status["isDataAvailable"]:
+        return True
+    # The first batch of a run may be a replay, which says nothing of the quotes that came since.
+    return last is not None and not last.sources[0].numInputRows and len(intake.recentProgress) > 1
+
+
+def _await_step(running: Run, after_ms: int) -> bool:
+    """Wait for the ledger to finish a batch that began after an instant."""
+
+    def has_finished() -> bool:
+        last = running.followers[0].lastProgress if real_time_ms() > after_ms else None
+        return last is not None and epoch_ms(last.timestamp) > after_ms
+
+    return running.wait(has_finished)

@@ -74,10 +74,7 @@ class CountingJob(StreamJob):
         return state.select("key.word", "value.*").toDF("word", "word_count")
 
     def _counts(self, lines: DataFrame) -> DataFrame:
-        self._starting_counts.root.make_folder()
-        starting = self.spark.readStream.schema("word STRING, word_count BIGINT").parquet(
-            self._starting_counts.root.path, recursiveFileLookup=True
-        )
+        starting = self._starting_counts.stream("word STRING, word_count BIGINT")
         words = each_long_word(lines, F.expr("1L AS word_count"))
         return union(words, starting).groupBy("word").agg(F.sum("word_count").alias("word_count"))
 
@@ -103,14 +100,15 @@ class WordCounter(CountingJob):
 class RunningWordCounts(CountingJob, PublishingJob):
     """Publishes, under each occurrence of a long word as key, that word's count so far."""
 
-    def restore(self, changelog: DataFrame) -> DataFrame:
+    def restore(self, changelog: Topic) -> DataFrame:
         """Start from what a job like this one published, after its checkpoint is lost.
 
         Counts only rise, so a word's last record is its highest, however often and in whatever
         order the records were delivered. Gives back each ``word``, ``word_count`` and ``seq``.
         Only the first call on a checkpoint has an effect.
         """
-        writes = changelog.selectExpr("record_key AS word", "bigint(payload) AS word_count", "seq")
+        records = changelog.read(self.spark)
+        writes = records.selectExpr("record_key AS word", "bigint(payload) AS word_count", "seq")
         return self.start_from(latest_by_key(writes, ["word"], ["word_count"]), "seq")
 
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -164,8 +162,8 @@ class FirstSeenWords(PublishingJob):
 class HourlyWordCounts(StreamJob):
     """Counts long words per hour of sending time into a table, and sets late lines aside.
 
-    A line is late by its own two clocks. Each batch adds its other lines to the counts of their
-    hours, so the result depends neither on where batches are cut nor on the order they come in.
+    A line is late by its own two clocks, not by a watermark. No hour is ever closed, so the result
+    depends neither on where batches are cut nor on the order they come in.
     """
 
     lines: Topic
@@ -178,21 +176,15 @@ class HourlyWordCounts(StreamJob):
         return KeyedTable(self.spark, self.output, ["hour_ms", "word"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"counts": self.lines.stream(self.spark).writeStream.foreachBatch(self._add)}
-
-    def _add(self, lines: DataFrame, batch_no: int) -> None:
+        lines = self.lines.stream(self.spark)
         sent_ms = F.unix_millis(F.least("sent_at", "ts"))
         is_late = F.col("ts_ms") - sent_ms > self.lateness_ms
         timely = lines.where(~is_late).withColumn("hour_ms", floor_ms(sent_ms, HOUR_MS))
-        with cached(lines), cached(count_long_words(timely, "hour_ms")) as added:
-            self.late_lines.publish(lines.where(is_late).drop("ts_ms"), batch_no)
-            stored = self.table.lookup(added, before=batch_no)
-            totals = (
-                union(added.withColumn("changed", F.lit(True)), stored)
-                .groupBy(*self.table.keys)
-                .agg(F.expr("sum(word_count) AS word_count"), F.expr("any(changed) AS changed"))
-            )
-            self.table.upsert(totals.where("changed").drop("changed"), batch_no)
+        late = lines.where(is_late).drop("ts_ms")
+        return {
+            "counts": write_updates(count_long_words(timely, "hour_ms"), self.table.upsert),
+            "late_lines": late.writeStream.foreachBatch(self.late_lines.publish),
+        }
 
 
 @dataclass(kw_only=True)

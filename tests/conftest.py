@@ -6,8 +6,12 @@ from pathlib import Path
 import pytest
 
 from leadline.session import build_session
+from leadline.sources.topics import FolderTopic
 from tests.awkward_logs import awkward_logs
-from tests.logs import as_if_large, deliver
+from tests.logs import as_if_large, deliver, setting
+
+# The jobs of the tests are too short to repay the optimising compiler.
+JVM_OPTIONS = ("-XX:+UseParallelGC", "-XX:ReservedCodeCacheSize=512m", "-XX:TieredStopAtLevel=1")
 
 
 @pytest.fixture(scope="session")
@@ -15,12 +19,19 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Lets all streaming queries share their generated code.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Without Hadoop's native library, the defaults start several processes per state file.
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
         # Far from UTC, to show that no result depends on it.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
@@ -51,3 +62,27 @@ def awkward_dir(tmp_path_factory):
     for name, records in awkward_logs().items():
         deliver(folder / f"{name}.parquet", records)
     return str(folder)
+
+
+@pytest.fixture
+def two_partitions(spark):
+    """A stateful batch writes files for each partition, however few rows it has."""
+    with setting(spark, "spark.sql.shuffle.partitions", "2"):
+        yield
+
+
+@pytest.fixture
+def lead_job(spark, tmp_path, two_partitions):
+    """Delivers records and builds a job on them, always with the same checkpoint and output."""
+
+    def build(kind, quotes=(), contacts=(), **settings):
+        return kind(
+            spark=spark,
+            checkpoint=str(tmp_path / "checkpoint"),
+            quotes=deliver(tmp_path / "quotes", list(quotes)),
+            contacts=deliver(tmp_path / "contacts", list(contacts)),
+            output=FolderTopic(str(tmp_path / "output")),
+            **settings,
+        )
+
+    return build

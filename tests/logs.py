@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from leadline.functions.times import epoch_ms
+from leadline.operators.requests import request_records
 from leadline.sources.topics import FolderTopic
 
 START_MS = epoch_ms("2024-01-01")
@@ -67,11 +68,15 @@ def deliver(folder, records):
 
 @contextmanager
 def setting(spark, key, value):
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def as_if_large(spark):
@@ -94,6 +99,12 @@ def rows(frame, *columns):
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is None, v) for v in row])
 
 
+def published(job, *columns):
+    """Drain a lead job, and give some columns of all requests in its output."""
+    job.drain()
+    return rows(request_records(job.output.read(job.spark)), *columns)
+
+
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over the logs in a folder, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -13,6 +13,8 @@ from leadline.sources.topics import BrokerTopic, FolderTopic
 from leadline.streaming.job import request_stop
 from tests.logs import contact, deliver, quote, record, rows
 
+pytestmark = pytest.mark.usefixtures("two_partitions")
+
 
 @pytest.fixture
 def topics(spark, tmp_path):
@@ -104,7 +106,7 @@ def test_an_application_releases_a_lone_lead_without_further_input(spark, tmp_pa
 
     def stop_after_release():
         deadline = time.monotonic() + 90
-        while not (tmp_path / "contact_requests/commit=1").exists() and time.monotonic() < deadline:
+        while not any(tmp_path.glob("contact_requests/commit=*")) and time.monotonic() < deadline:
             time.sleep(0.1)
         request_stop(spark, f"{tmp_path}/one/long_words")
 

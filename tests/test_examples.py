@@ -17,7 +17,7 @@ REQUEST = ("record_key", "user_id", "quotes_number", "reference", "name", "dedup
 
 
 @pytest.fixture
-def lead_job(spark, tmp_path):
+def lead_job(spark, tmp_path, two_partitions):
     return lambda kind, quotes: kind(
         spark=spark,
         checkpoint=f"{tmp_path}/checkpoint",

@@ -93,7 +93,7 @@ def test_bytes_and_parsed_trees_decode_like_text(spark, form):
 def test_a_payload_is_parsed_once_however_it_is_filtered(spark, capsys):
     decoded = decode(payloads(spark, "{}"), QUOTE)
     decoded.where("status = 'valid' AND value.userId IS NOT NULL").select("value.*").explain()
-    assert capsys.readouterr().out.count("from_json") == 1
+    assert capsys.readouterr().out.count("parseJson") == 1
 
 
 def test_encoding_is_canonical_and_stable(spark):

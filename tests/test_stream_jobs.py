@@ -19,13 +19,8 @@ from leadline.streaming.contacts import ContactChangeFeed, ContactUpserts
 from leadline.streaming.fixed_lookup import FixedLookupLeads
 from leadline.streaming.floods import FloodAlerts
 from leadline.streaming.job import request_stop, run
-from leadline.streaming.leads import (
-    DeduplicatedLeads,
-    DelayedLeads,
-    EnrichedLeads,
-    LedgerUpdates,
-    MissedQuoteRecovery,
-)
+from leadline.streaming.leads import DeduplicatedLeads, DelayedLeads, EnrichedLeads, LedgerUpdates
+from leadline.streaming.waiting import MissedQuoteRecovery
 from leadline.streaming.wall_clock import WallClockLeads
 from leadline.streaming.words import (
     FirstSeenWords,
@@ -34,29 +29,9 @@ from leadline.streaming.words import (
     RunningWordCounts,
     WordCounter,
 )
-from tests.logs import START_MS, as_if_large, contact, deliver, quote, record, rows
-
-
-@pytest.fixture
-def lead_job(spark, tmp_path):
-    """Delivers records and builds a job on them, always with the same checkpoint and output."""
-
-    def build(kind, quotes=(), contacts=(), **settings):
-        return kind(
-            spark=spark,
-            checkpoint=str(tmp_path / "checkpoint"),
-            quotes=deliver(tmp_path / "quotes", list(quotes)),
-            contacts=deliver(tmp_path / "contacts", list(contacts)),
-            output=FolderTopic(str(tmp_path / "output")),
-            **settings,
-        )
+from tests.logs import START_MS, as_if_large, contact, deliver, published, quote, record, rows
 
-    return build
-
-
-def published(job, *columns):
-    job.drain()
-    return rows(request_records(job.output.read(job.spark)), *columns)
+pytestmark = pytest.mark.usefixtures("two_partitions")
 
 
 def test_a_quote_and_its_contact_make_a_nested_request_under_the_quotes_key(lead_job):
@@ -110,15 +85,10 @@ def test_contacts_may_be_read_ahead_of_quotes_that_come_in_small_batches(lead_jo
     assert len(Commits(job.spark, job.output.path).numbers()) == 6
 
 
-@pytest.mark.parametrize("compact_every", [1, 16])
-def test_a_quote_finds_its_contact_however_late_it_is_read(lead_job, at_scale, compact_every):
+def test_a_quote_finds_its_contact_however_late_it_is_read(lead_job, at_scale):
     versions = [contact(seconds, "1", f"v{seconds}") for seconds in (0, 10, 20, 90, 30_000)]
     lead_job(EnrichedLeads, [quote(1, "1")], versions[:-1]).drain()
-    compacting = lead_job(EnrichedLeads, [quote(20_000, "1")], versions[-1:])
-    compacting.contact_history.compact_every = compact_every
-    compacting.drain()
-    assert bool(compacting.contact_history.snapshots.numbers()) == (compact_every == 1)
-
+    lead_job(EnrichedLeads, [quote(20_000, "1")], versions[-1:]).drain()
     late = lead_job(EnrichedLeads, [quote(70, "1")])
     assert published(late, "name") == [("v0",), ("v20",), ("v90",)]
 
@@ -164,8 +134,8 @@ def test_the_nights_leads_outlast_a_stop_and_go_out_once_in_the_morning(spark, l
     dawn = [quote(31 * 3600, "night"), quote(31 * 3600, "mute")]
     job = lead_job(DelayedLeads, dawn, [contact(30 * 3600, "mute")], due_rule=calling_hours_rule())
     assert published(job, "user_id") == [("day",)]
-    # The last quote came at seven, so the morning is an hour away.
-    assert not job.on_idle(HOUR_MS) and job.on_idle(HOUR_MS + 1)
+    job.clock.advance_to(START_MS + 32 * HOUR_MS)
+    assert published(job, "user_id") == [("day",)]
     job.finish()
     leads = request_records(job.output.read(spark, "released_idle BOOLEAN"))
     assert rows(leads, "user_id", "scheduled_at_ms", "deduplicated_number", "released_idle") == [
@@ -283,7 +253,7 @@ def test_a_missed_quote_waits_through_a_stop_and_is_recovered_or_given_up(lead_j
     job = lead_job(MissedQuoteRecovery, [quote(60, "3")], contacts, **settings)
     assert published(job, "user_id") == [("1",)]
     assert rows(Commits(job.spark, job.dead_letters).read_all(), "user_id") == [("2",)]
-    assert rows(job.waiting.read(), "user_id") == [("3",)]
+    assert rows(job.waiting_quotes(), "user_id") == [("3",)]
 
 
 def test_the_real_clock_releases_without_input_and_never_twice(lead_job):
@@ -314,12 +284,13 @@ def test_the_real_clock_reads_each_record_once_and_quarantines_all_malformed_one
     quotes, contacts = [quote(0, "0"), *broken], [contact(0, "0"), record(1, "0", "[]", seq=-1)]
     job, rows_read = lead_job(WallClockLeads, quotes, contacts), []
 
-    def past_first_batch(queries):
-        progress = [query.recentProgress for query in queries]
-        rows_read[:] = [batch.numInputRows for batches in progress for batch in batches]
-        return all(progress)
+    def has_stored_the_request(queries):
+        intake, ledger = queries
+        rows_read[:] = [batch.numInputRows for batch in intake.recentProgress]
+        updated = (batch.stateOperators[0].numRowsUpdated for batch in ledger.recentProgress)
+        return bool(rows_read) and any(updated)
 
-    run([job], until=past_first_batch)
+    run([job], until=has_stored_the_request)
     assert sum(rows_read) == len(quotes) + len(contacts)
     stored = rows(job.stored_requests(), "user_id", "name", "deduplicated_number")
     assert stored == [("0", "Ada", 0)]
