@@ -98,7 +98,7 @@ def clear_labels(labels: DataFrame) -> DataFrame:
     )
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by ``keys`` for work that is heavy per byte, which Spark must not coalesce."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 

@@ -34,6 +34,7 @@ from leadline.llm.arrays import (
     runs_of,
 )
 from leadline.llm.corpus import one_per_id, spread, staged, unpacked, whole_row
+from leadline.llm.repeat_groups import maximal_groups
 from leadline.llm.segments import cut_segments
 from leadline.llm.suffix_array import Occurrences, maximal_repeats
 from leadline.llm.texts import slab_bounds, slabs
@@ -46,9 +47,6 @@ SLAB_BYTES = 2**22
 TEXT_BYTES_PER_BUCKET = 2**24
 SEGMENTS_SORTED_AT_ONCE = 2**10
 
-REPEAT_SCHEMA = (
-    "first_doc_id long, first_start long, length long, doc_id long, starts array<long>, shift long"
-)
 SEGMENT_SCHEMA = (
     "anchor long, bytes binary, doc_id long, starts array<long>, repeated boolean,"
     " later array<struct<doc_id: long, start: long>>"
@@ -60,24 +58,25 @@ CUT_SCHEMA = "kept binary, removed array<struct<start: long, length: long>>"
 def repeat_groups(
     docs: DataFrame, min_length: int = MIN_LENGTH, segments_per_anchor: int = SEGMENTS_PER_ANCHOR
 ) -> DataFrame:
-    """Groups of equal byte strings, one row per occurrence: ``doc_id``, ``start`` and ``length``.
+    """All maximal repeats that two or more documents share, each with all its occurrences.
 
-    A group is named by its first occurrence: ``first_doc_id``, ``first_start`` and ``length``. The
-    groups cover every string of ``min_length`` bytes that is in two documents, each with all its
-    occurrences; some repeats within one document appear too. A repeat is maximal within its
-    segment, so a long passage comes as a chain of overlapping groups. Odd rows are treated as in
+    A repeat is a string of at least ``min_length`` bytes. It is maximal if its occurrences neither
+    all follow the same byte nor are all followed by the same one. A row has the group's first
+    occurrence (``first_doc_id``, ``first_start``), its ``length``, and one ``doc_id`` and
+    ``start``. Groups nest, so many near copies or a periodic text give rows by the square of their
+    length. ``segments_per_anchor`` has no bearing on the result. Odd rows are treated as in
     :func:`cut_repeats`.
     """
     texts = _named_bytes(one_per_id(docs.select("doc_id", "text"), "doc_id", "text"))
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0]
     segments = _shared_segments(texts, total_bytes, min_length)
     ordinary, crowded = _by_crowding(segments, segments_per_anchor)
-    scanned = _scan(ordinary, partial(_all_occurrences, width=min_length), REPEAT_SCHEMA)
-    found = staged(scanned.union(_window_groups(crowded, min_length)))
-    group = ("first_doc_id", "first_start", "length")
-    own = found.select(*group, "shift", "doc_id", F.explode("starts").alias("start"))
-    later = found.join(segments, ["doc_id", "starts"]).select(*group, "shift", F.inline("later"))
-    return own.union(later).selectExpr(*group, "doc_id", "start + shift AS start")
+    scanned = _scan(ordinary, partial(_all_occurrences, width=min_length), SPAN_SCHEMA)
+    found = staged(scanned.union(_window_groups(crowded, min_length).select(*scanned.columns)))
+    own = found.select("shift", "length", "doc_id", F.explode("starts").alias("start"))
+    later = found.join(segments, ["doc_id", "starts"]).select("shift", "length", F.inline("later"))
+    spans = own.union(later).selectExpr("doc_id", "start + shift AS start", "length")
+    return maximal_groups(texts, spans, min_length)
 
 
 def cut_repeats(
@@ -202,11 +201,10 @@ def _window_groups(segments: DataFrame, width: int) -> DataFrame:
     )
     firsts = windows.groupBy("bytes").agg(
         F.min("doc_id").alias("first_doc_id"),
-        F.expr("min(struct(doc_id, starts[0] + shift AS start)).start AS first_start"),
         F.expr("count(*) > 1 OR any(repeated) AS recurs"),
     )
     return lookup_join(windows, firsts.where("recurs"), ["bytes"], spread_by="doc_id").selectExpr(
-        "first_doc_id", "first_start", f"{width}L AS length", "doc_id", "starts", "shift"
+        "first_doc_id", f"{width}L AS length", "doc_id", "starts", "shift"
     )
 
 
@@ -308,21 +306,9 @@ def _repeats_among(segments: pa.RecordBatch, width: int) -> Occurrences:
 
 def _all_occurrences(segments: pa.RecordBatch, width: int) -> pa.RecordBatch:
     """For each group and each segment that it occurs in, its ``shift`` within the segment."""
-    groups, rows, shifts, lengths = _repeats_among(segments, width)
-    doc_ids = segments["doc_id"].to_numpy()[rows]
-    starts = pc.list_element(segments["starts"], 0).to_numpy()[rows] + shifts
-    group_starts, group_sizes = runs_of(groups)
-    first = np.repeat(np.lexsort((starts, doc_ids, groups))[group_starts], group_sizes)
-    return pa.record_batch(
-        {
-            "first_doc_id": doc_ids[first],
-            "first_start": starts[first],
-            "length": lengths,
-            "doc_id": doc_ids,
-            "starts": segments["starts"].take(rows),
-            "shift": shifts,
-        }
-    )
+    _, rows, shifts, lengths = _repeats_among(segments, width)
+    places = {name: segments[name].take(rows) for name in ("doc_id", "starts")}
+    return pa.record_batch(places | {"shift": shifts, "length": lengths})
 
 
 def _later_occurrences(segments: pa.RecordBatch, width: int) -> pa.RecordBatch:

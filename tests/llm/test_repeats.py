@@ -100,22 +100,36 @@ def test_removal_matches_brute_force(spark, at_scale, monkeypatch, width, segmen
     assert {row.doc_id: (row.kept, row.removed) for row in cut} == brute_force(texts, width)
 
 
-def test_groups_hold_all_occurrences_of_every_shared_window(spark):
-    texts = patchwork(40)
-    data = {doc_id: text.encode() for doc_id, text in texts}
-    groups, places = defaultdict(list), defaultdict(set)
-    for *name, doc_id, start in rows(repeat_groups(documents(spark, texts), segments_per_anchor=8)):
-        groups[tuple(name)].append((doc_id, start))
-    reported = set()
-    for (*first, length), members in groups.items():
-        assert tuple(first) == min(members) and len(set(members)) == len(members) > 1
-        assert len({data[doc_id][start : start + length] for doc_id, start in members}) == 1
-        for shift in range(length - 49):
-            reported.add(frozenset((doc_id, start + shift) for doc_id, start in members))
-    for doc_id, text in data.items():
-        for at, window in enumerate(windows(text, 50)):
-            places[window].add((doc_id, at))
-    assert {frozenset(found) for found in places.values() if len(dict(found)) > 1} <= reported
+def maximal_groups_by_brute_force(texts, width):
+    """Split the occurrences of each window by their next byte, until they lie in one document."""
+    data, places, found = {n: text.encode() for n, text in texts}, defaultdict(list), []
+    for doc_id, text in sorted(data.items()):
+        for at, window in enumerate(windows(text, width)):
+            places[window].append((doc_id, at))
+    growing = [(width, members) for members in places.values()]
+    while growing:
+        length, members = growing.pop()
+        if len(dict(members)) > 1:
+            by_next = defaultdict(list)
+            for n, at in members:
+                by_next[data[n][at + length : at + length + 1] or n].append((n, at))
+            if len(by_next) > 1 and len({data[n][at - 1 : at] or n for n, at in members}) > 1:
+                found += [(*members[0], length, *member) for member in members]
+            growing += [(length + 1, longer) for longer in by_next.values()]
+    return sorted(found)
+
+
+@pytest.mark.parametrize("segments_per_anchor", [4096, 8, 0])
+def test_groups_are_the_maximal_repeats_with_all_occurrences(spark, segments_per_anchor):
+    passage = prose("long passage", 2000).replace("é", "e")[:5000]
+    planted = [(n, f"{n}{passage}{n % 10}") for n in (601, 602, 603)] + [(604, passage[900:990])]
+    texts = patchwork(12)[:17] + planted
+    found = rows(repeat_groups(documents(spark, texts), segments_per_anchor=segments_per_anchor))
+    assert found == maximal_groups_by_brute_force(texts, 50)
+    assert [row[2:4] for row in found if row[0] == 601] == [
+        *((5000, n) for n in (601, 602, 603)),
+        *((90, n) for n in (601, 602, 603, 604)),
+    ]
 
 
 def test_the_sample_corpus_matches_brute_force(spark, sample_dir):
@@ -142,6 +156,7 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert cut_repeats(documents(spark, [])).collect() == []
+    assert repeat_groups(documents(spark, [])).collect() == []
 
 
 def test_cutting_neither_invents_a_character_nor_drops_one_elsewhere(spark):
