@@ -5,7 +5,7 @@ to end in seeded order and cut into blocks of equal size. Sainte-Laguë apportio
 blocks of the mix first to the sources, and then each source's to its shards, so that every shard
 has the target mix on its own. A quota takes blocks in their seeded order, and starts over if it
 needs more than there are, so repeats are even. Last, each quota is moved to the start or the end of
-the document in which it stops, keeping the source's total. Only one document per source is cut.
+the document in which it stops, keeping the source's total.
 """
 
 import math
@@ -20,7 +20,6 @@ from leadline.llm.apportion import capped_shares, sainte_lague
 from leadline.llm.corpus import map_groups, staged, unpacked, whole_row
 
 WORD = r"[^\x20\x09-\x0D]+"
-AFTER_WORD = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
 # One task apportions the shards of a source, so beyond this many they grow instead.
 MAX_SHARDS = 2**20
@@ -109,21 +108,15 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The mixed corpus: each document as often as :func:`plan_mix` takes it, under its own id.
 
-    At most one document per source is taken in part, and ends after its last taken word. Wordless
-    ones are left out.
+    Texts are never cut. The one document per source that the plan takes in part is rounded to whole
+    copies, so a source is off its plan by at most half a document. Wordless ones are left out.
     """
     sized = docs.select(
         whole_row(docs).alias("document"), "doc_id", "source", word_count("text").alias("size")
     )
-    copies = (
-        plan_mix(sized, weights, mix)
-        .where("taken > 0")
-        .withColumn("left", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))))
-    )
-    whole = F.col("document.text")
-    opening = F.array_join(F.slice(F.split(whole, AFTER_WORD), 1, F.col("left").cast("int")), "")
-    text = F.when(F.col("left") < F.col("size"), opening).otherwise(whole)
-    return unpacked(copies.withColumn("text", text), "document", "text")
+    taken = plan_mix(sized, weights, mix).where("size > 0 AND 2 * taken >= size")
+    copy = "explode(sequence(1, (2 * taken + size) DIV (2 * size)))"
+    return taken.selectExpr("document", copy).select("document.*")
 
 
 def _start() -> Column:

@@ -68,11 +68,29 @@ def test_the_mixed_texts_have_the_taken_words(spark):
     wanted = weights(spark, [("a", 1), ("b", 5), ("c", 0), ("unknown", 9)])
     totals = Counter()
     for doc_id, text, source in mix_sources(docs, wanted, Mix(0.75, block_words=1)).collect():
-        assert texts[doc_id].startswith(text)
+        assert text == texts[doc_id]
         totals[source] += len(text.split())
     assert totals == {"a": 100, "b": 500}
-    (part,) = mix_sources(docs, weights(spark, [("d", 1)]), Mix(0.04)).collect()
-    assert part.text.split() == texts[part.doc_id].split()[:32]
+    for share, copies in [(0.04, 0), (0.08, 1)]:
+        rounded = mix_sources(docs, weights(spark, [("d", 1)]), Mix(share)).collect()
+        assert [row.text == texts[row.doc_id] for row in rounded] == [True] * copies
+
+
+def test_targets_and_totals_match_plain_arithmetic(spark, tmp_path):
+    sizes = {"a": 900, "b": 20, "c": 100, "d": 500, None: 0}
+    triples = [(n, "word " * (sizes[name] // 4), name) for n, name in enumerate([*sizes] * 4)]
+    sourced(spark, triples).write.parquet(f"{tmp_path}/documents.parquet")
+    free, targets = dict(zip(sizes, (1, 2, 3, 1, 2))), {}
+    while free:
+        unit = Fraction(sum(sizes.values()) - sum(targets.values()), sum(free.values()))
+        capped = {name: 3 * sizes[name] for name in free if unit * free[name] > 3 * sizes[name]}
+        targets |= capped or {name: unit * weight for name, weight in free.items()}
+        free = {name: weight for name, weight in free.items() if name not in targets}
+
+    plan = queries.source_mix(spark, str(tmp_path))
+    for source, target, taken in plan.groupBy("source", "target").sum("taken").collect():
+        assert target == pytest.approx(float(targets[source]))
+        assert taken == pytest.approx(target, abs=Mix.block_words)
 
 
 def test_a_source_with_few_documents_per_shard_gives_whole_texts(spark):
