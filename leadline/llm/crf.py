@@ -11,6 +11,7 @@ from leadline.llm.arrays import offsets_of, ranges_of
 from leadline.llm.optimize import minimize
 
 TRAINING_STEPS = 80
+STRETCH = 128
 
 
 class ChainField(NamedTuple):
@@ -61,13 +62,25 @@ class ChainField(NamedTuple):
 
 
 def _incoming(own: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For each position and label, the log total score of all ways to label those before it."""
-    places = ranges_of(lengths)
-    by_place = np.split(np.argsort(places), offsets_of(np.bincount(places))[1:-1])
-    incoming = np.zeros_like(own)
-    for here in by_place[1:]:
-        before = incoming[here - 1] + own[here - 1]
-        incoming[here] = np.logaddexp(
-            before[:, :1] + transitions[0], before[:, 1:] + transitions[1]
-        )
-    return incoming
+    """For each position and label, the log total score of all ways to label those before it.
+
+    All stretches of a chain are walked at once and then joined, so a long one takes few steps.
+    """
+    stretches, within = np.divmod(ranges_of(lengths), STRETCH)
+    paths = np.roll(own, 1, axis=0)[:, :, None] + transitions
+    paths[stretches + within == 0] = 0
+    for here in _by_value(within)[1:]:
+        paths[here] = _joined(paths[here - 1], paths[here])
+    for here in _by_value(stretches)[1:]:
+        paths[here] = _joined(paths[here - within[here] - 1], paths[here])
+    return paths[:, 0]
+
+
+def _by_value(values: np.ndarray) -> list[np.ndarray]:
+    """The positions of the value 0, those of 1, and so on."""
+    return np.split(np.argsort(values), offsets_of(np.bincount(values))[1:-1])
+
+
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The log scores from each label to each label over two parts of a chain in a row."""
+    return np.logaddexp(first[:, :, :1] + second[:, :1], first[:, :, 1:] + second[:, 1:])

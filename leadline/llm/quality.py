@@ -53,7 +53,8 @@ class QualityModel:
         """Add a ``score``, and ``predicted``: 1 if that reaches the threshold and otherwise 0.
 
         The score is the expected share of the characters that are in good lines. A null, empty or
-        blank text scores 0. Every row is scored by its ``text`` alone, and keeps its other columns.
+        blank text scores 0. Every row is scored by its whole ``text`` alone, however long. Other
+        columns stay, unless they are named like the two that are added.
         """
         scored = docs.withColumn("score", map_texts(self._score_texts, readable_text(), "double"))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -84,16 +85,19 @@ def train_quality_model(
     labels: DataFrame,
     max_documents: int = 5_000,
     max_lines: int = 50_000,
+    max_lines_per_document: int = 1_000,
 ) -> "QualityModel":
     """Fit to a sample of at most ``max_documents`` and ``max_lines``.
 
+    A document with over ``max_lines_per_document`` gives a stretch of that many, drawn by its id.
     ``labels`` has a ``doc_id`` and a ``label``, 1 for good. Lines take their document's label.
     Two documents are joined into each training chain, or the field would never see a label
     change. Null and contradictory labels are ignored; without any, every line scores 0.5.
     """
     sample = draw_documents(docs, clear_labels(labels), max_documents)
     lines = sample.withColumn("draw", F.xxhash64("doc_id")).mapInArrow(
-        _labelled_lines, "draw long, line long, label int, features array<double>"
+        lambda batches: _labelled_lines(batches, max_lines_per_document),
+        "draw long, line long, label int, features array<double>",
     )
     lines = staged(staged(lines).orderBy("draw", "line").limit(max_lines)).toArrow()
     lines = lines.sort_by([("draw", "ascending"), ("line", "ascending")])
@@ -104,18 +108,19 @@ def train_quality_model(
     return QualityModel(ChainField.fit(in_context, lines["label"].to_numpy(), chains))
 
 
-def _labelled_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _labelled_lines(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches):
         lines = Lines.of(slab["text"])
-        owners = owners_of(lines.per_text)
+        skipped = slab["draw"].to_numpy() % (lines.per_text - limit + 1).clip(1)
+        owners, places = owners_of(lines.per_text), ranges_of(lines.per_text, -skipped)
         yield pa.record_batch(
             {
                 "draw": slab["draw"].take(owners),
-                "line": ranges_of(lines.per_text),
+                "line": places,
                 "label": slab["label"].take(owners),
                 "features": as_lists(lines.features.ravel(), np.full(len(owners), LINE_FEATURES)),
             }
-        )
+        ).filter((places >= 0) & (places < limit))
 
 
 def _with_neighbours(features: np.ndarray, per_text: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from leadline.llm import queries
+from leadline.llm import crf, queries
 from leadline.llm.crf import ChainField
 from leadline.llm.quality import train_quality_model
 from tests.llm.corpora import documents, labelled, odd_rows, prose, with_clashes, words
@@ -26,7 +26,9 @@ def model(spark):
     return train_quality_model(documents(spark, texts), labelled(spark, labels))
 
 
-def test_forward_backward_matches_the_sum_over_all_labellings():
+@pytest.mark.parametrize("stretch", [1, 2, crf.STRETCH])
+def test_forward_backward_matches_the_sum_over_all_labellings(monkeypatch, stretch):
+    monkeypatch.setattr(crf, "STRETCH", stretch)
     random, lengths = np.random.default_rng(0), np.array([3, 0, 1, 5, 2])
     field = ChainField(random.normal(size=4), random.normal(size=(2, 2)))
     features = random.normal(size=(lengths.sum(), 4))
@@ -47,6 +49,18 @@ def test_a_mixed_document_scores_the_length_of_its_good_lines(spark, model):
     score, lines = scored.select("score", model.line_scores()).first()
     assert [round(line.good) for line in lines] == [1, 1, 1, 0, 0]
     assert score == pytest.approx(len(good) / len(good + bad), abs=0.05)
+    weighted = np.average([line.good for line in lines], weights=[len(line.line) for line in lines])
+    assert score == pytest.approx(weighted)
+
+
+def test_one_labelled_text_of_very_many_lines_does_not_fill_the_sample(spark, monkeypatch):
+    seen, fit = [], ChainField.fit
+    monkeypatch.setattr(ChainField, "fit", lambda *data: seen.append(data[1]) or fit(*data))
+    texts = [(0, "BUY NOW!!\n" * 50_000), *((n, prose(n, 27)) for n in range(1, 31))]
+    docs = documents(spark, texts)
+    model = train_quality_model(docs, labelled(spark, [(n, int(n > 0)) for n in range(31)]))
+    assert np.bincount(*seen).tolist() == [1000, 30]
+    assert rows(model.score(docs), "doc_id", "predicted") == [(n, int(n > 0)) for n in range(31)]
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, larger_sample_dir):
