@@ -2,7 +2,8 @@
 
 Trust flows from trusted seeds along their links, since good hosts seldom link to bad ones. Distrust
 flows from blocked seeds against the links, since linking to a bad host is what gives a host away;
-being linked from one is not its fault.
+being linked from one is not its fault. Either way a link weighs by its share of the links of the
+host that sets it, so the hosts of a link farm cannot dilute their distrust by being many.
 """
 
 from pyspark.sql import DataFrame
@@ -19,9 +20,9 @@ def host_scores(
 
     ``links`` lead from a ``host`` to a ``target``, and ``seeds`` say of a ``host`` whether it is
     ``trusted`` or blocked. Each seed starts with a score of 1, so that scores do not shrink as the
-    graph grows. At every step a host passes the share ``damping`` of what it has just received on
-    to its neighbours in equal parts. This goes on until no score can rise by more than
-    ``tolerance``, however many seeds there are, even if all that still moves should reach one host.
+    graph grows. At every step each link passes on its weight times ``damping`` of what has just
+    arrived at its one end. This goes on until no score can rise by more than ``tolerance``, however
+    many seeds there are.
 
     Links to the same host and rows with a null are ignored, and repeated rows count once.
     """
@@ -33,7 +34,7 @@ def host_scores(
     seeds = seeds.select("trusted", "host").dropna().distinct()
     moving = staged(seeds.withColumn("mass", F.lit(1.0)))
     received = moving
-    while any(mass * damping / (1 - damping) > tolerance for _, mass in _totals(moving)):
+    while _most_to_come(moving) * damping / (1 - damping) > tolerance:
         moving = staged(
             lookup_join(arcs, moving, ["trusted", "host"], spread_by="target")
             .groupBy("trusted", F.col("target").alias("host"))
@@ -47,14 +48,14 @@ def host_scores(
 
 
 def _arcs(links: DataFrame) -> DataFrame:
-    """Each link forwards for trust and backwards for distrust, with the ``count`` from its host."""
+    """Each link forwards for trust and backwards for distrust, with its host's link ``count``."""
     distinct = staged(links.where("host != target").select("host", "target").distinct())
-    arcs = distinct.selectExpr("true AS trusted", "host", "target").union(
-        distinct.selectExpr("false", "target", "host")
-    )
-    degrees = arcs.groupBy("trusted", "host").count()
-    return staged(lookup_join(arcs, degrees, ["trusted", "host"], spread_by="target"))
+    counted = lookup_join(distinct, distinct.groupBy("host").count(), ["host"], spread_by="target")
+    both_ways = "stack(2, true, host, target, false, target, host) AS (trusted, host, target)"
+    return staged(counted.selectExpr(both_ways, "count"))
 
 
-def _totals(scores: DataFrame) -> list[tuple[bool, float]]:
-    return scores.groupBy("trusted").sum("mass").collect()
+def _most_to_come(moving: DataFrame) -> float:
+    """All moving trust could meet at one host. Distrust is averaged, and so never gathers."""
+    most = "greatest(sum(mass) FILTER (WHERE trusted), max(mass) FILTER (WHERE NOT trusted), 0)"
+    return moving.selectExpr(most).first()[0]

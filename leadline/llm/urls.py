@@ -18,9 +18,6 @@ from leadline.operators.lookup import lookup_join
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'<>\s]+)"""
 
-# Words that mark a host as gambling, pornography, advertising or spam if its name has one of them.
-SUSPECT_WORDS = ("ads", "adult", "betting", "casino", "porn", "spam", "viagra", "xxx")
-
 
 class Rule(NamedTuple):
     """Fits the pages of a host and all its subdomains whose path starts with ``path``."""
@@ -54,16 +51,11 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.where("host != ''").withColumn("target", _ascii_lower(F.col("target")))
 
 
-def seeds_from_rules(
-    pages: DataFrame, rules: Sequence[Rule], suspect_words: Sequence[str] = SUSPECT_WORDS
-) -> DataFrame:
+def seeds_from_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Seeds for those who have no lists of their own: a ``host``, and whether it is ``trusted``.
 
-    A host is blocked if rules block most of its pages or its name has a suspect word, and
-    otherwise trusted if rules allow most of its pages.
+    A host is blocked if rules block most of its pages, and trusted if they allow most of them.
     """
-    words = F.split("host", "[^a-z]+")
-    suspect = F.arrays_overlap(words, F.lit(list(suspect_words)).cast("array<string>"))
     return (
         _ruled(pages, rules)
         .where("host != ''")
@@ -72,9 +64,8 @@ def seeds_from_rules(
             F.expr("2 * count_if(verdict = 'allow') > count(*) AS allowed"),
             F.expr("2 * count_if(verdict = 'block') > count(*) AS blocked"),
         )
-        .withColumn("blocked", F.col("blocked") | suspect)
         .where("allowed OR blocked")
-        .selectExpr("host", "NOT blocked AS trusted")
+        .selectExpr("host", "allowed AS trusted")
     )
 
 
@@ -89,16 +80,21 @@ def judge_urls(
     """Add each page's ``host``, ``path``, ``rule``, ``verdict``, and its host's two scores.
 
     The longest rule that fits gives the verdict, or the first of equally long ones. Without one, a
-    page is blocked if its host's ``distrust`` reaches the threshold and is at least its ``trust``
-    (see :func:`~leadline.llm.link_trust.host_scores`), and is allowed otherwise. The scores are
-    right to within ``tolerance``, which should be far below the threshold.
+    page is blocked if its host is a blocked seed, or if the host's ``distrust`` reaches the
+    threshold and is at least its ``trust`` (see :func:`~leadline.llm.link_trust.host_scores`). The
+    scores are right to within ``tolerance``, which should be far below the threshold.
 
     A page with a null or unreadable ``url`` is allowed, and a null ``html`` has no links. Every row
     is judged, repeated or not. Other columns stay, unless they are named like those that are added.
+    The pages of a large host are shared among tasks by their url, and by ``page_id`` if it exists.
     """
-    scores = staged(host_scores(host_links(pages), seeds, damping, tolerance))
-    scored = lookup_join(_ruled(pages, rules), scores, ["host"], "left", spread_by="path")
-    by_links = f"if(distrust >= greatest({threshold}, trust), 'block', 'allow')"
+    scores = host_scores(host_links(pages), seeds, damping, tolerance)
+    blocked = seeds.where("NOT trusted").selectExpr("host", "true AS is_blocked").distinct()
+    hosts = staged(scores.join(blocked, "host", "left"))
+    identity = (F.col("row")[name] for name in ("page_id", "url") if name in pages.columns)
+    ruled = _ruled(pages, rules).withColumn("page", F.xxhash64(*identity))
+    scored = lookup_join(ruled, hosts, ["host"], "left", spread_by="page")
+    by_links = f"if(is_blocked OR distrust >= greatest({threshold}, trust), 'block', 'allow')"
     judged = scored.fillna(0.0, ["trust", "distrust"]).withColumn(
         "verdict", F.coalesce("verdict", F.expr(by_links))
     )

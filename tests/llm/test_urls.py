@@ -21,6 +21,20 @@ def seeds(spark, pairs):
     return frame(spark, pairs, host=pa.string(), trusted=pa.bool_())
 
 
+def solve(adjacency, damping, trusted, blocked):
+    """The trust and the distrust of every host, by dense linear algebra."""
+    size, steps = len(adjacency), adjacency / adjacency.sum(axis=1, keepdims=True).clip(1)
+    return [
+        np.linalg.solve(np.eye(size) - damping * matrix, np.isin(range(size), starts))
+        for matrix, starts in [(steps.T, trusted), (steps, blocked)]
+    ]
+
+
+def linked_pages(spark, web):
+    anchor = '<a href="https://{}.test/">'.format
+    return pages(spark, [(f"http://{n}.test/", "".join(map(anchor, to))) for n, to in web.items()])
+
+
 def test_scores_solve_the_pagerank_equations(spark, at_scale):
     draw, size, damping = random.Random(0), 300, 0.3
     links = [(draw.randrange(size), draw.choice([0, draw.randrange(size)])) for _ in range(2000)]
@@ -28,16 +42,12 @@ def test_scores_solve_the_pagerank_equations(spark, at_scale):
     adjacency[tuple(zip(*links))] = 1
     np.fill_diagonal(adjacency, 0)
 
-    def solve(matrix, starts):
-        steps = matrix / matrix.sum(axis=1, keepdims=True).clip(1)
-        return np.linalg.solve(np.eye(size) - damping * steps.T, np.isin(range(size), starts))
-
     table = frame(spark, [map(str, link) for link in links], host=pa.string(), target=pa.string())
     starts = seeds(spark, [("1", True), ("2", True), ("2", True), ("0", False), (None, True)])
     found = np.zeros((size, 2))
     for host, *scores in host_scores(table, starts, damping, tolerance=0.003).collect():
         found[int(host)] = scores
-    expected = np.column_stack([solve(adjacency, [1, 2]), solve(adjacency.T, [0])])
+    expected = np.column_stack(solve(adjacency, damping, trusted=[1, 2], blocked=[0]))
     assert found == pytest.approx(expected, abs=0.002)
 
 
@@ -45,7 +55,7 @@ def test_hosts_are_judged_by_where_they_link(spark):
     web = {
         "good": ["cited", "reporter"],
         "cited": [],
-        "reporter": ["bad"],
+        "reporter": ["bad", "cited", "loner"],
         "bad": ["victim"],
         "victim": [],
         "feeder": ["bad"],
@@ -53,13 +63,33 @@ def test_hosts_are_judged_by_where_they_link(spark):
         "booster": ["bad"],
         "loner": [],
     }
-    anchor = '<a href="https://{}.test/">'.format
-    table = pages(spark, [(f"http://{n}.test/", "".join(map(anchor, to))) for n, to in web.items()])
+    table = linked_pages(spark, web)
     judged = judge_urls(table, [], seeds(spark, [("good.test", True), ("bad.test", False)]))
     blocked = rows(judged.where("verdict = 'block'"), "host")
     assert blocked == [(f"{name}.test",) for name in ("bad", "booster", "farm", "feeder")]
 
 
+def test_verdicts_match_a_dense_solve_and_block_a_trusted_seed_and_a_large_farm(spark):
+    draw, size = random.Random(1), 1060
+    web = {0: [], 1: [0], 2: [0]} | {n: [0] for n in range(60, size)}
+    web |= {n: draw.sample(range(n // 15 * 15), n // 15) for n in range(3, 60)}
+    adjacency = np.array([np.isin(range(size), web[n]) for n in range(size)], float)
+    trusted, blocked = [1, 2, 59], [0, 3]
+    trust, distrust = solve(adjacency, 0.85, trusted, blocked)
+    expected = {*blocked, *np.flatnonzero(distrust >= np.maximum(trust, 0.05))}
+    assert trust[0] > distrust[0] and expected > {*range(60, size)}
+
+    starts = seeds(spark, [(f"{n}.test", n in trusted) for n in trusted + blocked])
+    judged = judge_urls(linked_pages(spark, web), [], starts).where("verdict = 'block'")
+    assert {int(host.removesuffix(".test")) for (host,) in rows(judged, "host")} == expected
+
+
+def test_a_host_whose_pages_share_one_path_is_split(spark, at_scale, capsys):
+    table = pages(spark, [(f"http://big.test/?id={n}", None) for n in range(5000)])
+    judge_urls(table, [], seeds(spark, [])).explain()
+    assert "_slice" in capsys.readouterr().out
+
+
 def test_thousands_of_unlinked_seeds_change_nothing_for_other_hosts(spark):
     chain = [("farm", "feeder"), ("feeder", "bad")]
     table = pages(spark, [(f"http://{n}.test/", f'<a href="//{to}.test">') for n, to in chain])
@@ -106,10 +136,10 @@ def test_rules_and_odd_rows(spark):
     assert {row[0]: row[1:] for row in found} == expected and len(found) == 2 * len(expected)
 
 
-def test_seeds_come_from_majorities_and_names(spark):
-    urls = ["a.org/fr/", "a.org/fr/", "a.org/", "b.org/fr/", "b.org/", "c.net/", "a-casino.org/fr/"]
-    table = pages(spark, [(f"http://{url}", None) for url in (*urls, "roads.org/")])
-    expected = [("a.org", True), ("c.net", False), ("my-casino.org", False)]
+def test_seeds_come_from_the_verdicts_on_most_of_a_hosts_pages(spark):
+    urls = ["a.org/fr/", "a.org/fr/", "a.org/", "b.org/fr/", "b.org/", "c.net/", "d.org/"]
+    table = pages(spark, [(f"http://{url}", None) for url in urls])
+    expected = [("a.org", True), ("c.net", False)]
     assert rows(seeds_from_rules(table, queries.URL_RULES)) == expected
 
 
