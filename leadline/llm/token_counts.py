@@ -52,7 +52,10 @@ class UnigramCounter:
         return cls(scores, model.normalize, any(map(model.is_byte, ids)))
 
     def count(self, docs: DataFrame) -> DataFrame:
-        """Add ``n_tokens``. A null or empty text has none. Rows keep their other columns."""
+        """Add ``n_tokens``, in place of any column of that name. Rows keep their other columns.
+
+        A null or empty text has none. Every row is counted whole, however long or often repeated.
+        """
         return docs.withColumn("n_tokens", map_texts(self.count_texts, readable_text(), "long"))
 
     def count_texts(self, texts: pa.Array) -> pa.Array:

@@ -48,7 +48,8 @@ class ToxicityModel:
         """Add a ``score``, and ``predicted``: 1 if that reaches the threshold and otherwise 0.
 
         The score is the probability that the text is toxic. A null or empty text scores like any
-        harmless one. Every row is scored by its ``text`` alone, and keeps its other columns.
+        harmless one. Every row is scored by its whole ``text`` alone, however long. Other columns
+        stay, unless they are named like the two that are added.
         """
 
         def probabilities(texts: pa.Array) -> pa.Array:

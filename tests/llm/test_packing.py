@@ -70,6 +70,19 @@ def test_islands_beat_best_fit(spark):
     assert count_gapless_sequences(placed, 1000) <= 63 < best_fit
 
 
+def test_a_small_table_takes_as_few_sequences_as_an_exhaustive_search(spark):
+    def fewest(lengths, loads=()):
+        if not lengths:
+            return len(loads)
+        first, *rest = lengths
+        fuller = (loads[:n] + (load + first,) + loads[n + 1 :] for n, load in enumerate(loads))
+        return min(fewest(rest, way) for way in (*fuller, (*loads, first)) if max(way) <= 2048)
+
+    lengths = [1020, 820, 820, 610, 610, 610, 610, 610, 410]
+    placed = pack(frame(spark, [(length,) for length in lengths], length=pa.int64())).collect()
+    assert count_gapless_sequences(placed, 2048) == fewest(lengths)
+
+
 def test_an_island_sends_its_best_packing_to_the_next():
     search, lengths = IslandSearch(1000), triplets(10)
     pool = pa.table({"pool": [0] * 30, "item": range(30), "length": lengths})
