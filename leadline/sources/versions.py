@@ -1,6 +1,7 @@
 """The history of a changing table, as a bucketed table in Spark's catalog."""
 
 import hashlib
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ class VersionTable:
     """Every version of every ``key``, with its ``ts_ms`` and ``seq``. Rows are only ever added.
 
     A version that is added twice, as by a replayed batch, changes no lookup. Like Spark's own
-    state, the table keeps the number of shuffle partitions at its creation as its buckets.
+    state, the table keeps the number of shuffle partitions at its creation as its buckets. It has a
+    partition for each hour in which rows were added, so adding more lists none of its files.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: str, key: str):
@@ -32,16 +34,21 @@ class VersionTable:
         folder.make_folder()
         self.name = f"leadline_versions_{hashlib.sha256(folder.uri().encode()).hexdigest()[:24]}"
         spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet
+            f"""CREATE TABLE IF NOT EXISTS {self.name} ({columns}, added_hour BIGINT) USING parquet
+            PARTITIONED BY (added_hour)
             CLUSTERED BY ({key}) SORTED BY ({key}, ts_ms) INTO {self.buckets} BUCKETS
             LOCATION {{folder}}""",
             folder=folder.uri(),
         )
+        if folder.names():
+            spark.catalog.recoverPartitions(self.name)
 
     def append(self, versions: DataFrame) -> None:
         """Ranges of buckets make few files, and still share a hot key's bucket among tasks."""
         bucket = F.pmod(F.hash(self.key), F.lit(self.buckets))
-        versions.repartitionByRange(self.buckets, bucket, "seq").write.insertInto(self.name)
+        hour = F.lit(int(datetime.now(UTC).strftime("%Y%m%d%H")))
+        by_bucket = versions.repartitionByRange(self.buckets, bucket, "seq")
+        by_bucket.withColumn("added_hour", hour).write.insertInto(self.name)
 
     def in_force(self, periods: DataFrame) -> DataFrame:
         """The versions that held at some time from a key's ``from_ms`` to its ``to_ms``.
@@ -49,10 +56,8 @@ class VersionTable:
         ``periods`` has one row per key. They go to the buckets, so the history is not shuffled.
         """
         listed = [key for (key,) in periods.select(self.key).head(MAX_LISTED_KEYS + 1)]
-        if not listed:
-            return self.spark.table(self.name).limit(0)
         self.spark.catalog.refreshTable(self.name)
-        history = self.spark.table(self.name)
+        history = self.spark.table(self.name).drop("added_hour")
         if len(listed) <= MAX_LISTED_KEYS:
             history = history.where(F.col(self.key).isin(listed))
         # Of all the versions up to the start of a period, only the last one matters.

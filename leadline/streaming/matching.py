@@ -1,20 +1,22 @@
 """Matching quotes, batch by batch, to contacts that keep changing: the base of the lead jobs.
 
-Each user's latest contact is in Spark's state store, which answers nearly every live quote at a
-cost that does not grow with the number of users. A quote that is older than that contact needs an
-earlier version, and finds it in a bucketed table. The batch is then joined as a table, so that all
-work stays in the JVM and hot users are cut into slices.
+Spark's state store has each user's contact as a batch finds it and as the batch leaves it. With the
+batch's own writes, that answers every quote that is read in time, at a cost that does not grow with
+the number of users. A quote that is read after a later contact needs an older version, and finds it
+in a bucketed table. The batch is then joined as a table, so that all work stays in the JVM and hot
+users are cut into slices.
 """
 
 from abc import abstractmethod
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from leadline.functions.times import SECOND_MS
 from leadline.operators.contacts import CONTACT_KEY, contact_records, contact_writes
@@ -30,6 +32,7 @@ from leadline.operators.records import MALFORMED, VALID, union
 from leadline.operators.validation import drop_sound_payloads, stack_logs
 from leadline.schemas import CONTACT_WRITE
 from leadline.session import cached
+from leadline.sources.tables import Commits
 from leadline.sources.versions import VersionTable
 from leadline.streaming.clock import Clock, heartbeat
 from leadline.streaming.handoff import Handoff, Progress, Step
@@ -43,6 +46,10 @@ STATE = "state"
 IS_QUOTE = f"log_name = 'quotes' AND {VALID}"
 IS_CONTACT = "log_name = 'contacts'"
 
+# What a job tells its own later batches: an instant of its clock, or the contact that one left.
+VERSION = f"STRUCT<{CONTACT_WRITE.partition(', ')[2]}>"
+SIGNAL = f"ts_ms BIGINT, record_key STRING, earlier STRUCT<writes: BIGINT, latest: {VERSION}>"
+
 
 @dataclass(frozen=True)
 class QuoteBatch:
@@ -95,20 +102,33 @@ class MatchingJob(LeadJob):
         return VersionTable(self.spark, path, CONTACT_WRITE, "record_key")
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return self._intake()
+        return self._intake(is_live=False)
+
+    def live_writers(self) -> dict[str, DataStreamWriter]:
+        return self._intake(is_live=True)
+
+    def own_sources(self, is_live: bool) -> dict[str, DataFrame]:
+        """What the job reads beside its two logs."""
+        if not self.keeps_history:
+            return {}
+        return {"signals": Commits(self.spark, f"{self.checkpoint}/signals").stream(SIGNAL)}
 
-    def _intake(self, **time_sources: DataFrame) -> dict[str, DataStreamWriter]:
-        # Sources are polled in this order, so each is at least as far on as the one before it.
+    @cached_property
+    def _left_contacts(self) -> Commits:
+        return Commits(self.spark, f"{self.checkpoint}/signals/contacts")
+
+    def _intake(self, is_live: bool) -> dict[str, DataStreamWriter]:
+        # Up to four sources are polled in their order, so each is as far on as the one before it.
         records = stack_logs(
-            **time_sources,
+            **self.own_sources(is_live),
             quotes=quote_records(self.quotes.stream(self.spark)),
             contacts=contact_records(self.contacts.stream(self.spark)),
         )
         records = _read_once(drop_sound_payloads(records).drop("ts", "sent_at", "event_id"))
-        both = union(records, _latest_writes(records))
-        return {INTAKE: both.writeStream.outputMode("update").foreachBatch(self._process)}
+        writer = union(records, _latest_writes(records)).writeStream.outputMode("update")
+        return {INTAKE: writer.foreachBatch(partial(self._process, is_live))}
 
-    def _process(self, computed: DataFrame, batch_no: int) -> None:
+    def _process(self, is_live: bool, computed: DataFrame, batch_no: int) -> None:
         with cached_batch(computed) as records:
             found = records.selectExpr(
                 f"count_if({MALFORMED}) AS malformed",
@@ -118,46 +138,65 @@ class MatchingJob(LeadJob):
                 # While quotes keep coming, older ones than the heartbeat may still be unread.
                 """greatest(
                     coalesce(arrival_ms, max(ts_ms) FILTER (WHERE log_name = 'heartbeat')),
-                    max(ts_ms) FILTER (WHERE log_name = 'clock')) AS clock_ms""",
+                    max(ts_ms) FILTER (WHERE log_name = 'signals')) AS clock_ms""",
             ).first()
             if found.malformed:
                 self.reject_malformed(records, batch_no)
 
             quotes = records.where(IS_QUOTE).select(*QUOTE_COLUMNS)
             writes = contact_writes(records.where(IS_CONTACT))
-            stored = records.where("latest IS NOT NULL").select(*CONTACT_KEY, "latest.*", "writes")
-            latest = stored.drop("writes")
+            stored = records.where("latest IS NOT NULL")
             if found.contacts and self.keeps_history:
-                self.contact_history.append(writes)
+                self._save(writes, stored, batch_no, is_live)
             looks_back = batch_no > 0 and found.quotes and self.keeps_history
-            with self._replaced(quotes, writes, stored) if looks_back else nullcontext() as older:
+            with self._earlier(quotes, writes, stored) if looks_back else nullcontext() as earlier:
                 batch = QuoteBatch(
                     number=batch_no,
                     progress=Progress(found.clock_ms, found.arrival_ms),
                     quotes=quotes,
                     new_writes=writes,
-                    latest_writes=latest,
-                    contact_writes=union(writes, latest, older) if looks_back else writes,
+                    latest_writes=stored.select(*CONTACT_KEY, "latest.*"),
+                    contact_writes=union(writes, earlier),
                     has_quotes=found.quotes > 0,
                     has_writes=found.contacts > 0,
                 )
                 self.handle(batch)
 
-    def _replaced(
+    def _save(self, writes: DataFrame, stored: DataFrame, batch_no: int, is_live: bool) -> None:
+        """Add to the history, and tell the next batch which contacts this one leaves.
+
+        An aggregation shows only its state after a batch, so the state before it must be fed back.
+        A drain lists its input just once, and leaves these signals for the next run to read.
+        """
+        self.contact_history.append(writes)
+        changed = stored.where("NOT writes <=> earlier.writes")
+        left = changed.selectExpr(*CONTACT_KEY, "struct(writes, latest) AS earlier")
+        self._left_contacts.write(left, batch_no)
+        if is_live:
+            self._left_contacts.discard_before(batch_no - 1)
+
+    def _earlier(
         self, quotes: DataFrame, writes: DataFrame, stored: DataFrame
     ) -> AbstractContextManager[DataFrame]:
-        """The writes of earlier batches for the users with a quote older than their last write."""
+        """The writes of earlier batches that the quotes need, from the state where it has them."""
         facts = union(
             user_quotes(quotes).selectExpr("user_id AS record_key", "ts_ms AS quote_ms"),
-            writes.selectExpr(*CONTACT_KEY, "-1L AS writes"),
-            stored.select(*CONTACT_KEY, "ts_ms", "writes"),
+            writes.selectExpr(*CONTACT_KEY, "-1L AS unsignalled"),
+            stored.selectExpr(
+                *CONTACT_KEY,
+                "writes - coalesce(earlier.writes, 0) AS unsignalled",
+                "earlier.latest.ts_ms AS found_ms",
+                "latest.ts_ms AS left_ms",
+            ),
         )
         periods = facts.groupBy(*CONTACT_KEY).agg(
             F.expr("min(quote_ms) AS from_ms"),
             F.expr(f"max(quote_ms) + {self.look_ahead_ms()} AS to_ms"),
-            F.expr("sum(writes) > 0 AND max(ts_ms) > min(quote_ms) AS is_needed"),
+            F.expr("if(sum(unsignalled) = 0, max(found_ms), max(left_ms)) AS known_since_ms"),
         )
-        return cached(self.contact_history.in_force(periods.where("is_needed").drop("is_needed")))
+        older = self.contact_history.in_force(periods.where("from_ms < known_since_ms"))
+        in_state = stored.selectExpr(*CONTACT_KEY, "inline(array(earlier.latest, latest))")
+        return cached(union(in_state.where("ts_ms IS NOT NULL"), older))
 
 
 @dataclass(kw_only=True)
@@ -214,16 +253,12 @@ class TimedJob(StatefulJob):
 
     @cached_property
     def clock(self) -> Clock:
-        return Clock(self.spark, self.checkpoint)
+        return Clock(self.spark, f"{self.checkpoint}/signals/clock")
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        # A silent heartbeat still makes one batch, which fires the timers that a crash left due.
-        silent = heartbeat(self.spark).where(F.lit(False))
-        return self._intake(heartbeat=silent, clock=self.clock.stream())
-
-    def live_writers(self) -> dict[str, DataStreamWriter]:
+    def own_sources(self, is_live: bool) -> dict[str, DataFrame]:
         beats = heartbeat(self.spark).selectExpr(f"ts_ms - {self.transit_ms} AS ts_ms")
-        return self._intake(heartbeat=beats, clock=self.clock.stream())
+        # A silent heartbeat still makes one batch, which fires the timers that a crash left due.
+        return {"heartbeat": beats.where(F.lit(is_live)), **super().own_sources(is_live)}
 
     def handle(self, batch: QuoteBatch) -> None:
         self._hand_on(batch)
@@ -239,9 +274,17 @@ def _read_once(records: DataFrame) -> DataFrame:
 
 
 def _latest_writes(records: DataFrame) -> DataFrame:
-    """For each user in a batch, the ``latest`` of all ``writes`` to their contact so far."""
+    """For each user in a batch, the ``latest`` of all ``writes`` to their contact so far.
+
+    ``earlier`` has the same two values as a batch last signalled them.
+    """
     writes = contact_writes(records.where(IS_CONTACT))
     version = F.struct(*writes.drop(*CONTACT_KEY).columns).alias("version")
     asked_for = user_quotes(records).selectExpr("user_id AS record_key")
-    by_user = union(writes.select(*CONTACT_KEY, version), asked_for).groupBy(*CONTACT_KEY)
-    return by_user.agg(F.max("version").alias("latest"), F.count("version").alias("writes"))
+    signalled = records.to(StructType.fromDDL(SIGNAL)).where("earlier IS NOT NULL")
+    touched = union(writes.select(*CONTACT_KEY, version), asked_for, signalled)
+    return touched.groupBy(*CONTACT_KEY).agg(
+        F.max("version").alias("latest"),
+        F.count("version").alias("writes"),
+        F.max("earlier").alias("earlier"),
+    )
