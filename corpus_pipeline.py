@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of their input. Nulls, repeated rows and empty tables are treated as
-each stage's operator describes.
+but the last return the columns of their input, whatever those are named. Texts of any length are
+read whole. Nulls, repeated rows and empty tables are treated as each stage's operator describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +35,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources weigh 1, 2, 3, 1, ... by name."""
-    return _recounted(mix_sources(docs, queries.cycling_weights(docs)))
+    """Leave out and repeat whole documents until the sources weigh 1, 2, 3, 1, ... by name."""
+    return mix_sources(docs, queries.cycling_weights(docs))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
