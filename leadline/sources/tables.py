@@ -219,6 +219,10 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, number: int) -> bool:
         """Insert or update ``rows``, which have distinct keys. Numbers must rise."""
         self._compact(number)
+        return self.append(rows, number)
+
+    def append(self, rows: DataFrame, number: int) -> bool:
+        """Like :meth:`upsert`, but the table stays readable as of every number that it is now."""
         numbered = rows.withColumn("_commit", F.expr(f"{number}L"))
         return self.changes.write(numbered.sortWithinPartitions(*self.keys), number)
 

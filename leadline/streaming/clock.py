@@ -6,7 +6,7 @@ from leadline.sources.tables import Commits
 
 
 class Clock:
-    """A log of instants, as ``ts_ms``, that a job reads beside its input.
+    """A log of instants that a job reads beside its input.
 
     A drained job takes the time from the arrival times of its records, so its clock stands still
     at the last one. Being part of the stream, an advance is replayed with its batch after a crash.
@@ -20,6 +20,11 @@ class Clock:
         mark = self._marks.spark.sql("SELECT bigint(:ms) AS ts_ms", {"ms": instant_ms})
         self._marks.write(mark, instant_ms)
 
+    def stream(self) -> DataFrame:
+        """The declared instants, as ``ts`` and ``ts_ms``."""
+        marks = self._marks.stream("ts_ms BIGINT")
+        return marks.selectExpr("timestamp_millis(ts_ms) AS ts", "ts_ms")
+
 
 def heartbeat(spark: SparkSession) -> DataFrame:
     """A stream that starts a batch at every trigger, with one row that has its real ``ts_ms``."""

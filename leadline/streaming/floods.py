@@ -41,7 +41,7 @@ class FloodAlerts(StreamJob):
 
     @cached_property
     def clock(self) -> Clock:
-        return Clock(self.spark, self.checkpoint)
+        return Clock(self.spark, f"{self.checkpoint}/clock")
 
     @cached_property
     def closed(self) -> Commits:
