@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -72,3 +74,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def side_jobs(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """Start calls beside the work of a block, which ends when they have and raises if they do."""
+    calls = []
+
+    def start(function: Callable[..., object], *arguments: object) -> None:
+        calls.append(pool.submit(inheritable_thread_target(spark)(function), *arguments))
+
+    with ThreadPoolExecutor() as pool:
+        yield start
+    for call in calls:
+        call.result()

@@ -41,6 +41,11 @@ def or_empty(spark: SparkSession, rows: DataFrame | None, schema: str) -> DataFr
     return rows.select(*StructType.fromDDL(schema).names)
 
 
+def running_query_id(spark: SparkSession) -> str | None:
+    """The id of the streaming query whose batch this thread works on, if there is one."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 class Commits:
     """A folder of numbered Parquet folders, each written once."""
 
@@ -64,11 +69,11 @@ class Commits:
     ) -> bool:
         """Write ``rows`` under a number unless that has been done before, and say if it was now."""
         target = self.folder(number)
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        query_id = running_query_id(self.spark)
         if target.exists():
             self._check_writer(number, query_id)
             return False
-        if number == 0:
+        if number == 0 or (query_id and not self._written):
             for latest in self.numbers()[-1:]:
                 self._check_writer(latest, query_id)
 

@@ -11,7 +11,7 @@ from leadline.functions.times import arrived_before
 from leadline.schemas import LOG
 from leadline.sources.files import Location
 from leadline.sources.logs import read_log, stream_log, with_arrival_ms
-from leadline.sources.tables import Commits
+from leadline.sources.tables import Commits, running_query_id
 
 # A broker numbers records per partition. This many places per offset make the numbers unique.
 MAX_BROKER_PARTITIONS = 2**16
@@ -42,6 +42,9 @@ class FolderTopic:
 
     path: str
     files_per_batch: int | None = None
+    _writers: dict[str | None, Commits] = field(
+        default_factory=dict, init=False, repr=False, compare=False
+    )
 
     def read(self, spark: SparkSession, *extra_columns: str) -> DataFrame:
         return read_log(spark, self.path, ", ".join([LOG, *extra_columns]))
@@ -53,7 +56,10 @@ class FolderTopic:
         Location(spark, self.path).make_folder()
 
     def publish(self, records: DataFrame, batch_no: int) -> bool:
-        return Commits(records.sparkSession, self.path).write(records, batch_no)
+        # A query keeps its writer, which checks just once that the folder is not another's.
+        spark = records.sparkSession
+        commits = self._writers.setdefault(running_query_id(spark), Commits(spark, self.path))
+        return commits.write(records, batch_no)
 
 
 @dataclass(frozen=True)

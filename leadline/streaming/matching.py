@@ -29,15 +29,15 @@ from leadline.operators.leads import (
     user_quotes,
 )
 from leadline.operators.records import MALFORMED, VALID, union
-from leadline.operators.validation import drop_sound_payloads, stack_logs
+from leadline.operators.validation import drop_sound_payloads, fail_on_malformed, stack_logs
 from leadline.schemas import CONTACT_WRITE
-from leadline.session import cached
+from leadline.session import cached, side_jobs
 from leadline.sources.tables import Commits
 from leadline.sources.versions import VersionTable
 from leadline.streaming.clock import Clock, heartbeat
 from leadline.streaming.handoff import Handoff, Progress, Step
 from leadline.streaming.job import cached_batch
-from leadline.streaming.lead_job import LeadJob
+from leadline.streaming.lead_job import BEFORE_FIRST_BATCH, LeadJob
 
 # The names of a job's two queries, and so of their checkpoints.
 INTAKE = "intake"
@@ -129,7 +129,7 @@ class MatchingJob(LeadJob):
         return {INTAKE: writer.foreachBatch(partial(self._process, is_live))}
 
     def _process(self, is_live: bool, computed: DataFrame, batch_no: int) -> None:
-        with cached_batch(computed) as records:
+        with cached_batch(computed) as records, side_jobs(self.spark) as start:
             found = records.selectExpr(
                 f"count_if({MALFORMED}) AS malformed",
                 f"count_if({IS_QUOTE}) AS quotes",
@@ -140,14 +140,17 @@ class MatchingJob(LeadJob):
                     coalesce(arrival_ms, max(ts_ms) FILTER (WHERE log_name = 'heartbeat')),
                     max(ts_ms) FILTER (WHERE log_name = 'signals')) AS clock_ms""",
             ).first()
+            if found.malformed and self.strict:
+                fail_on_malformed(records)
             if found.malformed:
-                self.reject_malformed(records, batch_no)
+                start(self.reject_malformed, records, batch_no)
 
             quotes = records.where(IS_QUOTE).select(*QUOTE_COLUMNS)
             writes = contact_writes(records.where(IS_CONTACT))
             stored = records.where("latest IS NOT NULL")
             if found.contacts and self.keeps_history:
-                self._save(writes, stored, batch_no, is_live)
+                start(self.contact_history.append, writes)
+                start(self._signal, stored, batch_no, is_live)
             looks_back = batch_no > 0 and found.quotes and self.keeps_history
             with self._earlier(quotes, writes, stored) if looks_back else nullcontext() as earlier:
                 batch = QuoteBatch(
@@ -162,13 +165,12 @@ class MatchingJob(LeadJob):
                 )
                 self.handle(batch)
 
-    def _save(self, writes: DataFrame, stored: DataFrame, batch_no: int, is_live: bool) -> None:
-        """Add to the history, and tell the next batch which contacts this one leaves.
+    def _signal(self, stored: DataFrame, batch_no: int, is_live: bool) -> None:
+        """Tell the next batch which contacts this one leaves.
 
         An aggregation shows only its state after a batch, so the state before it must be fed back.
         A drain lists its input just once, and leaves these signals for the next run to read.
         """
-        self.contact_history.append(writes)
         changed = stored.where("NOT writes <=> earlier.writes")
         left = changed.selectExpr(*CONTACT_KEY, "struct(writes, latest) AS earlier")
         self._left_contacts.write(left, batch_no)
@@ -263,6 +265,12 @@ class TimedJob(StatefulJob):
     def handle(self, batch: QuoteBatch) -> None:
         self._hand_on(batch)
 
+    def followers(self) -> dict[str, DataStreamWriter]:
+        if self.handoff.is_unused():
+            # An empty batch lets the timers' Python workers start while the first input is read.
+            self.handoff.send(None, BEFORE_FIRST_BATCH)
+        return super().followers()
+
 
 def _read_once(records: DataFrame) -> DataFrame:
     """Let all branches of a query share one shuffle, in place of each reading and decoding anew.

@@ -11,8 +11,9 @@ from leadline.session import shared_folder, work_folder
 from leadline.sources import tables
 from leadline.sources.tables import Commits, KeyedTable, PartitionedTable, VersionedTable
 from leadline.sources.topics import BrokerTopic, FolderTopic, from_broker, to_broker
+from leadline.streaming.leads import EnrichedLeads
 from leadline.streaming.words import LongWords, WordCounter
-from tests.logs import START_MS, deliver, record, rows, setting
+from tests.logs import START_MS, contact, deliver, quote, record, rows, setting
 
 
 def pairs(spark, *values):
@@ -133,6 +134,16 @@ def test_an_output_is_not_silently_shared_with_a_new_checkpoint(spark, tmp_path)
         LongWords(**wiring, checkpoint=str(tmp_path / "new")).drain()
 
 
+def test_a_new_checkpoint_is_noticed_even_if_its_first_batch_publishes_nothing(lead_job, tmp_path):
+    lead_job(EnrichedLeads, [quote(0, "1")], [contact(0, "1")]).drain()
+    job = lead_job(EnrichedLeads)
+    deliver(tmp_path / "others", [])
+    job.quotes = FolderTopic(deliver(tmp_path / "others", [quote(1, "1")]).path, files_per_batch=1)
+    job.checkpoint = str(tmp_path / "new")
+    with pytest.raises(Exception, match="written from another checkpoint"):
+        job.drain()
+
+
 def test_broker_messages_keep_their_keys_values_and_order(spark):
     now = datetime.datetime(2024, 1, 1, tzinfo=datetime.UTC)
     sent = [(b"k", "Zoë".encode(), 1, 7, now), (None, b"", 0, 8, now), (b"gone", None, 1, 8, now)]
