@@ -17,7 +17,10 @@ from pyspark.sql.types import (
     MapType,
     NumericType,
     StringType,
+    StructField,
     StructType,
+    TimestampNTZType,
+    TimestampType,
     VariantType,
 )
 
@@ -31,83 +34,75 @@ from leadline.functions.conversion import (
 )
 
 WHOLE_NUMBER = r"\A-?[0-9]+\z"
-TRUTH_VALUES = ("true", "false")
 
 
 class Node(NamedTuple):
-    """A place in a parsed JSON tree."""
+    """A place in a parsed JSON tree, with the ``kind`` of value that is wanted there.
 
+    ``found`` is what :func:`unfold` gave for the place. The tree itself is only looked at again
+    where that leaves a doubt, since each look costs as much as all the checks on a value.
+    """
+
+    kind: DataType
+    found: Column
     tree: Column
     path: str = "$"
 
-    def is_object(self) -> Column:
-        return self._get("struct<>").isNotNull()
+    @classmethod
+    def of(cls, kind: DataType, tree: Column) -> "Node":
+        return cls(kind, unfold(tree, kind), tree)
 
-    def read(self, kind: DataType) -> Column:
+    def read(self) -> Column:
         """The value here, if it has no :meth:`fault`. A scalar may be bare or quoted."""
-        if isinstance(kind, StructType):
-            fields = (
-                or_default(self._member(field.name).read(field.dataType), field).alias(field.name)
-                for field in kind
-            )
-            return F.when(self.is_object(), F.struct(*fields))
-        if isinstance(kind, ArrayType):
-            return F.transform(self._elements(), lambda each: Node(each).read(kind.elementType))
-        if isinstance(kind, MapType):
-            entries = self._entries(kind)
-            return F.transform_values(entries, lambda _, each: Node(each).read(kind.valueType))
-        if isinstance(kind, Instant):
-            return from_epoch_ms(self._get("bigint"), kind)
-        if isinstance(kind, BinaryType):
-            return F.try_to_binary(self._get("string"), F.lit("base64"))
-        return self._get(kind.simpleString())
-
-    def fault(self, kind: DataType) -> Column:
+        match self.kind:
+            case StructType(fields=fields):
+                values = (or_default(self._at(one).read(), one).alias(one.name) for one in fields)
+                return F.when(self.found.isNotNull(), F.struct(*values))
+            case ArrayType(elementType=inner):
+                return F.transform(self.found, lambda each: Node.of(inner, each).read())
+            case MapType(valueType=inner):
+                return F.transform_values(self.found, lambda _, each: Node.of(inner, each).read())
+            case TimestampType() | TimestampNTZType():
+                return from_epoch_ms(self.found.try_cast("long"), self.kind)
+            case BinaryType():
+                return F.try_to_binary(self.found, F.lit("base64"))
+            case StringType() | VariantType():
+                return self.found
+        return self.found.try_cast(self.kind)
+
+    def fault(self) -> Column:
         """``bad_number`` or ``bad_type`` if anything here does not fit its type, or else null."""
-        text = self._get("string")
-        inner = F.lit(None).cast("string")
-        if isinstance(kind, StructType):
-            faults = (self._member(field.name).fault(field.dataType) for field in kind)
-            fits, inner = self.is_object(), F.array_min(F.array(inner, *faults))
-        elif isinstance(kind, ArrayType):
-            fits, inner = self._elements().isNotNull(), _worst(self._elements(), kind.elementType)
-        elif isinstance(kind, MapType):
-            entries = self._entries(kind)
-            fits, inner = entries.isNotNull(), _worst(F.map_values(entries), kind.valueType)
-        else:
-            fits = self._holds(kind, text)
-        misfit = "bad_number" if isinstance(kind, NumericType | Instant) else "bad_type"
-        return F.when(fits, inner).when(text.isNotNull(), misfit)
-
-    def _holds(self, scalar: DataType, text: Column) -> Column:
-        """Spark's casts are more lenient: they round fractions, and take 2 or "yes" as true."""
-        if isinstance(scalar, VariantType):
-            return F.lit(True)
-        if isinstance(scalar, BooleanType):
-            return text.isin(*TRUTH_VALUES)
-        if isinstance(scalar, StringType):
-            is_quoted = F.schema_of_variant(self._get("variant")) == "STRING"
-            return ~F.substring(text, 1, 1).isin("{", "[") | is_quoted
-        if isinstance(scalar, IntegralType | Instant):
-            return text.rlike(WHOLE_NUMBER) & self.read(scalar).isNotNull()
-        if isinstance(scalar, NumericType):
-            return ~text.isin(*TRUTH_VALUES) & self.read(scalar).isNotNull()
-        return self.read(scalar).isNotNull()
-
-    def _member(self, name: str) -> "Node":
-        quote = "'" if '"' in name else '"'
-        return Node(self.tree, f"{self.path}[{quote}{name}{quote}]")
-
-    def _elements(self) -> Column:
-        return self._get("array<variant>")
-
-    def _entries(self, kind: MapType) -> Column:
-        if not isinstance(kind.keyType, StringType):
-            raise TypeError(f"the keys of a JSON object are text, not {kind.keyType}")
-        return self._get("map<string, variant>")
-
-    def _get(self, kind: str) -> Column:
-        return F.try_variant_get(self.tree, self.path, kind)
+        match self.kind:
+            case StructType(fields=fields):
+                within = F.coalesce(*(self._at(each).fault() for each in fields), F.lit(None))
+            case ArrayType(elementType=inner):
+                within = _any_fault(self.found, inner)
+            case MapType(valueType=inner):
+                within = _any_fault(F.map_values(self.found), inner)
+            case _:
+                is_number = isinstance(self.kind, NumericType | Instant)
+                is_misfit = self.found.isNotNull() & ~self._is_such_a_scalar()
+                return F.when(is_misfit, "bad_number" if is_number else "bad_type")
+        is_something_else = F.try_variant_get(self.tree, self.path, "string").isNotNull()
+        return F.when(self.found.isNotNull(), within).when(is_something_else, "bad_type")
+
+    def _is_such_a_scalar(self) -> Column:
+        """Spark's casts are more lenient: they trim white space, and take 1 or "yes" as true."""
+        match self.kind:
+            case BooleanType():
+                return self.found.isin("true", "false")
+            case StringType():
+                here = F.schema_of_variant(F.try_variant_get(self.tree, self.path, "variant"))
+                may_be_json = self.found.startswith("{") | self.found.startswith("[")
+                return F.when(may_be_json, here == "STRING").otherwise(True)
+            case IntegralType() | TimestampType() | TimestampNTZType():
+                return self.found.rlike(WHOLE_NUMBER) & self.read().isNotNull()
+        return self.read().isNotNull()
+
+    def _at(self, field: StructField) -> "Node":
+        quote = "'" if '"' in field.name else '"'
+        path = f"{self.path}[{quote}{field.name}{quote}]"
+        return Node(field.dataType, self.found[field.name], self.tree, path)
 
 
 def parse(payload: ColumnOrName, form: DataType) -> Column:
@@ -117,6 +112,30 @@ def parse(payload: ColumnOrName, form: DataType) -> Column:
     return F.try_parse_json(column(payload).cast("string"))
 
 
+def unfold(tree: Column, kind: DataType) -> Column:
+    """The declared fields of a tree in one pass, or null where it has another shape.
+
+    A scalar comes as its text, so that ``3`` and ``"3"`` are the same and ``3.5`` is not rounded.
+    Lists and maps come with their entries still as trees.
+    """
+
+    def shape(part: DataType) -> str:
+        match part:
+            case StructType():
+                names = ("`" + name.replace("`", "``") + "`" for name in part.names)
+                fields = (f"{name}: {shape(field.dataType)}" for name, field in zip(names, part))
+                return f"struct<{', '.join(fields)}>"
+            case ArrayType():
+                return "array<variant>"
+            case MapType(keyType=StringType()):
+                return "map<string, variant>"
+            case MapType():
+                raise TypeError(f"the keys of a JSON object are text, not {part.keyType}")
+        return "variant" if isinstance(part, VariantType) else "string"
+
+    return F.try_variant_get(tree, "$", shape(kind))
+
+
 def to_payload(record: ColumnOrName, schema: DataType) -> Column:
     """Compact JSON in field order, without null fields. A null record gives a null payload.
 
@@ -148,5 +167,5 @@ def json_type(value: ColumnOrName) -> Column:
     return F.coalesce(F.try_element_at(by_spark_type, spark_type), F.lit("number"))
 
 
-def _worst(trees: Column, kind: DataType) -> Column:
-    return F.array_min(F.transform(trees, lambda each: Node(each).fault(kind)))
+def _any_fault(trees: Column, kind: DataType) -> Column:
+    return F.array_min(F.transform(trees, lambda each: Node.of(kind, each).fault()))

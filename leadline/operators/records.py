@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from leadline.functions.columns import ColumnOrName, column
 from leadline.functions.conversion import conform
-from leadline.functions.payloads import Node, parse, to_payload
+from leadline.functions.payloads import Node, parse, to_payload, unfold
 
 # Conditions on the status that decoding gives each record. A null payload is neither.
 VALID = "status = 'valid'"
@@ -25,14 +25,15 @@ def decode(log: DataFrame, schema: StructType, payload: str = "payload") -> Data
     # Filters cannot be pushed through a generator, so each payload is parsed only once.
     tree = parse(payload, log.schema[payload].dataType)
     rows = log.withColumn("_tree", F.explode(F.array(tree)))
-    root = Node(F.col("_tree"))
+    rows = rows.withColumn("_found", F.explode(F.array(unfold(F.col("_tree"), schema))))
+    root = Node(schema, F.col("_found"), F.col("_tree"))
     status = (
         F.when(F.isnull(payload), "null_payload")
-        .when(~root.is_object(), "not_object")
-        .otherwise(F.coalesce(root.fault(schema), F.lit("valid")))
+        .when(root.found.isNull(), "not_object")
+        .otherwise(F.coalesce(root.fault(), F.lit("valid")))
     )
-    value = F.when(F.expr(VALID), root.read(schema))
-    return rows.withColumn("status", status).withColumn("value", value).drop("_tree")
+    value = F.when(F.expr(VALID), root.read())
+    return rows.withColumn("status", status).withColumn("value", value).drop("_tree", "_found")
 
 
 def encode(records: DataFrame, value: str = "value") -> DataFrame:
