@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadline.operators.records import union
@@ -13,8 +13,6 @@ from leadline.schemas import ARRIVAL
 
 # At eight bytes each, this many key hashes make a broadcast of 8 MB.
 MAX_BROADCAST_KEYS = 1_000_000
-MAX_FILTERED_KEYS = 2_000
-VALUES_PER_LIST = 10
 
 
 def lookup_join(
@@ -99,27 +97,14 @@ def narrow_to_keys(
 ) -> DataFrame:
     """Cut a large table down to the keys that occur in ``wanted``, which should be cached.
 
-    Other keys may stay too. Few keys become a filter on the first key column, which reaches the
-    file scan: of files that are sorted by key, only the pages that hold them are read. More keys
-    are broadcast as hashes, so the table is filtered where it lies. Very many take a shuffle to
-    ``join``, so a caller that is about to shuffle the table anyway does better to ``keep_all``. A
-    table that is small already is not worth looking at the keys for.
+    Other keys may stay too. Up to a fixed number of keys are broadcast as hashes, so the table is
+    filtered where it lies. More take a shuffle to ``join``, so a caller that is about to shuffle
+    the table anyway does better to ``keep_all``. A table that is small already is not worth
+    counting the keys for.
     """
-    if not is_small(table):
-        values = wanted.select(keys[0]).dropna().distinct().head(MAX_FILTERED_KEYS + 1)
-        if len(values) <= MAX_FILTERED_KEYS:
-            return table.where(_is_one_of(keys[0], [value for (value,) in values]))
-        if wanted.count() <= MAX_BROADCAST_KEYS:
-            hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
-            return table.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    if not is_small(table) and wanted.count() <= MAX_BROADCAST_KEYS:
+        hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+        return table.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
     if if_many == "keep_all":
         return table
     return table.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
-
-
-def _is_one_of(name: str, values: Sequence[object]) -> Column:
-    """A balanced tree of short lists. Of a long list, Parquet would use only the two extremes."""
-    if len(values) <= VALUES_PER_LIST:
-        return F.col(name).isin(values)
-    half = len(values) // 2
-    return _is_one_of(name, values[:half]) | _is_one_of(name, values[half:])

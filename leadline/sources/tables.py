@@ -8,7 +8,7 @@ atomically, and one writer at a time.
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +23,6 @@ COMMIT_PREFIX = "commit="
 RETIRED_PREFIX = "_retired-"
 MANIFEST = "_commit.json"
 
-# A lookup reads one page per key and column, and would read a dictionary whole.
-SMALL_PAGES = {"parquet.page.row.count.limit": "1024", "parquet.enable.dictionary": "false"}
-
 # Changes are folded into a snapshot this often, unless the snapshot is large and they are tiny
 # beside it. Then they pile up until rewriting it is worthwhile, or until there are too many.
 COMPACT_EVERY = 16
@@ -49,10 +46,9 @@ def running_query_id(spark: SparkSession) -> str | None:
 class Commits:
     """A folder of numbered Parquet folders, each written once."""
 
-    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.root = Location(spark, path)
-        self._options = options or {}
         self._written: set[int] = set()
 
     def numbers(self, before: int | None = None) -> list[int]:
@@ -82,7 +78,7 @@ class Commits:
         pending = self.root / f"_pending-{uuid.uuid4().hex}"
         manifest = {"schema": rows.schema.jsonValue(), "query_id": query_id, "note": note}
         try:
-            rows.write.options(**self._options).parquet(pending.path, partitionBy=partition_by)
+            rows.write.parquet(pending.path, partitionBy=partition_by)
             (pending / MANIFEST).write_text(json.dumps(manifest))
         except Exception:
             pending.remove()
@@ -203,8 +199,7 @@ class KeyedTable:
     """An output table that is updated by key. Each update writes only the rows that it changes.
 
     The table is its latest snapshot and the changes since, of which the last row per key counts:
-    last by ``order`` if that is given, and otherwise the one written last. Files are sorted by
-    key, so that a lookup reads about as much as it returns, however large the table is.
+    last by ``order`` if that is given, and otherwise the one written last.
     """
 
     def __init__(
@@ -215,8 +210,8 @@ class KeyedTable:
         order: Sequence[str] = ("_commit",),
         compact_every: int = COMPACT_EVERY,
     ):
-        self.changes = Commits(spark, f"{path}/changes", SMALL_PAGES)
-        self.snapshots = Commits(spark, f"{path}/snapshots", SMALL_PAGES)
+        self.changes = Commits(spark, f"{path}/changes")
+        self.snapshots = Commits(spark, f"{path}/snapshots")
         self.keys = keys
         self.order = order
         self.compact_every = compact_every

@@ -169,7 +169,6 @@ def test_wanted_keys_are_broadcast_only_up_to_a_limit(
     spark, at_scale, monkeypatch, capsys, limit, broadcasts, if_many
 ):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", limit)
-    monkeypatch.setattr(lookup, "MAX_FILTERED_KEYS", 1)
     events = skewed_events(2000, 100, 5)
     wanted = spark.createDataFrame([("hot",), ("hot",), ("k1",)], "key STRING")
     found = narrow_to_keys(spark.createDataFrame(events, EVENT), wanted, KEY, if_many)
