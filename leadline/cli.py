@@ -18,9 +18,12 @@ from leadline.sources.topics import BrokerTopic, FolderTopic, Topic
 from leadline.streaming import contacts, fixed_lookup, floods, leads, waiting, wall_clock, words
 from leadline.streaming.application import application_jobs
 from leadline.streaming.job import StreamJob, drain, request_stop, run
+from leadline.streaming.ledger import SavedLedger
+from leadline.streaming.matching import STATE
 
 BROKER_SCHEME = "kafka://"
 DEFAULT_HELP = "default: %(default)s"
+OUTPUT_HELP = "a new Parquet folder; default: show the first rows"
 TOPIC_HELP = f"a Parquet file or folder, or {BROKER_SCHEME}HOST:PORT/TOPIC"
 
 STREAM_JOBS: dict[str, type[StreamJob]] = {
@@ -82,6 +85,15 @@ def build_parser() -> argparse.ArgumentParser:
     )
     stop.set_defaults(action=lambda spark, options: request_stop(spark, options.checkpoint))
 
+    state = commands.add_parser("state", help="Read the saved requests of a lead job.")
+    state.add_argument("--checkpoint", required=True)
+    state.add_argument("--batch", type=int, help="as of this batch; default: the last")
+    compared = state.add_mutually_exclusive_group()
+    compared.add_argument("--changed-since", type=int, help="only what differs from this batch")
+    compared.add_argument("--writes-since", type=int, help="every write after this batch")
+    state.add_argument("--output", help=OUTPUT_HELP)
+    state.set_defaults(action=_read_state)
+
     backfill = commands.add_parser("backfill", help="Rebuild released and held leads in one batch.")
     backfill.add_argument("--quotes", required=True, help=TOPIC_HELP)
     backfill.add_argument("--contacts", required=True, help=TOPIC_HELP)
@@ -129,7 +141,7 @@ def _add_job_options(parser: argparse.ArgumentParser, kind: type[StreamJob]) ->
 def _add_query_options(parser: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
     """One option for each keyword parameter of the query."""
     parser.add_argument("--data-dir", required=True)
-    parser.add_argument("--output", help="a new Parquet folder; default: show the first rows")
+    parser.add_argument("--output", help=OUTPUT_HELP)
     for name, default in (query.__kwdefaults__ or {}).items():
         parser.add_argument(
             _flag(name),
@@ -187,6 +199,17 @@ def _run_application(spark: SparkSession, options: argparse.Namespace) -> None:
             run(jobs, stop, options.interval_ms)
 
 
+def _read_state(spark: SparkSession, options: argparse.Namespace) -> None:
+    ledger = SavedLedger(spark, f"{options.checkpoint}/{STATE}")
+    batch_no = ledger.last_batch() if options.batch is None else options.batch
+    if options.changed_since is not None:
+        _emit(ledger.differences(options.changed_since, batch_no), options.output)
+    elif options.writes_since is not None:
+        _emit(ledger.changes(options.writes_since, batch_no), options.output)
+    else:
+        _emit(ledger.read(batch_no), options.output)
+
+
 def _run_backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     logs = (parse_topic(address).read(spark) for address in (options.quotes, options.contacts))
     backfill_leads(*logs, options.output, options.hold_ms, options.as_of, options.strict)
@@ -194,9 +217,12 @@ def _run_backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     keywords = {name: getattr(options, name) for name in options.query.__kwdefaults__ or ()}
-    result = options.query(spark, options.data_dir, **keywords)
-    if options.output:
-        result.write.parquet(options.output)
+    _emit(options.query(spark, options.data_dir, **keywords), options.output)
+
+
+def _emit(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show(truncate=False)
 

@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="leadline-")
     if context.getCheckpointDir() is None:
@@ -44,6 +45,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partitions, or one per core in a local session that sets none.
+
+    Spark never coalesces a stream's state, and every batch writes a file for each partition of it.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and _is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """The folder that the caller chose, or else a new one inside the shared folder."""
     return chosen or f"{shared_folder(spark).rstrip('/')}/leadline-{uuid.uuid4().hex}"
@@ -88,3 +99,7 @@ def side_jobs(spark: SparkSession) -> Iterator[Callable[..., None]]:
         yield start
     for call in calls:
         call.result()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

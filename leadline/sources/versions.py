@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadline.operators.dedup import latest_by_key
+from leadline.session import state_partitions
 from leadline.sources.files import Location
 
 BUCKETS_PREFIX = "buckets-"
@@ -27,8 +28,7 @@ class VersionTable:
         self.spark = spark
         self.key = key
         root = Location(spark, path)
-        partitions = spark.conf.get("spark.sql.shuffle.partitions")
-        layout = min(root.names(), default=f"{BUCKETS_PREFIX}{partitions}")
+        layout = min(root.names(), default=f"{BUCKETS_PREFIX}{state_partitions(spark)}")
         self.buckets = int(layout.removeprefix(BUCKETS_PREFIX))
         folder = root / layout
         folder.make_folder()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from leadline.functions.requests import CHECK_INTERVAL_MS
-from leadline.session import cached
+from leadline.session import SHUFFLE_PARTITIONS, cached, state_partitions
 from leadline.sources.files import Location
 from leadline.sources.topics import Topic
 
@@ -205,7 +205,8 @@ def started(
 
 
 def _start(job: StreamJob, name: str, writer: DataStreamWriter) -> StreamingQuery:
-    with _defaults_applied(job.spark, job.defaults):
+    defaults = {SHUFFLE_PARTITIONS: str(state_partitions(job.spark)), **job.defaults}
+    with _defaults_applied(job.spark, defaults):
         return writer.option("checkpointLocation", job.query_checkpoint(name)).start()
 
 

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from leadline.functions.requests import CHECK_INTERVAL_MS
 from leadline.functions.times import floor_ms
 from leadline.operators.records import union
+from leadline.session import state_partitions
 from leadline.streaming.clock import heartbeat
 
 # Tasks receive this module's code with their work, so executors need not have the package.
@@ -53,7 +54,7 @@ def ring_when_due(
     are partitions, so that an instant at which very many are due is not left to one task.
     """
     spark = alarms.sparkSession
-    lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lanes = state_partitions(spark)
 
     def by_second(rows: DataFrame) -> GroupedData:
         second = floor_ms("due_ms", CHECK_INTERVAL_MS).alias("second_ms")

@@ -28,7 +28,9 @@ def lead_inputs(topics):
     return [f"--quotes={topics}/quotes_created", f"--contacts={topics}/contact_details"]
 
 
-@pytest.mark.parametrize("command", [*STREAM_JOBS, "application", "stop", "backfill", "query"])
+@pytest.mark.parametrize(
+    "command", [*STREAM_JOBS, "application", "stop", "state", "backfill", "query"]
+)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit) as stopped:
         main([command, "--help"])
@@ -59,6 +61,22 @@ def test_a_job_with_a_new_checkpoint_restores_its_store_from_a_changelog(spark,
     assert changelog == [(1, "1", True), (1, "2", True), (2, "1", False)]
 
 
+def test_a_jobs_state_is_read_at_a_batch_or_as_its_changes(spark, topics):
+    checkpoint, output = f"--checkpoint={topics}/checkpoint", f"--output={topics}/out"
+    for later in ([], [quote(70, "1")]):
+        deliver(topics / "quotes_created", later)
+        main(["deduplicated-leads", *lead_inputs(topics), output, checkpoint, "--drain"])
+    expected = {
+        "--batch=0": [("1", 0), ("2", 0)],
+        "--changed-since=0": [("1", 1)],
+        "--writes-since=-1": [("1", 0), ("1", 1), ("2", 0)],
+    }
+    for number, (option, entries) in enumerate(expected.items()):
+        main(["state", checkpoint, option, f"--output={topics}/{number}"])
+        written = spark.read.parquet(f"{topics}/{number}")
+        assert rows(written, "user_id", "deduplicated_number") == entries
+
+
 def test_the_batch_limit_holds_back_quotes_but_not_contacts(spark, topics):
     deliver(topics / "quotes_created", [quote(70, "1")])
     deliver(topics / "contact_details", [contact(1, "3")])
