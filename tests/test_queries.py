@@ -9,7 +9,14 @@ import pytest
 from leadline.plans.catalog import queries_by_name
 from leadline.plans.inputs_sql import LEADS
 from tests.awkward_logs import DAY, awkward_logs
-from tests.logs import START_MS, as_if_large, assert_matches_sql, deliver, forget_last_commits
+from tests.logs import (
+    START_MS,
+    as_if_large,
+    assert_matches_sql,
+    deliver,
+    forget_last_commits,
+    setting,
+)
 
 QUERIES = queries_by_name()
 LIVE_LOGS = ("quotes_created", "contact_details", "text_lines")
@@ -103,7 +110,7 @@ def in_three_runs(request, spark, tmp_path_factory):
                 forget_last_commits(work_dir)
         return assert_matches_sql(result, sql_for(name), data_dir)
 
-    with as_if_large(spark):
+    with as_if_large(spark), setting(spark, "spark.sql.shuffle.partitions", "3"):
         return side_by_side(request, compare)
 
 
