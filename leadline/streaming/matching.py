@@ -288,9 +288,10 @@ def _latest_writes(records: DataFrame) -> DataFrame:
     """
     writes = contact_writes(records.where(IS_CONTACT))
     version = F.struct(*writes.drop(*CONTACT_KEY).columns).alias("version")
-    asked_for = user_quotes(records).selectExpr("user_id AS record_key")
-    signalled = records.to(StructType.fromDDL(SIGNAL)).where("earlier IS NOT NULL")
-    touched = union(writes.select(*CONTACT_KEY, version), asked_for, signalled)
+    others = records.to(StructType.fromDDL(f"{SIGNAL}, user_id STRING"))
+    named = others.where("user_id IS NOT NULL OR earlier IS NOT NULL")
+    quotes_and_signals = named.selectExpr("coalesce(user_id, record_key) AS record_key", "earlier")
+    touched = union(writes.select(*CONTACT_KEY, version), quotes_and_signals)
     return touched.groupBy(*CONTACT_KEY).agg(
         F.max("version").alias("latest"),
         F.count("version").alias("writes"),

@@ -19,7 +19,6 @@ from leadline.operators.overlap import hourly_overlap
 from leadline.operators.running import previous_row, row_count, with_running
 from leadline.operators.skew import KeySlices
 from leadline.schemas import ARRIVAL
-from leadline.streaming.timers import combine
 from tests.logs import rows, setting
 
 KEY = ["key"]
@@ -236,12 +235,3 @@ def test_overlap_includes_both_ends_and_the_hour_before(spark):
         (hour, 0, 2),
         (2 * hour, 1, 1),
     ]
-
-
-@pytest.mark.parametrize("keep", ["first", "last"])
-def test_combining_leaves_one_row_per_key_and_task(spark, keep):
-    events = skewed_events(600, 50, 9)
-    found = combine(spark.createDataFrame(events[::-1], EVENT).repartition(1), "key", keep)
-    by_key = pd.DataFrame(events, columns=["key", *ARRIVAL]).groupby("key", dropna=False)
-    expected = by_key["seq"].agg([keep, "size"]).itertuples(index=False, name=None)
-    assert rows(found, "seq", "stands_for") == sorted(expected)

@@ -12,6 +12,7 @@ from leadline.plans.lead_streams_sql import DEBOUNCED_LEADS, DELAYED_LEADS, MISS
 from leadline.sources.tables import Commits
 from leadline.sources.topics import FolderTopic, from_broker, to_broker
 from leadline.sources.versions import VersionTable
+from leadline.streaming.job import started
 from leadline.streaming.leads import (
     LEAD_ORIGIN_COLUMNS,
     DeduplicatedLeads,
@@ -195,6 +196,22 @@ def test_a_quote_that_lands_late_neither_replaces_nor_repeats_a_lead(lead_job, t
     assert rows(job.stored_requests(), "reference", "deduplicated_number") == [("published", 1)]
 
 
+def test_each_log_is_read_once_and_a_batch_writes_only_its_own_users(lead_job):
+    users = [str(n) for n in range(50)]
+    quotes, contacts = ([make(0, user) for user in users] for make in (quote, contact))
+    lead_job(DeduplicatedLeads, quotes, contacts).drain()
+    job = lead_job(DeduplicatedLeads, [quote(1, "0")] * 99 + [quote(1, "1")])
+    with started([job], interval_ms=0) as running:
+        for query in running.queries * 2:
+            query.processAllAvailable()
+        intake, ledger = (
+            next(batch for batch in query.recentProgress if batch.numInputRows)
+            for query in running.queries
+        )
+    assert [source.numInputRows for source in intake.sources] == [len(users), 100, 0]
+    assert ledger.stateOperators[0].numRowsUpdated == 2
+
+
 def test_a_store_restored_from_broker_messages_equals_the_lost_one(spark, lead_job, tmp_path):
     quotes = [quote(10, "1", "first", key="e1"), quote(500, "1"), quote(7, "2", key=None)]
     lost = lead_job(LedgerUpdates, quotes, [contact(0, "1"), contact(0, "2")])
