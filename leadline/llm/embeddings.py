@@ -1,32 +1,36 @@
 """Near duplicates among embeddings, by product quantisation and an exact cosine.
 
-Every vector is filed in one inverted list and probes a few. A list meets its queries in tiles (see
-:mod:`leadline.llm.tiles`), so a crowded list is spread over tasks. Table lookups give each query's
-distance to each coded vector. That differs from the true distance by at most the vector's coding
-error, so it rules most pairs out without losing any, and the exact cosine decides the rest.
+1. Equal vectors become one row with their number of copies.
+2. An index for each width (see :mod:`leadline.llm.vector_index`) names the vectors that may have a
+   link in each inverted list. It names vectors and not pairs, so a cluster cannot swell its output.
+3. Only those vectors are fetched, and the exact cosine decides between them.
+4. The links within a tight cluster follow from its size (see :mod:`leadline.llm.cliques`).
 """
 
-import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadline.llm.arrays import as_binaries, as_lists, bytes_of, owners_of, ranges_of
-from leadline.llm.corpus import draw, one_per_id, staged
-from leadline.llm.quantizer import DISTANCES_AT_ONCE, PART_WIDTH, SLACK, ProductQuantizer
+from leadline.llm.corpus import one_per_id, staged
 from leadline.llm.tiles import compare_in_tiles, spanning_forest
+from leadline.llm.vector_index import VectorIndex, first_partners, unit_vectors
 from leadline.operators.components import connected_components
 from leadline.operators.lookup import lookup_join
+from leadline.operators.records import union
 
 BLOCK_VECTORS = 2**10
 COSINE_ROUNDING = 1e-15
 
-USABLE = """id IS NOT NULL AND exists(vector, x -> x != 0)
-    AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"""
+# Looking for NaN among components of which one is null gives null, and so fails too.
+USABLE = """id IS NOT NULL AND NOT array_contains(vector, float('NaN'))
+    AND greatest(array_max(vector), -array_min(vector)) < double('Infinity')
+    AND (array_max(vector) > 0 OR array_min(vector) < 0)"""
+
+# 128 bits that stand in for a vector when its copies are given their result.
+DIGEST = {"head": "xxhash64(size(vector), vector)", "tail": "xxhash64(vector, id IS NULL)"}
 LINKED = pa.schema({"id": pa.int64(), "root": pa.int64(), "n_links": pa.int64()})
 
 
@@ -36,33 +40,40 @@ def embedding_duplicates(
     """Link the rows whose ``embedding`` has at least the given ``cosine``, and group them.
 
     Gives each ``vec_id`` its number of direct links ``n_links``, the least id that links lead to as
-    ``component_id``, and whether it is that one: ``kept``. The index is fitted to at most
-    ``sample_size`` vectors and holds all of them. It has as many lists as the root of their number,
-    if the sample allows. It aims to find the share ``recall`` of the pairs right at the threshold,
-    and finds more of the closer ones; :func:`measure_recall` tells how it did.
+    ``component_id``, and whether it is that one: ``kept``. An index is fitted to at most
+    ``sample_size`` vectors of one length and holds all of them. It has as many lists as the root of
+    their number, if the sample allows. It aims to find the share ``recall`` of the pairs right at
+    the threshold, and finds more of the closer ones; :func:`measure_recall` tells how it did. Stray
+    vectors, of a length that is not the commonest and fills just one block, are compared exactly.
 
     A vector that is null, zero, or has a null or non-finite component links with nothing, nor do
     vectors of different lengths. Rows that share an id are one, with the greatest of their vectors.
     A row without an id has no links and no component, and is kept. Other columns are ignored.
     """
+    if not -1 <= cosine <= 1:
+        raise ValueError("cosine must be between -1 and 1")
     rows = _vectors(embeddings)
     distinct = _distinct_vectors(rows)
     found = _search(distinct, cosine, recall, sample_size)
     components = connected_components(found.selectExpr("id AS a", "root AS b"))
-    by_vector = (
-        distinct.join(found.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
-        .join(components.withColumnRenamed("node", "id"), "id", "left")
+    facts = union(
+        distinct.selectExpr("id", *DIGEST, "copies - 1 AS n_links", "id AS group_id"),
+        found.select("id", "n_links"),
+        components.selectExpr("node AS id", "group_id"),
+    )
+    by_vector = facts.groupBy("id").agg(
+        *(F.max(name).alias(name) for name in DIGEST),
+        F.sum("n_links").alias("n_links"),
+        F.min("group_id").alias("group_id"),
+    )
+    digests = _with_digest(rows).drop("vector")
+    return (
+        lookup_join(digests, by_vector.drop("id"), list(DIGEST), "left", spread_by="id")
         .selectExpr(
-            "vector",
-            "coalesce(n_links, 0) + copies - 1 AS n_links",
+            "id AS vec_id",
+            "coalesce(n_links, 0) AS n_links",
             "coalesce(group_id, id) AS component_id",
         )
-    )
-    linked = lookup_join(rows.where(USABLE), by_vector, ["vector"], spread_by="id")
-    alone = rows.where(f"({USABLE}) IS NOT TRUE").selectExpr("id", "0L", "id")
-    return (
-        linked.selectExpr("id AS vec_id", "n_links", "component_id")
-        .union(alone)
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )
 
@@ -75,14 +86,12 @@ def measure_recall(
     The vectors whose id is divisible by ``every`` are compared with all others by brute force, in
     blocks. If they have no links, nothing was missed and the recall is 1.
     """
-    rows = _vectors(embeddings).where(USABLE).selectExpr("*", "0 AS group", "1 AS load")
+    rows = _vectors(embeddings).where(USABLE).selectExpr("*", "size(vector) AS group", "1 AS load")
     queries = rows.where(F.col("id") % every == 0)
     sides = queries.selectExpr("*", "true AS is_left").union(rows.selectExpr("*", "false"))
 
     def count_links(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.Table:
-        width = max(_widths(side).max() for side in (left, right))
-        close = _unit_vectors(left, width) @ _unit_vectors(right, width).T >= cosine
-        close &= _widths(left)[:, None] == _widths(right)
+        close = unit_vectors(left["vector"]) @ unit_vectors(right["vector"]).T >= cosine
         close &= left["id"].to_numpy()[:, None] != right["id"].to_numpy()
         return pa.table({"n_links": [close.sum()]})
 
@@ -92,85 +101,68 @@ def measure_recall(
     return found / true if true else 1.0
 
 
-@dataclass(frozen=True)
-class _Index:
-    quantizer: ProductQuantizer
-    cosine: float
-
-    def file_and_probe(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add to each vector its ``list``, ``codes`` and coding ``error``, and its ``probes``."""
-        lists, width = self.quantizer.centroids.shape
-        step = 1 + DISTANCES_AT_ONCE // max(lists, width)
-        parts = (batch[at : at + step] for batch in batches for at in range(0, len(batch), step))
-        for rows in parts:
-            vectors = _unit_vectors(rows, width)
-            homes, codes, errors = self.quantizer.encode(vectors)
-            askers, probed = self.quantizer.probes(vectors)
-            added = {
-                "list": homes,
-                "codes": as_binaries(codes.ravel(), np.full(*codes.shape)),
-                "error": errors,
-                "probes": as_lists(probed, np.bincount(askers)),
-            }
-            yield pa.record_batch(dict(zip(rows.schema.names, rows.columns)) | added)
-
-    def links(self, queries: pa.RecordBatch, filed: pa.RecordBatch) -> pa.Table:
-        """The vectors linked in one tile. A pair is looked for from its smaller id only."""
-        width, list_no = self.quantizer.centroids.shape[1], filed["group"][0].as_py()
-        asking, ids = _unit_vectors(queries, width), [s["id"].to_numpy() for s in (queries, filed)]
-        codes = bytes_of(filed["codes"])[0].reshape(len(filed), -1)
-        reach = math.sqrt(2 - 2 * self.cosine) + filed["error"].to_numpy() + SLACK
-        close = self.quantizer.distances(asking, list_no, codes) <= reach
-        close &= (ids[0][:, None] < ids[1]) & (_widths(queries)[:, None] == _widths(filed))
-
-        rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
-        cosines = asking[rows] @ _unit_vectors(filed.take(columns), width).T
-        close[np.ix_(rows, columns)] &= cosines >= self.cosine - COSINE_ROUNDING
-
-        a, b = np.nonzero(close)
-        nodes, roots = spanning_forest(ids[0][a], ids[1][b])
-        ends = np.searchsorted(nodes, np.concatenate([ids[0][a], ids[1][b]]))
-        partners = np.concatenate([filed["copies"].to_numpy()[b], queries["copies"].to_numpy()[a]])
-        return pa.table([nodes, roots, np.bincount(ends, partners).astype(np.int64)], schema=LINKED)
-
-
 def _vectors(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.selectExpr("bigint(vec_id) AS id", "embedding AS vector")
     return one_per_id(rows, "id", "vector")
 
 
+def _with_digest(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.expr(digest) for name, digest in DIGEST.items()})
+
+
 def _distinct_vectors(rows: DataFrame) -> DataFrame:
     """Each usable vector once, under its least id and with the number of its ``copies``."""
-    usable = rows.where(USABLE)
-    return staged(usable.groupBy("vector").agg(F.min("id").alias("id"), F.expr("count(*) copies")))
+    equal = rows.where(USABLE).groupBy("vector")
+    distinct = equal.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    return staged(_with_digest(distinct).withColumn("width", F.size("vector")))
 
 
 def _search(distinct: DataFrame, cosine: float, recall: float, sample_size: int) -> DataFrame:
-    """For each vector and tile: its links there, and a ``root`` that they lead to."""
-    size, longest = distinct.selectExpr("count(*)", "max(size(vector))").first()
-    if not size:
-        return distinct.selectExpr("id", "id AS root", "copies AS n_links")
-    sample = draw(distinct, "id", sample_size).toArrow().combine_chunks().to_batches()[0]
-    vectors = _unit_vectors(sample, math.ceil(longest / PART_WIDTH) * PART_WIDTH)
-    index = _Index(ProductQuantizer.fit(vectors, math.isqrt(size), cosine, recall), cosine)
-
-    schema = f"{distinct.schema.toDDL()}, list long, codes binary, error float, probes array<long>"
-    indexed = staged(distinct.mapInArrow(index.file_and_probe, schema))
-    shared = ("id", "vector", "copies", "codes", "error", "1 AS load")
-    sides = indexed.selectExpr(*shared, "explode(probes) AS group", "true AS is_left").union(
-        indexed.selectExpr(*shared, "list", "false")
+    """For each vector and tile or clique: its links there, and a ``root`` that they lead to."""
+    sizes = dict(sorted(distinct.groupBy("width").count().collect()))
+    commonest = max(sizes, key=sizes.get, default=None)
+    indexed = [width for width in sizes if width == commonest or sizes[width] > BLOCK_VECTORS]
+
+    strays = distinct.where(~F.col("width").isin(indexed))
+    candidates = [strays.selectExpr("id", "0L AS list", "explode(array(true, false)) AS is_left")]
+    settled = []
+    for width in indexed:
+        vectors = distinct.where(F.col("width") == width).select("id", "vector", "copies")
+        index = VectorIndex.fit(vectors, sizes[width], cosine, recall, sample_size)
+        entries = index.entries(vectors)
+        candidates.append(index.candidates(entries))
+        settled.append(_links_within_cliques(entries))
+    return staged(union(_rerank(union(*candidates), distinct, cosine), *settled))
+
+
+def _links_within_cliques(entries: DataFrame) -> DataFrame:
+    """Each member links with all other members. The index's sample bounds the number of cliques."""
+    members = entries.where("list < 0")
+    cliques = members.groupBy("list").agg(F.min("id").alias("root"), F.sum("copies").alias("total"))
+    joined = members.join(F.broadcast(cliques), "list")
+    return joined.selectExpr("id", "root", "total - copies AS n_links")
+
+
+def _rerank(candidates: DataFrame, distinct: DataFrame, cosine: float) -> DataFrame:
+    """Fetch each candidate's vector once, and compare the two sides of each list exactly."""
+    places = candidates.groupBy("id").agg(F.expr("collect_set(struct(list, is_left)) AS places"))
+    fetched = staged(distinct.drop(*DIGEST).join(places, "id"))
+    sides = fetched.selectExpr("*", "inline(places)").selectExpr(
+        "id", "vector", "copies", "is_left", "shiftleft(list, 32) + width AS group", "1 AS load"
     )
-    return staged(compare_in_tiles(sides, BLOCK_VECTORS, index.links, LINKED))
-
-
-def _widths(rows: pa.RecordBatch) -> np.ndarray:
-    return rows["vector"].value_lengths().to_numpy()
-
-
-def _unit_vectors(rows: pa.RecordBatch, width: int) -> np.ndarray:
-    """The vectors in double precision, padded with zeros and scaled to length 1."""
-    widths, matrix = _widths(rows), np.zeros((len(rows), width))
-    matrix[owners_of(widths), ranges_of(widths)] = rows["vector"].flatten().to_numpy()
-    # A power of two is divided out first, which is exact and keeps the squares in range.
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    compare = partial(_exact_links, cosine)
+    return compare_in_tiles(sides, BLOCK_VECTORS, compare, LINKED, few_groups=True)
+
+
+def _exact_links(cosine: float, queries: pa.RecordBatch, filed: pa.RecordBatch) -> pa.Table:
+    """The vectors that are linked in one tile."""
+    filed = filed.sort_by("id")
+    cosines = unit_vectors(queries["vector"]) @ unit_vectors(filed["vector"]).T
+    counts = np.arange(len(filed)) >= first_partners(queries, filed)[:, None]
+    a, b = np.nonzero(counts & (cosines >= cosine - COSINE_ROUNDING))
+
+    ends = queries["id"].to_numpy()[a], filed["id"].to_numpy()[b]
+    nodes, roots = spanning_forest(*ends)
+    partners = np.concatenate([filed["copies"].to_numpy()[b], queries["copies"].to_numpy()[a]])
+    n_links = np.bincount(np.searchsorted(nodes, np.concatenate(ends)), partners)
+    return pa.table([nodes, roots, n_links.astype(np.int64)], schema=LINKED)

@@ -5,6 +5,7 @@ is cut into short parts, and each part is coded as one byte: its nearest word in
 codebook (Jégou, Douze and Schmid, "Product quantization for nearest neighbor search", 2011).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,10 @@ KMEANS_ROUNDS = 8
 CODEBOOK_ROWS = 2**13
 CALIBRATION_PAIRS = 2**12
 DISTANCES_AT_ONCE = 2**21
+CODES_AT_ONCE = 2**9
+
+# Lookup tables hold squared distances in 16 bits, in steps of one over this number.
+TABLE_SCALE = 2**12
 
 # One sampled vector in so many is kept from k-means, and it takes so many of them to set a margin.
 HOLD_OUT_EVERY = 5
@@ -60,10 +65,16 @@ class ProductQuantizer:
         )
         return cls(centroids, codebooks, float(np.quantile(wanted - own, recall)) + SLACK**2)
 
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each vector's list, its codes, and its distance from the point that these stand for."""
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        """The list of each vector's nearest centroid."""
+        return _nearest(vectors.astype(np.float32), self.centroids)
+
+    def encode(
+        self, vectors: np.ndarray, lists: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each vector's list unless given, its codes, and its distance from what these stand for."""
+        lists = self.homes(vectors) if lists is None else lists
         vectors = vectors.astype(np.float32)
-        lists = _nearest(vectors, self.centroids)
         parts = _parts(vectors - self.centroids[lists])
         codes = np.array([_nearest(*pair) for pair in zip(parts, self.codebooks)])
         lost = parts - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
@@ -76,11 +87,38 @@ class ProductQuantizer:
 
     def distances(self, queries: np.ndarray, list_no: int, codes: np.ndarray) -> np.ndarray:
         """From each exact query to each coded vector of one list, by one table lookup per part."""
-        total = np.zeros((len(codes), len(queries)), dtype=np.float32)
+        return np.sqrt(_look_up(self._tables(queries, list_no), codes)).T
+
+    def within(
+        self, queries: np.ndarray, list_no: int, codes: np.ndarray, reach: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Blocks of pairs of a query and a coded vector, with all whose distance is within reach.
+
+        This is :meth:`distances` on whole numbers, in blocks that fit a processor's cache. Rounding
+        down and overflow can only make a distance seem shorter, so neither loses a pair.
+        """
+        most = np.iinfo(np.uint16).max
+        tables = (self._tables(queries, list_no) * TABLE_SCALE).clip(max=most).astype(np.uint16)
+        limits = np.ceil(reach**2 * TABLE_SCALE).clip(max=most).astype(np.uint16)
+        for at in range(0, len(codes), CODES_AT_ONCE):
+            some = slice(at, at + CODES_AT_ONCE)
+            close = np.flatnonzero(_look_up(tables, codes[some]) <= limits[some, None])
+            yield close % len(queries), close // len(queries) + at
+
+    def _tables(self, queries: np.ndarray, list_no: int) -> np.ndarray:
+        """By part, word and query, the squared distance of the word from the query's residual."""
         parts = _parts(queries.astype(np.float32) - self.centroids[list_no])
-        for part, codebook, column in zip(parts, self.codebooks, codes.T):
-            total += _squared_distances(codebook, part)[column]
-        return np.sqrt(total.clip(0)).T
+        tables = -2 * self.codebooks @ np.ascontiguousarray(parts.transpose(0, 2, 1))
+        tables += (self.codebooks**2).sum(axis=2)[:, :, None]
+        tables += (parts**2).sum(axis=2)[:, None]
+        return np.abs(tables, out=tables)
+
+
+def _look_up(tables: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    total = tables[0].take(codes[:, 0], axis=0)
+    for table, column in zip(tables[1:], codes.T[1:]):
+        total += table.take(column, axis=0)
+    return total
 
 
 def _parts(vectors: np.ndarray) -> np.ndarray:

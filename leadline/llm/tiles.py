@@ -26,17 +26,23 @@ def compare_in_tiles(
     block_load: int,
     compare: Callable[[pa.RecordBatch, pa.RecordBatch], pa.Table],
     schema: pa.Schema,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Let each left row of a group meet each of its right rows in exactly one call of ``compare``.
 
     ``rows`` has the columns ``group``, ``id``, ``is_left`` and ``load``, and is read several
-    times. The loads in a block add up to about ``block_load``.
+    times. The loads in a block add up to about ``block_load``. A caller with a fixed bound on the
+    number of groups says ``few_groups``: their sizes are then broadcast, which saves a shuffle.
     """
     blocks = rows.groupBy("group").agg(
         F.expr(f"ceil(sum(load) FILTER (WHERE is_left) / {block_load}) AS lefts"),
         F.expr(f"ceil(sum(load) FILTER (WHERE NOT is_left) / {block_load}) AS rights"),
     )
-    placed = lookup_join(rows, blocks.dropna(), ["group"], spread_by="id").selectExpr(
+    if few_groups:
+        sized = rows.join(F.broadcast(blocks.dropna()), "group")
+    else:
+        sized = lookup_join(rows, blocks.dropna(), ["group"], spread_by="id")
+    placed = sized.selectExpr(
         "*",
         "pmod(hash(id), if(is_left, lefts, rights)) AS own",
         "explode(sequence(0, if(is_left, rights, lefts) - 1)) AS other",

@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from leadline.llm import embeddings
+from leadline.llm import embeddings, vector_index
 from leadline.llm.embeddings import embedding_duplicates, measure_recall
 from leadline.llm.quantizer import SLACK, ProductQuantizer
+from leadline.llm.vector_index import VectorIndex
 from tests.llm.corpora import components, frame, with_clashes
 from tests.logs import rows
 
@@ -31,6 +32,16 @@ def true_links(matrix):
     return (unit(matrix) @ unit(matrix).T >= 0.95) & ~np.eye(len(matrix), dtype=bool)
 
 
+def brute_force(matrix, first_id=0):
+    links = true_links(matrix)
+    least = components(range(len(matrix)), zip(*np.nonzero(np.triu(links))))
+    return [(first_id + n, links[n].sum(), first_id + least[n], least[n] == n) for n in least]
+
+
+def around(centre, size, lowest, highest, random):
+    return turned(np.tile(centre, (size, 1)), random.uniform(lowest, highest, (size, 1)), random)
+
+
 def test_table_distances_are_off_by_at_most_the_coding_error():
     points = unit(np.random.default_rng(0).normal(size=(2000, 32)))
     quantizer = ProductQuantizer.fit(points, 10, 0.95, 0.99)
@@ -40,6 +51,18 @@ def test_table_distances_are_off_by_at_most_the_coding_error():
     assert (np.abs(estimated - exact) <= errors[lists == 3] + SLACK).all() and errors.mean() < 0.6
 
 
+def test_lookups_in_whole_numbers_keep_every_pair_within_reach_and_hardly_more():
+    random = np.random.default_rng(4)
+    points = unit(random.normal(size=(2000, 32)))
+    quantizer = ProductQuantizer.fit(points, 1, 0.95, 0.99)
+    codes, reach = quantizer.encode(points)[1], random.uniform(0.5, 1.3, len(points))
+    found = np.zeros((70, len(points)), bool)
+    for pairs in quantizer.within(points[:70], 0, codes, reach):
+        found[pairs] = True
+    beyond = quantizer.distances(points[:70], 0, codes) - reach
+    assert found[beyond <= 0].all() and beyond[found].max() < SLACK
+
+
 @pytest.mark.parametrize("sampled, lists", [(3000, 1000), (3000, 3000), (30, 10)])
 def test_probes_find_neighbours_outside_a_sample_that_barely_fills_the_lists(sampled, lists):
     random = np.random.default_rng(3)
@@ -68,11 +91,43 @@ def test_a_crowded_list_and_exact_copies_match_brute_force(spark, at_scale, monk
     others = unit(random.normal(size=(300, 16)))
     crowd = turned(np.tile(others[0], (300, 1)), random.uniform(0.96, 1, (300, 1)), random)
     matrix = random.permutation(np.vstack([others, crowd, np.repeat(crowd[:2], 100, axis=0)]))
-    links = true_links(matrix)
-    least = components(range(len(matrix)), zip(*np.nonzero(np.triu(links))))
-    expected = [(n, links[n].sum(), least[n], least[n] == n) for n in least]
     found = rows(embedding_duplicates(vectors(spark, enumerate(matrix)), recall=1.0))
-    assert found == expected
+    assert found == brute_force(matrix)
+
+
+def test_touching_cliques_and_their_fringe_match_brute_force(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(vector_index, "BLOCK_BYTES", 4000)
+    monkeypatch.setattr(vector_index, "MIN_WAVE_PROBES", 1)
+    monkeypatch.setattr(vector_index, "WAVE_PROBES_PER_VECTOR", 3)
+    random = np.random.default_rng(5)
+    others = unit(random.normal(size=(200, 20)))
+    (beside,) = around(others[0], 1, 0.955, 0.955, random)
+    tight = [around(centre, 300, 0.99, 1, random) for centre in (others[0], beside)]
+    fringe = around(others[0], 200, 0.85, 0.99, random)
+    matrix = random.permutation(np.vstack([others, *tight, fringe, tight[0][:9], fringe[:9]]))
+    assert rows(embedding_duplicates(vectors(spark, enumerate(matrix)))) == brute_force(matrix)
+
+
+def test_the_members_of_a_clique_are_never_compared(spark):
+    random = np.random.default_rng(6)
+    others = unit(random.normal(size=(2001, 64)))
+    matrix = np.vstack([around(others[0], 1000, 0.99, 1, random), others[1:]])
+    table = vectors(spark, enumerate(matrix)).toDF("id", "vector").selectExpr("*", "1L AS copies")
+    index = VectorIndex.fit(table, len(matrix), 0.95, 0.99, sample_size=2000)
+    entries = index.entries(table)
+    assert rows(entries.where("list = -1"), "id", "probes") == [(n, []) for n in range(1000)]
+    candidates = rows(index.candidates(entries), "id")
+    assert len(candidates) < 400 and all(n >= 1000 for (n,) in candidates)
+
+
+def test_each_length_is_searched_apart_even_if_it_is_one_clique(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_VECTORS", 50)
+    random, table, expected = np.random.default_rng(7), [], []
+    for size, width, lowest in [(100, 12, 0.999), (60, 5, 0.9), (4, 50_000, 0.97)]:
+        matrix = around(unit(random.normal(size=width)), size, lowest, 1, random)
+        expected += brute_force(matrix, len(table))
+        table += list(enumerate(matrix, len(table)))
+    assert rows(embedding_duplicates(vectors(spark, table))) == expected
 
 
 def test_odd_rows(spark):
