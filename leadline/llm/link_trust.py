@@ -4,13 +4,25 @@ Trust flows from trusted seeds along their links, since good hosts seldom link t
 flows from blocked seeds against the links, since linking to a bad host is what gives a host away;
 being linked from one is not its fault. Either way a link weighs by its share of the links of the
 host that sets it, so the hosts of a link farm cannot dilute their distrust by being many.
+
+The links are partitioned once, with those of large hosts cut into slices, and only scores are
+shuffled from then on. Several steps run as one job, which stores the running totals.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadline.llm.corpus import staged
+from leadline.llm.corpus import spread, staged
 from leadline.operators.lookup import lookup_join
+from leadline.operators.skew import SLICE, KeySlices
+from leadline.session import cached
+
+NODE = ("trusted", "host")
+
+# Jobs start with one step and double up to this many, so a shallow graph wastes few.
+MAX_STEPS_PER_JOB = 8
 
 
 def host_scores(
@@ -31,28 +43,62 @@ def host_scores(
     if not tolerance > 0:
         raise ValueError("tolerance must be above 0")
     arcs = _arcs(links)
-    seeds = seeds.select("trusted", "host").dropna().distinct()
-    moving = staged(seeds.withColumn("mass", F.lit(1.0)))
-    received = moving
-    while _most_to_come(moving) * damping / (1 - damping) > tolerance:
-        moving = staged(
-            lookup_join(arcs, moving, ["trusted", "host"], spread_by="target")
-            .groupBy("trusted", F.col("target").alias("host"))
-            .agg((damping * F.sum(F.col("mass") / F.col("count"))).alias("mass"))
-        )
-        received = received.union(moving)
-    return received.groupBy("host").agg(
-        F.expr("sum(if(trusted, mass, 0)) AS trust"),
-        F.expr("sum(if(trusted, 0, mass)) AS distrust"),
+    slices = KeySlices.of(arcs, NODE, ["salt"])
+    sliced = arcs.withColumn(SLICE, slices.slice_of_row()) if slices.cuts else arcs
+    seeds = seeds.select(*NODE).dropna().distinct()
+    scores = staged(seeds.selectExpr(*NODE, "1D AS mass", "0D AS settled"))
+    with cached(spread(sliced.drop("salt"), *_join_keys(slices))) as placed:
+        steps = 1
+        while (to_come := _most_to_come(scores) * damping / (1 - damping)) > tolerance:
+            enough = math.ceil(math.log(tolerance / to_come, damping))
+            scores = staged(_advance(scores, placed, slices, damping, min(steps, enough) or 1))
+            steps = min(2 * steps, MAX_STEPS_PER_JOB)
+    return scores.groupBy("host").agg(
+        F.expr("sum(if(trusted, settled + mass, 0)) AS trust"),
+        F.expr("sum(if(trusted, 0, settled + mass)) AS distrust"),
     )
 
 
+def _advance(
+    scores: DataFrame, arcs: DataFrame, slices: KeySlices, damping: float, steps: int
+) -> DataFrame:
+    """Move each node's ``mass`` on by some steps, and add all that passes a node to ``settled``.
+
+    What passes is summed by Horner's rule: it travels beside the mass, and the mass at the start is
+    put in again at every step. So each step reads the one before it just once.
+    """
+    start = scores.where("mass > 0")
+    put_in = start.selectExpr(*NODE, "0D", "mass")
+    put_in_last = scores.selectExpr(*NODE, "0D", "mass + settled")
+    shares = [(damping * F.col(name) / F.col("count")).alias(name) for name in ("mass", "settled")]
+    moving = start.selectExpr(*NODE, "mass", "0D AS settled")
+    for added in [put_in] * (steps - 1) + [put_in_last]:
+        if slices.cuts:
+            every_slice = F.sequence(slices.first_slice(), slices.last_slice())
+            moving = moving.withColumn(SLICE, F.explode(every_slice))
+        moving = (
+            arcs.join(moving.hint("shuffle_hash"), _join_keys(slices))
+            .select("trusted", F.col("target").alias("host"), *shares)
+            .union(added)
+            .groupBy(*NODE)
+            .agg(F.sum("mass").alias("mass"), F.sum("settled").alias("settled"))
+        )
+    return moving
+
+
+def _join_keys(slices: KeySlices) -> list[str]:
+    """Without slices, the sums of one step are already where the next one needs them."""
+    return [*NODE, SLICE] if slices.cuts else list(NODE)
+
+
 def _arcs(links: DataFrame) -> DataFrame:
     """Each link forwards for trust and backwards for distrust, with its host's link ``count``."""
     distinct = staged(links.where("host != target").select("host", "target").distinct())
     counted = lookup_join(distinct, distinct.groupBy("host").count(), ["host"], spread_by="target")
     both_ways = "stack(2, true, host, target, false, target, host) AS (trusted, host, target)"
-    return staged(counted.selectExpr(both_ways, "count"))
+    return staged(counted.selectExpr(both_ways, "count")).withColumn(
+        "salt", F.xxhash64("host", "target")
+    )
 
 
 def _most_to_come(moving: DataFrame) -> float:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from leadline.llm import queries, queries_sql
+from leadline.llm import link_trust, queries, queries_sql
 from leadline.llm.link_trust import host_scores
 from leadline.llm.urls import host_links, judge_urls, seeds_from_rules
 from tests.llm.corpora import frame, with_clashes
@@ -51,6 +51,18 @@ def test_scores_solve_the_pagerank_equations(spark, at_scale):
     assert found == pytest.approx(expected, abs=0.002)
 
 
+def test_cycles_converge_in_few_jobs(spark, monkeypatch):
+    written, store = [], link_trust.staged
+    monkeypatch.setattr(link_trust, "staged", lambda table: written.append(table) or store(table))
+    links, adjacency = [(0, 1), (1, 0), (1, 2), (2, 3), (3, 1), (4, 3)], np.zeros((5, 5))
+    adjacency[tuple(zip(*links))] = 1
+    table = frame(spark, [map(str, link) for link in links], host=pa.string(), target=pa.string())
+    scores = host_scores(table, seeds(spark, [("0", True), ("3", False)]))
+    found = np.array([row[1:] for row in rows(scores)])
+    assert found == pytest.approx(np.column_stack(solve(adjacency, 0.85, [0], [3])), abs=1e-3)
+    assert len(written) <= 12
+
+
 def test_hosts_are_judged_by_where_they_link(spark):
     web = {
         "good": ["cited", "reporter"],
