@@ -1,6 +1,8 @@
 """Turning documents into pieces of token ids that each fit into one training sequence."""
 
+import json
 import os
+import re
 import string
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -21,10 +23,21 @@ SLAB_BYTES = 2**22
 ENCODED_AT_ONCE = 2**12
 IDS = pa.list_(pa.uint32())
 
-# Shows whether a tokenizer ignores case and white space, and keeps punctuation apart from letters.
-PROBE = "  Two  Words,\tAND\r\nthe  Unheardofword's 3rd <|endoftext|> Crème. " + " ".join(
-    f"Ending{mark} doubled{mark}{mark}" for mark in string.punctuation
-)
+# The declared steps of a tokenizer that ignores case and white space, and that keeps punctuation
+# apart from letters. With these, a word has the same ids wherever it stands.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+WORD_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+# An added token of this form can neither span two words nor hide in a plain one.
+MARKER = re.compile(r"<\|[a-z]+\|>")
 
 
 def token_pieces(
@@ -40,11 +53,12 @@ def token_pieces(
     whether its id is null or repeated. Other columns are ignored.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    make_encoder = _word_encoder if encodes_words_apart(json.loads(definition)) else _text_encoder
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark runs a task per core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = _encoder(Tokenizer.from_str(definition))
+        encode = make_encoder(Tokenizer.from_str(definition))
         for slab in slabs(batches, SLAB_BYTES):
             encoded = encode(slab["text"])
             sizes = encoded.value_lengths().to_numpy().astype(np.int64)
@@ -66,12 +80,23 @@ def token_pieces(
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
-    """Encode each distinct word once if the tokenizer allows it, and otherwise whole texts."""
+def encodes_words_apart(definition: dict) -> bool:
+    """Whether a tokenizer's definition shows that no word's ids depend on the text around it."""
+    return (
+        (definition.get("normalizer") or {}).get("normalizers") == WORD_NORMALIZERS
+        and (definition.get("pre_tokenizer") or {}).get("pretokenizers") == WORD_PRE_TOKENIZERS
+        and all(MARKER.fullmatch(token["content"]) for token in definition.get("added_tokens", ()))
+        and not (definition.get("truncation") or definition.get("padding"))
+        and not definition["model"].get("dropout")
+    )
+
+
+def _text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
+    return lambda texts: pa.array(_encode(tokenizer, texts.to_pylist()), IDS)
 
-    def whole(texts: pa.Array) -> pa.ListArray:
-        return pa.array(_encode(tokenizer, texts.to_pylist()), IDS)
 
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
+    """Encode each distinct word once."""
     cache = WordCache(lambda parts: _encode_parts(tokenizer, parts))
 
     def by_word(texts: pa.Array) -> pa.ListArray:
@@ -82,8 +107,7 @@ def _encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
         ids = as_lists(of_parts.flatten(), per_word).take(words.ids).flatten()
         return as_lists(ids, words.sum_per_text(per_word[words.ids]))
 
-    probe = pa.array([PROBE])
-    return by_word if by_word(probe).equals(whole(probe)) else whole
+    return by_word
 
 
 def _letters_and_marks(words: pa.Array) -> pa.Array:

@@ -1,5 +1,6 @@
 """Pieces carry exactly the tokenizer's ids, and are packed without gaps into few sequences."""
 
+import json
 import random
 import zlib
 from collections import defaultdict
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 from leadline.llm import queries
 from leadline.llm.grouping_search import BinPacking
 from leadline.llm.packing import IslandSearch, pack, sequences
-from leadline.llm.tokens import token_pieces
+from leadline.llm.tokens import encodes_words_apart, token_pieces
 from tests.llm.corpora import documents, frame, odd_rows, prose, with_clashes
 from tests.logs import rows
 
@@ -55,6 +56,19 @@ def test_pieces_join_up_to_the_tokenizers_ids(spark, name):
     assert list(joined.values()) == encode(name, texts)
 
 
+@pytest.mark.parametrize("added", ["new york", "ork"])
+def test_an_added_token_across_or_inside_words_is_honoured(spark, tmp_path, added):
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file(queries.PACKING_TOKENIZER))
+    assert encodes_words_apart(json.loads(tokenizer.to_str()))
+    tokenizer.add_tokens([added])
+    path, text = str(tmp_path / "tokenizer.json"), "Working in New York"
+    tokenizer.save(path)
+    (piece,) = token_pieces(documents(spark, [(1, text)]), path).collect()
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert tokenizer.token_to_id(added) in expected
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [*expected, 0]
+
+
 def test_crossover_passes_on_the_donors_fuller_bins_whole():
     problem = BinPacking(np.array([6, 4, 5, 3, 2, 9]), 10, np.random.default_rng(0))
     child = problem.cross(np.array([0, 1, 1, 0, 2, 3]), np.array([0, 0, 1, 2, 3, 4]))
