@@ -27,7 +27,7 @@ class Cliques:
 
     @classmethod
     def find(cls, sample: np.ndarray, cosine: float) -> tuple["Cliques", np.ndarray]:
-        """The cliques that show in a sample in random order, and its vectors outside all of them."""
+        """The cliques that show in a sample in random order, and its vectors outside them."""
         centres, rest = [], sample.astype(np.float32)
         for start in rest[:CENTRES_TRIED]:
             linked = rest[rest @ start >= cosine]
@@ -42,7 +42,7 @@ class Cliques:
         return cls(np.reshape(centres, (-1, sample.shape[1])), cosine), rest
 
     def place(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each vector's clique or -1, and pairs of a vector's number and a clique to compare it with.
+        """Each vector's clique or -1, and pairs of a vector's number and a clique within its reach.
 
         A member is sent only to cliques after its own, so no two vectors meet twice.
         """

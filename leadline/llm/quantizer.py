@@ -72,7 +72,7 @@ class ProductQuantizer:
     def encode(
         self, vectors: np.ndarray, lists: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each vector's list unless given, its codes, and its distance from what these stand for."""
+        """Each vector's list unless given, its codes, and the distance that coding moves it."""
         lists = self.homes(vectors) if lists is None else lists
         vectors = vectors.astype(np.float32)
         parts = _parts(vectors - self.centroids[lists])

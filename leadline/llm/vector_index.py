@@ -40,7 +40,7 @@ CANDIDATE = pa.schema({"id": pa.int64(), "group": pa.int64(), "is_left": pa.bool
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """What it takes to file and probe vectors: a quantizer, and the cliques that bypass its lists."""
+    """What it takes to file and probe vectors: a quantizer, and the cliques beside its lists."""
 
     quantizer: ProductQuantizer
     cliques: Cliques
@@ -53,14 +53,15 @@ class VectorIndex:
         sample = unit_vectors(draw(vectors, "id", sample_size).toArrow()["vector"].combine_chunks())
         cliques, rest = Cliques.find(sample, cosine)
         lists = max(math.isqrt(size * len(rest) // len(sample)), 1)
-        return cls(ProductQuantizer.fit(rest if len(rest) else sample, lists, cosine, recall), cliques)
+        quantizer = ProductQuantizer.fit(rest if len(rest) else sample, lists, cosine, recall)
+        return cls(quantizer, cliques)
 
     def entries(self, vectors: DataFrame) -> DataFrame:
-        """Each row's ``id`` and ``copies``, its ``list`` and codes, and the lists that it probes."""
+        """Each row's ``id`` and ``copies``, its ``list`` and codes, and its ``probes``."""
         return staged(vectors.mapInArrow(self._file_and_probe, ENTRY))
 
     def candidates(self, entries: DataFrame) -> DataFrame:
-        """Each ``id`` that may have a link in a ``list``, as a query (``is_left``) or filed there."""
+        """Each ``id`` that may link in a ``list``, as a query (``is_left``) or filed there."""
         size, probes = entries.selectExpr("count(*)", "sum(size(probes))").first()
         waves = math.ceil(probes / max(WAVE_PROBES_PER_VECTOR * size, MIN_WAVE_PROBES)) or 1
         filed = entries.selectExpr("id", "codes", "error", "list AS group", "false AS is_left")
