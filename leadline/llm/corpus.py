@@ -71,11 +71,14 @@ def draw(rows: DataFrame, key: str, size: int) -> DataFrame:
     return likely.orderBy(ticket, key).limit(size)
 
 
-def draw_documents(docs: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
+def draw_documents(
+    docs: DataFrame, candidates: DataFrame, size: int, thin_copies: bool = True
+) -> DataFrame:
     """Draw at most ``size`` of the ``candidates``, which have a ``doc_id``, and add their ``text``.
 
-    Only the drawn texts are shuffled. Those that share their least shingle hash count once, as most
-    copies and near copies do, so that a much-copied document does not outweigh the others.
+    Only the drawn texts are shuffled. With ``thin_copies``, those that share their least shingle
+    hash count once, so that a much-copied document does not outweigh the others. That is true of
+    most copies and near copies, and of a few texts that only share a passage.
     """
     present = candidates.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     drawn = F.broadcast(draw(present, "doc_id", size))
@@ -83,7 +86,8 @@ def draw_documents(docs: DataFrame, candidates: DataFrame, size: int) -> DataFra
     least_shingle = "array_min(transform(words, (_, at) -> xxhash64(slice(words, at + 1, 5))))"
     keyed = found.withColumn("words", F.split("text", " ")).withColumn("key", F.expr(least_shingle))
     varied = latest_by_key(keyed.drop("words"), ["key"], ["doc_id", "text"]).drop("key")
-    return staged(latest_by_key(spread(varied, "doc_id"), ["doc_id"], ["text"]))
+    chosen = varied if thin_copies else found
+    return staged(latest_by_key(spread(chosen, "doc_id"), ["doc_id"], ["text"]))
 
 
 def clear_labels(labels: DataFrame) -> DataFrame:

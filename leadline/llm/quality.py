@@ -86,6 +86,7 @@ def train_quality_model(
     max_documents: int = 5_000,
     max_lines: int = 50_000,
     max_lines_per_document: int = 1_000,
+    thin_copies: bool = True,
 ) -> "QualityModel":
     """Fit to a sample of at most ``max_documents`` and ``max_lines``.
 
@@ -93,8 +94,9 @@ def train_quality_model(
     ``labels`` has a ``doc_id`` and a ``label``, 1 for good. Lines take their document's label.
     Two documents are joined into each training chain, or the field would never see a label
     change. Null and contradictory labels are ignored; without any, every line scores 0.5.
+    Unless ``thin_copies`` is off, sampled texts that look like copies of each other count once.
     """
-    sample = draw_documents(docs, clear_labels(labels), max_documents)
+    sample = draw_documents(docs, clear_labels(labels), max_documents, thin_copies)
     lines = sample.withColumn("draw", F.xxhash64("doc_id")).mapInArrow(
         lambda batches: _labelled_lines(batches, max_lines_per_document),
         "draw long, line long, label int, features array<double>",

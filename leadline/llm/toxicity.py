@@ -80,18 +80,20 @@ def train_toxicity_model(
     labels: DataFrame | None = None,
     voters: Voters = COMMON_VOTERS,
     max_documents: int = 10_000,
+    thin_copies: bool = True,
 ) -> ToxicityModel:
     """Learn from a corpus, and from hand ``labels`` (``doc_id``, ``label``) if there are any.
 
     The label model counts the votes on all documents. The lexicon is mined from, and the classifier
     is fitted to, samples of at most ``max_documents`` each. Both use every term that is telling
     in their sample, however many there are. Null and contradictory labels are ignored. With no
-    documents to learn from, every text scores 0.5.
+    documents to learn from, every text scores 0.5. Unless ``thin_copies`` is off, sampled texts
+    that look like copies of each other count once.
     """
     if labels is None:
         labels = docs.sparkSession.createDataFrame([], "doc_id long, label int")
     labels = staged(clear_labels(labels))
-    voters = _with_mined_lexicon(voters, draw_documents(docs, labels, max_documents))
+    voters = _with_mined_lexicon(voters, draw_documents(docs, labels, max_documents, thin_copies))
     label_model = _fit_label_model(docs, labels, voters)
 
     def posterior(texts: pa.Array) -> pa.Array:
@@ -99,7 +101,7 @@ def train_toxicity_model(
 
     everyone = docs.select("doc_id").distinct().join(labels, "doc_id", "left")
     sample = staged(
-        draw_documents(docs, everyone, max_documents).withColumn(
+        draw_documents(docs, everyone, max_documents, thin_copies).withColumn(
             "label", F.coalesce("label", map_texts(posterior, F.col("text"), "double"))
         )
     )

@@ -3,11 +3,17 @@
 The abuse in these texts is made up for the tests.
 """
 
+import fnmatch
+import itertools
+import math
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from leadline.llm import queries
+from leadline.llm.corpus import draw_documents
 from leadline.llm.label_model import UNKNOWN, LabelModel
 from leadline.llm.toxicity import train_toxicity_model
 from tests.llm.corpora import documents, labelled, odd_rows, prose, with_clashes, words
@@ -30,6 +36,28 @@ def test_accuracies_and_correlations_are_learned_without_labels():
     assert ((model.posterior(votes) > 0.5) == truth).mean() > 0.95
 
 
+def test_posteriors_and_accuracies_match_the_sum_over_all_ballots():
+    ballots = list(itertools.product((0, 1), repeat=5))
+    counts = np.random.default_rng(1).integers(1, 9, len(ballots)) * 3 ** (5 - np.sum(ballots, 1))
+    model = LabelModel.fit(np.array(ballots, float), np.full(len(ballots), UNKNOWN), counts)
+
+    def joint(label, prior):
+        pairs = list(itertools.combinations_with_replacement(range(5), 2))
+        weights = model.weights[label]
+        odds = [math.exp(sum(weights[a, b] * v[a] * v[b] for a, b in pairs)) for v in ballots]
+        return np.array([prior * each / sum(odds) for each in odds])
+
+    harmless, toxic = joint(0, 1 - model.prevalence), joint(1, model.prevalence)
+    assert model.posterior(np.array(ballots)) == pytest.approx(toxic / (harmless + toxic))
+    assert model.accuracies() == pytest.approx(toxic @ ballots / ((harmless + toxic) @ ballots))
+
+
+def test_copies_count_once_in_a_training_sample_unless_thinning_is_off(spark):
+    docs = documents(spark, [(n, f"text number {n % 3}") for n in range(12)])
+    labels = labelled(spark, [(n, 0) for n in range(12)])
+    assert [draw_documents(docs, labels, 50, thin).count() for thin in (True, False)] == [3, 12]
+
+
 def test_unknown_abuse_is_mined_and_a_misleading_voter_is_discounted(spark):
     def text(n):
         invented_abuse = " ".join(f"quorx{ending}" for ending in words(n, 4))
@@ -42,6 +70,30 @@ def test_unknown_abuse_is_mined_and_a_misleading_voter_is_discounted(spark):
     assert model.voter_accuracies()["shouting"] < 0.2 < 0.8 < model.voter_accuracies()["mined_2"]
 
 
+def test_scores_match_a_plain_reading_of_each_text(spark):
+    inserts = ["You idiot, worthless scum.", "quorxa quorxb, Quorxc!", "SHUT UP ALL NOW!", "", ""]
+    texts = [f"{prose(n, 30)} {inserts[n % 5]} {prose(-n, 30)}" for n in range(100)]
+    docs = documents(spark, enumerate([*texts, "", None]))
+    model = train_toxicity_model(docs, labelled(spark, [(n, int(n % 5 < 2)) for n in range(60)]))
+
+    def score(text):
+        distinct = set(re.findall(r"[^\W_]+", text.lower()))
+
+        def hits(term):
+            return len(fnmatch.filter(distinct, term))
+
+        votes = [
+            sum(map(hits, terms)) >= quorum + int(per_word * len(distinct))
+            for terms, quorum, per_word in model.voters.lexicons.values()
+        ]
+        votes += [bool(re.search(pattern, text)) for pattern in model.voters.patterns.values()]
+        features = [*votes, *(math.log1p(hits(term)) for term in model.terms), 1]
+        return 1 / (1 + math.exp(-np.dot(features, model.weights)))
+
+    found = [value for _, value in rows(model.score(docs), "doc_id", "score")]
+    assert model.terms and found == pytest.approx([*map(score, [*texts, "", ""])], rel=1e-5)
+
+
 def test_a_rare_language_is_learned_beside_one_with_many_abusive_words(spark):
     def text(n):
         common = " ".join(f"{100 + (n // 4 * 7 + k) % 150}wretch" for k in range(30))
