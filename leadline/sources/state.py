@@ -5,12 +5,15 @@ from pyspark.sql.types import StructType
 
 from leadline.sources.files import Location
 
+# What Spark's state source calls the values of a single, a list and a map variable.
+VALUE_COLUMNS = ("value", "list_element", "user_map_value")
+
 
 class SavedState:
     """What the last stateful step of a query has stored. Reading it never changes it.
 
     ``columns`` declares the keys and then the values: the buffers of an aggregation, or the fields
-    of a processor's state ``variable``. A list variable gives one row per element.
+    of a processor's state ``variable``. A list or a map gives one row per value in it.
     """
 
     def __init__(
@@ -54,6 +57,6 @@ class SavedState:
         return self.spark.read.format("statestore").options(**self._options, **batches)
 
     def _flattened(self, state: DataFrame, **leading: str) -> DataFrame:
-        values = "list_element.*" if "list_element" in state.columns else "value.*"
+        values = next(f"{name}.*" for name in VALUE_COLUMNS if name in state.columns)
         names = StructType.fromDDL(self._columns).names
         return state.selectExpr(*leading.values(), "key.*", values).toDF(*leading, *names)

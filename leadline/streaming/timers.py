@@ -35,7 +35,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 HELD = "held"
 ALARM = "user_id STRING, due_ms BIGINT"
 BURST = "ts_ms BIGINT, seq BIGINT, last_ms BIGINT, burst_size BIGINT, content STRING"
-WAITING = "event STRING, due_ms BIGINT"
+WAITING = "events ARRAY<STRING>, due_ms ARRAY<BIGINT>"
 
 LAST_INSTANT_MS = 2**63 - 1
 
@@ -120,46 +120,25 @@ def _just_after(due_ms: int) -> int:
     return min(int(due_ms) + 1, LAST_INSTANT_MS)
 
 
-class _HeldRows(StatefulProcessor):
-    """Keeps a list of rows per key, and a timer for the earliest ``due_ms`` among them."""
+class _Alarms(StatefulProcessor):
+    """Keeps a list of alarms per key, and a timer for the earliest ``due_ms`` among them."""
 
-    def __init__(self, schema: StructType):
+    def __init__(self, schema: StructType, in_real_time: bool):
         self.schema = schema
+        self.in_real_time = in_real_time
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.held = handle.getListState(HELD, self.schema)
 
-    def hold(self, rows: pd.DataFrame) -> None:
-        if len(rows):
-            self.held.appendList(list(zip(*(rows[name].tolist() for name in self.schema.names))))
-            self.handle.registerTimer(_just_after(rows["due_ms"].min()))
-
-    def stored(self) -> pd.DataFrame:
-        return pd.DataFrame(list(self.held.get()), columns=self.schema.names)
-
-    def take_due(self, now_ms: int) -> pd.DataFrame:
-        rows = self.stored()
-        is_due = rows["due_ms"].to_numpy() < now_ms
-        if is_due.any():
-            self.held.clear()
-            self.hold(rows[~is_due])
-        return rows[is_due]
-
-
-class _Alarms(_HeldRows):
-    def __init__(self, schema: StructType, in_real_time: bool):
-        super().__init__(schema)
-        self.in_real_time = in_real_time
-
     def handleInitialState(
         self, key: tuple, initialState: pd.DataFrame, timerValues: TimerValues
     ) -> None:
-        self.hold(initialState)
+        self._hold(initialState)
 
     def handleInputRows(self, key: tuple, rows: Frames, timerValues: TimerValues) -> Frames:
         for frame in rows:
-            self.hold(frame)
+            self._hold(frame)
         return iter(())
 
     def handleExpiredTimer(
@@ -169,47 +148,83 @@ class _Alarms(_HeldRows):
             now_ms = timerValues.getCurrentProcessingTimeInMs()
         else:
             now_ms = timerValues.getCurrentWatermarkInMs()
-        due = self.take_due(now_ms)
-        if len(due):
-            yield due.assign(rung_ms=now_ms)
+        alarms = pd.DataFrame(list(self.held.get()), columns=self.schema.names)
+        is_due = alarms["due_ms"].to_numpy() < now_ms
+        if is_due.any():
+            self.held.clear()
+            self._hold(alarms[~is_due])
+            yield alarms[is_due].assign(rung_ms=now_ms)
+
+    def _hold(self, rows: pd.DataFrame) -> None:
+        if len(rows):
+            self.held.appendList(list(zip(*(rows[name].tolist() for name in self.schema.names))))
+            self.handle.registerTimer(_just_after(rows["due_ms"].min()))
+
 
+class _AwaitAnswers(StatefulProcessor):
+    """Keeps a key's events in bundles that run out within one second, each under its own timer.
+
+    A timer reads only its own bundle, so it costs no more when a key has very many events waiting.
+    """
 
-class _AwaitAnswers(_HeldRows):
     def __init__(self, schema: StructType, wait_ms: int):
-        super().__init__(schema)
+        self.schema = schema
         self.wait_ms = wait_ms
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        by_timer = StructType().add("timer_ms", "long")
+        self.bundles = handle.getMapState(HELD, by_timer, self.schema)
+
     def handleInputRows(self, key: tuple, rows: Frames, timerValues: TimerValues) -> Frames:
         answers = []
         for frame in rows:
             is_answer = frame["answer"].notna().to_numpy()
             if is_answer.any():
                 answers.append(frame[is_answer])
-            if not is_answer.all():
-                self.hold(frame.assign(due_ms=frame["ts_ms"] + self.wait_ms)[~is_answer])
-        if answers and self.held.exists():
+            events, ts_ms = (frame[name].to_numpy()[~is_answer] for name in ("event", "ts_ms"))
+            self._hold(events, ts_ms + self.wait_ms)
+        if answers and self.bundles.exists():
             yield from self._answer(pd.concat(answers).sort_values(["ts_ms", "seq"]))
 
     def handleExpiredTimer(
         self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
     ) -> Frames:
-        given_up = self.take_due(timerValues.getCurrentWatermarkInMs())
-        if len(given_up):
-            yield pd.DataFrame({"event": given_up["event"], "answer": None})
+        timer_ms = expiredTimerInfo.getExpiryTimeInMs()
+        events, due_ms = self._bundle(timer_ms)
+        has_run_out = due_ms < timerValues.getCurrentWatermarkInMs()
+        self.bundles.removeKey((timer_ms,))
+        self._hold(events[~has_run_out], due_ms[~has_run_out])
+        if has_run_out.any():
+            yield pd.DataFrame({"event": events[has_run_out], "answer": None})
 
     def _answer(self, answers: pd.DataFrame) -> Frames:
-        waiting = self.stored()
-        due_ms = waiting["due_ms"].to_numpy()
         answer_ms = np.append(answers["ts_ms"].to_numpy(), LAST_INSTANT_MS)
-        following = answer_ms.searchsorted(due_ms - self.wait_ms, side="right")
-        in_time = answer_ms[following] <= due_ms
-        if in_time.any():
-            for timer_ms in list(self.handle.listTimers()):
+        for (timer_ms,) in list(self.bundles.keys()):
+            events, due_ms = self._bundle(timer_ms)
+            following = answer_ms.searchsorted(due_ms - self.wait_ms, side="right")
+            in_time = answer_ms[following] <= due_ms
+            if in_time.any():
                 self.handle.deleteTimer(timer_ms)
-            self.held.clear()
-            self.hold(waiting[~in_time])
-            found = answers["answer"].to_numpy()[following[in_time]]
-            yield pd.DataFrame({"event": waiting["event"][in_time], "answer": found})
+                self.bundles.removeKey((timer_ms,))
+                self._hold(events[~in_time], due_ms[~in_time])
+                found = answers["answer"].to_numpy()[following[in_time]]
+                yield pd.DataFrame({"event": events[in_time], "answer": found})
+
+    def _hold(self, events: np.ndarray, due_ms: np.ndarray) -> None:
+        seconds = due_ms // CHECK_INTERVAL_MS
+        for second in np.unique(seconds):
+            chosen = seconds == second
+            timer_ms = _just_after(due_ms[chosen].min())
+            held, held_due_ms = self._bundle(timer_ms)
+            bundle = [*held, *events[chosen]], np.append(held_due_ms, due_ms[chosen]).tolist()
+            self.bundles.updateValue((timer_ms,), bundle)
+            if not len(held):
+                self.handle.registerTimer(timer_ms)
+
+    def _bundle(self, timer_ms: int) -> tuple[np.ndarray, np.ndarray]:
+        events, due_ms = self.bundles.getValue((timer_ms,)) or ((), ())
+        return np.array(events, object), np.array(due_ms, np.int64)
 
 
 class _Burst(NamedTuple):

@@ -86,7 +86,8 @@ class MissedQuoteRecovery(TimedJob):
         """The quotes in the saved state."""
         columns = f"user_id STRING, lane INT, {WAITING}"
         state = SavedState(self.spark, self.query_checkpoint(STATE), columns, HELD)
-        return state.read().select(F.from_json("event", QUOTE).alias("quote")).select("quote.*")
+        events = state.read().select(F.explode("events").alias("event"))
+        return events.select(F.from_json("event", QUOTE).alias("quote")).select("quote.*")
 
     def look_ahead_ms(self) -> int:
         return self.wait_ms

@@ -9,6 +9,7 @@ import pytest
 
 from leadline.operators.requests import request_records
 from leadline.plans.lead_streams_sql import DEBOUNCED_LEADS, DELAYED_LEADS, MISSED_QUOTE_RECOVERY
+from leadline.sources.state import SavedState
 from leadline.sources.tables import Commits
 from leadline.sources.topics import FolderTopic, from_broker, to_broker
 from leadline.sources.versions import VersionTable
@@ -21,7 +22,7 @@ from leadline.streaming.leads import (
     LedgerUpdates,
 )
 from leadline.streaming.matching import STATE
-from leadline.streaming.timers import HELD
+from leadline.streaming.timers import HELD, WAITING
 from leadline.streaming.waiting import DebouncedLeads, MissedQuoteRecovery
 from leadline.streaming.wall_clock import WallClockLeads, real_time_ms
 from tests.awkward_logs import awkward_logs
@@ -133,6 +134,27 @@ def test_a_contact_cancels_the_timer_of_a_waiting_quote(lead_job, tmp_path):
     assert published(job, "user_id") == [("1",)] and timers(job) == [51_001]
 
 
+def test_a_timer_leaves_a_busy_users_other_waiting_quotes_untouched(spark, lead_job, tmp_path):
+    settings = {"dead_letters": str(tmp_path / "dead"), "lanes": 1}
+    first = lead_job(MissedQuoteRecovery, [quote(n / 10, "busy") for n in range(400)], **settings)
+    first.drain()
+    columns = f"user_id STRING, lane INT, {WAITING}"
+    state = SavedState(spark, first.query_checkpoint(STATE), columns, HELD)
+    before = max(state.batches())
+
+    # The first of these shares its instant, and so its timer, with a quote that is waiting.
+    job = lead_job(MissedQuoteRecovery, [quote(39, "busy"), quote(52.45, None)], **settings)
+    job.drain()
+    written = state.changes(before, max(state.batches())).where("NOT deleted")
+    assert sorted(len(events) for (events,) in rows(written, "events")) == [5, 11]
+    assert job.waiting_quotes().count() == 401 - 25
+
+    job = lead_job(MissedQuoteRecovery, contacts=[contact(60.55, "busy")], **settings)
+    assert len(published(job)) == 401 - 106
+    assert timers(job) == [52_501, *range(53_001, 61_001, 1000)]
+    assert rows(job.waiting_quotes(), "ts_ms") == [(START_MS + 100 * n,) for n in range(25, 106)]
+
+
 @pytest.mark.parametrize(
     "kind, sql",
     [
