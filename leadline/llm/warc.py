@@ -1,10 +1,12 @@
 """Writing web pages to WARC 1.1 archives with each payload stored once, and reading archives."""
 
+import gzip
 import re
 import string
 from datetime import UTC, datetime
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,11 @@ STANDARD_BASE32 = string.ascii_uppercase + "234567"
 CONTENT = ["check", "digest", "size"]
 PRECEDENCE = ["is_unnamed", "page_id", "uri"]
 
+GZIP_LEVEL = 6
+
+# A gzip member ends with the highest byte of its length, which is this one below 16 MiB.
+MEMBER_END = b"\0"
+
 
 def base32_sha1(payload: ColumnOrName) -> Column:
     """The SHA-1 of some bytes as WARC spells it: 32 upper-case digits of base 32."""
@@ -51,6 +58,19 @@ def header(name: str, headers: ColumnOrName = "headers") -> Column:
     return F.nullif(F.btrim(unfolded, F.lit(" \t")), F.lit(""))
 
 
+def digest_matches() -> Column:
+    """Whether the ``payload`` of a record has the SHA-1 that it states, in base 32 or in hex.
+
+    This finds damage that leaves the lengths right. It is null for a record that states no such
+    digest, and for one that does not hold its whole payload: a revisit or a segment.
+    """
+    stated = F.regexp_extract(header("WARC-Payload-Digest"), r"(?i)\Asha-?1:(\w+)\z", 1)
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    can_tell = (stated != "") & ~is_revisit & header("WARC-Segment-Number").isNull()
+    actual = F.when(F.length(stated) == 40, F.sha1("payload")).otherwise(base32_sha1("payload"))
+    return F.when(can_tell, F.upper(stated) == F.upper(actual))
+
+
 def write_warc(
     pages: DataFrame,
     path: str,
@@ -65,8 +85,12 @@ def write_warc(
     row gets its own record, even a repeated one; a null id comes last, and equal ids go by url. A
     null html is empty, a null or empty url is ``about:invalid``, and white space in a url is
     percent-encoded. A payload may be of any length and hold any bytes. Other columns are ignored.
-    An empty table gives an archive without records. ``gzip`` compresses each file as a whole.
+    An empty table gives an archive without records.
+
+    ``gzip`` compresses each record on its own, so that a reader can start at any of them.
     """
+    if compression not in ("none", "gzip"):
+        raise ValueError(f"archives cannot be compressed with {compression}")
     captures = _captures(pages)
     digests = staged(captures.drop("payload"))
     shared = staged(
@@ -77,12 +101,16 @@ def write_warc(
     )
     records = union(_responses(captures, shared, min_revisit_bytes), _revisits(digests, shared))
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    records.select(_record_text(date)).write.text(path, compression, lineSep=BLANK_LINE)
+    text, ending, suffix = _record_text(date), BLANK_LINE, ".warc"
+    if compression == "gzip":
+        text = F.arrow_udf(_unfinished_members, "binary")(text.cast("binary")).cast("string")
+        ending, suffix = MEMBER_END.decode(), ".warc.gz"
+    records.select(text).write.text(path, "none", lineSep=ending)
 
     folder = Location(pages.sparkSession, path)
     for name in folder.names():
         if name.startswith("part-"):
-            (folder / name).rename(folder / name.replace(".txt", ".warc"))
+            (folder / name).rename(folder / name.replace(".txt", suffix))
 
 
 def read_warc(
@@ -223,6 +251,21 @@ def _record_text(date: str) -> Column:
     return F.concat(head, F.lit(BLANK_LINE), http_head, body)
 
 
+def _unfinished_members(records: pa.Array) -> pa.Array:
+    """Each record as a gzip member, less the last byte, which Spark adds as the end of its line.
+
+    A member that ends in another byte is followed by an empty one.
+    """
+
+    def unfinished(record: pa.Scalar) -> bytes:
+        member = gzip.compress(record.as_py() + BLANK_LINE.encode(), GZIP_LEVEL, mtime=0)
+        if not member.endswith(MEMBER_END):
+            member += gzip.compress(b"", mtime=0)
+        return member.removesuffix(MEMBER_END)
+
+    return pa.array(map(unfinished, records), pa.binary())
+
+
 def _body(message: Column, head: Column, length: Column | None = None) -> Column:
     """The bytes after a head and its blank line: all of them, or so many."""
     start = F.octet_length(head) + len(BLANK_LINE) + 1

@@ -7,13 +7,14 @@ import base64
 import gzip
 import hashlib
 import random
+import zlib
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 
 from leadline.llm import queries, queries_sql, warc
-from leadline.llm.warc import header, read_warc, resolve_revisits, write_warc
+from leadline.llm.warc import digest_matches, header, read_warc, resolve_revisits, write_warc
 from leadline.llm.warc_chain import BrokenArchiveError, Chains
 from tests.llm.corpora import frame, prose, with_clashes
 from tests.logs import assert_matches_sql, rows, setting
@@ -137,6 +138,42 @@ def test_odd_pages_survive_the_round_trip(
     assert revisits == {1: 1} | dict.fromkeys([None, *range(22, 41)], 21)
 
 
+def test_each_compressed_record_can_be_unpacked_on_its_own(spark, tmp_path):
+    texts = [None, "é", "é", "x" * 2**24, *(prose(n, 50) for n in range(20))]
+    table = pages(spark, [(n, "http://a.test/", html) for n, html in enumerate(texts)])
+    write_warc(table, f"{tmp_path}/out", compression="gzip")
+    page_ids = []
+    for file in tmp_path.glob("out/part-*.warc.gz"):
+        rest = file.read_bytes()
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            if data := member.decompress(rest):
+                ((_, _, fields, _),) = front_to_back(data)
+                page_ids.append(int(fields["warc-page-id"]))
+            assert member.eof
+            rest = member.unused_data
+    assert sorted(page_ids) == list(range(len(texts)))
+    checked = read_warc(spark, f"{tmp_path}/out").select("record_type", digest_matches())
+    assert Counter(rows(checked)) == {("response", True): len(texts) - 1, ("revisit", None): 1}
+
+
+def test_a_changed_byte_shows_in_the_digest(spark, tmp_path):
+    cases = {
+        "base32": (f"sha1:{digest('text')}", b"text", True),
+        "changed": (f"sha1:{digest('text')}", b"test", False),
+        "hex": (f"SHA-1:{hashlib.sha1(b'text').hexdigest()}", b"text", True),
+        "other_hash": (f"md5:{hashlib.md5(b'text').hexdigest()}", b"text", None),
+        "unstated": ("", b"text", None),
+    }
+    records = (
+        record(f"{name}\r\nWARC-Payload-Digest: {stated}", block)
+        for name, (stated, block, _) in cases.items()
+    )
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    checked = read_warc(spark, str(tmp_path)).select("record_id", digest_matches())
+    assert dict(rows(checked)) == {name: case[-1] for name, case in cases.items()}
+
+
 def test_the_sample_pages_match_sql(spark, sample_dir):
     archived = queries.archived_pages(spark, sample_dir)
     assert assert_matches_sql(archived, queries_sql.ARCHIVED_PAGES, sample_dir) > 0
@@ -155,6 +192,7 @@ def test_revisits_are_described_by_their_full_payload(spark, tmp_path, at_scale)
     ]
 
 
-def test_an_empty_table(spark, tmp_path):
-    write_warc(pages(spark, []), f"{tmp_path}/out")
+@pytest.mark.parametrize("compression", ["none", "gzip"])
+def test_an_empty_table(spark, tmp_path, compression):
+    write_warc(pages(spark, []), f"{tmp_path}/out", compression=compression)
     assert read_warc(spark, f"{tmp_path}/out").collect() == []
