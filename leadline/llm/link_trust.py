@@ -26,7 +26,11 @@ MAX_STEPS_PER_JOB = 8
 
 
 def host_scores(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
+    links: DataFrame,
+    seeds: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-3,
+    threshold: float | None = None,
 ) -> DataFrame:
     """The ``trust`` and ``distrust`` of each ``host`` that either one reaches.
 
@@ -36,6 +40,9 @@ def host_scores(
     arrived at its one end. This goes on until no score can rise by more than ``tolerance``, however
     many seeds there are.
 
+    With a ``threshold`` it ends sooner, once it is certain of every host but the blocked seeds
+    whether its distrust would reach both that and its trust. The scores are then lower bounds.
+
     Links to the same host and rows with a null are ignored, and repeated rows count once.
     """
     if not 0 <= damping < 1:
@@ -49,10 +56,30 @@ def host_scores(
     scores = staged(seeds.selectExpr(*NODE, "1D AS mass", "0D AS settled"))
     with cached(spread(sliced.drop("salt"), *_join_keys(slices))) as placed:
         steps = 1
-        while (to_come := _most_to_come(scores) * damping / (1 - damping)) > tolerance:
-            enough = math.ceil(math.log(tolerance / to_come, damping))
+        while max(to_come := _most_to_come(scores, damping)) > tolerance:
+            if threshold is not None and _is_decided(scores, seeds, threshold, *to_come):
+                break
+            enough = math.ceil(math.log(tolerance / max(to_come), damping))
             scores = staged(_advance(scores, placed, slices, damping, min(steps, enough) or 1))
             steps = min(2 * steps, MAX_STEPS_PER_JOB)
+    return _totals(scores)
+
+
+def _is_decided(
+    scores: DataFrame, seeds: DataFrame, threshold: float, more_trust: float, more_distrust: float
+) -> bool:
+    """Whether no verdict can change, given the most that each score can still rise by."""
+    if more_distrust >= threshold:
+        # That could block a host which nothing has reached yet.
+        return False
+    trust, distrust, least = F.col("trust"), F.col("distrust"), F.lit(threshold)
+    may_be_blocked = distrust + more_distrust >= F.greatest(least, trust)
+    may_be_allowed = distrust < F.greatest(least, trust + more_trust)
+    undecided = _totals(scores).where(may_be_blocked & may_be_allowed)
+    return undecided.join(seeds.where("NOT trusted"), "host", "anti").isEmpty()
+
+
+def _totals(scores: DataFrame) -> DataFrame:
     return scores.groupBy("host").agg(
         F.expr("sum(if(trusted, settled + mass, 0)) AS trust"),
         F.expr("sum(if(trusted, 0, settled + mass)) AS distrust"),
@@ -101,7 +128,10 @@ def _arcs(links: DataFrame) -> DataFrame:
     )
 
 
-def _most_to_come(moving: DataFrame) -> float:
-    """All moving trust could meet at one host. Distrust is averaged, and so never gathers."""
-    most = "greatest(sum(mass) FILTER (WHERE trusted), max(mass) FILTER (WHERE NOT trusted), 0)"
-    return moving.selectExpr(most).first()[0]
+def _most_to_come(moving: DataFrame, damping: float) -> list[float]:
+    """The most trust, and the most distrust, that any one host can still gain.
+
+    All moving trust could meet at one host. Distrust is averaged, and so never gathers.
+    """
+    most = "sum(mass) FILTER (WHERE trusted)", "max(mass) FILTER (WHERE NOT trusted)"
+    return [(mass or 0) * damping / (1 - damping) for mass in moving.selectExpr(*most).first()]

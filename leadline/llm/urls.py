@@ -82,13 +82,14 @@ def judge_urls(
     The longest rule that fits gives the verdict, or the first of equally long ones. Without one, a
     page is blocked if its host is a blocked seed, or if the host's ``distrust`` reaches the
     threshold and is at least its ``trust`` (see :func:`~leadline.llm.link_trust.host_scores`). The
-    scores are right to within ``tolerance``, which should be far below the threshold.
+    scores are lower bounds: they are passed on until no verdict can change, or at the longest until
+    they are right to within ``tolerance``, which should be far below the threshold.
 
     A page with a null or unreadable ``url`` is allowed, and a null ``html`` has no links. Every row
     is judged, repeated or not. Other columns stay, unless they are named like those that are added.
     The pages of a large host are shared among tasks by their url, and by ``page_id`` if it exists.
     """
-    scores = host_scores(host_links(pages), seeds, damping, tolerance)
+    scores = host_scores(host_links(pages), seeds, damping, tolerance, threshold)
     blocked = seeds.where("NOT trusted").selectExpr("host", "true AS is_blocked").distinct()
     hosts = staged(scores.join(blocked, "host", "left"))
     identity = (F.col("row")[name] for name in ("page_id", "url") if name in pages.columns)

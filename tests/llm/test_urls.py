@@ -63,6 +63,23 @@ def test_cycles_converge_in_few_jobs(spark, monkeypatch):
     assert len(written) <= 12
 
 
+def test_a_cycle_that_bears_on_no_verdict_is_not_followed_to_its_end(spark, monkeypatch):
+    jobs, advance = [], link_trust._advance
+    monkeypatch.setattr(link_trust, "_advance", lambda *given: jobs.append(1) or advance(*given))
+    web = linked_pages(spark, {"good": ["friend"], "friend": ["good"], "feeder": ["bad"]})
+    judged = judge_urls(web, [], seeds(spark, [("good.test", True), ("bad.test", False)]))
+    assert rows(judged.where("verdict = 'block'"), "host") == [("feeder.test",)]
+    assert len(jobs) <= 4
+
+
+def test_trust_that_arrives_after_all_distrust_still_clears_a_host(spark):
+    web = linked_pages(spark, {n: [n + 1] for n in range(4)} | {4: ["bad", "a", "b", "c"]})
+    judged = judge_urls(web, [], seeds(spark, [("0.test", True), ("bad.test", False)]))
+    assert rows(judged.where("host = '4.test'"), "verdict", "trust", "distrust") == [
+        ("allow", pytest.approx(0.85**4), pytest.approx(0.85 / 4))
+    ]
+
+
 def test_hosts_are_judged_by_where_they_link(spark):
     web = {
         "good": ["cited", "reporter"],
