@@ -10,10 +10,14 @@ from pyspark.sql.types import StructType
 
 from leadline.operators.dedup import latest_by_key
 from leadline.operators.lookup import MAX_BROADCAST_KEYS
-from leadline.session import stored
+from leadline.session import SHUFFLE_PARTITIONS, stored
 
 TICKETS = 2**48
 
+# Beyond the limit, keeping track of a shuffle's blocks costs more than larger tasks do.
+FILE_BYTES_PER_PARTITION = 2**26
+MAX_PARTITIONS = 2**17
+
 STAGING_SETTINGS = {
     # Otherwise shuffle files stay until a garbage collection, and the steps' disk needs add up.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -87,7 +91,8 @@ def draw_documents(
     keyed = found.withColumn("words", F.split("text", " ")).withColumn("key", F.expr(least_shingle))
     varied = latest_by_key(keyed.drop("words"), ["key"], ["doc_id", "text"]).drop("key")
     chosen = varied if thin_copies else found
-    return staged(latest_by_key(spread(chosen, "doc_id"), ["doc_id"], ["text"]))
+    chosen = chosen.repartition(_session_partitions(docs), "doc_id")
+    return staged(latest_by_key(chosen, ["doc_id"], ["text"]))
 
 
 def clear_labels(labels: DataFrame) -> DataFrame:
@@ -103,8 +108,12 @@ def clear_labels(labels: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition by ``keys`` for work that is heavy per byte, which Spark must not coalesce."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    """Partition by ``keys`` for work that is heavy per byte, which Spark must not coalesce.
+
+    There are more partitions than the session asks for where the files that are read call for it.
+    """
+    needed = min(-(-_file_bytes(rows) // FILE_BYTES_PER_PARTITION), MAX_PARTITIONS)
+    return rows.repartition(max(needed, _session_partitions(rows)), *keys)
 
 
 def map_groups(
@@ -128,3 +137,16 @@ def staged(rows: DataFrame) -> DataFrame:
     finally:
         for key, value in before.items():
             settings.set(key, value)
+
+
+def _session_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+
+
+def _file_bytes(rows: DataFrame) -> int:
+    """The size of the files behind ``rows``. Sizes that Spark merely guesses are left out."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = map(leaves.apply, range(leaves.size()))
+    tables = (each.relation() for each in inputs if each.nodeName() == "LogicalRelation")
+    return sum(size for table in tables if (size := table.sizeInBytes()) < unknown)
