@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -11,6 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_PARTITIONS = "spark.leadline.statePartitions"
+
+INPUT_BYTES_PER_PARTITION = 64 * 2**20
+
+# A cluster that is still starting reports fewer cores than it is going to have.
+FEWEST_CORES = 8
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -45,14 +52,17 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partitions, or one per core in a local session that sets none.
+def state_partitions(spark: SparkSession, input_bytes: int = 0) -> int:
+    """One partition per core, or several for a large input, up to the session's shuffle partitions.
 
-    Spark never coalesces a stream's state, and every batch writes a file for each partition of it.
+    Spark never coalesces a stream's state. Even an idle batch opens and commits each partition of
+    it, so spare ones delay every timer. ``spark.leadline.statePartitions`` fixes the number.
     """
-    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and _is_local(spark):
-        return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if chosen := spark.conf.get(STATE_PARTITIONS, None):
+        return int(chosen)
+    cores = max(spark.sparkContext.defaultParallelism, 1 if _is_local(spark) else FEWEST_CORES)
+    per_core = max(1, math.ceil(input_bytes / (cores * INPUT_BYTES_PER_PARTITION)))
+    return min(cores * per_core, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def work_folder(spark: SparkSession, chosen: str | None = None) -> str:

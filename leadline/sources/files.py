@@ -31,6 +31,11 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
+    def matches(self) -> list["Location"]:
+        """The files and folders that exist at this path, which may be a pattern."""
+        found = self._system.globStatus(self._path) or []
+        return [Location(self.spark, status.getPath().toString()) for status in found]
+
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
         return self._system.getContentSummary(self._path).getLength()

@@ -26,6 +26,9 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """All records so far and those to come."""
 
+    def size(self, spark: SparkSession) -> int:
+        """The bytes that the records so far are known to take."""
+
     def prepare(self, spark: SparkSession) -> None:
         """Make the topic readable, as an empty one if nothing has been published yet."""
 
@@ -52,6 +55,9 @@ class FolderTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         return stream_log(spark, self.path, self.files_per_batch)
 
+    def size(self, spark: SparkSession) -> int:
+        return sum(match.size() for match in Location(spark, self.path).matches())
+
     def prepare(self, spark: SparkSession) -> None:
         Location(spark, self.path).make_folder()
 
@@ -85,6 +91,10 @@ class BrokerTopic:
             reader = reader.option("maxOffsetsPerTrigger", self.records_per_batch)
         return from_broker(reader.load())
 
+    def size(self, spark: SparkSession) -> int:
+        """Spark's connector does not tell how much a topic holds."""
+        return 0
+
     def prepare(self, spark: SparkSession) -> None:
         """Creating topics is left to the broker and its administrators."""
 
@@ -115,6 +125,9 @@ class TopicPeriod:
     def stream(self, spark: SparkSession) -> DataFrame:
         return self._within(self.topic.stream(spark))
 
+    def size(self, spark: SparkSession) -> int:
+        return self.topic.size(spark)
+
     def prepare(self, spark: SparkSession) -> None:
         self.topic.prepare(spark)
 

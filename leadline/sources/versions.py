@@ -20,15 +20,17 @@ class VersionTable:
     """Every version of every ``key``, with its ``ts_ms`` and ``seq``. Rows are only ever added.
 
     A version that is added twice, as by a replayed batch, changes no lookup. Like Spark's own
-    state, the table keeps the number of shuffle partitions at its creation as its buckets. It has a
-    partition for each hour in which rows were added, so adding more lists none of its files.
+    state, the table keeps the number of ``buckets`` that it was created with. It has a partition
+    for each hour in which rows were added, so adding more lists none of its files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, key: str):
+    def __init__(
+        self, spark: SparkSession, path: str, columns: str, key: str, buckets: int | None = None
+    ):
         self.spark = spark
         self.key = key
         root = Location(spark, path)
-        layout = min(root.names(), default=f"{BUCKETS_PREFIX}{state_partitions(spark)}")
+        layout = min(root.names(), default=f"{BUCKETS_PREFIX}{buckets or state_partitions(spark)}")
         self.buckets = int(layout.removeprefix(BUCKETS_PREFIX))
         folder = root / layout
         folder.make_folder()

@@ -25,6 +25,9 @@ class ContactUpserts(StreamJob):
     contacts: Topic
     output: str
 
+    def inputs(self) -> list[Topic]:
+        return [self.contacts]
+
     @cached_property
     def table(self) -> KeyedTable:
         return KeyedTable(self.spark, self.output, CONTACT_KEY, ARRIVAL)
@@ -47,6 +50,9 @@ class ContactChangeFeed(StreamJob):
     contacts: Topic
     output: str
 
+    def inputs(self) -> list[Topic]:
+        return [self.contacts]
+
     @cached_property
     def feed(self) -> Commits:
         return Commits(self.spark, self.output)

@@ -39,6 +39,9 @@ class FloodAlerts(StreamJob):
     min_quotes: int = 10
     lateness_ms: int = 0
 
+    def inputs(self) -> list[Topic]:
+        return [self.quotes]
+
     @cached_property
     def clock(self) -> Clock:
         return Clock(self.spark, f"{self.checkpoint}/clock")

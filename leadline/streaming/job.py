@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,15 @@ class StreamJob(ABC):
         """The queries that read only what the job itself writes."""
         return {}
 
+    def inputs(self) -> Sequence[Topic]:
+        """The topics with which the job's state and shuffles grow."""
+        return ()
+
+    @cached_property
+    def partitions(self) -> int:
+        """The partitions of the job's queries. Saved state keeps the number that it began with."""
+        return state_partitions(self.spark, sum(topic.size(self.spark) for topic in self.inputs()))
+
     def query_checkpoint(self, name: str) -> str:
         """Where Spark keeps the progress and state of one of the job's queries."""
         return f"{self.checkpoint}/{name}"
@@ -205,8 +215,7 @@ def started(
 
 
 def _start(job: StreamJob, name: str, writer: DataStreamWriter) -> StreamingQuery:
-    defaults = {SHUFFLE_PARTITIONS: str(state_partitions(job.spark)), **job.defaults}
-    with _defaults_applied(job.spark, defaults):
+    with _settings_applied(job):
         return writer.option("checkpointLocation", job.query_checkpoint(name)).start()
 
 
@@ -235,14 +244,20 @@ def _last_batch(query: StreamingQuery) -> int | None:
 
 
 @contextmanager
-def _defaults_applied(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings while a query starts, which is when it copies them."""
+def _settings_applied(job: StreamJob) -> Iterator[None]:
+    """Set a job's partitions and defaults while a query starts, which is when it copies them."""
+    conf = job.spark.conf
     with _starting:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
+        unset = {key: value for key, value in job.defaults.items() if conf.get(key, None) is None}
+        settings = {SHUFFLE_PARTITIONS: str(job.partitions), **unset}
+        before = {key: conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    conf.unset(key)
+                else:
+                    conf.set(key, value)

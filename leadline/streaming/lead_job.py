@@ -32,6 +32,9 @@ class LeadJob(PublishingJob):
     quarantine: str | None = None
     strict: bool = False
 
+    def inputs(self) -> list[Topic]:
+        return [self.quotes, self.contacts]
+
     @cached_property
     def quarantined(self) -> Commits:
         return Commits(self.spark, self.quarantine or f"{self.checkpoint}/quarantine")

@@ -165,7 +165,8 @@ class HoldingJob(LedgerJob):
 
     def remember(self, rows: DataFrame) -> DataFrame:
         initial = self._initial_alarms.read_all()
-        return keep_ledger(rows, ring_when_due(self._alarms.stream(), self.alarm_clock(), initial))
+        rung = ring_when_due(self._alarms.stream(), self.alarm_clock(), initial, self.partitions)
+        return keep_ledger(rows, rung)
 
     def publish(self, step: Step) -> None:
         if not step.has_outcomes:

@@ -99,7 +99,7 @@ class MatchingJob(LeadJob):
     @cached_property
     def contact_history(self) -> VersionTable:
         path = f"{self.checkpoint}/contact_history"
-        return VersionTable(self.spark, path, CONTACT_WRITE, "record_key")
+        return VersionTable(self.spark, path, CONTACT_WRITE, "record_key", self.partitions)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return self._intake(is_live=False)

@@ -43,18 +43,21 @@ Frames = Iterator[pd.DataFrame]
 
 
 def ring_when_due(
-    alarms: DataFrame, clock: DataFrame | None, initial: DataFrame | None = None
+    alarms: DataFrame,
+    clock: DataFrame | None,
+    initial: DataFrame | None = None,
+    lanes: int | None = None,
 ) -> DataFrame:
     """Give back each ``user_id`` once its ``due_ms`` has passed, with the time then as ``rung_ms``.
 
     Time is that of a stream of ``clock`` instants, or without one the real time. The table
     ``initial`` has more alarms, which Spark loads with the query's first batch only.
 
-    Alarms of the same second share a list and a timer. They are dealt over as many lists as there
-    are partitions, so that an instant at which very many are due is not left to one task.
+    Alarms of the same second share a list and a timer. They are dealt over ``lanes``, by default
+    one per partition, so that an instant at which very many are due is not left to one task.
     """
     spark = alarms.sparkSession
-    lanes = state_partitions(spark)
+    lanes = lanes or state_partitions(spark)
 
     def by_second(rows: DataFrame) -> GroupedData:
         second = floor_ms("due_ms", CHECK_INTERVAL_MS).alias("second_ms")

@@ -56,6 +56,9 @@ class CountingJob(StreamJob):
 
     lines: Topic
 
+    def inputs(self) -> list[Topic]:
+        return [self.lines]
+
     @cached_property
     def _starting_counts(self) -> Commits:
         return Commits(self.spark, f"{self.checkpoint}/starting_counts")
@@ -138,6 +141,9 @@ class FirstSeenWords(PublishingJob):
 
     lines: Topic
 
+    def inputs(self) -> list[Topic]:
+        return [self.lines]
+
     def writers(self) -> dict[str, DataStreamWriter]:
         lines = self.lines.stream(self.spark)
         first = F.min(F.struct(*WORD_ORDER, "record_key")).alias("first")
@@ -171,6 +177,9 @@ class HourlyWordCounts(StreamJob):
     late_lines: Topic
     lateness_ms: int = ALLOWED_LATENESS_MS
 
+    def inputs(self) -> list[Topic]:
+        return [self.lines]
+
     @cached_property
     def table(self) -> KeyedTable:
         return KeyedTable(self.spark, self.output, ["hour_ms", "word"])

@@ -9,6 +9,7 @@ import pytest
 
 from leadline.operators.requests import request_records
 from leadline.plans.lead_streams_sql import DEBOUNCED_LEADS, DELAYED_LEADS, MISSED_QUOTE_RECOVERY
+from leadline.session import SHUFFLE_PARTITIONS, STATE_PARTITIONS
 from leadline.sources.state import SavedState
 from leadline.sources.tables import Commits
 from leadline.sources.topics import FolderTopic, from_broker, to_broker
@@ -36,6 +37,7 @@ from tests.logs import (
     quote,
     rows,
     run_sql,
+    setting,
 )
 
 PATIENCE_SECONDS = 180
@@ -93,6 +95,34 @@ def test_leads_go_out_under_steady_contact_writes_and_right_after_an_outage(spar
     assert leads == [(user, due_ms[user]) for user in ("later", "soon")]
 
 
+def test_a_look_for_due_leads_takes_one_task_per_core_in_a_wide_session(spark, lead_job):
+    cores = spark.sparkContext.defaultParallelism
+    with setting(spark, SHUFFLE_PARTITIONS, str(3 * cores)):
+        job = lead_job(WallClockLeads, [quote(0, "1")], [contact(0, "1")])
+        with started([job]) as running:
+            running.wait(lambda: all(query.lastProgress for query in running.queries))
+            steps = [one for query in running.queries for one in query.lastProgress.stateOperators]
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == str(3 * cores)
+    assert [step.numShufflePartitions for step in steps] == [cores] * 3
+
+
+def test_partitions_grow_with_the_input_up_to_the_sessions_number(spark, lead_job, monkeypatch):
+    monkeypatch.setattr("leadline.session.INPUT_BYTES_PER_PARTITION", 1)
+    with setting(spark, SHUFFLE_PARTITIONS, "1000"):
+        assert lead_job(DelayedLeads, [quote(0, "1")], [contact(0, "1")]).partitions == 1000
+
+
+def test_a_job_resumes_with_another_number_of_partitions(spark, lead_job):
+    users = [str(n) for n in range(10)]
+    quotes, contacts = ([make(0, user) for user in users] for make in (quote, contact))
+    lead_job(DelayedLeads, quotes, contacts).drain()
+    with setting(spark, STATE_PARTITIONS, "3"):
+        job = lead_job(DelayedLeads, [quote(at, user) for at in (9, 99) for user in users])
+        assert published(job, "user_id", "deduplicated_number") == [(user, 1) for user in users]
+    assert job.partitions == 3
+    assert rows(job.stored_requests(), "deduplicated_number") == [(2,)] * len(users)
+
+
 def test_a_takeover_seeds_the_timers_and_only_first_requests_join_them(spark, lead_job):
     old = spark.sql(f"""
         SELECT user_id, 0L AS ts_ms, 0L AS seq, 1 AS quotes_number, 'old' AS reference,
