@@ -145,16 +145,19 @@ class FirstSeenWords(PublishingJob):
         return [self.lines]
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        lines = self.lines.stream(self.spark)
-        first = F.min(F.struct(*WORD_ORDER, "record_key")).alias("first")
-        totals = placed_long_words(lines).groupBy("word").agg(first, F.count("*").alias("seen"))
-        in_batch = each_long_word(lines, F.expr("-1L AS seen"))
-        return {"words": write_updates(union(totals, in_batch), self._publish)}
+        words = placed_long_words(self.lines.stream(self.spark))
+        # In a stream the current time is that of the batch, and is the same when it is replayed.
+        by_word = words.withColumn("batch_time", F.current_timestamp()).groupBy("word")
+        seen = by_word.agg(
+            F.min(F.struct(*WORD_ORDER, "record_key")).alias("first"),
+            F.min("batch_time").alias("first_batch"),
+            F.max("batch_time").alias("last_batch"),
+        )
+        return {"words": write_updates(seen, self._publish)}
 
     def _publish(self, batch: DataFrame, batch_no: int) -> bool:
-        """A word is new if nothing is left of its all-time count without this batch."""
-        earlier = batch.groupBy("word").agg(F.max("first").alias("first"), F.expr("sum(seen) seen"))
-        records = earlier.where("seen = 0").selectExpr(
+        """A batch holds the entries of its own words. A word is new if no other batch had it."""
+        records = batch.where("first_batch = last_batch").selectExpr(
             "first.seq",
             "timestamp_millis(first.ts_ms) AS ts",
             "first.record_key",
