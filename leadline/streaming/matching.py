@@ -276,9 +276,10 @@ def _read_once(records: DataFrame) -> DataFrame:
     """Let all branches of a query share one shuffle, in place of each reading and decoding anew.
 
     No filter or projection is pushed through the generator, so their shuffles stay the same.
+    The signalled contacts have no ``seq``, so it takes their keys to spread them over the tasks.
     """
-    packed = records.select(F.struct("*").alias("record")).repartition("record.seq")
-    return packed.select(F.inline(F.array("record")))
+    packed = records.select(F.struct("*").alias("record"))
+    return packed.repartition("record.seq", "record.record_key").select(F.inline(F.array("record")))
 
 
 def _latest_writes(records: DataFrame) -> DataFrame:
