@@ -197,7 +197,8 @@ class MatchingJob(LeadJob):
             F.expr("if(sum(unsignalled) = 0, max(found_ms), max(left_ms)) AS known_since_ms"),
         )
         older = self.contact_history.in_force(periods.where("from_ms < known_since_ms"))
-        in_state = stored.selectExpr(*CONTACT_KEY, "inline(array(earlier.latest, latest))")
+        versions = "inline(array(earlier.latest, nullif(latest, earlier.latest)))"
+        in_state = stored.selectExpr(*CONTACT_KEY, versions)
         return cached(union(in_state.where("ts_ms IS NOT NULL"), older))
 
 

@@ -1,7 +1,8 @@
 """How a resumed lead job shares out its work. All records are made up for the tests."""
 
+from leadline.streaming.leads import EnrichedLeads
 from leadline.streaming.matching import _read_once
-from tests.logs import rows, setting
+from tests.logs import contact, quote, rows, setting
 
 
 def test_signalled_contacts_are_spread_over_all_tasks(spark):
@@ -10,3 +11,11 @@ def test_signalled_contacts_are_spread_over_all_tasks(spark):
         tasks = _read_once(signals).selectExpr("spark_partition_id() AS task")
         sizes = [size for (size,) in rows(tasks.groupBy("task").count(), "count")]
     assert sum(sizes) == 800 and max(sizes) < 200
+
+
+def test_an_unchanged_contact_goes_into_the_join_once(lead_job):
+    lead_job(EnrichedLeads, contacts=[contact(0, "1", "Ada"), contact(0, "2", "Bo")]).drain()
+    job, joined = lead_job(EnrichedLeads, [quote(5, "1"), quote(5, "2")]), []
+    job.handle = lambda batch: joined.extend(rows(batch.contact_writes, "record_key", "name"))
+    job.drain()
+    assert joined == [("1", "Ada"), ("2", "Bo")]
