@@ -223,16 +223,21 @@ def _sum_over(
     shape: tuple[int, int],
     measure: Callable[[_Bag], np.ndarray],
 ) -> np.ndarray:
-    """Sum a matrix over all lines: within each task first, and then cell by cell."""
+    """Sum a matrix over all lines: within each task first, and then row by row.
+
+    The driver receives at most one row per feature, however many lines and words there are.
+    """
+    columns = [f"amount{number}" for number in range(shape[1])]
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bags = (_Bag.of(batch["words"], vocabulary) for batch in batches)
-        total = sum(map(measure, bags), np.zeros(shape)).ravel()
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "amount": total[cells]})
+        total = sum(map(measure, bags), np.zeros(shape))
+        used = np.flatnonzero(total.any(axis=1)).astype(np.int32)
+        yield pa.record_batch({"word": used, **dict(zip(columns, total[used].T))})
 
-    partial = _hashed(lines.select("words")).mapInArrow(task_sums, "cell BIGINT, amount DOUBLE")
-    sums = partial.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
+    schema = ", ".join(["word INT", *(f"{name} DOUBLE" for name in columns)])
+    partial = _hashed(lines.select("words")).mapInArrow(task_sums, schema)
+    words, *sums = partial.groupBy("word").sum(*columns).toArrow().columns
     matrix = np.zeros(shape)
-    matrix.flat[sums["cell"].to_numpy()] = sums["amount"].to_numpy()
+    matrix[words.to_numpy()] = np.column_stack([column.to_numpy() for column in sums])
     return matrix

@@ -9,7 +9,7 @@ import pytest
 from leadline.functions.times import HOUR_MS, WEEK_MS, epoch_ms
 from leadline.models.forecast import forecast_hours
 from leadline.models.repeats import repeat_examples
-from leadline.models.subjects import learn_subjects
+from leadline.models.subjects import SPARE_DIRECTIONS, SUBSPACE_PASSES, learn_subjects
 from leadline.operators.leads import quote_records
 from leadline.plans import predictions
 from leadline.plans.inputs_sql import LEADS, QUOTES
@@ -152,3 +152,19 @@ def test_every_line_of_the_sample_is_assigned_and_no_subject_swallows_the_rest(
     assert sorted(found.seq) == sorted(lines) and found.subject.notna().all()
     shares = found.subject.value_counts(normalize=True)
     assert len(shares) == 12 and shares.between(0.04, 0.15).all()
+
+
+def test_learning_subjects_sends_the_driver_little_more_than_its_sums(spark, monkeypatch):
+    words = "transform(sequence(1, 6), n -> concat('madeup', pmod(hash(id, n), 500))) AS words"
+    lines, received = checkpoint(spark.range(3_000).selectExpr(words)), []
+    to_arrow = type(lines).toArrow
+
+    def measured(frame):
+        table = to_arrow(frame)
+        received.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(type(lines), "toArrow", measured)
+    model = learn_subjects(lines, 12, passes=1)
+    cells = len(model.vocabulary) * (1 + SUBSPACE_PASSES * (12 + SPARE_DIRECTIONS) + 2 * 12)
+    assert 0 < sum(received) < 9 * cells
