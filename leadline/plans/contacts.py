@@ -71,19 +71,23 @@ def contact_change_feed(
 
 
 def contact_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live contacts whose own id is unlike their key, so that their requests name another user."""
-    contacts = current_contacts(inputs.writes_to_contacts(spark, data_dir))
+    """Live contacts whose own id is unlike their key, so that their requests name another user.
+
+    Both joins are to a table with a row per user. Spark takes decoded columns for far smaller than
+    they are and would copy those tables to every task, so it is told to merge them instead.
+    """
+    contacts = current_contacts(inputs.writes_to_contacts(spark, data_dir, ["contact_id"]))
     live = checkpoint(contacts.select("record_key", "contact_id"))
     conflicts = lookup_join(
         live.where("NOT (contact_id <=> record_key)"),
-        live.selectExpr("record_key AS contact_id", "true AS is_a_key"),
+        live.selectExpr("record_key AS contact_id", "true AS is_a_key").hint("merge"),
         ["contact_id"],
         "left",
         spread_by="record_key",
     )
     quotes = inputs.valid_quotes(spark, data_dir)
     per_user = quotes.groupBy(F.col("user_id").alias("record_key")).count()
-    return conflicts.join(per_user, "record_key", "left").selectExpr(
+    return conflicts.join(per_user.hint("merge"), "record_key", "left").selectExpr(
         "record_key",
         "contact_id",
         """CASE WHEN contact_id IS NULL THEN 'missing' WHEN is_a_key THEN 'other_contact'

@@ -138,6 +138,12 @@ def test_cutting_hot_keys_decodes_no_log_again(spark, at_scale, awkward_dir, cap
     assert "_slice" in plan and "payload" not in plan
 
 
+def test_id_conflicts_copy_no_table_of_all_users_to_the_tasks(spark, awkward_dir, capsys):
+    QUERIES["contact_id_conflicts"](spark, awkward_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+
+
 def test_the_real_clock_releases_each_joined_user_once_after_the_hold(spark, awkward_dir):
     released = QUERIES["delayed_leads_wall_clock"](spark, awkward_dir, hold_ms=1_000)
     # The whole log is one batch, so every repeat is counted before the release.
