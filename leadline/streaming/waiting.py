@@ -41,7 +41,7 @@ class DebouncedLeads(TimedJob):
 
     quiet_ms: int = HOLD_MS
 
-    handed_on: ClassVar[str] = f"user_id STRING, {BURST}, is_whole BOOLEAN"
+    handed_on: ClassVar[str] = f"user_id STRING, {BURST}, is_whole BOOLEAN, lead STRUCT<{LEAD}>"
 
     def open_bursts(self) -> DataFrame:
         """The bursts in the saved state, each as its first request with its ``burst_size``."""
@@ -52,16 +52,20 @@ class DebouncedLeads(TimedJob):
         pieces = bursts(batch.requests().drop("record_key"), USER, self.quiet_ms)
         may_continue = (F.col("ts_ms") - self.quiet_ms <= before.arrival_ms).eqNullSafe(True)
         is_over = F.col("last_ms") + self.quiet_ms < now.clock_ms
-        return pieces.withColumns({"content": _packed(LEAD), "is_whole": is_over & ~may_continue})
+        is_whole = is_over & ~may_continue
+        # Only the pieces that go through the stateful step need to be packed.
+        lead = F.when(is_whole, F.struct(*StructType.fromDDL(LEAD).names))
+        content = F.when(~is_whole, _packed(LEAD))
+        return pieces.withColumns({"is_whole": is_whole, "lead": lead, "content": content})
 
     def remember(self, rows: DataFrame) -> DataFrame:
         pieces = rows.where("NOT is_whole").drop("is_whole", "batch_no")
         closed = close_bursts(pieces, self.handoff.clock, self.quiet_ms)
-        return union(closed, rows.where("is_whole").select(*closed.columns))
+        return union(closed, rows.where("is_whole").select(*closed.columns, "lead"))
 
     def publish(self, step: Step) -> None:
         if step.has_outcomes:
-            leads = stamp_due_time(_unpacked(step.outcomes), self.quiet_ms, clock="last_ms")
+            leads = stamp_due_time(_unpacked(step.outcomes, "lead"), self.quiet_ms, clock="last_ms")
             released = {"deduplicated_number": F.expr("burst_size - 1"), "forwarded": F.lit(True)}
             self.output.publish(released_log(leads.withColumns(released)), step.number)
 
@@ -154,5 +158,7 @@ def _packed(columns: str) -> Column:
     return F.to_json(F.struct(*StructType.fromDDL(columns).names))
 
 
-def _unpacked(found: DataFrame) -> DataFrame:
-    return found.select("*", F.inline(F.array(F.from_json("content", LEAD)))).drop("content")
+def _unpacked(found: DataFrame, *typed: str) -> DataFrame:
+    """Spread each burst's lead into columns, from a ``typed`` column or else from its JSON."""
+    lead = F.coalesce(*typed, F.from_json("content", LEAD))
+    return found.select("*", F.inline(F.array(lead))).drop("content", *typed)

@@ -156,6 +156,15 @@ def test_another_quote_puts_off_the_one_timer_of_a_burst(lead_job):
     assert timers(job) == rows(job.open_bursts()) == []
 
 
+def test_only_bursts_that_must_wait_are_packed_as_json(lead_job):
+    quotes = [quote(0, "1", "over"), quote(99, "1", "open")]
+    job = lead_job(DebouncedLeads, quotes, [contact(0, "1")])
+    assert published(job, "reference", "name") == [("over", "Ada")]
+    packed = job.handoff.read([0]).where("content IS NOT NULL")
+    assert rows(packed, "ts_ms") == [(START_MS + 99_000,)]
+    assert rows(job.open_bursts(), "reference", "name") == [("open", "Ada")]
+
+
 def test_a_contact_cancels_the_timer_of_a_waiting_quote(lead_job, tmp_path):
     settings = {"dead_letters": str(tmp_path / "dead")}
     job = lead_job(MissedQuoteRecovery, [quote(0, "1"), quote(1, "2")], **settings)
