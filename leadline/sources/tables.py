@@ -23,6 +23,13 @@ COMMIT_PREFIX = "commit="
 RETIRED_PREFIX = "_retired-"
 MANIFEST = "_commit.json"
 
+PARQUET_OPTIONS = {
+    # A task reads whole row groups. Small ones keep all cores busy, however few tasks wrote them.
+    "parquet.block.size": 8 * 2**20,
+    # Every row group tries a dictionary anew, and should soon give up on payloads and ids.
+    "parquet.dictionary.page.size": 16 * 2**10,
+}
+
 # Changes are folded into a snapshot this often, unless the snapshot is large and they are tiny
 # beside it. Then they pile up until rewriting it is worthwhile, or until there are too many.
 COMPACT_EVERY = 16
@@ -78,7 +85,7 @@ class Commits:
         pending = self.root / f"_pending-{uuid.uuid4().hex}"
         manifest = {"schema": rows.schema.jsonValue(), "query_id": query_id, "note": note}
         try:
-            rows.write.parquet(pending.path, partitionBy=partition_by)
+            rows.write.options(**PARQUET_OPTIONS).parquet(pending.path, partitionBy=partition_by)
             (pending / MANIFEST).write_text(json.dumps(manifest))
         except Exception:
             pending.remove()

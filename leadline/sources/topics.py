@@ -29,6 +29,9 @@ class Topic(Protocol):
     def size(self, spark: SparkSession) -> int:
         """The bytes that the records so far are known to take."""
 
+    def limits_batches(self) -> bool:
+        """Whether a batch of its stream may take only a part of the records that are waiting."""
+
     def prepare(self, spark: SparkSession) -> None:
         """Make the topic readable, as an empty one if nothing has been published yet."""
 
@@ -58,6 +61,9 @@ class FolderTopic:
     def size(self, spark: SparkSession) -> int:
         return sum(match.size() for match in Location(spark, self.path).matches())
 
+    def limits_batches(self) -> bool:
+        return bool(self.files_per_batch)
+
     def prepare(self, spark: SparkSession) -> None:
         Location(spark, self.path).make_folder()
 
@@ -95,6 +101,9 @@ class BrokerTopic:
         """Spark's connector does not tell how much a topic holds."""
         return 0
 
+    def limits_batches(self) -> bool:
+        return bool(self.records_per_batch) or "maxOffsetsPerTrigger" in self.options
+
     def prepare(self, spark: SparkSession) -> None:
         """Creating topics is left to the broker and its administrators."""
 
@@ -128,6 +137,9 @@ class TopicPeriod:
     def size(self, spark: SparkSession) -> int:
         return self.topic.size(spark)
 
+    def limits_batches(self) -> bool:
+        return self.topic.limits_batches()
+
     def prepare(self, spark: SparkSession) -> None:
         self.topic.prepare(spark)
 

@@ -34,6 +34,7 @@ class VersionTable:
         self.buckets = int(layout.removeprefix(BUCKETS_PREFIX))
         folder = root / layout
         folder.make_folder()
+        self._folder, self._columns = folder, columns
         self.name = f"leadline_versions_{hashlib.sha256(folder.uri().encode()).hexdigest()[:24]}"
         spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name} ({columns}, added_hour BIGINT) USING parquet
@@ -52,6 +53,16 @@ class VersionTable:
         by_bucket = versions.repartitionByRange(self.buckets, bucket, "seq")
         by_bucket.withColumn("added_hour", hour).write.insertInto(self.name)
 
+    def size(self) -> int:
+        """The bytes that all versions take."""
+        return self._folder.size()
+
+    def read(self) -> DataFrame:
+        """All versions that are there now. Those added later do not show up in the result."""
+        return self.spark.read.schema(self._columns).parquet(
+            self._folder.path, recursiveFileLookup=True
+        )
+
     def in_force(self, periods: DataFrame) -> DataFrame:
         """The versions that held at some time from a key's ``from_ms`` to its ``to_ms``.
 

@@ -14,7 +14,8 @@ from leadline.operators.dedup import latest_by_key
 from leadline.operators.delay import repeats_by, schedule
 from leadline.operators.expiry import first_until_expiry
 from leadline.operators.leads import CONTENT, USER, joined_quotes
-from leadline.operators.records import VALID
+from leadline.operators.lookup import narrow_to_keys
+from leadline.operators.records import VALID, union
 from leadline.operators.requests import (
     STORED_FIELDS,
     enriched_log,
@@ -38,6 +39,9 @@ from leadline.streaming.timers import ALARM, ring_when_due
 LEAD_ORIGIN = {"ts_ms": "lead_ms", "seq": "lead_seq", "record_key": "lead_key"}
 LEAD_ORIGIN_COLUMNS = "lead_ms BIGINT, lead_seq BIGINT, lead_key STRING"
 
+# A release to more users than this needs most of its batch, so picking their repeats saves nothing.
+MAX_PICKED_USERS = 100_000
+
 
 @dataclass(kw_only=True)
 class EnrichedLeads(MatchingJob):
@@ -229,13 +233,16 @@ class DelayedLeads(HoldingJob, TimedJob):
 
     def _without_later_repeats(self, leads: DataFrame) -> DataFrame:
         """The batch that took the clock past a due time was counted whole, later repeats too."""
-        overtaken = leads.where("last_ms > until_ms")
-        span = overtaken.selectExpr("min(until_ms)", "min(first_batch_no)", "max(last_batch_no)")
-        since_ms, first, last = span.first()
-        if since_ms is None:
+        is_overtaken = F.expr("(last_ms > until_ms) <=> true")
+        overtaken = leads.where(is_overtaken)
+        span = "min(until_ms)", "min(first_batch_no)", "max(last_batch_no)"
+        users, since_ms, first, last = overtaken.selectExpr("count(*)", *span).first()
+        if not users:
             return leads
         later = self.handoff.arrived_after(since_ms, first, last)
-        return repeats_by(leads, later, USER, "until_ms")
+        if users <= MAX_PICKED_USERS:
+            later = narrow_to_keys(later, overtaken, USER, if_many="keep_all")
+        return union(repeats_by(overtaken, later, USER, "until_ms"), leads.where(~is_overtaken))
 
 
 @dataclass(kw_only=True)

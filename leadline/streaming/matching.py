@@ -5,12 +5,15 @@ batch's own writes, that answers every quote that is read in time, at a cost tha
 the number of users. A quote that is read after a later contact needs an older version, and finds it
 in a bucketed table. The batch is then joined as a table, so that all work stays in the JVM and hot
 users are cut into slices.
+
+A backlog that is larger than that table joins all of it instead. One scan then costs less than
+sorting the quotes by user and asking the state store for each.
 """
 
 from abc import abstractmethod
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -32,6 +35,7 @@ from leadline.operators.records import MALFORMED, VALID, union
 from leadline.operators.validation import drop_sound_payloads, fail_on_malformed, stack_logs
 from leadline.schemas import CONTACT_WRITE
 from leadline.session import cached, side_jobs
+from leadline.sources.files import Location
 from leadline.sources.tables import Commits
 from leadline.sources.versions import VersionTable
 from leadline.streaming.clock import Clock, heartbeat
@@ -50,6 +54,9 @@ IS_CONTACT = "log_name = 'contacts'"
 VERSION = f"STRUCT<{CONTACT_WRITE.partition(', ')[2]}>"
 SIGNAL = f"ts_ms BIGINT, record_key STRING, earlier STRUCT<writes: BIGINT, latest: {VERSION}>"
 
+# Less unread input than this is not worth treating as a backlog, however short the history is.
+MIN_BACKLOG_BYTES = 8 * 2**20
+
 
 @dataclass(frozen=True)
 class QuoteBatch:
@@ -57,6 +64,7 @@ class QuoteBatch:
 
     ``latest_writes`` has the last write so far of each user in the batch, and ``contact_writes``
     all the writes that can bear on its quotes. The ``progress`` is that of this batch alone.
+    A backlog that joins the history has ``latest_writes`` only for the users that it writes to.
     """
 
     number: int
@@ -117,18 +125,49 @@ class MatchingJob(LeadJob):
     def _left_contacts(self) -> Commits:
         return Commits(self.spark, f"{self.checkpoint}/signals/contacts")
 
+    @cached_property
+    def _drained_sizes(self) -> Location:
+        return Location(self.spark, f"{self.checkpoint}/drained_sizes")
+
+    def _is_backlog(self, input_bytes: int) -> bool:
+        """Whether the input since the last drain comes as one batch that outweighs the history.
+
+        No result depends on the answer, so a batch may be replayed under the other one.
+        """
+        unread = input_bytes - max(map(int, self._drained_sizes.names()), default=0)
+        return (
+            self.keeps_history
+            and unread >= MIN_BACKLOG_BYTES
+            and not any(topic.limits_batches() for topic in self.inputs())
+            and unread >= self.contact_history.size()
+        )
+
     def _intake(self, is_live: bool) -> dict[str, DataStreamWriter]:
+        input_bytes = 0 if is_live else sum(topic.size(self.spark) for topic in self.inputs())
+        is_backlog = not is_live and self._is_backlog(input_bytes)
+
+        def process(computed: DataFrame, batch_no: int) -> None:
+            self._process(computed, batch_no, is_live, is_backlog)
+            if input_bytes:
+                (self._drained_sizes / str(input_bytes)).make_folder()
+
+        contacts = _trimmed(contact_records(self.contacts.stream(self.spark)))
         # Up to four sources are polled in their order, so each is as far on as the one before it.
         records = stack_logs(
             **self.own_sources(is_live),
-            quotes=quote_records(self.quotes.stream(self.spark)),
-            contacts=contact_records(self.contacts.stream(self.spark)),
+            quotes=_trimmed(quote_records(self.quotes.stream(self.spark))),
+            contacts=_read_once(contacts) if is_backlog else contacts,
         )
-        records = _read_once(drop_sound_payloads(records).drop("ts", "sent_at", "event_id"))
-        writer = union(records, _latest_writes(records)).writeStream.outputMode("update")
-        return {INTAKE: writer.foreachBatch(partial(self._process, is_live))}
-
-    def _process(self, is_live: bool, computed: DataFrame, batch_no: int) -> None:
+        if is_backlog:
+            # A checkpoint needs the same sources in every plan, so the quotes stay in this branch.
+            # Unlike a plain false, a bound that no record meets lets Parquet skip them unread.
+            to_state = records.where(f"log_name != 'quotes' OR seq < {-(2**63)}L")
+        else:
+            to_state = records = _read_once(records)
+        writer = union(records, _latest_writes(to_state)).writeStream.outputMode("update")
+        return {INTAKE: writer.foreachBatch(process)}
+
+    def _process(self, computed: DataFrame, batch_no: int, is_live: bool, is_backlog: bool) -> None:
         with cached_batch(computed) as records, side_jobs(self.spark) as start:
             found = records.selectExpr(
                 f"count_if({MALFORMED}) AS malformed",
@@ -148,11 +187,13 @@ class MatchingJob(LeadJob):
             quotes = records.where(IS_QUOTE).select(*QUOTE_COLUMNS)
             writes = contact_writes(records.where(IS_CONTACT))
             stored = records.where("latest IS NOT NULL")
+            history = nullcontext(self.contact_history.read() if is_backlog else None)
             if found.contacts and self.keeps_history:
                 start(self.contact_history.append, writes)
-                start(self._signal, stored, batch_no, is_live)
-            looks_back = batch_no > 0 and found.quotes and self.keeps_history
-            with self._earlier(quotes, writes, stored) if looks_back else nullcontext() as earlier:
+                if not is_backlog:
+                    start(self._signal, stored, batch_no, is_live)
+            asks_state = batch_no > 0 and found.quotes and self.keeps_history and not is_backlog
+            with self._earlier(quotes, writes, stored) if asks_state else history as earlier:
                 batch = QuoteBatch(
                     number=batch_no,
                     progress=Progress(found.clock_ms, found.arrival_ms),
@@ -170,6 +211,8 @@ class MatchingJob(LeadJob):
 
         An aggregation shows only its state after a batch, so the state before it must be fed back.
         A drain lists its input just once, and leaves these signals for the next run to read.
+        A backlog leaves none, as that run would store all its contacts a second time. The count of
+        writes shows where a signal is missing, and the history then stands in for it.
         """
         changed = stored.where("NOT writes <=> earlier.writes")
         left = changed.selectExpr(*CONTACT_KEY, "struct(writes, latest) AS earlier")
@@ -273,6 +316,10 @@ class TimedJob(StatefulJob):
         return super().followers()
 
 
+def _trimmed(records: DataFrame) -> DataFrame:
+    return drop_sound_payloads(records).drop("ts", "sent_at", "event_id")
+
+
 def _read_once(records: DataFrame) -> DataFrame:
     """Let all branches of a query share one shuffle, in place of each reading and decoding anew.
 
